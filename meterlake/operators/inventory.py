@@ -1,7 +1,7 @@
 """Questions answered from a listing of the lake's objects, without opening any of them.
 
 A listing has ``object_key``, ``size_bytes`` and ``modified_at``. It can be a bucket's inventory
-report or come from ``sources.files.list_objects``.
+report or come from ``sources.layers.list_objects``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,6 +9,10 @@ _FOLDER = files(__package__) / "sql"
 _SHARED = ("usable_trips", "complete_trips", "silver_trips", "landed_trips", "dashboard_days")
 
 
+def defined_names() -> list[str]:
+    return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if file.is_file())
+
+
 def definition(name: str) -> str:
     """The SQL in ``sql/<name>.sql`` as one statement over the raw tables."""
     return with_shared_views((_FOLDER / f"{name}.sql").read_text())

@@ -97,12 +97,6 @@ class Folder:
         return reader.load(literal_path(self.path_of(below)))
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """A listing of everything under the root, in the form that ``operators.inventory`` takes."""
-    files = Folder(spark, root).read_files()
-    return files.select(F.col("key").alias("object_key"), "size_bytes", "modified_at")
-
-
 def write_table(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the Parquet table at the path with the frame and return it as read back."""
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

@@ -117,6 +117,20 @@ def year_file_keys(layer: Folder, year: int) -> list[str]:
     return [key for key, folder in folders.items() if folder not in unfinished]
 
 
+def list_objects(spark: SparkSession, lake_root: str) -> DataFrame:
+    """A listing of a lake for ``operators.inventory``, with each landed file as one object."""
+    lake = Folder(spark, lake_root)
+    markers = lake.matching(f"*/year=*/month=*/{_FILE_PARTITION}=*/{SUCCESS_MARKER}")
+    folder = F.regexp_replace("key", "/[^/]*$", "")
+    is_part = folder.isin([marker.rpartition("/")[0] for marker in markers])
+    key = F.when(is_part, F.replace(folder, F.lit(f"/{_FILE_PARTITION}="), F.lit("/")))
+    return (
+        lake.read_files()
+        .groupBy(key.otherwise(F.col("key")).alias("object_key"))
+        .agg(F.sum("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
+    )
+
+
 def read_silver(spark: SparkSession, root: str) -> DataFrame:
     """The lineage and the standard trip columns of a silver layer, over all years."""
     return read_parquet_or_empty(spark, root, TRIPS)

@@ -112,25 +112,34 @@ def describe_contents(batches: Batches) -> Batches:
 
 def _converted(values: pa.Array, target: pa.DataType) -> pa.Array:
     """The values in the target type, with null for each that the type cannot hold exactly."""
-    if values.type == target:
+    source = values.type
+    if source == target:
         return values
-    if pa.types.is_timestamp(values.type) and pa.types.is_timestamp(target):
+    if pa.types.is_timestamp(source) and pa.types.is_timestamp(target):
         return values.cast(target, safe=False)
+    if _is_number(source) and _is_number(target):
+        converted = values.cast(target, safe=False)
+        if pa.types.is_floating(source) and pa.types.is_floating(target):
+            return converted
+        exact = pc.equal(converted.cast(source, safe=False), values)
+        # 2^63 and the largest 64-bit integer convert into each other although they differ by one.
+        in_range = pc.less(values.cast(pa.float64(), safe=False), 2.0**63)
+        return pc.if_else(pc.and_(exact, in_range), converted, pa.scalar(None, target))
     try:
         return values.cast(target)
     except pa.ArrowException:
         return pa.array([_converted_value(value, target) for value in values], target)
 
 
+def _is_number(kind: pa.DataType) -> bool:
+    return pa.types.is_integer(kind) or kind in (pa.float32(), pa.float64())
+
+
 def _converted_value(value: pa.Scalar, target: pa.DataType) -> object:
     try:
         return value.cast(target).as_py()
     except pa.ArrowException:
-        if pa.types.is_string(target) and value.is_valid:
-            return str(value.as_py())
-        # Arrow refuses every integer above 2^53, although a double holds some of them.
-        exact = pa.types.is_integer(value.type) and value.is_valid and float(value.as_py()) == value.as_py()
-        return float(value.as_py()) if exact and pa.types.is_float64(target) else None
+        return str(value.as_py()) if pa.types.is_string(target) and value.is_valid else None
 
 
 def unpack_rows(columns: dict[str, pa.DataType], batches: Batches) -> Batches:
