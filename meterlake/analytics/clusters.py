@@ -1,11 +1,10 @@
 """Pickup zones grouped by the shape of their day."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
+from meterlake.functions.values import constant
 from meterlake.runtime import checkpoint
 from meterlake.schemas import PICKUP, ZONE
 
@@ -64,7 +63,7 @@ def _nearest(centres: Centres) -> Column:
         total = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
         return F.struct(total.alias("squared_distance"), centre["key"].cast("long").alias("cluster_id"))
 
-    given = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
+    given = constant(centres, "map<string,array<double>>")
     return F.array_min(F.transform(F.map_entries(given), distance))
 
 

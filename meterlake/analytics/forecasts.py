@@ -1,10 +1,14 @@
-"""Forecasts of demand per pickup zone, from a simple baseline to a seasonal model.
+"""A seasonal model of demand per pickup zone, and the forecasts made with it.
 
-All of them work on daily counts. A zone's series is as long as the span, whatever its number of
-trips, so a busy zone weighs no more on a task than a quiet one.
+The model is multiplicative. The city as a whole gets a level, a growth rate and effects of weekday
+and month; each zone then gets its own on top of these. A zone with few trips thus follows the
+city, and a busy one its own pattern. It is fitted on daily counts, so a window over a zone holds
+one row per day, whatever the zone's number of trips.
 """
 
 import datetime as dt
+import math
+from dataclasses import dataclass
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,213 +21,202 @@ from meterlake.functions.values import is_finite
 from meterlake.runtime import checkpoint
 from meterlake.schemas import PICKUP, ZONE
 
-_DAY = dt.timedelta(days=1)
 
-# How far each effect is expected to stray from none at all, as a relative standard deviation.
-# The less it is, the more trips it takes to move the effect.
-_CITY_SPREAD = {"weekday": 0.3, "month": 0.1, "growth": 0.2}
-_ZONE_SPREAD = {"weekday": 0.35, "month": 0.12, "growth": 0.15}
+@dataclass(frozen=True)
+class _Spread:
+    """How far each effect is expected to stray from none, as a relative standard deviation.
 
-_CALIBRATION_MONTHS = 6
+    The smaller it is, the more trips it takes to move the effect.
+    """
 
+    weekday: float
+    month: float
+    growth: float
 
-def backtest_same_weekday(trips: DataFrame, span: Span, weeks: int = 4) -> DataFrame:
-    """Per zone, the errors over the span of forecasting each day by its weekday's recent mean.
 
-    ``wape`` is the sum of absolute errors over the sum of actual trips. Every zone that ever had
-    a trip gets a row.
-    """
-    days = series.with_same_weekday_mean(series.zone_days(trips), weeks)
-    actual, forecast = (F.when(span.holds_date(), F.col(name)).otherwise(0) for name in ("trips", "usual"))
-    miss = F.abs(forecast - actual)
-    return days.groupBy(ZONE).agg(
-        F.sum(actual).alias("actual_trips"),
-        F.sum(forecast).alias("forecast_trips"),
-        (F.sum(miss) / span.days).alias("mean_abs_error"),
-        F.sqrt(F.sum(miss * miss) / span.days).alias("rmse"),
-        F.try_divide(F.sum(miss), F.sum(actual)).alias("wape"),
-    )
+_CITY = _Spread(weekday=0.3, month=0.1, growth=0.2)
+_ZONES = _Spread(weekday=0.35, month=0.12, growth=0.15)
+
+# A zone that has just opened or closed must not be extrapolated at that pace.
+_MAX_YEARLY_GROWTH = 0.5
+
+_CALIBRATION_MONTHS = 6
 
 
-def smooth_demand(trips: DataFrame, span: Span, level_gain: float = 0.1, weekday_gain: float = 0.1) -> DataFrame:
-    """Forecast the week after the span by exponential smoothing of a level and weekday effects.
+def _without_spikes(counts: DataFrame, history: Span) -> DataFrame:
+    """Daily counts, held to about twice what the zone reaches on one day in a hundred.
 
-    The first week sets both. The effects are kept as a queue whose head belongs to the next day,
-    so at the end they line up with the days to forecast.
+    A fair, or a trip that was delivered a million times, says nothing about an ordinary day.
     """
-    if span.days < 7:
-        raise ValueError("Smoothing needs a span of at least a week.")
-
-    def advance(state: Column, count: Column) -> Column:
-        effect = state["effects"][0]
-        level = level_gain * (count - effect) + (1 - level_gain) * state["level"]
-        updated = weekday_gain * (count - level) + (1 - weekday_gain) * effect
-        effects = F.array(*(state["effects"][day] for day in range(1, 7)), updated)
-        return F.struct(level.alias("level"), effects.alias("effects"))
-
-    counts = F.sort_array(F.collect_list(F.struct("date", F.col("trips").cast("double").alias("trips"))))
-    first_week = F.slice("counts", 1, 7)
-    level = F.aggregate(first_week, F.lit(0.0), lambda total, count: total + count) / 7
-    start = F.struct(level.alias("level"), F.transform(first_week, lambda count: count - level).alias("effects"))
-    return (
-        series.fill_days(series.zone_days(series.picked_up_in(trips, span)), span)
-        .groupBy(ZONE)
-        .agg(counts["trips"].alias("counts"))
-        .select(ZONE, F.aggregate(F.slice("counts", 8, span.days), start, advance).alias("state"))
-        .select(ZONE, "state.level", F.posexplode("state.effects").alias("day", "effect"))
-        .select(
-            ZONE,
-            F.date_add(F.lit(span.last), F.col("day") + 1).alias("forecast_date"),
-            F.col("level").alias("final_level"),
-            (F.col("level") + F.col("effect")).alias("forecast_trips"),
-        )
-    )
+    busiest_first = Window.partitionBy(ZONE).orderBy(F.desc("trips"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    busy_day = F.nth_value("trips", math.ceil(history.days / 100)).over(all_days)
+    return counts.withColumn("trips", F.least("trips", 2 * F.coalesce(busy_day, F.lit(0)) + 10))
 
 
-def _fit_effects(days: DataFrame, by: list[str], history: Span, spread: dict[str, float]) -> DataFrame:
+def _fit_effects(days: DataFrame, by: list[str], history: Span, spread: _Spread) -> DataFrame:
     """Multiply ``expected`` by the level, growth, weekday and month effects of each series.
 
     Each effect is the ratio of the trips seen to those expected so far, pulled towards one as a
     Poisson count with a gamma prior would be. Only days of the history have a say.
     """
-    learning = history.holds_date()
-    seen, expected = (F.when(learning, F.col(name)).otherwise(0.0) for name in ("trips", "expected"))
-    whole = Window.partitionBy(*by)
+    seen = F.when(history.holds_date(), F.col("trips")).otherwise(0.0)
+    expected = F.when(history.holds_date(), F.col("expected")).otherwise(0.0)
+
+    def total(value: Column, *keys: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy(*by, *keys))
 
     def scaled(frame: DataFrame, factor: Column) -> DataFrame:
         return frame.withColumn("expected", F.col("expected") * factor)
 
-    def ratio(key: Column, effect: str) -> Column:
-        cell, prior = Window.partitionBy(*by, key), spread[effect] ** -2
-        return (F.sum(seen).over(cell) + prior) / (F.sum(expected).over(cell) + prior)
+    def effect(key: Column, deviation: float) -> Column:
+        prior = deviation**-2
+        return (total(seen, key) + prior) / (total(expected, key) + prior)
 
-    level = F.coalesce(F.try_divide(F.sum(seen).over(whole), F.sum(expected).over(whole)), F.lit(0.0))
-    days = scaled(days, level)
+    level = F.coalesce(F.try_divide(total(seen), total(expected)), F.lit(0.0))
+    month, weekday = F.month("date"), F.weekday("date")
 
     # Growth compares each month with the same month of other years, so the season cannot bias it.
-    years = F.datediff("date", F.lit(history.first + history.days // 2 * _DAY)) / 365.25
-    same_month = Window.partitionBy(*by, F.month("date"))
-    month_centre = F.try_divide(F.sum(expected * years).over(same_month), F.sum(expected).over(same_month))
-    days = days.withColumn("offset", years - month_centre)
+    years = F.datediff("date", F.lit(history.last)) / 365.25
+    month_centre = F.try_divide(total(expected * years, month), total(expected, month))
+    days = scaled(days, level).withColumn("offset", F.coalesce(years - month_centre, F.lit(0.0)))
     offset = F.col("offset")
-    growth = F.sum(seen * offset).over(whole) / (F.sum(expected * offset * offset).over(whole) + spread["growth"] ** -2)
-    days = scaled(days, F.exp(F.coalesce(growth, F.lit(0.0)) * years)).drop("offset")
+    growth = total(seen * offset) / (total(expected * offset * offset) + spread.growth**-2)
+    growth = F.greatest(F.lit(-_MAX_YEARLY_GROWTH), F.least(growth, F.lit(_MAX_YEARLY_GROWTH)))
+    days = scaled(scaled(days, F.exp(growth * years)), level).drop("offset")
 
-    days = scaled(scaled(days, level), ratio(F.weekday("date"), "weekday"))
-    return scaled(days, ratio(F.month("date"), "month"))
+    days = scaled(days, effect(weekday, spread.weekday))
+    return scaled(days, effect(month, spread.month))
 
 
 def expected_demand(counts: DataFrame, history: Span, last_day: dt.date) -> DataFrame:
     """Each zone's ``expected`` trips on every day after the history, up to ``last_day``.
 
-    The model is multiplicative. The city as a whole gets a level, growth, and effects of weekday
-    and month; each zone then gets its own on top of these. A zone with few trips thus follows
-    the city, and a busy one its own pattern. ``counts`` is ``series.zone_days``, read twice.
+    ``counts`` is ``series.zone_days``. It is read more than once, so pass a checkpoint.
     """
     span = Span(history.first, last_day)
-    learned = counts.where(history.holds_date())
-    calendar = counts.sparkSession.range(1, numPartitions=1).select(span.each_date())
+    learned = _without_spikes(counts.where(history.holds_date()), history)
     totals = learned.groupBy("date").agg(F.sum("trips").alias("trips"))
-    city = calendar.join(F.broadcast(totals), "date", "left").fillna({"trips": 0})
-    city = _fit_effects(city.withColumn("expected", F.lit(1.0)), [], history, _CITY_SPREAD)
+    city = series.on_calendar(totals, span).withColumn("expected", F.lit(1.0))
+    city = _fit_effects(city, [], history, _CITY).select("date", "expected")
 
     # The city's curve has one row per day of the span.
-    zones = series.fill_days(learned, span).join(F.broadcast(city.select("date", "expected")), "date")
-    fitted = _fit_effects(zones, [ZONE], history, _ZONE_SPREAD)
+    zones = series.fill_days(learned, span).join(F.broadcast(city), "date")
+    fitted = _fit_effects(zones, [ZONE], history, _ZONES)
     return fitted.where(F.col("date") > history.last).select(ZONE, "date", "expected")
 
 
+def _beside_actual(counts: DataFrame, history: Span, last_day: dt.date) -> DataFrame:
+    actual = counts.where(F.col("date") > history.last).select(ZONE, "date", "trips")
+    forecast = expected_demand(counts, history, last_day)
+    return forecast.join(actual, [ZONE, "date"], "left").fillna({"trips": 0})
+
+
 def forecast_zone_demand(trips: DataFrame, history: Span, last_day: dt.date) -> DataFrame:
-    """Forecast each day from the end of the history to ``last_day``, beside what really happened."""
+    """Forecast each day after the history up to ``last_day``, beside what really happened."""
     counts = checkpoint(series.zone_days(series.picked_up_in(trips, Span(history.first, last_day))))
-    actual = counts.where(F.col("date") > history.last)
-    return expected_demand(counts, history, last_day).join(actual, [ZONE, "date"], "left").select(
+    return _beside_actual(counts, history, last_day).select(
         ZONE,
         F.col("date").alias("forecast_date"),
-        F.coalesce("trips", F.lit(0)).alias("actual_trips"),
+        F.col("trips").alias("actual_trips"),
         F.col("expected").alias("forecast_trips"),
     )
 
 
 def _month_end(day: dt.date, months_later: int) -> dt.date:
     year, month = divmod(day.year * 12 + day.month + months_later, 12)
-    return dt.date(year, month + 1, 1) - _DAY
+    return dt.date(year, month + 1, 1) - dt.timedelta(days=1)
 
 
-def _with_overall(zone_rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
-    """Sums per zone, and over all zones in a ``series`` of their own with a null zone."""
-    name = F.when(F.grouping(ZONE) == 1, "all").otherwise("zone").alias("series")
-    grouped = zone_rows.groupingSets([[*keys, ZONE], keys], *keys, ZONE)
-    return grouped.agg(name, *(F.sum(measure).alias(measure) for measure in measures))
+def _by_month(days: DataFrame, *measures: str) -> DataFrame:
+    """Monthly sums per ``series``: one for each zone, and one, with a null zone, for all."""
+    months = days.select(ZONE, dates.year("date"), dates.month("date"), *measures)
+    sets = [["year", "month", ZONE], ["year", "month"]]
+    return (
+        months.groupingSets(sets, "year", "month", ZONE)
+        .agg(
+            F.when(F.grouping(ZONE) == 1, "all").otherwise("zone").alias("kind"),
+            *(F.sum(measure).alias(measure) for measure in measures),
+        )
+        .select(F.struct("kind", ZONE).alias("series"), "year", "month", *measures)
+    )
 
 
 def _model_error(counts: DataFrame, history: Span) -> DataFrame:
-    """Per series the relative variance of monthly forecasts beyond what chance alone explains.
+    """Per series, the relative variance of monthly forecasts beyond what chance alone explains.
 
     It is measured by forecasting the history's last months from the months before them. Those
     are few, so a zone's own figure is averaged with that of all zones.
     """
     earlier = Span(history.first, _month_end(history.last, -_CALIBRATION_MONTHS))
-    replay = expected_demand(counts, earlier, history.last).join(counts, [ZONE, "date"], "left")
-    months = _with_overall(replay.withColumn("period", F.trunc("date", "month")), ["period"], ["trips", "expected"])
-    expected, miss = F.col("expected"), F.coalesce("trips", F.lit(0)) - F.col("expected")
-    errors = checkpoint(
-        months.groupBy("series", ZONE).agg(
-            F.sum(miss * miss - expected).alias("excess"), F.sum(expected * expected).alias("scale")
-        )
+    months = _by_month(_beside_actual(counts, earlier, history.last), "trips", "expected")
+    expected, miss = F.col("expected"), F.col("trips") - F.col("expected")
+    errors = months.groupBy("series").agg(
+        F.sum(miss * miss - expected).alias("excess"), F.sum(expected * expected).alias("scale")
+    )
+
+    def variance(excess: Column, scale: Column) -> Column:
+        return F.greatest(F.try_divide(excess, scale), F.lit(0.0))
+
+    pooled = errors.groupBy(F.col("series.kind").alias("kind")).agg(
+        variance(F.sum("excess"), F.sum("scale")).alias("pooled")
     )
-    own = F.greatest(F.try_divide("excess", "scale"), F.lit(0.0))
-    pooled = errors.groupBy("series").agg(
-        F.greatest(F.try_divide(F.sum("excess"), F.sum("scale")), F.lit(0.0)).alias("pooled")
+    own = variance(F.col("excess"), F.col("scale"))
+    # The pooled figures are two rows: one for the zones and one for their total.
+    return errors.join(F.broadcast(pooled), F.col("series.kind") == F.col("kind")).select(
+        "series", ((own + F.col("pooled")) / 2).alias("model_error")
     )
-    return errors.join(pooled, "series").select("series", ZONE, ((own + F.col("pooled")) / 2).alias("model_error"))
 
 
-def monthly_outlook(trips: DataFrame, history: Span, months: int = 12, coverage: float = 0.9) -> DataFrame:
+def monthly_outlook(
+    trips: DataFrame, history: Span, months: int = 12, coverage: float = 0.9
+) -> DataFrame:
     """Trips and revenue for the months after the history, per zone and overall, with intervals.
 
     ``series`` is ``zone`` or ``all``; the zones add up to the overall figures. Revenue is trips
     times the zone's mean total. An interval is meant to hold the outcome with probability
     ``coverage``. It allows for chance and for the model's error, which grows with the distance.
-    The history has to end with a month and be longer than the months used to measure that error.
     """
     if history.last != _month_end(history.last, 0) or history.months <= _CALIBRATION_MONTHS:
-        raise ValueError(f"The history must end with a month and cover over {_CALIBRATION_MONTHS} months.")
-    paid = F.when(is_finite("total_amount"), F.col("total_amount"))
+        raise ValueError(f"The history must be over {_CALIBRATION_MONTHS} months, the last whole.")
+    paid = F.when(is_finite("total_amount"), F.col("total_amount")).otherwise(0.0)
     counts = checkpoint(
         series.picked_up_in(trips, history)
         .groupBy(ZONE, dates.date(PICKUP))
-        .agg(F.count("*").alias("trips"), F.sum(paid).alias("paid"), F.sum(paid * paid).alias("squared"))
+        .agg(F.count("*").alias("trips"), F.sum(paid).alias("paid"), F.sum(paid**2).alias("square"))
     )
     per_trip = counts.groupBy(ZONE).agg(
-        *(F.coalesce(F.sum(name) / F.sum("trips"), F.lit(0.0)).alias(name) for name in ("paid", "squared"))
+        *((F.sum(name) / F.sum("trips")).alias(name) for name in ("paid", "square"))
     )
     expected = F.col("expected")
-    zones = (
+    days = (
         expected_demand(counts, history, _month_end(history.last, months))
-        .groupBy(ZONE, dates.year("date"), dates.month("date"))
-        .agg(F.sum(expected).alias("expected"))
         .join(per_trip, ZONE)
-        .withColumns({"revenue": expected * F.col("paid"), "revenue_chance": expected * F.col("squared")})
+        .withColumns({"revenue": expected * F.col("paid"), "chance": expected * F.col("square")})
     )
-    outlook = _with_overall(zones, ["year", "month"], ["expected", "revenue", "revenue_chance"])
-    errors = _model_error(counts.select(ZONE, "date", "trips"), history).toDF("error_series", "error_zone", "model_error")
-    matched = (F.col("series") == F.col("error_series")) & F.col(ZONE).eqNullSafe(F.col("error_zone"))
 
-    ahead = dates.month_number() - (history.last.year * 12 + history.last.month)
-    model_error = F.coalesce("model_error", F.lit(0.0)) * F.greatest(ahead / _CALIBRATION_MONTHS, F.lit(1.0))
-    z = NormalDist().inv_cdf((1 + coverage) / 2)
+    months_ahead = dates.month_number() - (history.last.year * 12 + history.last.month)
+    stretch = F.greatest(months_ahead / _CALIBRATION_MONTHS, F.lit(1.0))
+    model_error = F.coalesce("model_error", F.lit(0.0)) * stretch
+    deviations = NormalDist().inv_cdf((1 + coverage) / 2)
 
-    def interval(name: str, mean: Column, chance: Column) -> list[Column]:
-        margin = z * F.sqrt(chance + model_error * mean * mean)
-        low = F.greatest(mean - margin, F.least(mean, F.lit(0.0)))
-        return [mean.alias(f"forecast_{name}"), low.alias(f"{name}_low"), (mean + margin).alias(f"{name}_high")]
+    def with_interval(name: str, mean: Column, chance: Column) -> list[Column]:
+        margin = deviations * F.sqrt(chance + model_error * mean * mean)
+        return [
+            mean.alias(f"forecast_{name}"),
+            F.greatest(mean - margin, F.least(mean, F.lit(0.0))).alias(f"{name}_low"),
+            (mean + margin).alias(f"{name}_high"),
+        ]
 
-    return outlook.join(errors, matched, "left").select(
-        "series",
-        ZONE,
-        "year",
-        "month",
-        *interval("trips", expected, expected),
-        *interval("revenue", F.col("revenue"), F.col("revenue_chance")),
+    return (
+        _by_month(days, "expected", "revenue", "chance")
+        .join(_model_error(counts, history), "series", "left")
+        .select(
+            F.col("series.kind").alias("series"),
+            F.col("series")[ZONE].alias(ZONE),
+            "year",
+            "month",
+            *with_interval("trips", expected, expected),
+            *with_interval("revenue", F.col("revenue"), F.col("chance")),
+        )
     )

@@ -12,31 +12,33 @@ def picked_up_in(trips: DataFrame, span: Span) -> DataFrame:
     return trips.where(span.holds_time(PICKUP))
 
 
-def daily_series(trips: DataFrame, span: Span) -> DataFrame:
-    """``trips`` and ``revenue`` for every day of the span, with zeros on days without any.
+def on_calendar(days: DataFrame, span: Span) -> DataFrame:
+    """Totals with one row per ``date`` of the span, completed by zeros for the other dates.
 
-    The result has ``span.days`` rows whatever the input's size, so windows over it stay small.
+    Both sides and the result have at most ``span.days`` rows, whatever the number of trips. That
+    bounds the broadcast here, and any window over the result.
     """
-    observed = (
-        picked_up_in(trips, span)
-        .groupBy(dates.date(PICKUP))
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-    )
-    calendar = trips.sparkSession.range(1, numPartitions=1).select(span.each_date())
-    return calendar.join(F.broadcast(observed), "date", "left").select(
-        "date",
-        F.coalesce("trips", F.lit(0)).alias("trips"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    calendar = days.sparkSession.range(1, numPartitions=1).select(span.each_date())
+    measures = [name for name in days.columns if name != "date"]
+    return calendar.join(F.broadcast(days), "date", "left").select(
+        "date", *(F.coalesce(name, F.lit(0)).alias(name) for name in measures)
     )
 
 
+def daily_series(trips: DataFrame, span: Span) -> DataFrame:
+    """``trips`` and ``revenue`` for every day of the span."""
+    days = picked_up_in(trips, span).groupBy(dates.date(PICKUP))
+    totals = days.agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
+    return on_calendar(totals, span)
+
+
 def zone_days(trips: DataFrame) -> DataFrame:
     """``trips`` per pickup zone and date, for the days on which the zone had any."""
     return trips.groupBy(ZONE, dates.date(PICKUP)).agg(F.count("*").alias("trips"))
 
 
 def fill_days(counts: DataFrame, span: Span) -> DataFrame:
-    """``zone_days`` with a row for every day of the span in each zone, zero where there was none."""
+    """``zone_days`` with a row for each zone and day of the span, partitioned by zone."""
     zeros = counts.select(ZONE).distinct().select(ZONE, span.each_date(), F.lit(0).alias("trips"))
     return (
         counts.select(ZONE, "date", "trips")

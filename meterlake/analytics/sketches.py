@@ -16,6 +16,11 @@ _HLL_LOG_REGISTERS = 14
 # The frequent-items sketch is off by at most this many times the total, over its capacity.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# Sketches are merged in groups first, so that no task receives one from every other. Neighbouring
+# rows share a group, which leaves each reading task with few sketches to build.
+_MERGE_GROUPS = 100
+_NEIGHBOURHOOD_BITS = 22
+
 
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Per zone the median and high fares, each an actual fare within ``rank_error`` of its rank."""
@@ -51,17 +56,25 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
 def busiest_routes(trips: DataFrame, share: float = 0.002, error: float = 0.0005) -> DataFrame:
     """Every route with at least ``share`` of all trips, its count off by at most ``error`` of them.
 
-    Routes down to ``share - 2 * error`` may be reported as well. Each task keeps one sketch of a
-    size that depends only on ``error``, however many routes there are.
+    Routes down to ``share - 2 * error`` may be reported as well. A sketch's size depends only on
+    ``error``, however many routes there are.
     """
     if not 0 < 2 * error < share:
         raise ValueError("error must be positive and less than half of share.")
     reported = math.ceil(1 / (share - 2 * error))
     tracked = math.ceil(2 * _FREQUENT_ITEMS_ERROR / error)
-    top = F.call_function("approx_top_k", F.concat_ws(">", *ROUTE), F.lit(reported), F.lit(tracked))
+    neighbourhood = F.xxhash64("source_key", F.shiftright("row_pos", _NEIGHBOURHOOD_BITS))
+    sketch = F.call_function("approx_top_k_accumulate", F.concat_ws(">", *ROUTE), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(reported))
     zones = F.split("item", ">").cast("array<long>")
     return (
-        trips.agg(top.alias("top"), F.count("*").alias("all_trips"))
+        trips.groupBy(F.pmod(neighbourhood, _MERGE_GROUPS))
+        .agg(sketch.alias("sketch"), F.count("*").alias("trips"))
+        # Without a grouping key, an empty partition would send a sketch that Spark cannot store.
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("trips").alias("all_trips"))
+        .withColumn("top", top)
         .select(F.inline("top"), "all_trips")
         .where(F.col("count") >= (share - error) * F.col("all_trips"))
         .select(

@@ -6,14 +6,16 @@ The text is only ever matched against patterns; it is never evaluated.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import constant
+
 _CODE_POINT_ESCAPE = (
     r"x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}|N\{[\w -]++\}"
 )
 _PYTHON_ESCAPE = rf"\\(?:{_CODE_POINT_ESCAPE}|[0-7]{{1,3}}|[^xuUN])"
-PYTHON_STRING = "|".join(
+_PYTHON_STRING = "|".join(
     rf"{quote}(?:[^{quote}\\\r\n]++|{_PYTHON_ESCAPE})*+{quote}" for quote in "'\""
 )
-JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 # What Python's one-letter escapes stand for. An escaped line break joins two lines.
 _LETTER_ESCAPES = {
@@ -31,7 +33,20 @@ _LETTER_ESCAPES = {
 }
 
 
-def is_record(text: Column, string: str, trailing_comma: bool) -> Column:
+def python_record(text: Column) -> Column:
+    """The decoded names and values in turn if the text is a dict of strings, else null."""
+    literals = F.regexp_extract_all(text, F.lit(_PYTHON_STRING), 0)
+    is_record = _is_record(text, _PYTHON_STRING, trailing_comma=True)
+    return F.when(is_record, F.transform(literals, _decode_string))
+
+
+def json_record(text: Column) -> Column:
+    """The fields as a map if the text is a strict JSON object of strings, else null."""
+    is_record = _is_record(text, _JSON_STRING, trailing_comma=False)
+    return F.when(is_record, F.from_json(text, "map<string,string>"))
+
+
+def _is_record(text: Column, string: str, trailing_comma: bool) -> Column:
     """Whether the whole text is ``{name: value, ...}`` with strings of the given pattern."""
     blank = r"[ \t\r\n]*+"
     field = rf"{blank}(?:{string}){blank}:{blank}(?:{string}){blank}"
@@ -39,11 +54,6 @@ def is_record(text: Column, string: str, trailing_comma: bool) -> Column:
     return text.rlike(rf"\A{blank}\{{{field}(?:,{field})*+{ending}\}}{blank}\z")
 
 
-def python_strings(record: Column) -> Column:
-    """The decoded names and values of a record of Python strings, in the order written."""
-    return F.transform(F.regexp_extract_all(record, F.lit(PYTHON_STRING), 0), _decode_string)
-
-
 def _decode_string(literal: Column) -> Column:
     inside = literal.substr(F.lit(2), F.length(literal) - 2)
     pieces = F.regexp_extract_all(inside, F.lit(rf"[^\\]++|{_PYTHON_ESCAPE}"), 0)
@@ -54,7 +64,7 @@ def _decode_string(literal: Column) -> Column:
 def _decode_piece(piece: Column) -> Column:
     """Plain text stays, and so does an escape that Python doesn't know."""
     escape, digits = F.substr(piece, F.lit(2)), F.substr(piece, F.lit(3))
-    letters = F.create_map(*(F.lit(text) for pair in _LETTER_ESCAPES.items() for text in pair))
+    letters = constant(_LETTER_ESCAPES, "map<string,string>")
     named = F.try_reflect(
         F.lit("java.lang.Character"), F.lit("codePointOf"), F.btrim(digits, F.lit("{}"))
     )

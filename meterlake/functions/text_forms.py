@@ -34,13 +34,13 @@ def strict_cast(text: Column, kind: T.DataType, allow_non_finite: bool = False)
 
 
 def csv_cells(line: Column) -> Column:
-    """The cells of one CSV line, still in their quotes. An open quote ends with the line."""
+    """The cells of one CSV line, without their quoting. An open quote ends with the line."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(cell: Column) -> Column:
-    """A cell's text without CSV quoting. Whatever follows the closing quote is kept."""
+def _unquote(cell: Column) -> Column:
+    """Whatever follows the closing quote stays part of the cell."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     rest = F.regexp_extract(cell, _QUOTED_CELL, 2)
     return F.when(cell.startswith('"'), F.concat(inside, rest)).otherwise(cell)

@@ -1,8 +1,9 @@
-"""Missing values and casts.
+"""Missing values, casts and constants.
 
 A value is missing if it is null or NaN. Empty text, zeros and infinities are present.
 """
 
+import json
 import math
 import operator
 from collections.abc import Iterable
@@ -13,9 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
+
+
+def constant(value: object, kind: str) -> Column:
+    """Nested lists and dicts as a single literal of the given type, however many items they hold."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, such as a parse, that Spark must not repeat wherever it is used.
+
+    Spark copies an ordinary column's expression into the filters that it pushes down. The output
+    of a generator is computed once.
+    """
+    return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -30,15 +49,21 @@ def is_floating(kind: T.DataType) -> bool:
     return isinstance(kind, T.DoubleType | T.FloatType)
 
 
-def is_present(field: T.StructField) -> Column:
-    """Unlike ``dropna``, this form reaches the Parquet scan as an ``IsNotNull`` filter."""
-    value = column(field.name)
-    return value.isNotNull() & ~F.isnan(value) if is_floating(field.dataType) else value.isNotNull()
+def all_present(frame: DataFrame, names: Iterable[str]) -> Column:
+    """Whether a row has a value in each of the columns.
 
+    Unlike ``dropna``, this form reaches the Parquet scan as ``IsNotNull`` filters.
+    """
+    schema, conditions = frame.schema, []
+    for name in names:
+        conditions.append(f"{_quoted(name)} IS NOT NULL")
+        if is_floating(schema[name].dataType):
+            conditions.append(f"NOT isnan({_quoted(name)})")
+    return F.expr(" AND ".join(conditions) or "true")
 
-def all_present(frame: DataFrame, names: Iterable[str]) -> Column:
-    schema = frame.schema
-    return all_of(is_present(schema[name]) for name in names)
+
+def is_missing(frame: DataFrame, name: str) -> Column:
+    return ~all_present(frame, [name])
 
 
 def is_finite(name: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.values import all_present, is_present
+from meterlake.functions.values import all_present, is_missing
 from meterlake.schemas import LINEAGE, REQUIRED_COLUMNS
 
 
@@ -39,8 +39,8 @@ def incomplete_trips(trips: DataFrame) -> DataFrame:
     ``missing_columns`` lists what is missing in table order, ``missing_count`` counts it, and
     ``lacks_required`` tells whether even gold's weaker rule would drop the row.
     """
-    fields = [trips.schema[name] for name in data_columns(trips)]
-    missing = F.array_compact(F.array(*(F.when(~is_present(f), f.name) for f in fields)))
+    names = (F.when(is_missing(trips, name), name) for name in data_columns(trips))
+    missing = F.array_compact(F.array(*names))
     return (
         trips.where(~is_complete(trips))
         .withColumn("_missing", missing)

@@ -3,27 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import lake_keys
-from meterlake.functions.string_literals import JSON_STRING, PYTHON_STRING, is_record, python_strings
+from meterlake.functions import lake_keys, string_literals
+from meterlake.functions.values import with_computed_once
 from meterlake.operators.inventory import silver_copies
 
-# The field names in the messages that each stage sends: its file's key, and its error.
+# The fields of the messages that the stages send: the file's key, if any, and the error.
 _PYTHON_SHAPES = {
     "bronze": ("bronze_key", "error_message"),
     "silver": ("silver_key", "error_message"),
     "ingest": (None, "errorMessage"),
 }
 # The workflow itself reports in JSON: the class of the error, and its text.
-_WORKFLOW_FIELDS = ("Error", "Cause")
+_WORKFLOW_CLASS, _WORKFLOW_TEXT = "Error", "Cause"
 
 
-def _letter(stage: str, source_key: Column | None, error: Column) -> Column:
+def _letter(stage: str, error: Column, source_key: Column | None = None) -> Column:
     key = F.lit(None).cast("string") if source_key is None else source_key
-    return F.struct(F.lit(stage).alias("stage"), key.alias("source_key"), error.alias("error_message"))
+    return F.struct(
+        F.lit(stage).alias("stage"), key.alias("source_key"), error.alias("error_message")
+    )
 
 
-def _has_exactly(names: Column, expected: tuple[str | None, ...]) -> Column:
-    return F.array_sort(names) == F.lit(sorted(name for name in expected if name))
+def _are_exactly(names: Column, *expected: str | None) -> Column:
+    return F.sort_array(names) == F.lit(sorted(name for name in expected if name))
 
 
 def decode_dead_letters(messages: DataFrame) -> DataFrame:
@@ -33,33 +35,28 @@ def decode_dead_letters(messages: DataFrame) -> DataFrame:
     ``unparsed``.
     """
     body = F.col("message_body")
-    is_json = is_record(body, JSON_STRING, trailing_comma=False)
-    is_python = is_record(body, PYTHON_STRING, trailing_comma=True)
-    # A generator makes Spark compute the fields once, instead of again for every use.
-    fields = F.struct(
-        F.when(is_python, python_strings(body)).alias("strings"),
-        F.when(is_json, F.from_json(body, "map<string, string>")).alias("json"),
-    )
-    parsed = messages.distinct().select("*", F.inline(F.array(fields)))
-
-    strings, json = F.col("strings"), F.col("json")
-    names = F.filter(strings, lambda _, index: index % 2 == 0)
+    parsed = with_computed_once(messages.distinct(), "strings", string_literals.python_record(body))
+    parsed = with_computed_once(parsed, "json", string_literals.json_record(body))
+    parsed = parsed.withColumn("names", F.filter("strings", lambda _, index: index % 2 == 0))
 
     def value(name: str) -> Column:
-        return F.get(strings, (F.array_position(names, name) * 2 - 1).cast("int"))
+        return F.get("strings", (F.array_position("names", name) * 2 - 1).cast("int"))
 
-    letter = F.coalesce(
-        *(
-            F.when(_has_exactly(names, (key, error)), _letter(stage, key and value(key), value(error)))
-            for stage, (key, error) in _PYTHON_SHAPES.items()
-        ),
+    from_stages = (
         F.when(
-            _has_exactly(F.map_keys(json), _WORKFLOW_FIELDS),
-            _letter("workflow", None, json[_WORKFLOW_FIELDS[1]]),
-        ),
-        _letter("unparsed", None, body),
+            _are_exactly(F.col("names"), key, error),
+            _letter(stage, value(error), value(key) if key else None),
+        )
+        for stage, (key, error) in _PYTHON_SHAPES.items()
+    )
+    from_workflow = F.when(
+        _are_exactly(F.map_keys("json"), _WORKFLOW_CLASS, _WORKFLOW_TEXT),
+        _letter("workflow", F.col("json")[_WORKFLOW_TEXT]),
+    )
+    letter = F.coalesce(*from_stages, from_workflow, _letter("unparsed", body))
+    return with_computed_once(parsed, "letter", letter).select(
+        "message_id", "letter.*", F.col("sent_at").alias("failed_at")
     )
-    return parsed.select("message_id", F.inline(F.array(letter)), F.col("sent_at").alias("failed_at"))
 
 
 def retry_list(letters: DataFrame, objects: DataFrame) -> DataFrame:

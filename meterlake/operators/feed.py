@@ -3,19 +3,22 @@
 Everything here works on both batch and streaming frames.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions.text_forms import strict_cast
-from meterlake.functions.values import any_of
+from meterlake.functions.values import all_of, any_of, with_computed_once
 from meterlake.schemas import (
     BIGINT,
     CORE_COLUMNS,
     CORE_SPELLINGS,
-    DOUBLE,
     PICKUP,
     ROUTE,
+    STRING,
+    TIMESTAMP,
     ZONE,
     schema_of,
 )
@@ -23,64 +26,60 @@ from meterlake.schemas import (
 ACCEPTED = "accepted"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of message"
+_AS_TEXT = dict.fromkeys(CORE_SPELLINGS, STRING)
+_AS_TYPED = {name: CORE_COLUMNS[name.lower()] for name in CORE_SPELLINGS} | {PICKUP: STRING}
+_SEAL = "seal"
 
 
-def _json_object(payload: Column) -> Column:
-    """The core fields as variants, or null unless the payload is exactly one JSON object.
+def _sealed_json(fields: Mapping[str, T.DataType]) -> Column:
+    """The payload, parsed as the first item of a list whose second item holds its hash.
 
-    Spark's parser ignores whatever follows the first value. Reading the payload as the first item
-    of a list, whose second item the sender cannot know, shows that it ends where it should.
+    Spark's parser ignores whatever follows the first JSON value. Finding a seal that the sender
+    could not have written, right after the payload, shows that it ends where it should.
     """
-    seal = F.xxhash64(payload)
-    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":'), seal.cast("string"), F.lit("}]"))
-    item = schema_of(dict.fromkeys((*CORE_SPELLINGS, _END), T.VariantType()))
-    parsed = F.from_json(wrapped, T.ArrayType(item), _STRICT_JSON)
-
-    def first_if_sealed(items: Column) -> Column:
-        found = F.try_variant_get(F.get(items, 1)[_END], "$", "bigint")
-        return F.when((F.size(items) == 2) & (found == seal), F.get(items, 0))
-
-    return F.transform(F.array(parsed), first_if_sealed)
+    seal = F.xxhash64("payload").cast("string")
+    text = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
+    return F.from_json(text, T.ArrayType(schema_of({**fields, _SEAL: BIGINT})), _STRICT_JSON)
 
 
-def _typed(field: Column, kind: T.DataType) -> Column:
-    """The field's value if its JSON form is the right one. A quoted number is not a number."""
-    form = F.schema_of_variant(field)
-    if kind == BIGINT:
-        return F.when(form == "BIGINT", F.try_variant_get(field, "$", "bigint"))
-    if kind == DOUBLE:
-        is_number = F.substring_index(form, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        return F.when(is_number, F.try_variant_get(field, "$", "double"))
-    return strict_cast(F.try_variant_get(field, "$", "string"), kind)
+def _unsealed(items: str) -> Column:
+    """The fields from ``_sealed_json``, or null unless the payload was exactly one object."""
+    is_intact = (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == F.xxhash64("payload"))
+    return F.when(is_intact, F.get(items, 0))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Each message with a ``status`` and, if it is accepted, its typed core columns.
 
     The status is the first that applies of ``malformed`` (not one strict JSON object),
-    ``bad_field`` (a core field of the wrong form), ``incomplete`` (a core field absent or null)
-    and ``accepted``. Other fields are ignored.
+    ``bad_field`` (a core field of the wrong form, such as a quoted number), ``incomplete`` (a core
+    field absent or null) and ``accepted``. Other fields are ignored.
+
+    A good message is parsed once. The others are parsed again as text, which tells a field that
+    was never there from one that its type refused.
     """
-    # Generators keep Spark from repeating the parse in every filter and column that follows.
-    opened = messages.select("*", F.explode(_json_object(F.col("payload"))).alias("_object"))
-    fields = {name.lower(): F.col("_object")[name] for name in CORE_SPELLINGS}
-    values = F.struct(*(_typed(fields[name], kind).alias(name) for name, kind in CORE_COLUMNS.items()))
-    typed = opened.select("*", F.explode(F.array(values)).alias("_trip"))
-
-    unread = {name: F.col("_trip")[name].isNull() for name in CORE_COLUMNS}
-    given = {name: field.isNotNull() & ~F.is_variant_null(field) for name, field in fields.items()}
+    typed = with_computed_once(messages, "_items", _sealed_json(_AS_TYPED))
+    fields = _unsealed("_items")
+    pickup = strict_cast(fields[PICKUP], TIMESTAMP)
+    typed = with_computed_once(typed, "_trip", fields.withField(PICKUP, pickup))
+
+    values = {name: F.col("_trip")[name] for name in CORE_SPELLINGS}
+    is_whole = all_of(value.isNotNull() for value in values.values())
+    both = with_computed_once(typed, "_text_items", F.when(~is_whole, _sealed_json(_AS_TEXT)))
+    both = with_computed_once(both, "_texts", _unsealed("_text_items"))
+
+    refused = (value.isNull() & F.col("_texts")[name].isNotNull() for name, value in values.items())
     status = (
-        F.when(F.col("_object").isNull(), "malformed")
-        .when(any_of(unread[name] & given[name] for name in CORE_COLUMNS), "bad_field")
-        .when(any_of(unread.values()), "incomplete")
-        .otherwise(ACCEPTED)
+        F.when(is_whole, ACCEPTED)
+        .when(F.col("_texts").isNull(), "malformed")
+        .when(any_of(refused), "bad_field")
+        .otherwise("incomplete")
     )
     accepted = F.col("status") == ACCEPTED
-    return typed.withColumn("status", status).select(
+    return both.withColumn("status", status).select(
         *messages.columns,
         "status",
-        *(F.when(accepted, F.col("_trip")[name]).alias(name) for name in CORE_COLUMNS),
+        *(F.when(accepted, value).alias(name.lower()) for name, value in values.items()),
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions.lake_keys import target_table
-from meterlake.functions.text_forms import csv_cells, strict_cast, unquote
-from meterlake.functions.values import any_of
-from meterlake.schemas import GOLD_TABLES, HEADER_ALIASES, STRING, GoldTable
+from meterlake.functions.text_forms import csv_cells, strict_cast
+from meterlake.functions.values import any_of, constant
+from meterlake.schemas import GOLD_TABLES, STRING, GoldTable
 
 FILE = ("batch_id", "file_name")
 LOADED, UNKNOWN_FILE, INVALID_ROWS, NO_ROWS = "loaded", "unknown_file", "invalid_rows", "no_rows"
@@ -24,52 +24,48 @@ def _columns_of(tables: Sequence[GoldTable]) -> dict[str, T.DataType]:
     return {name: kind for table in tables for name, kind in table.columns.items()}
 
 
-def _column_fed_by(header_name: Column, tables: Sequence[GoldTable]) -> Column:
-    """The column of the file's table that a header feeds, or null. Headers match exactly."""
-    feeds = {
-        f"{table.name}/{header}": name
-        for table in tables
-        for header, name in ({h: h.lower() for h in table.headers} | HEADER_ALIASES.get(table, {})).items()
-    }
-    lookup = F.map_from_arrays(F.lit(list(feeds)), F.lit(list(feeds.values())))
-    return F.try_element_at(lookup, F.concat_ws("/", "target_table", header_name))
+def _with_places(files: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
+    """Add ``places``: for each column of the tables, the index of the header that feeds it.
 
-
-def _cell_texts(files: DataFrame, tables: Sequence[GoldTable], ignore_case: bool) -> DataFrame:
-    """One row per record with each column's ``texts`` and the ``headers`` they stood under.
-
-    A file that has no record, no table or no valid text gives one row without a ``record_no``.
+    Only headers of the file's own table count, and they match exactly. Where two feed one column
+    the last wins, so the header is searched from its end.
     """
-    text = F.col("file_bytes").cast("string")
-    readable = F.col("is_utf8") & F.col("target_table").isin([table.name for table in tables])
-    lines = F.col("lines")
-    opened = files.withColumns(
-        {"target_table": target_table("file_name", ignore_case), "is_utf8": F.is_valid_utf8(text)}
-    ).withColumn("lines", F.when(readable, F.split(text, r"\r?\n")))
-
-    # Where two headers feed one column the last wins, so the header is searched from its end.
-    names = list(_columns_of(tables))
-    header, fed = F.col("header"), F.col("fed")
-    places = [F.size(header) - F.nullif(F.array_position(fed, name), F.lit(0)) for name in names]
-    bound = (
-        opened.withColumn("header", F.transform(csv_cells(F.get(lines, 0)), unquote))
-        .withColumn("fed", F.reverse(F.transform(header, lambda name: _column_fed_by(name, tables))))
-        .withColumn("places", F.array(*places).cast("array<int>"))
-        .withColumn("headers", F.transform("places", lambda place: F.get(header, place)))
+    feeds = constant({table.name: table.feeds for table in tables}, "map<string,map<string,string>>")
+    of_table = F.try_element_at(feeds, "target_table")
+    fed = F.reverse(F.transform("header", lambda name: F.try_element_at(of_table, name)))
+    places = F.transform(
+        constant(list(_columns_of(tables)), "array<string>"),
+        lambda name: F.size("fed") - F.nullif(F.array_position("fed", name), F.lit(0)),
     )
+    return files.withColumn("fed", fed).withColumn("places", places.cast("array<int>"))
+
 
+def _split_files(files: DataFrame, tables: Sequence[GoldTable], ignore_case: bool) -> DataFrame:
+    """One row per record, with its file's ``header`` and ``places`` and each column's ``texts``.
+
+    The text of an absent or empty cell is null. A file that has no record, no table or no valid
+    text gives one row without a ``record_no``.
+    """
+    text, lines = F.col("file_bytes").cast("string"), F.col("lines")
+    is_readable = F.col("is_utf8") & F.col("target_table").isin([table.name for table in tables])
     record_lines = F.array_remove(F.slice(lines, 2, F.size(lines)), "")
-    file_columns = (*FILE, "target_table", "is_utf8", "headers")
-    cells = F.col("cells")
-    texts = F.transform("places", lambda place: F.nullif(unquote(F.get(cells, place)), F.lit("")))
+    of_file = (*FILE, "target_table", "is_utf8", "header", "places")
+    opened = (
+        files.withColumn("target_table", target_table("file_name", ignore_case))
+        .withColumn("is_utf8", F.is_valid_utf8(text))
+        .withColumn("lines", F.when(is_readable, F.split(text, r"\r?\n")))
+        .withColumn("header", csv_cells(F.get(lines, 0)))
+    )
     return (
-        bound.select(*file_columns, "places", F.posexplode_outer(record_lines).alias("index", "line"))
-        .withColumn("cells", csv_cells(F.col("line")))
+        _with_places(opened, tables)
+        .select(*of_file, F.posexplode_outer(record_lines).alias("index", "line"))
         .select(
-            *file_columns,
+            *of_file,
             (F.col("index") + 1).cast("long").alias("record_no"),
-            F.explode(F.array(texts)).alias("texts"),
+            csv_cells(F.col("line")).alias("cells"),
         )
+        .withColumn("texts", F.transform("places", lambda at: F.nullif(F.get("cells", at), F.lit(""))))
+        .drop("cells")
     )
 
 
@@ -87,11 +83,14 @@ def read_records(
     """
     columns = _columns_of(tables)
     texts = {name: F.get("texts", index) for index, name in enumerate(columns)}
-    typed = _cell_texts(files, tables, ignore_case).withColumns(
-        {name: strict_cast(texts[name], kind, allow_non_finite) for name, kind in columns.items()}
+    typed = {name: strict_cast(texts[name], columns[name], allow_non_finite) for name in columns}
+    is_malformed = any_of(F.col(name).isNull() & texts[name].isNotNull() for name in columns)
+    return (
+        _split_files(files, tables, ignore_case)
+        .withColumns(typed)
+        .withColumn("is_malformed", is_malformed)
+        .drop("header", "places", "texts")
     )
-    malformed = any_of(texts[name].isNotNull() & F.col(name).isNull() for name in columns)
-    return typed.withColumn("is_malformed", malformed).drop("texts", "headers")
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
@@ -124,17 +123,17 @@ def valid_records(records: DataFrame, verdicts: DataFrame, table: GoldTable) ->
 
 def rejected_cells(files: DataFrame) -> DataFrame:
     """Every cell that its column's type rejects, with its place and its text as written."""
-    checks = [
-        F.when(
-            F.get("texts", index).isNotNull() & strict_cast(F.get("texts", index), kind).isNull(),
-            F.struct(
-                F.get("headers", index).alias("header_name"),
-                F.lit(kind.simpleString().upper()).alias("expected_type"),
-                F.get("texts", index).alias("cell_text"),
-            ),
+
+    def rejection(index: int, kind: T.DataType) -> Column:
+        text = F.get("texts", index)
+        cell = F.struct(
+            F.get("header", F.get("places", index)).alias("header_name"),
+            F.lit(kind.simpleString().upper()).alias("expected_type"),
+            text.alias("cell_text"),
         )
-        for index, kind in enumerate(_columns_of(GOLD_TABLES).values())
-        if kind != STRING
-    ]
-    records = _cell_texts(files, GOLD_TABLES, ignore_case=True)
-    return records.select(*FILE, "record_no", F.inline(F.array_compact(F.array(*checks))))
+        return F.when(text.isNotNull() & strict_cast(text, kind).isNull(), cell)
+
+    kinds = enumerate(_columns_of(GOLD_TABLES).values())
+    checks = F.array(*(rejection(index, kind) for index, kind in kinds if kind != STRING))
+    records = _split_files(files, GOLD_TABLES, ignore_case=True)
+    return records.select(*FILE, "record_no", F.inline(F.array_compact(checks)))

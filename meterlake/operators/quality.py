@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates, lake_keys
-from meterlake.functions.values import all_of, column, is_finite, is_present, sum_present
+from meterlake.functions.values import all_of, column, is_finite, is_missing, sum_present
 from meterlake.operators.cleansing import data_columns, is_complete, is_usable
 from meterlake.schemas import CHARGE_COLUMNS, PICKUP
 
@@ -40,9 +40,8 @@ def missing_value_profile(trips: DataFrame) -> DataFrame:
     are then taken apart by column.
     """
     names = data_columns(trips)
-    schema = trips.schema
     gaps = [
-        F.when(column(name).isNull(), _NULL).when(~is_present(schema[name]), _NAN).otherwise(_FILLED)
+        F.when(column(name).isNull(), _NULL).when(is_missing(trips, name), _NAN).otherwise(_FILLED)
         for name in names
     ]
     patterns = trips.groupBy("source_key", F.array(*gaps).alias("gaps")).count()

@@ -20,7 +20,8 @@ def merge_monthly_fact(delivery: DataFrame, root: str) -> None:
     per_file = facts.monthly_totals(delivery, by=["source_key"])
     merged_files = store.read_or_empty("files", per_file.select("source_key").schema)
     fresh = checkpoint(per_file.join(merged_files, "source_key", "left_anti"))
-    if store.version is not None and fresh.isEmpty():
+    is_baseline = store.version is None
+    if not is_baseline and fresh.isEmpty():
         return
 
     added = fresh.drop("source_key")
@@ -31,7 +32,7 @@ def merge_monthly_fact(delivery: DataFrame, root: str) -> None:
     )
     fact = (
         stored.withColumn("is_new", F.lit(False))
-        .unionByName(added.withColumn("is_new", F.lit(True)))
+        .unionByName(added.withColumn("is_new", F.lit(not is_baseline)))
         .groupBy(*MONTHLY_FACT.key)
         .agg(*facts.added_totals(), action.alias("merge_action"))
     )
@@ -39,7 +40,7 @@ def merge_monthly_fact(delivery: DataFrame, root: str) -> None:
 
 
 def read_merged_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The stored monthly fact; ``merge_action`` tells what the last merge did to each month."""
+    """The stored monthly fact, with what the latest delivery after the first did to each month."""
     totals = StoredTables(spark, root).read("fact")
     return facts.with_means(totals).select(*MONTHLY_FACT.columns, "merge_action")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions import lake_keys
+from meterlake.functions.values import constant
 from meterlake.operators.inventory import missing_months, month_manifest
 from meterlake.runtime import small_frame
 from meterlake.schemas import BIGINT, LINEAGE, STRING, schema_of
@@ -70,7 +71,7 @@ def _land_published(source: Folder, landing_keys: list[str], bronze: Folder) ->
     """
     source.require()
     by_name = {key.rpartition("/")[2]: key for key in landing_keys}
-    landing_key = F.create_map(*(F.lit(text) for pair in by_name.items() for text in pair))
+    landing_key = constant(by_name, "map<string,string>")
     renamed = F.coalesce(F.try_element_at(landing_key, "source_key"), "source_key")
 
     def land(files: TripFiles) -> None:

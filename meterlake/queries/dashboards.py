@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analytics import (
+    baselines,
     clusters,
     fares,
     forecasts,
@@ -115,12 +116,12 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of a simple forecast over the year, for better models to beat."""
-    return forecasts.backtest_same_weekday(_trips(spark, data_dir), Span.of_years(YEAR, YEAR))
+    return baselines.backtest_same_weekday(_trips(spark, data_dir), Span.of_years(YEAR, YEAR))
 
 
 def demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups in the week after the history."""
-    return forecasts.smooth_demand(_trips(spark, data_dir), HISTORY)
+    return baselines.smooth_demand(_trips(spark, data_dir), HISTORY)
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

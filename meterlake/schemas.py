@@ -1,7 +1,7 @@
 """The columns of the lake's tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
@@ -115,12 +115,18 @@ class GoldTable:
     export_path: str
     headers: Mapping[str, T.DataType]
     key: tuple[str, ...]
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> dict[str, T.DataType]:
         """The columns in lower case, as DataFrames spell them inside the library."""
         return {header.lower(): kind for header, kind in self.headers.items()}
 
+    @property
+    def feeds(self) -> dict[str, str]:
+        """Each CSV header that the loader accepts, and the column that it feeds."""
+        return {**{header: header.lower() for header in self.headers}, **self.aliases}
+
 
 # Table names, file-name tokens, export paths and columns that existing warehouses and their
 # loaders expect. The order of GOLD_TABLES is the order in which tokens take precedence.
@@ -142,6 +148,8 @@ MONTHLY_FACT = GoldTable(
         "avg_fare_per_trip": DOUBLE,
     },
     key=("year", "month"),
+    # Older exports head the year with the name of the column that it was derived from.
+    aliases={"tpep_pickup_datetime": "year"},
 )
 ZONE_FACT = GoldTable(
     name="LocationAggregatedFact",
@@ -178,6 +186,3 @@ TIME_DIMENSION = GoldTable(
     key=("date",),
 )
 GOLD_TABLES = (MONTHLY_FACT, ZONE_FACT, ROUTE_DIMENSION, TIME_DIMENSION)
-
-# Older exports of the monthly fact head their year column with the name of the pickup time.
-HEADER_ALIASES = {MONTHLY_FACT: {"tpep_pickup_datetime": "year"}}

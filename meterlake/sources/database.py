@@ -1,5 +1,6 @@
 """A relational database behind JDBC. Rows travel between it and the executors directly."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -34,10 +35,15 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database in a local folder. Only one process sees it, so it needs local mode."""
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("Executors cannot reach an embedded database; give a JDBC URL.")
         home = Folder(spark, folder)
         home.create()
         path = urlsplit(home.path).path
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
+        system = spark._jvm.java.lang.System
+        system.setProperty("derby.stream.error.file", f"{path}/derby.log")
+        # A long insert may lock the whole table; the other tasks wait for it instead of failing.
+        system.setProperty("derby.locks.waitTimeout", "-1")
         return cls(spark, f"jdbc:derby:{path}/data;create=true")
 
     @contextmanager

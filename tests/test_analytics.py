@@ -88,14 +88,16 @@ def assert_busiest(result, exact, share, error):
         assert abs(estimate - exact[route]) <= error * total
 
 
-def test_busiest_routes(spark, data):
+def test_busiest_routes(spark, data, many_partitions):
     assert_busiest(dashboards.approx_busiest_routes(spark, data.folder), data.routes, 0.002, 0.0005)
 
 
 def test_busiest_routes_among_far_more_routes_than_the_sketch_holds(spark):
     origin = "if(id % 2 = 0, id, -bit_count(id))"
-    trips = spark.range(200_000, numPartitions=8).selectExpr(f"{origin} pulocationid", "1L dolocationid")
-    exact = Counter(rows(trips))
+    trips = spark.range(200_000, numPartitions=8).selectExpr(
+        "string(id % 7) source_key", "id row_pos", f"{origin} pulocationid", "1L dolocationid"
+    )
+    exact = Counter(rows(trips, "pulocationid", "dolocationid"))
     assert_busiest(sketches.busiest_routes(trips, share=0.02, error=0.005), exact, 0.02, 0.005)
 
 
@@ -200,6 +202,15 @@ def test_later_trips_do_not_sway_the_demand_forecast(spark):
     assert_rows(with_later, rows(without))
 
 
+def test_one_enormous_day_does_not_sway_the_demand_forecast(spark):
+    learning = Span.of_years(2023, 2023)
+    days = [at("2023-01-01") + dt.timedelta(days=n) for n in range(learning.days)]
+    pickups = days * 5 + [at("2023-01-09")] * 5000
+    trips = frame(spark, numbered(trip(tpep_pickup_datetime=pickup) for pickup in pickups))
+    forecast = forecasts.forecast_zone_demand(trips, learning, dt.date(2024, 1, 14))
+    assert [guess for (guess,) in rows(forecast, "forecast_trips")] == pytest.approx([5] * 14, rel=0.15)
+
+
 def test_the_outlook_holds_held_out_months_within_its_intervals(spark, datasets):
     sample = datasets["sample"]
     trips = complete_trips(read_table(spark, sample.folder, "trips"))

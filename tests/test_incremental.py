@@ -1,6 +1,6 @@
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterlake.plans import incremental
@@ -33,7 +33,7 @@ def test_late_trips_correct_their_month_and_no_file_counts_twice(spark, tmp_path
 
     january = [trip(), trip(), trip(tpep_pickup_datetime=at("2023-05-01"))]
     february = [trip(FEBRUARY, fare_amount=40.0), trip(FEBRUARY, tpep_pickup_datetime=at("2024-02-01"))]
-    merge(*january)
+    assert merge(*january) == [(1, 2, 10.0, "unchanged"), (5, 1, 10.0, "unchanged")]
     merged = [(1, 3, 20.0, "updated"), (2, 1, 10.0, "inserted"), (5, 1, 10.0, "unchanged")]
     assert merge(*february) == merged
     assert merge(*february) == merged
