@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.analytics import series
 from meterlake.functions.dates import Span
+from meterlake.functions.values import array_sum
 from meterlake.schemas import ZONE
 
 
@@ -48,7 +49,7 @@ def smooth_demand(
 
     in_order = F.sort_array(F.collect_list(F.struct("date", "trips")))["trips"]
     first_week, later_days = F.slice("counts", 1, 7), F.slice("counts", 8, span.days)
-    level = F.aggregate(first_week, F.lit(0.0), lambda total, count: total + count) / 7
+    level = array_sum(first_week) / 7
     effects = F.transform(first_week, lambda count: count - level)
     start = F.struct(level.alias("level"), effects.alias("effects"))
     return (

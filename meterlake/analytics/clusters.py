@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
-from meterlake.functions.values import constant
+from meterlake.functions.values import array_sum, constant
 from meterlake.runtime import checkpoint
 from meterlake.schemas import PICKUP, ZONE
 
@@ -34,12 +34,7 @@ def _profiles(trips: DataFrame) -> DataFrame:
 def _busiest_part(parts: int) -> Column:
     """Which of the day's equal parts holds most of a zone's pickups; the earliest, if several."""
     length = _HOURS // parts
-    totals = F.array(
-        *(
-            F.aggregate(F.slice("counts", part * length + 1, length), F.lit(0).cast("long"), lambda a, b: a + b)
-            for part in range(parts)
-        )
-    )
+    totals = F.array(*(array_sum(F.slice("counts", n * length + 1, length)) for n in range(parts)))
     return F.array_position(totals, F.array_max(totals)) - 1
 
 
@@ -56,15 +51,15 @@ def _centres(profiles: DataFrame, cluster: Column) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    """The ``squared_distance`` to the nearest centre and its ``cluster_id``; ties go to the lowest."""
+    """The nearest centre's ``squared_distance`` and ``cluster_id``; ties go to the lowest id."""
 
     def distance(centre: Column) -> Column:
         squares = F.zip_with("profile", centre["value"], lambda a, b: (a - b) * (a - b))
-        total = F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)
-        return F.struct(total.alias("squared_distance"), centre["key"].cast("long").alias("cluster_id"))
+        return F.struct(array_sum(squares), centre["key"].cast("long"))
 
-    given = constant(centres, "map<string,array<double>>")
-    return F.array_min(F.transform(F.map_entries(given), distance))
+    entries = F.map_entries(constant(centres, "map<string,array<double>>"))
+    nearest = F.array_min(F.transform(entries, distance))
+    return nearest.cast("struct<squared_distance:double,cluster_id:long>")
 
 
 def zone_demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:

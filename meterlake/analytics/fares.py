@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import timestamp_literal
-from meterlake.functions.values import is_finite
+from meterlake.functions.values import all_of, is_finite
 from meterlake.operators.joins import join_lookup
 from meterlake.runtime import checkpoint
 from meterlake.schemas import LINEAGE, PICKUP, ROUTE
@@ -34,8 +34,8 @@ _FARE_STEP = 0.005
 
 def metered_trips(trips: DataFrame) -> DataFrame:
     """The trips with a finite, positive fare and distance."""
-    positive = [is_finite(name) & (F.col(name) > 0) for name in ("fare_amount", "trip_distance")]
-    return trips.where(positive[0] & positive[1])
+    amounts = ("fare_amount", "trip_distance")
+    return trips.where(all_of(is_finite(name) & (F.col(name) > 0) for name in amounts))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
@@ -87,8 +87,9 @@ def predict_fares(trips: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def holdout_fares(trips: DataFrame, first_held_out: dt.date) -> DataFrame:
-    """Train on the trips before a date, and predict those from that date on beside their real fare."""
+    """Train on the trips before a date, and predict the others beside their real fare."""
     held_out = F.col(PICKUP) >= timestamp_literal(dt.datetime.combine(first_held_out, dt.time.min))
     model = checkpoint(fit_fare_model(trips.where(~held_out)))
-    later = metered_trips(trips.where(held_out)).select(*LINEAGE, PICKUP, *ROUTE, "trip_distance", "fare_amount")
-    return predict_fares(later, model).select(*LINEAGE, "fare_amount", "predicted_fare")
+    later = metered_trips(trips.where(held_out))
+    features = later.select(*LINEAGE, PICKUP, *ROUTE, "trip_distance", "fare_amount")
+    return predict_fares(features, model).select(*LINEAGE, "fare_amount", "predicted_fare")

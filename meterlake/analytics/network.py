@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.runtime import checkpoint
+from meterlake.schemas import ROUTE
 
 _STEPS_PER_CHECKPOINT = 8
 _DOUBLINGS_PER_CHECKPOINT = 3
@@ -17,15 +18,29 @@ _MAX_STEPS = 2_000
 
 
 def _links(trips: DataFrame) -> DataFrame:
-    origin, destination = F.col("pulocationid").alias("zone_id"), F.col("dolocationid").alias("to_zone")
-    return checkpoint(trips.groupBy(origin, destination).agg(F.count("*").alias("trips")))
+    return checkpoint(trips.groupBy(*ROUTE).count().toDF("zone_id", "to_zone", "trips"))
 
 
 def _zones(links: DataFrame) -> DataFrame:
     """Every zone at either end of a link, with its ``pickups`` and ``dropoffs``."""
     origins = links.select("zone_id", F.col("trips").alias("pickups"), F.lit(0).alias("dropoffs"))
-    ends = origins.union(links.select("to_zone", F.lit(0), "trips"))
-    return ends.groupBy("zone_id").agg(*(F.sum(name).alias(name) for name in ("pickups", "dropoffs")))
+    return (
+        origins.union(links.select("to_zone", F.lit(0), "trips"))
+        .groupBy("zone_id")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    )
+
+
+def _step(flows: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
+    """Each zone's next ``score``, and the one that it had ``before``."""
+    inflow = F.sum(F.col("weight") * F.col("score"))
+    own_score = F.max(F.when(F.col("zone_id") == F.col("to_zone"), F.col("score")))
+    return (
+        flows.join(scores, "zone_id")
+        .groupBy("to_zone")
+        .agg(jump + inflow, own_score)
+        .toDF("zone_id", "score", "before")
+    )
 
 
 def zone_importance(trips: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
@@ -33,73 +48,75 @@ def zone_importance(trips: DataFrame, damping: float = 0.85, tolerance: float =
 
     A cab in a zone without pickups jumps to a random zone, just as a damped one does. Both only
     add the same amount to every zone, so the scores are proportional to the solution of
-    ``score = 1 + damping * inflow(score)``, and a step needs no total over all zones. When the
-    ``surplus`` of a score over its damped inflow is equal in all zones to within the tolerance,
-    so is the scores' ratio to the exact ones.
+    ``score = jump + damping * inflow(score)`` for any ``jump``, and a step needs no total over all
+    zones. Once the surplus of a score over its damped inflow is the same in all zones to within
+    the tolerance, so is the ratio of the scores to the exact ones.
     """
     links = _links(trips)
     zones = checkpoint(_zones(links))
-    share = damping * F.col("trips") / F.col("pickups")
+    weight = damping * F.col("trips") / F.col("pickups")
     # A link of weight zero to itself keeps a zone that nobody travels to in every step.
     flows = checkpoint(
         links.join(zones, "zone_id")
-        .select("zone_id", "to_zone", share.alias("weight"))
+        .select("zone_id", "to_zone", weight.alias("weight"))
         .union(zones.select("zone_id", "zone_id", F.lit(0.0)))
     )
 
-    def step(scores: DataFrame, jump: float) -> DataFrame:
-        own = F.when(F.col("zone_id") == F.col("to_zone"), F.col("score"))
-        return (
-            flows.join(scores, "zone_id")
-            .groupBy(F.col("to_zone").alias("zone_id"))
-            .agg((jump + F.sum(F.col("weight") * F.col("score"))).alias("score"), F.max(own).alias("before"))
-        )
-
     scores, jump = zones.select("zone_id", F.lit(1.0).alias("score")), 1 - damping
-    for _ in range(0, _MAX_STEPS, _STEPS_PER_CHECKPOINT):
+    for _ in range(_MAX_STEPS // _STEPS_PER_CHECKPOINT):
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores.select("zone_id", "score"), jump)
+            scores = _step(flows, scores, jump)
         scores = checkpoint(scores)
-        surplus = F.col("before") - F.col("score") + jump
-        low, mean, high, total = scores.agg(F.min(surplus), F.avg(surplus), F.max(surplus), F.sum("before")).first()
-        if total is None or high <= low * (1 + tolerance):
-            return zones.join(scores, "zone_id").select(*zones.columns, (F.col("before") / F.lit(total)).alias("score"))
+
+        surplus = F.col("before") - (F.col("score") - jump)
+        figures = scores.agg(F.min(surplus), F.avg(surplus), F.max(surplus), F.sum("before"))
+        lowest, mean, highest, total = figures.first()
+        if total is None or highest <= lowest * (1 + tolerance):
+            share = F.col("before") / F.lit(total)
+            return zones.join(scores, "zone_id").select(*zones.columns, share.alias("score"))
         # Going on with the jump that fits the present scores spares the slow change of their scale.
         jump = mean
     raise RuntimeError(f"PageRank did not converge in {_MAX_STEPS} steps.")
 
 
-def zone_service_areas(trips: DataFrame) -> DataFrame:
-    """Tie each zone to the other zone that most of its trips go to; connected zones form an area.
-
-    Following the ties from any zone ends in a cycle, and each area has exactly one. Doubling the
-    stride in every round reaches it in a logarithmic number of rounds, however long the chain.
-    """
-    links = _links(trips)
-    busiest = Window.partitionBy("zone_id").orderBy(F.desc("trips"), "to_zone")
-    main = (
+def _main_destinations(links: DataFrame) -> DataFrame:
+    busiest_first = Window.partitionBy("zone_id").orderBy(F.desc("trips"), "to_zone")
+    return (
         links.where(F.col("zone_id") != F.col("to_zone"))
-        .withColumn("place", F.row_number().over(busiest))
+        .withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") == 1)
         .select("zone_id", F.col("to_zone").alias("main_destination"))
     )
-    ties = checkpoint(_zones(links).select("zone_id").join(main, "zone_id", "left"))
 
-    # ``ahead`` is the zone one stride on, and ``lowest`` the smallest id passed on the way there.
-    walks = ties.select(
-        "zone_id", F.coalesce("main_destination", "zone_id").alias("ahead"), F.col("zone_id").alias("lowest")
-    )
-    for done in range(math.ceil(math.log2(max(ties.count(), 1)))):
-        if done and done % _DOUBLINGS_PER_CHECKPOINT == 0:
-            walks = checkpoint(walks)
-        walks = _joined_ahead(walks).select(
-            "zone_id", F.col("further").alias("ahead"), F.least("lowest", "lowest_ahead").alias("lowest")
-        )
-    cycles = _joined_ahead(checkpoint(walks)).select("zone_id", F.col("lowest_ahead").alias("cycle"))
 
-    areas = cycles.groupBy("cycle").agg(F.min("zone_id").alias("area_id"), F.count("*").alias("area_zones"))
-    return ties.join(cycles, "zone_id").join(areas, "cycle").select(*ties.columns, "area_id", "area_zones")
+def _with_walk_ahead(walks: DataFrame) -> DataFrame:
+    """Each walk, together with the one that starts where it ends."""
+    return walks.join(walks.toDF("end", "next_end", "next_lowest"), "end")
+
 
+def zone_service_areas(trips: DataFrame) -> DataFrame:
+    """Tie each zone to the other zone that most of its trips go to; connected zones form an area.
 
-def _joined_ahead(walks: DataFrame) -> DataFrame:
-    return walks.join(walks.toDF("ahead", "further", "lowest_ahead"), "ahead")
+    Following the ties from any zone ends in a cycle, and each area has exactly one. A walk knows
+    its ``end`` and the ``lowest`` id on its way. Joining walks end to end doubles their length, so
+    a logarithmic number of joins takes every walk to its cycle and once around it.
+    """
+    links = _links(trips)
+    zones = _zones(links).select("zone_id")
+    ties = checkpoint(zones.join(_main_destinations(links), "zone_id", "left"))
+
+    first_end = F.coalesce("main_destination", "zone_id")
+    walks = ties.select("zone_id", first_end.alias("end"), F.col("zone_id").alias("lowest"))
+    for doublings in range(math.ceil(math.log2(max(ties.count(), 1)))):
+        if doublings and doublings % _DOUBLINGS_PER_CHECKPOINT == 0:
+            walks = checkpoint(walks)
+        longer = _with_walk_ahead(walks)
+        walks = longer.select("zone_id", "next_end", F.least("lowest", "next_lowest"))
+        walks = walks.toDF("zone_id", "end", "lowest")
+
+    cycles = _with_walk_ahead(checkpoint(walks)).withColumnRenamed("next_lowest", "cycle")
+    areas = cycles.groupBy("cycle").agg(
+        F.min("zone_id").alias("area_id"), F.count("*").alias("area_zones")
+    )
+    zone_areas = cycles.join(areas, "cycle").select("zone_id", "area_id", "area_zones")
+    return ties.join(zone_areas, "zone_id")

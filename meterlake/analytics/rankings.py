@@ -1,6 +1,6 @@
 """The busiest zones and routes, and where cabs run short. Windows see aggregates, never trips."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
@@ -18,7 +18,9 @@ def top_zones(trips: DataFrame, places: int = 10) -> DataFrame:
         .withColumns({"zone_rank": rank, "trip_share": F.col("trips") / F.sum("trips").over(month)})
         .withColumn("previous_rank", F.max("zone_rank").over(month_before))
         .where(F.col("zone_rank") <= places)
-        .select("year", "month", "zone_rank", ZONE, "trips", "revenue", "trip_share", "previous_rank")
+        .select(
+            "year", "month", "zone_rank", ZONE, "trips", "revenue", "trip_share", "previous_rank"
+        )
     )
 
 
@@ -50,15 +52,18 @@ def top_routes(trips: DataFrame, places: int = 3) -> DataFrame:
 
 def zone_flow_balance(trips: DataFrame) -> DataFrame:
     """Pickups against drop-offs per zone and hour of day; cabs pile up where ``net_inflow`` > 0."""
-    ends = F.array(
-        *(
-            F.struct(F.col(zone).alias("zone_id"), dates.hour_of_day(time), F.lit(time == PICKUP).alias("is_pickup"))
-            for zone, time in zip(ROUTE, (PICKUP, DROPOFF))
-        )
-    )
+
+    def trip_end(zone: str, time: str) -> Column:
+        is_pickup = F.lit(time == PICKUP).alias("is_pickup")
+        return F.struct(F.col(zone).alias("zone_id"), dates.hour_of_day(time), is_pickup)
+
+    ends = F.array(trip_end("pulocationid", PICKUP), trip_end("dolocationid", DROPOFF))
     return (
         trips.select(F.inline(ends))
         .groupBy("zone_id", "hour_of_day")
-        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+        .agg(
+            F.count_if("is_pickup").alias("pickups"),
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+        )
         .withColumn("net_inflow", F.col("dropoffs") - F.col("pickups"))
     )

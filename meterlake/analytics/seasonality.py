@@ -3,12 +3,13 @@
 import datetime as dt
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.analytics import series
 from meterlake.functions import dates
 from meterlake.functions.dates import Span
+from meterlake.functions.values import array_sum, constant
 from meterlake.runtime import checkpoint
 from meterlake.schemas import PICKUP, ZONE
 
@@ -19,7 +20,9 @@ def weekday_hour_demand(trips: DataFrame) -> DataFrame:
         F.count("*").alias("trips"), F.avg("fare_amount").alias("avg_fare")
     )
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy(ZONE))
-    return cells.select(ZONE, "day_of_week", "hour_of_day", "trips", share.alias("zone_share"), "avg_fare")
+    return cells.select(
+        ZONE, "day_of_week", "hour_of_day", "trips", share.alias("zone_share"), "avg_fare"
+    )
 
 
 def holiday_demand(trips: DataFrame) -> DataFrame:
@@ -28,30 +31,39 @@ def holiday_demand(trips: DataFrame) -> DataFrame:
     Trips per day are taken over all dates on which any zone had a trip. One scan gives both the
     zones' totals and those dates.
     """
-    kinds = {"holiday": F.col("is_holiday"), "regular": ~F.col("is_holiday")}
-    days = trips.select(ZONE, "fare_amount", dates.date(PICKUP), dates.is_holiday(PICKUP).alias("is_holiday"))
+    holiday = F.col("is_holiday")
     totals = checkpoint(
-        days.groupingSets([["is_holiday", ZONE], ["is_holiday", "date"]], "is_holiday", ZONE, "date").agg(
-            F.count("*").alias("trips"), F.avg("fare_amount").alias("avg_fare")
-        )
+        trips.select(ZONE, "fare_amount", dates.date(PICKUP))
+        .withColumn("is_holiday", dates.is_holiday("date"))
+        .groupingSets([[holiday, ZONE], [holiday, "date"]], holiday, ZONE, "date")
+        .agg(F.count("*").alias("trips"), F.avg("fare_amount").alias("avg_fare"))
     )
-    calendar = totals.where(F.col("date").isNotNull())
-    zones = totals.where(F.col("date").isNull()).groupBy(ZONE).agg(
-        *(F.sum(F.when(kind, F.col("trips")).otherwise(0)).alias(f"{name}_trips") for name, kind in kinds.items()),
-        *(F.max(F.when(kind, F.col("avg_fare"))).alias(f"{name}_avg_fare") for name, kind in kinds.items()),
-    )
-    per_day = {
-        f"{name}_trips_per_day": F.try_divide(f"{name}_trips", calendar.agg(F.count_if(kind)).scalar())
-        for name, kind in kinds.items()
-    }
-    return zones.withColumns(per_day).select(
-        ZONE,
-        "holiday_trips",
-        "regular_trips",
-        *per_day,
-        "holiday_avg_fare",
-        "regular_avg_fare",
-        F.try_divide(*per_day).alias("holiday_lift"),
+    calendar, zones = totals.where("date IS NOT NULL"), totals.where("date IS NULL")
+
+    def trips_of(kind: Column) -> Column:
+        return F.sum(F.when(kind, F.col("trips")).otherwise(0))
+
+    def per_day(name: str, kind: Column) -> Column:
+        return F.try_divide(name, calendar.agg(F.count_if(kind)).scalar())
+
+    return (
+        zones.groupBy(ZONE)
+        .agg(
+            trips_of(holiday).alias("holiday_trips"),
+            trips_of(~holiday).alias("regular_trips"),
+            F.max(F.when(holiday, F.col("avg_fare"))).alias("holiday_avg_fare"),
+            F.max(F.when(~holiday, F.col("avg_fare"))).alias("regular_avg_fare"),
+        )
+        .select(
+            ZONE,
+            "holiday_trips",
+            "regular_trips",
+            per_day("holiday_trips", holiday).alias("holiday_trips_per_day"),
+            per_day("regular_trips", ~holiday).alias("regular_trips_per_day"),
+            "holiday_avg_fare",
+            "regular_avg_fare",
+        )
+        .withColumn("holiday_lift", F.try_divide("holiday_trips_per_day", "regular_trips_per_day"))
     )
 
 
@@ -61,26 +73,30 @@ def zone_seasonality(trips: DataFrame, span: Span) -> DataFrame:
     ``is_peak`` marks the zone's busiest month; of equally busy ones, the earliest.
     """
     days = Counter((span.first + dt.timedelta(days=offset)).month for offset in range(span.days))
-    counts = series.picked_up_in(trips, span).groupBy(ZONE, dates.month(PICKUP)).count()
-    by_month = counts.groupBy(ZONE).agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "count"))).alias("by_month"),
-        F.sum("count").alias("zone_trips"),
-    )
-    calendar = F.array(
-        *(F.struct(F.lit(m).cast("long").alias("month"), F.lit(n).alias("days")) for m, n in days.items())
+    calendar = constant(
+        [{"month": month, "days": count} for month, count in days.items()],
+        "array<struct<month:long,days:int>>",
     )
-    months = (
-        by_month.select("*", F.inline(calendar))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "count")))
+    per_day = F.col("trips_per_day")
+    busiest_first = Window.partitionBy(ZONE).orderBy(per_day.desc(), "month")
+    return (
+        series.picked_up_in(trips, span)
+        .groupBy(ZONE, dates.month(PICKUP))
+        .count()
+        .groupBy(ZONE)
+        .agg(by_month.alias("by_month"), (F.sum("count") / span.days).alias("average"))
+        .select("*", F.inline(calendar))
         .withColumn("trips", F.coalesce(F.try_element_at("by_month", "month"), F.lit(0)))
         .withColumn("trips_per_day", F.col("trips") / F.col("days"))
-    )
-    return months.select(
-        ZONE,
-        "month",
-        "trips",
-        "trips_per_day",
-        (F.col("trips_per_day") / (F.col("zone_trips") / span.days)).alias("seasonal_index"),
-        (F.row_number().over(Window.partitionBy(ZONE).orderBy(F.desc("trips_per_day"), "month")) == 1).alias("is_peak"),
+        .select(
+            ZONE,
+            "month",
+            "trips",
+            per_day,
+            (per_day / F.col("average")).alias("seasonal_index"),
+            (F.row_number().over(busiest_first) == 1).alias("is_peak"),
+        )
     )
 
 
@@ -88,19 +104,20 @@ def weekly_decomposition(trips: DataFrame, span: Span) -> DataFrame:
     """The daily series split into a centred seven-day trend and a multiplier for each weekday.
 
     ``adjusted_trips`` is the series with the weekday pattern divided out. The pattern is null
-    throughout if some weekday never has a positive trend.
+    throughout if some weekday never has a positive trend. The windows hold one row per day.
     """
-    week = Window.orderBy("date").rowsBetween(-3, 3)
-    whole_span = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_date = Window.orderBy("date")
+    week = by_date.rowsBetween(-3, 3)
+    all_days = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     trend = F.when(F.count("*").over(week) == 7, F.avg("trips").over(week))
     weekday, ratio = F.weekday("date"), F.try_divide("trips", "trend")
-    factors = F.array(*(F.avg(F.when(weekday == day, ratio)).over(whole_span) for day in range(7)))
-    mean_factor = F.aggregate("factors", F.lit(0.0), lambda total, factor: total + factor) / 7
+    factors = F.array(*(F.avg(F.when(weekday == day, ratio)).over(all_days) for day in range(7)))
+    index = F.try_divide(F.get("factors", weekday), array_sum("factors") / 7)
     return (
         series.daily_series(trips, span)
         .select("date", "trips", trend.alias("trend"))
         .withColumn("factors", factors)
-        .withColumn("weekday_index", F.try_divide(F.get("factors", weekday), mean_factor))
+        .withColumn("weekday_index", index)
         .withColumn("adjusted_trips", F.try_divide("trips", "weekday_index"))
         .drop("factors")
     )

@@ -24,27 +24,28 @@ _NEIGHBOURHOOD_BITS = 22
 
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Per zone the median and high fares, each an actual fare within ``rank_error`` of its rank."""
-    quantiles = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), round(1 / rank_error))
+    accuracy = round(1 / rank_error)
+    quantiles = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), accuracy)
+    fares = (F.get("fares", index).alias(name) for index, name in enumerate(FARE_QUANTILES))
     zones = trips.groupBy(ZONE).agg(F.count("*").alias("trips"), quantiles.alias("fares"))
-    return zones.select(
-        ZONE, "trips", *(F.get("fares", index).alias(name) for index, name in enumerate(FARE_QUANTILES))
-    )
+    return zones.select(ZONE, "trips", *fares)
 
 
 def daily_route_sketches(trips: DataFrame) -> DataFrame:
     """Per pickup date its trips and a HyperLogLog sketch of its routes, meant to be stored."""
     sketch = F.hll_sketch_agg(F.xxhash64(*ROUTE), _HLL_LOG_REGISTERS)
-    return trips.groupBy(dates.date(PICKUP)).agg(F.count("*").alias("trips"), sketch.alias("routes"))
+    days = trips.groupBy(dates.date(PICKUP))
+    return days.agg(F.count("*").alias("trips"), sketch.alias("routes"))
 
 
 def distinct_routes(sketches: DataFrame) -> DataFrame:
-    """Trips and estimated distinct routes per day, month and year, from the daily sketches alone."""
-    starts = {"day": F.col("date"), "month": F.trunc("date", "month"), "year": F.trunc("date", "year")}
-    periods = F.array(
-        *(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items())
+    """Trips and estimated distinct routes per day, month and year, from the sketches alone."""
+    starts = F.map_from_arrays(
+        F.lit(["day", "month", "year"]),
+        F.array("date", F.trunc("date", "month"), F.trunc("date", "year")),
     )
     return (
-        sketches.select(F.inline(periods), "trips", "routes")
+        sketches.select(F.explode(starts).alias("grain", "period_start"), "trips", "routes")
         .groupBy("grain", "period_start")
         .agg(
             F.sum("trips").alias("trips"),

@@ -13,11 +13,16 @@ from meterlake.schemas import PICKUP, ZONE
 
 
 def daily_trend(trips: DataFrame, span: Span) -> DataFrame:
-    """Every day of the span with a seven-day mean of trips and the year's revenue so far."""
+    """Every day of the span with a seven-day mean of trips and the year's revenue so far.
+
+    The windows hold one row per day.
+    """
     week = Window.orderBy("date").rowsBetween(-6, Window.currentRow)
     year_so_far = Window.partitionBy(F.year("date")).orderBy("date")
-    return series.daily_series(trips, span).withColumns(
-        {"trips_7d_avg": F.avg("trips").over(week), "revenue_ytd": F.sum("revenue").over(year_so_far)}
+    return (
+        series.daily_series(trips, span)
+        .withColumn("trips_7d_avg", F.avg("trips").over(week))
+        .withColumn("revenue_ytd", F.sum("revenue").over(year_so_far))
     )
 
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import as_column
+
 # The holiday season is the whole of December; these are the two flags of the time dimension.
 HOLIDAY_MONTH = 12
 HOLIDAY, REGULAR = "Holiday", "Regular"
@@ -42,10 +44,9 @@ def calendar_columns(moment: Column | str) -> list[Column]:
     return [date(moment), day_of_week(moment), month(moment), year(moment), flag]
 
 
-def month_number(year_column: Column | str = "year", month_column: Column | str = "month") -> Column:
+def month_number(years: Column | str = "year", months: Column | str = "month") -> Column:
     """Months counted straight through the years, so that neighbouring months differ by one."""
-    years, months = (F.col(c) if isinstance(c, str) else c for c in (year_column, month_column))
-    return years * 12 + months
+    return as_column(years) * 12 + as_column(months)
 
 
 def seconds_between(start: str, end: str) -> Column:

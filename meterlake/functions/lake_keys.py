@@ -1,8 +1,9 @@
-"""The naming rules of the lake: where a file lands, which files a job reads, where one is loaded."""
+"""The lake's naming rules: where a file lands, which files a job reads, where one is loaded."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import as_column
 from meterlake.schemas import GOLD_TABLES
 
 # The name under which a month's trips are published, and its folder in every layer.
@@ -13,10 +14,6 @@ BRONZE_PREFIX, SILVER_PREFIX, GOLD_PREFIX = "bronze/", "silver/", "gold/"
 PARQUET_SUFFIX = ".parquet"
 
 
-def _as_column(key: Column | str) -> Column:
-    return F.col(key) if isinstance(key, str) else key
-
-
 def landing_key(year: int, month: int) -> str:
     """The key of a month's published file inside the bronze layer."""
     return MONTH_FOLDER_FORMAT % (year, month) + FILE_NAME_FORMAT % (year, month)
@@ -38,7 +35,7 @@ def key_in_scope(year: int, key: str) -> bool:
 
 
 def has_month_folder(key: Column | str) -> Column:
-    return _as_column(key).rlike(r"\Ayear=[0-9]{4}/month=[0-9]{2}/")
+    return as_column(key).rlike(r"\Ayear=[0-9]{4}/month=[0-9]{2}/")
 
 
 def month_folder(key: Column | str) -> Column:
@@ -58,7 +55,7 @@ def folder_month(key: Column | str) -> Column:
 
 def silver_key(bronze_key: Column | str) -> Column:
     """The key of a bronze object's cleansed copy. Every ``bronze/`` in the key is replaced."""
-    return F.replace(_as_column(bronze_key), F.lit(BRONZE_PREFIX), F.lit(SILVER_PREFIX))
+    return F.replace(as_column(bronze_key), F.lit(BRONZE_PREFIX), F.lit(SILVER_PREFIX))
 
 
 def target_table(file_name: str, ignore_case: bool = True) -> Column:

@@ -23,8 +23,12 @@ def column(name: str) -> Column:
     return F.col(_quoted(name))
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def constant(value: object, kind: str) -> Column:
-    """Nested lists and dicts as a single literal of the given type, however many items they hold."""
+    """Nested lists and dicts as one literal of the given type, however many items they hold."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
@@ -80,6 +84,11 @@ def sum_present(value: Column | str) -> Column:
     return F.coalesce(F.sum(nan_to_null(value)), F.lit(0.0))
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array's items as a double; null if one of them is."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def exact_cast(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Convert to the target type; a value that the type cannot hold exactly becomes null."""
     if source == target:

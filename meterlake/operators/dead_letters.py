@@ -59,6 +59,21 @@ def decode_dead_letters(messages: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(letters: DataFrame) -> DataFrame:
+    """The letters of each stage grouped by their error with every number masked.
+
+    Errors differ mostly in times, sizes and row numbers. Without those, a few causes are left,
+    and their counts show which is worth fixing first.
+    """
+    cause = F.regexp_replace("error_message", "[0-9]+", "#").alias("cause")
+    return letters.groupBy("stage", cause).agg(
+        F.count("*").alias("letters"),
+        F.count_distinct("source_key").alias("files"),
+        F.min("failed_at").alias("first_failed_at"),
+        F.max("failed_at").alias("last_failed_at"),
+    )
+
+
 def retry_list(letters: DataFrame, objects: DataFrame) -> DataFrame:
     """What to do about each dead-lettered file, given a listing of the lake.
 

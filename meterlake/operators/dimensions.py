@@ -62,7 +62,8 @@ def route_dimension(trips: DataFrame, per_file: bool = False) -> DataFrame:
     words = counted.where(is_word).select(
         F.col("source_key").alias("first_key"), "word", "bits", "running_total"
     )
-    firsts = first_appearances(counted.where(~is_word & F.col("row_pos").isNotNull()), [*by, *ROUTE])
+    routes_per_file = counted.where(~is_word & F.col("row_pos").isNotNull())
+    firsts = first_appearances(routes_per_file, [*by, *ROUTE])
 
     later_in_word = F.expr("bit_count(shiftrightunsigned(bits, int(first_pos & 63))) - 1")
     return (

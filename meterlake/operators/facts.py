@@ -82,7 +82,8 @@ def revenue_rollup(trips: DataFrame) -> DataFrame:
         .when(F.grouping(ZONE) == 1, "month")
         .otherwise("zone")
     )
-    totals = monthly_totals(trips, by=[ZONE]).rollup(*keys).agg(grain.alias("grain"), *added_totals())
+    finest = monthly_totals(trips, by=[ZONE])
+    totals = finest.rollup(*keys).agg(grain.alias("grain"), *added_totals())
     return with_means(totals).select(
         "grain",
         *keys,

@@ -84,10 +84,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_trips(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == ACCEPTED).select("message_id", "arrived_at", *CORE_COLUMNS)
+    accepted = parsed.where(F.col("status") == ACCEPTED)
+    return accepted.select("message_id", "arrived_at", *CORE_COLUMNS)
 
 
-def zone_demand(trips: DataFrame, length: str = "60 minutes", step: str = "15 minutes") -> DataFrame:
+def zone_demand(
+    trips: DataFrame, length: str = "60 minutes", step: str = "15 minutes"
+) -> DataFrame:
     """Trips and revenue per pickup zone in sliding periods of pickup time."""
     return (
         trips.groupBy(F.window(PICKUP, length, step), ZONE)

@@ -30,8 +30,8 @@ def _with_places(files: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
     Only headers of the file's own table count, and they match exactly. Where two feed one column
     the last wins, so the header is searched from its end.
     """
-    feeds = constant({table.name: table.feeds for table in tables}, "map<string,map<string,string>>")
-    of_table = F.try_element_at(feeds, "target_table")
+    feeds = {table.name: table.feeds for table in tables}
+    of_table = F.try_element_at(constant(feeds, "map<string,map<string,string>>"), "target_table")
     fed = F.reverse(F.transform("header", lambda name: F.try_element_at(of_table, name)))
     places = F.transform(
         constant(list(_columns_of(tables)), "array<string>"),
@@ -49,6 +49,7 @@ def _split_files(files: DataFrame, tables: Sequence[GoldTable], ignore_case: boo
     text, lines = F.col("file_bytes").cast("string"), F.col("lines")
     is_readable = F.col("is_utf8") & F.col("target_table").isin([table.name for table in tables])
     record_lines = F.array_remove(F.slice(lines, 2, F.size(lines)), "")
+    texts = F.transform("places", lambda place: F.nullif(F.get("cells", place), F.lit("")))
     of_file = (*FILE, "target_table", "is_utf8", "header", "places")
     opened = (
         files.withColumn("target_table", target_table("file_name", ignore_case))
@@ -64,7 +65,7 @@ def _split_files(files: DataFrame, tables: Sequence[GoldTable], ignore_case: boo
             (F.col("index") + 1).cast("long").alias("record_no"),
             csv_cells(F.col("line")).alias("cells"),
         )
-        .withColumn("texts", F.transform("places", lambda at: F.nullif(F.get("cells", at), F.lit(""))))
+        .withColumn("texts", texts)
         .drop("cells")
     )
 

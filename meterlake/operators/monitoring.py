@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.dates import seconds_between
 from meterlake.operators.ordering import with_running_total
+from meterlake.schemas import STAGES
 
 # A single failed run within five minutes raises the alarm.
 ALARM_PERIOD_SECONDS = 300
@@ -42,7 +43,9 @@ def failure_alarms(
         .where(F.col("failed_runs") >= threshold)
         .withColumn("period_end", F.col("period_start") + _seconds(period_seconds))
     )
-    before = alarms.select(F.col("period_end").alias("period_start"), F.lit(False).alias("new_alarm"))
+    before = alarms.select(
+        F.col("period_end").alias("period_start"), F.lit(False).alias("new_alarm")
+    )
     return alarms.join(before, "period_start", "left").select(
         "period_start",
         "period_end",
@@ -79,6 +82,33 @@ def stage_reliability(run_log: DataFrame) -> DataFrame:
     )
 
 
+def workflow_runs(run_log: DataFrame) -> DataFrame:
+    """One row per run: when it ran, how far it got and how it ended.
+
+    A run has ``succeeded`` if its last stage has, even after failures on the way. Otherwise it has
+    ``failed`` if some attempt gave up, and is ``unfinished`` if none did.
+    """
+    stages, outcome = F.lit(list(STAGES)), F.col("outcome")
+    furthest = F.max(F.array_position(stages, F.col("stage_name"))).cast("int")
+    status = (
+        F.when(F.bool_or((F.col("stage_name") == STAGES[-1]) & (outcome == SUCCEEDED)), SUCCEEDED)
+        .when(F.bool_or(outcome == FAILED), FAILED)
+        .otherwise("unfinished")
+    )
+    return (
+        run_log.distinct()
+        .groupBy("run_id")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.count("*").alias("attempts"),
+            F.get(stages, furthest - 1).alias("furthest_stage"),
+            status.alias("status"),
+        )
+        .withColumn("seconds", seconds_between("started_at", "ended_at").cast("double"))
+    )
+
+
 def message_slots(messages: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS) -> DataFrame:
     """Distinct messages summed into time slots as long as the gap. Works on streams.
 

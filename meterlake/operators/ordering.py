@@ -74,11 +74,8 @@ def first_appearances(trips: DataFrame, keys: Sequence[Column | str]) -> DataFra
     Files are ordered by key and trips by position. Finding the first position per file first
     keeps the pass over all trips a hash aggregation; a minimum over text would sort them.
     """
-    per_file = trips.groupBy(*keys, F.col("source_key").alias("_file")).agg(F.min("row_pos").alias("_pos"))
+    in_file = trips.groupBy(*keys, F.col("source_key").alias("first_key"))
+    per_file = in_file.agg(F.min("row_pos").alias("first_pos"))
     names = per_file.columns[: len(keys)]
-    first = F.min(F.struct("_file", "_pos")).alias("_first")
-    return (
-        per_file.groupBy(*names)
-        .agg(first)
-        .select(*names, F.col("_first._file").alias("first_key"), F.col("_first._pos").alias("first_pos"))
-    )
+    first = F.min(F.struct("first_key", "first_pos")).alias("first")
+    return per_file.groupBy(*names).agg(first).select(*names, "first.*")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates, lake_keys
-from meterlake.functions.values import all_of, column, is_finite, is_missing, sum_present
+from meterlake.functions.values import all_of, any_of, column, is_finite, is_missing, sum_present
 from meterlake.operators.cleansing import data_columns, is_complete, is_usable
-from meterlake.schemas import CHARGE_COLUMNS, PICKUP
+from meterlake.schemas import CHARGE_COLUMNS, DROPOFF, PICKUP
 
 HALF_A_CENT = 0.005
 
@@ -101,3 +101,29 @@ def total_amount_check(trips: DataFrame, tolerance: float = HALF_A_CENT) -> Data
             sum_present(F.when(F.abs(gap) > tolerance, F.abs(gap))).alias("absolute_gap"),
         )
     )
+
+
+def implausible_trips(
+    trips: DataFrame, max_miles: float = 500.0, max_miles_per_hour: float = 100.0
+) -> DataFrame:
+    """Per pickup month, the trips that cannot have happened as recorded, by fault.
+
+    Cleansing lets them through, and a single absurd distance can outweigh a month's real ones.
+    ``plausible_avg_distance`` shows what gold's ``avg_trip_distance`` would be without them.
+    """
+    miles = F.col("trip_distance")
+    hours = dates.seconds_between(PICKUP, DROPOFF).cast("double") / 3600
+    faults = {
+        "no_distance": miles <= 0,
+        "too_far": miles > max_miles,
+        "no_duration": hours <= 0,
+        "too_fast": (hours > 0) & (miles > max_miles_per_hour * hours),
+    }
+    is_plausible = ~any_of(faults.values())
+    return trips.groupBy(dates.year(PICKUP), dates.month(PICKUP)).agg(
+        F.count("*").alias("trips"),
+        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+        F.count_if(is_plausible).alias("plausible_trips"),
+        F.avg(miles).alias("avg_trip_distance"),
+        F.avg(F.when(is_plausible, miles)).alias("plausible_avg_distance"),
+    )

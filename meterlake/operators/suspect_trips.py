@@ -59,7 +59,8 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """
     ride = ["vendorid", PICKUP, DROPOFF, *ROUTE]
     total = F.col("total_amount")
-    payments = trips.where(all_present(trips, ride) & is_finite("total_amount") & (total != 0)).select(
+    is_payment = all_present(trips, ride) & is_finite("total_amount") & (total != 0)
+    payments = trips.where(is_payment).select(
         *LINEAGE, *ride, F.abs(total).alias("amount"), (total < 0).alias("is_refund")
     )
     payment = [*ride, "amount"]
@@ -68,16 +69,12 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     # Checkpointed so that sampling the range bounds doesn't read the trips another time.
     involved = checkpoint(join_lookup(payments, refunded, payment, "left_semi"))
     queued = with_row_number(involved, "turn", order=list(LINEAGE), within=[*payment, "is_refund"])
+    refunds = queued.where("is_refund").withColumn("total_amount", -F.col("amount"))
     charges = queued.where(~F.col("is_refund")).select(
         *payment, "turn", *(F.col(name).alias(f"charge_{name}") for name in LINEAGE)
     )
-    return (
-        queued.where("is_refund")
-        .join(charges, [*payment, "turn"], "left")
-        .select(
-            *LINEAGE, (-F.col("amount")).alias("total_amount"), "charge_source_key", "charge_row_pos"
-        )
-    )
+    matched = refunds.join(charges, [*payment, "turn"], "left")
+    return matched.select(*LINEAGE, "total_amount", "charge_source_key", "charge_row_pos")
 
 
 def fare_outliers(trips: DataFrame, factor: float = 3.0, min_trips: int = 5) -> DataFrame:

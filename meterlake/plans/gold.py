@@ -39,7 +39,7 @@ def gold_table(trips: DataFrame, table: GoldTable, per_file: bool = False) -> Da
 
 
 def export_gold(trips: DataFrame, gold_root: str, per_file: bool = False) -> None:
-    """Overwrite the four CSV exports. Each scans just the columns it needs, all at the same time."""
+    """Overwrite the four CSV exports side by side. Each scans just the columns that it needs."""
 
     def export(table: GoldTable) -> None:
         write_export(gold_table(trips, table, per_file), gold_root, table)

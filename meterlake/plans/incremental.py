@@ -28,7 +28,9 @@ def merge_monthly_fact(delivery: DataFrame, root: str) -> None:
     stored = store.read_or_empty("fact", added.schema)
     is_new = F.col("is_new")
     action = (
-        F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").otherwise("unchanged")
+        F.when(F.bool_and(is_new), "inserted")
+        .when(F.bool_or(is_new), "updated")
+        .otherwise("unchanged")
     )
     fact = (
         stored.withColumn("is_new", F.lit(False))
@@ -53,7 +55,8 @@ def upsert_routes(trips: DataFrame, root: str) -> None:
     """
     store = StoredTables(trips.sparkSession, root)
     if store.version is None:
-        store.commit({"routes": dimensions.route_dimension(trips).withColumn("is_new", F.lit(False))})
+        routes = dimensions.route_dimension(trips)
+        store.commit({"routes": routes.withColumn("is_new", F.lit(False))})
         return
     known = store.read("routes").withColumn("is_new", F.lit(False))
     added = checkpoint(dimensions.added_routes(known, trips).withColumn("is_new", F.lit(True)))

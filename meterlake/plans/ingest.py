@@ -17,6 +17,7 @@ from meterlake.sources.trip_files import TripFiles
 
 SKIPPED, LANDED, FAILED = "skipped", "landed", "failed"
 
+_NOT_PUBLISHED = "The source has no rows for this month."
 _OUTCOMES = schema_of({"year": BIGINT, "month": BIGINT, "landing_key": STRING, "status": STRING})
 
 
@@ -41,7 +42,8 @@ def ingest_months(
     bronze.create()
     keys = {month: lake_keys.landing_key(year, month) for month in sorted(set(months))}
     unlisted = keys if listing is None else _unlisted_months(listing, year)
-    pending = [k for month, k in keys.items() if month in unlisted and not layers.is_landed(bronze, k)]
+    unknown = (key for month, key in keys.items() if month in unlisted)
+    pending = [key for key in unknown if not layers.is_landed(bronze, key)]
 
     errors = {}
     if pending and isinstance(source, DataFrame):
@@ -51,7 +53,7 @@ def ingest_months(
 
     landed = [key for key in pending if layers.is_landed(bronze, key)]
     failed = [key for key in pending if key not in landed]
-    dead_letters.record(INGEST, {key: errors.get(key, "The source has no rows for this month.") for key in failed})
+    dead_letters.record(INGEST, {key: errors.get(key, _NOT_PUBLISHED) for key in failed})
 
     status = dict.fromkeys(landed, LANDED) | dict.fromkeys(failed, FAILED)
     outcomes = [(year, month, key, status.get(key, SKIPPED)) for month, key in keys.items()]
@@ -79,7 +81,8 @@ def _land_published(source: Folder, landing_keys: list[str], bronze: Folder) ->
             keyed = rows.withColumn("source_key", renamed)
             layers.land_files(keyed.where(F.col("source_key").isin(landing_keys)), bronze)
 
-    _, failures = TripFiles.of_keys(source, [n for n in by_name if source.is_file(n)]).process(land)
+    published = [name for name in by_name if source.is_file(name)]
+    _, failures = TripFiles.of_keys(source, published).process(land)
     return {by_name[name]: error for name, error in failures.items()}
 
 

@@ -12,14 +12,14 @@ from meterlake.plans.gold import Scope, build_gold
 from meterlake.plans.ingest import ingest_months
 from meterlake.plans.silver import cleanse_year
 from meterlake.plans.warehouse_load import publish_gold
+from meterlake.schemas import STAGES
 from meterlake.sources import layers
 from meterlake.sources.dead_letter_table import WORKFLOW, DeadLetterTable
 from meterlake.sources.files import Folder
 from meterlake.sources.run_log import Attempt, RunLog
 from meterlake.sources.warehouse import Warehouse
 
-INGEST, CLEANSE, GOLD, LOAD = "ingest", "bronze_to_silver", "silver_to_gold", "warehouse_load"
-STAGES = (INGEST, CLEANSE, GOLD, LOAD)
+INGEST, CLEANSE, GOLD, LOAD = STAGES
 
 
 @dataclass(frozen=True)

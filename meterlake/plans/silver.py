@@ -15,7 +15,11 @@ from meterlake.sources.trip_files import TripFiles
 
 
 def cleanse_year(
-    spark: SparkSession, bronze_root: str, silver_root: str, year: int, dead_letters: DeadLetterTable
+    spark: SparkSession,
+    bronze_root: str,
+    silver_root: str,
+    year: int,
+    dead_letters: DeadLetterTable,
 ) -> Mapping[str, str]:
     """Replace a year of silver with the complete rows of the year's bronze files.
 

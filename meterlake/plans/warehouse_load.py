@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import any_of
 from meterlake.operators import gold_records, shipments
 from meterlake.runtime import checkpoint, run_together
 from meterlake.schemas import GOLD_TABLES, GoldTable
@@ -51,7 +52,8 @@ def staged(
     with staging_folder(files.sparkSession, "shipment") as folder:
         parsed = gold_records.read_records(files, tables, allow_non_finite=allow_non_finite)
         records = write_table(parsed, f"{folder}/records")
-        yield StagedShipment(records, write_table(gold_records.file_verdicts(records), f"{folder}/verdicts"))
+        verdicts = write_table(gold_records.file_verdicts(records), f"{folder}/verdicts")
+        yield StagedShipment(records, verdicts)
 
 
 def append_shipment(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -69,7 +71,7 @@ def append_shipment(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def rebuild_warehouse(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Create or replace the four tables, fill them from the valid files, and report on each file."""
+    """Create or replace the four tables, fill them from the valid files, and report on each."""
     with staged(files) as shipment:
         warehouse.reset_tables()
         shipment.insert_into(warehouse)
@@ -84,7 +86,7 @@ def publish_gold(gold_root: str, warehouse: Warehouse) -> None:
     """
     spark = warehouse.spark
     gold_exports.require_finished(Folder(spark, gold_root))
-    in_exports = F.regexp_replace("file_name", "/[^/]*$", "").isin([t.export_path for t in GOLD_TABLES])
+    in_exports = any_of(F.col("file_name").startswith(f"{t.export_path}/") for t in GOLD_TABLES)
     files = gold_exports.read_shipment(spark, gold_root).where(in_exports)
     with staged(files, allow_non_finite=True) as shipment:
         invalid = shipment.verdicts.where(F.col("status") == gold_records.INVALID_ROWS).first()

@@ -39,6 +39,11 @@ def gold_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.monthly_fact(read_table(spark, data_dir, "trips"), by=["source_key"])
 
 
+def routes_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's own route dimension, with ids that start anew in every file."""
+    return dimensions.route_dimension(read_table(spark, data_dir, "trips"), per_file=True)
+
+
 def gold_last_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold from the year's last file alone, and return its zone fact.
 

@@ -19,6 +19,11 @@ def stage_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.stage_reliability(read_table(spark, data_dir, "run_log"))
 
 
+def workflow_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each run ran, how far it got and how it ended."""
+    return monitoring.workflow_runs(read_table(spark, data_dir, "run_log"))
+
+
 def dead_letter_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the raw queue into the dead-letter table, export that as JSON, and return it."""
     folder = scratch_folder(spark, "dead-letters")
@@ -31,3 +36,9 @@ def dead_letter_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dead-lettered files to retry, and which are gone or have been cleansed since."""
     letters = dead_letters.decode_dead_letters(read_table(spark, data_dir, "dlq_messages"))
     return dead_letters.retry_list(letters, read_table(spark, data_dir, "lake_objects"))
+
+
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurring errors behind the dead letters, with the files that each has hit."""
+    letters = dead_letters.decode_dead_letters(read_table(spark, data_dir, "dlq_messages"))
+    return dead_letters.failure_causes(letters)

@@ -52,3 +52,8 @@ def total_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that cost over three times their route's median fare."""
     return suspect_trips.fare_outliers(read_table(spark, data_dir, "trips"))
+
+
+def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible distances and durations per month, and how far they skew the mean distance."""
+    return quality.implausible_trips(complete_trips(read_table(spark, data_dir, "trips")))

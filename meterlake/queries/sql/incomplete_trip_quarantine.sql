@@ -20,7 +20,8 @@ WITH reasons AS (
         CASE WHEN total_amount IS NULL OR isnan(total_amount) THEN 'total_amount' END,
         CASE WHEN congestion_surcharge IS NULL OR isnan(congestion_surcharge)
              THEN 'congestion_surcharge' END,
-        CASE WHEN airport_fee IS NULL OR isnan(airport_fee) THEN 'airport_fee' END) AS missing_columns
+        CASE WHEN airport_fee IS NULL OR isnan(airport_fee) THEN 'airport_fee' END
+    ) AS missing_columns
     FROM trips)
 SELECT *, len(string_split(missing_columns, ',')) AS missing_count,
        list_has_any(string_split(missing_columns, ','),

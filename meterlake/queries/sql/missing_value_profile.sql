@@ -8,7 +8,8 @@ WITH states AS (
 cells AS (
     UNPIVOT states ON COLUMNS(* EXCLUDE (source_key, row_pos)) INTO NAME column_name VALUE state),
 counted AS (
-    SELECT *, count(*) FILTER (state <> 'present') OVER (PARTITION BY source_key, row_pos) AS missing
+    SELECT *,
+           count(*) FILTER (state <> 'present') OVER (PARTITION BY source_key, row_pos) AS missing
     FROM cells)
 SELECT source_key, column_name, count(*) AS file_rows,
        count(*) FILTER (state = 'null') AS null_rows, count(*) FILTER (state = 'nan') AS nan_rows,

@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT date, count(row_pos) AS trips,
            CASE WHEN date BETWEEN DATE '2023-01-04' AND DATE '2024-12-28'
-                THEN avg(count(row_pos)) OVER (ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+                THEN avg(count(row_pos)) OVER (
+                    ORDER BY date ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
            END AS trend
     FROM dashboard_days LEFT JOIN complete_trips ON tpep_pickup_datetime::DATE = date
     GROUP BY date),

@@ -10,44 +10,49 @@ from meterlake.sources.tables import read_table, stream_table
 from meterlake.streaming import feed, monitoring
 
 
+def _table_and_progress(spark: SparkSession, label: str) -> tuple[str, str]:
+    folder = scratch_folder(spark, label)
+    return f"{folder}/table", f"{folder}/progress"
+
+
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the live feed into silver and a quarantine, and return every message's status."""
-    folder = scratch_folder(spark, "feed")
-    silver, quarantine = f"{folder}/silver", f"{folder}/quarantine"
+    silver, progress = _table_and_progress(spark, "feed")
+    quarantine = scratch_folder(spark, "quarantine")
     messages = stream_table(spark, data_dir, "trip_feed")
-    feed.ingest_feed(messages, silver, quarantine, f"{folder}/progress").awaitTermination()
+    feed.ingest_feed(messages, silver, quarantine, progress).awaitTermination()
     return feed.read_ingested(spark, silver, quarantine)
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per zone over each hour, moving every fifteen minutes."""
-    folder = scratch_folder(spark, "zone-demand")
+    table, progress = _table_and_progress(spark, "zone-demand")
     messages = stream_table(spark, data_dir, "trip_feed")
-    feed.maintain_zone_demand(messages, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return feed.read_zone_demand(spark, f"{folder}/table")
+    feed.maintain_zone_demand(messages, table, progress).awaitTermination()
+    return feed.read_zone_demand(spark, table)
 
 
 def stream_new_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's routes that no complete trip has taken before."""
-    folder = scratch_folder(spark, "new-routes")
+    table, progress = _table_and_progress(spark, "new-routes")
     routes = complete_trips(read_table(spark, data_dir, "trips")).select(*ROUTE).distinct()
-    known = write_table(routes, f"{folder}/known")
+    known = write_table(routes, scratch_folder(spark, "known-routes"))
     messages = stream_table(spark, data_dir, "trip_feed")
-    feed.watch_new_routes(messages, known, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return feed.read_new_routes(spark, f"{folder}/table")
+    feed.watch_new_routes(messages, known, table, progress).awaitTermination()
+    return feed.read_new_routes(spark, table)
 
 
 def stream_failure_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute periods with failed runs, kept while the run log streams in."""
-    folder = scratch_folder(spark, "alarms")
+    table, progress = _table_and_progress(spark, "alarms")
     run_log = stream_table(spark, data_dir, "run_log")
-    monitoring.maintain_alarms(run_log, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return monitoring.read_alarms(spark, f"{folder}/table")
+    monitoring.maintain_alarms(run_log, table, progress).awaitTermination()
+    return monitoring.read_alarms(spark, table)
 
 
 def stream_dead_letter_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead letters grouped into incidents, so that one outage gives one notice."""
-    folder = scratch_folder(spark, "incidents")
+    table, progress = _table_and_progress(spark, "incidents")
     messages = stream_table(spark, data_dir, "dlq_messages")
-    monitoring.maintain_incidents(messages, f"{folder}/table", f"{folder}/progress").awaitTermination()
-    return monitoring.read_incidents(spark, f"{folder}/table")
+    monitoring.maintain_incidents(messages, table, progress).awaitTermination()
+    return monitoring.read_incidents(spark, table)

@@ -22,7 +22,8 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the four tables anew, fill them from all valid files, and return them side by side."""
     warehouse = Warehouse.scratch(spark)
     warehouse_load.rebuild_warehouse(read_table(spark, data_dir, "gold_files"), warehouse)
-    return side_by_side({table.name: warehouse.read(table) for table in GOLD_TABLES}, "warehouse_table")
+    tables = {table.name: warehouse.read(table) for table in GOLD_TABLES}
+    return side_by_side(tables, "warehouse_table")
 
 
 def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that appending all shipments stores more than once."""
-    records = checkpoint(gold_records.read_records(read_table(spark, data_dir, "gold_files"), [MONTHLY_FACT]))
+    files = read_table(spark, data_dir, "gold_files")
+    records = checkpoint(gold_records.read_records(files, [MONTHLY_FACT]))
     valid = gold_records.valid_records(records, gold_records.file_verdicts(records), MONTHLY_FACT)
     return shipments.repeated_months(valid)
 

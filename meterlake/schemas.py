@@ -79,6 +79,9 @@ DROPOFF = "tpep_dropoff_datetime"
 ZONE = "pulocationid"
 ROUTE = ("pulocationid", "dolocationid")
 
+# The stages of the monthly job, in order, as the run log names them.
+STAGES = ("ingest", "bronze_to_silver", "silver_to_gold", "warehouse_load")
+
 TRIPS = schema_of(LINEAGE | TRIP_COLUMNS)
 BRONZE_FILES = schema_of({"source_key": STRING, "modified_at": TIMESTAMP, "file_bytes": BINARY})
 LAKE_OBJECTS = schema_of({"object_key": STRING, "size_bytes": BIGINT, "modified_at": TIMESTAMP})

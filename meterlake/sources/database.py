@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.runtime import small_frame
@@ -70,14 +70,18 @@ class Database:
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database answers itself. Meant for aggregates."""
-        return self._reader().jdbc(self.url, f"({sql}) answer", properties=dict(self.properties))
+        return self._reader().load(query=sql)
 
     def read(self, table: str, split_on: str) -> DataFrame:
         """A table, read over several connections that each take a range of an integer column."""
         (name,) = self.quoted(split_on)
         lowest, highest = self.query(f"SELECT MIN({name}) lo, MAX({name}) hi FROM {table}").first()
-        return self._reader().jdbc(
-            self.url, table, split_on, lowest or 0, highest or 0, self.connections, properties=dict(self.properties)
+        return self._reader().load(
+            dbtable=table,
+            partitionColumn=split_on,
+            lowerBound=lowest or 0,
+            upperBound=highest or 0,
+            numPartitions=self.connections,
         )
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
@@ -109,10 +113,12 @@ class Database:
         sql_exception = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
         cause = error.java_exception
         while cause is not None:
-            if sql_exception.isInstance(cause) and (cause.getSQLState() or "").startswith(_REJECTION_CLASSES):
+            state = cause.getSQLState() if sql_exception.isInstance(cause) else None
+            if state and state.startswith(_REJECTION_CLASSES):
                 return cause.getMessage()
             cause = cause.getCause()
         return None
 
-    def _reader(self):
-        return self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=10_000)
+        return reader.options(url=self.url, **self.properties)

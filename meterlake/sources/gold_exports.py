@@ -32,16 +32,21 @@ def read_export(spark: SparkSession, gold_root: str, table: GoldTable) -> DataFr
     """A table as this library exported it over all files or the last one."""
     gold = Folder(spark, gold_root)
     require_finished(gold, [table])
-    reader = spark.read.schema(schema_of(table.headers)).options(mode="FAILFAST", enforceSchema=False)
-    rows = reader.csv(literal_path(gold.path_of(table.export_path)), header=True, escape='"')
+    rows = spark.read.csv(
+        literal_path(gold.path_of(table.export_path)),
+        schema=schema_of(table.headers),
+        header=True,
+        escape='"',
+        enforceSchema=False,
+        mode="FAILFAST",
+    )
     return rows.toDF(*table.columns)
 
 
 def read_shipment(spark: SparkSession, gold_root: str, batch_id: int = 0) -> DataFrame:
     """Every file under a gold folder, whoever wrote it, as one batch for the warehouse loader."""
-    return Folder(spark, gold_root).read_files().select(
-        F.lit(batch_id).cast("long").alias("batch_id"), F.col("key").alias("file_name"), "file_bytes"
-    )
+    files = Folder(spark, gold_root).read_files().withColumnRenamed("key", "file_name")
+    return files.select(F.lit(batch_id).cast("long").alias("batch_id"), "file_name", "file_bytes")
 
 
 def side_by_side(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -14,7 +14,12 @@ from pyspark.sql import types as T
 from meterlake.functions import lake_keys
 from meterlake.runtime import small_frame
 from meterlake.schemas import BIGINT, DOUBLE, STRING, TRIPS
-from meterlake.sources.files import SUCCESS_MARKER, Folder, overwrite_partitions, read_parquet_or_empty
+from meterlake.sources.files import (
+    SUCCESS_MARKER,
+    Folder,
+    overwrite_partitions,
+    read_parquet_or_empty,
+)
 
 MONTH_PARTITIONS = ("year", "month")
 _FILE_PARTITION = "file"
@@ -44,11 +49,15 @@ def with_month_partitions(trips: DataFrame) -> DataFrame:
 
 
 def _overwrite_folders(rows: DataFrame, root: str, partitions: tuple[str, ...]) -> set[str]:
-    """Replace the partitions that have rows, and return their folders."""
-    folder = F.concat(*(part for n in partitions for part in (F.lit(f"{n}="), F.col(n), F.lit("/"))))
+    """Replace the partitions that have rows, and return their folders.
+
+    The folders are noted during the write, which saves a pass over the rows.
+    """
     written = Observation()
-    overwrite_partitions(rows.observe(written, F.collect_set(folder).alias("folders")), root, partitions)
-    return set(written.get["folders"])
+    observed = rows.observe(written, F.collect_set(F.concat_ws("/", *partitions)).alias("values"))
+    overwrite_partitions(observed, root, partitions)
+    template = "".join(f"{name}={{}}/" for name in partitions)
+    return {template.format(*values.split("/")) for values in written.get["values"]}
 
 
 def replace_months(trips: DataFrame, root: str, month_folders: Iterable[str]) -> None:
@@ -97,12 +106,14 @@ def land_files(trips: DataFrame, bronze: Folder) -> None:
 def year_file_keys(layer: Folder, year: int) -> list[str]:
     """The Parquet files to read for a year, leaving out what a stopped landing wrote.
 
-    A root without year folders is a flat archive: any of its files may hold rows of the year,
-    which are told by their ``source_key``. A root that doesn't exist is an error.
+    A root without year folders is a flat archive, or a single file: any of it may hold rows of
+    the year, which are told by their ``source_key``. A root that doesn't exist is an error.
     """
     layer.require()
+    if layer.is_file():
+        return [""]
     if not layer.matching("year=*"):
-        return [key for key in layer.file_keys() if not key or key.endswith(lake_keys.PARQUET_SUFFIX)]
+        return [key for key in layer.file_keys() if key.endswith(lake_keys.PARQUET_SUFFIX)]
     if not layer.exists(f"year={year}"):
         return []
 

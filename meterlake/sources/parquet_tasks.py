@@ -22,7 +22,12 @@ _READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 FOOTER = pa.schema(
-    [("key", pa.string()), ("error", pa.string()), ("row_count", pa.int64()), ("layout", pa.binary())]
+    [
+        ("key", pa.string()),
+        ("error", pa.string()),
+        ("row_count", pa.int64()),
+        ("layout", pa.binary()),
+    ]
 )
 _STORED_COLUMN = pa.struct([("column_name", pa.string()), ("stored_type", pa.string())])
 CONTENTS = pa.schema(
@@ -47,6 +52,20 @@ def _file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return file_system, base.rstrip("/") + location.removeprefix(f"//{authority}")
 
 
+def _open(source: pa.NativeFile) -> pq.ParquetFile:
+    return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+
+
+def _footer(source: pa.NativeFile) -> dict[str, object]:
+    try:
+        file = _open(source)
+        fields = sorted(file.schema_arrow, key=lambda field: field.name)
+    except _READ_ERRORS as error:
+        return {"error": str(error)}
+    layout = pa.schema([(field.name, field.type) for field in fields])
+    return {"row_count": file.metadata.num_rows, "layout": layout.serialize().to_pybytes()}
+
+
 def read_footers(root: str, batches: Batches) -> Batches:
     """For each key under the root its row count and serialised schema, or what is wrong with it.
 
@@ -57,31 +76,20 @@ def read_footers(root: str, batches: Batches) -> Batches:
         footers = []
         for key in batch["key"].to_pylist():
             with file_system.open_input_file(f"{folder}/{key}" if key else folder) as source:
-                try:
-                    file = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
-                    fields = sorted(file.schema_arrow, key=lambda field: field.name)
-                except _READ_ERRORS as error:
-                    footers.append({"key": key, "error": str(error)})
-                    continue
-            layout = pa.schema([(field.name, field.type) for field in fields]).serialize()
-            footers.append(
-                {"key": key, "row_count": file.metadata.num_rows, "layout": layout.to_pybytes()}
-            )
+                footers.append({"key": key, **_footer(source)})
         yield pa.RecordBatch.from_pylist(footers, FOOTER)
 
 
-def _decoded(batches: Batches) -> Iterator[tuple[str, pa.Table | None, str | None]]:
+def _decoded(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Table | None, str | None]]:
     """Each file's key with either its rows or the reason why they cannot be read."""
-    for batch in batches:
-        for key, content in zip(batch["source_key"].to_pylist(), batch["file_bytes"]):
-            try:
-                file = pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
-                table = file.read(use_threads=False)
-                table.validate(full=True)
-            except _READ_ERRORS as error:
-                yield key, None, str(error)
-            else:
-                yield key, table, None
+    for key, content in zip(batch["source_key"].to_pylist(), batch["file_bytes"]):
+        try:
+            table = _open(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+            table.validate(full=True)
+        except _READ_ERRORS as error:
+            yield key, None, str(error)
+        else:
+            yield key, table, None
 
 
 def _stored_type(kind: pa.DataType) -> str:
@@ -97,16 +105,13 @@ def _stored_type(kind: pa.DataType) -> str:
 def describe_contents(batches: Batches) -> Batches:
     """One row per file. The whole file is decoded, since a sound footer doesn't vouch for it."""
     for batch in batches:
-        described = [
-            {"source_key": key, "error": error}
-            if table is None
-            else {
-                "source_key": key,
-                "row_count": table.num_rows,
-                "columns": [(field.name, _stored_type(field.type)) for field in table.schema],
-            }
-            for key, table, error in _decoded([batch])
-        ]
+        described = []
+        for key, table, error in _decoded(batch):
+            row = {"source_key": key, "error": error}
+            if table is not None:
+                row["row_count"] = table.num_rows
+                row["columns"] = [(field.name, _stored_type(field.type)) for field in table.schema]
+            described.append(row)
         yield pa.RecordBatch.from_pylist(described, CONTENTS)
 
 
@@ -142,25 +147,30 @@ def _converted_value(value: pa.Scalar, target: pa.DataType) -> object:
         return str(value.as_py()) if pa.types.is_string(target) and value.is_valid else None
 
 
+def _complete_rows(table: pa.Table) -> pa.Array:
+    missing = pa.repeat(False, table.num_rows)
+    for values in table.columns:
+        if values.null_count or pa.types.is_floating(values.type):
+            missing = pc.or_(missing, values.combine_chunks().is_null(nan_is_null=True))
+    return pc.invert(missing)
+
+
+def _bound_rows(key: str, table: pa.Table, columns: dict[str, pa.DataType]) -> pa.RecordBatch:
+    count = table.num_rows
+    stored = {name.lower(): values for name, values in zip(table.column_names, table.columns)}
+    rows = {"source_key": pa.repeat(key, count), "row_pos": pa.array(range(count), pa.int64())}
+    for name, kind in columns.items():
+        values = stored[name].combine_chunks() if name in stored else pa.nulls(count, kind)
+        rows[name] = _converted(values, kind)
+    return pa.record_batch(rows | {"is_complete": _complete_rows(table)})
+
+
 def unpack_rows(columns: dict[str, pa.DataType], batches: Batches) -> Batches:
     """The rows of each readable file, with ``columns`` bound by lower-case name.
 
     Every row is followed by ``is_complete``, judged on all the columns that its own file has.
     """
-    names = ["source_key", "row_pos", *columns, "is_complete"]
-    for key, table, _ in _decoded(batches):
-        if table is None or not table.num_rows:
-            continue
-        count = table.num_rows
-        stored = [(name.lower(), values.combine_chunks()) for name, values in zip(table.column_names, table.columns)]
-        missing = pa.repeat(False, count)
-        for _, values in stored:
-            if values.null_count or pa.types.is_floating(values.type):
-                missing = pc.or_(missing, values.is_null(nan_is_null=True))
-        by_name = dict(stored)
-        bound = [
-            _converted(by_name[name], kind) if name in by_name else pa.nulls(count, kind)
-            for name, kind in columns.items()
-        ]
-        lineage = [pa.repeat(key, count), pa.array(range(count), pa.int64())]
-        yield pa.RecordBatch.from_arrays([*lineage, *bound, pc.invert(missing)], names)
+    for batch in batches:
+        for key, table, _ in _decoded(batch):
+            if table is not None and table.num_rows:
+                yield _bound_rows(key, table, columns)

@@ -24,8 +24,10 @@ class StoredTables:
         self._folder = Folder(spark, root)
 
     def _current(self) -> tuple[int, str] | None:
+        """The highest version that is marked, and the copy that bears the mark."""
         marks = self._folder.matching(f"*/*/{_MARK}*")
-        return max(((int(m.rpartition(_MARK)[2]), m.partition("/")[0]) for m in marks), default=None)
+        versions = [(int(mark.rpartition(_MARK)[2]), mark.partition("/")[0]) for mark in marks]
+        return max(versions, default=None)
 
     @property
     def version(self) -> int | None:

@@ -26,4 +26,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a file stream. Naming it by a pattern lets a single file be a source too."""
-    return spark.readStream.schema(TABLES[name]).parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+    pattern = f"{literal_path(data_dir)}/{{{name}.parquet}}"
+    return spark.readStream.schema(TABLES[name]).parquet(pattern)

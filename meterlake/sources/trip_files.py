@@ -8,7 +8,7 @@ footers are checked first, in parallel, and the sound files are scanned in group
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,7 +24,16 @@ from meterlake.functions.dates import timestamp_from_micros
 from meterlake.functions.values import column, exact_cast
 from meterlake.operators.cleansing import complete_trips
 from meterlake.runtime import small_frame
-from meterlake.schemas import BIGINT, CORE_COLUMNS, LINEAGE, STRING, TIMESTAMP, TRIP_COLUMNS, TRIPS, schema_of
+from meterlake.schemas import (
+    BIGINT,
+    CORE_COLUMNS,
+    LINEAGE,
+    STRING,
+    TIMESTAMP,
+    TRIP_COLUMNS,
+    TRIPS,
+    schema_of,
+)
 from meterlake.sources import layers, parquet_tasks
 from meterlake.sources.files import Folder, literal_path
 
@@ -43,20 +52,26 @@ def _stored_field(field: pa.Field) -> T.StructField:
 
 
 def _stored_value(field: T.StructField) -> Column:
+    value = column(field.name)
     if field.metadata != _NANOSECONDS:
-        return column(field.name)
-    micros = F.call_function("div", column(field.name) - F.pmod(column(field.name), 1000), F.lit(1000))
+        return value
+    micros = F.call_function("div", value - F.pmod(value, 1000), F.lit(1000))
     return timestamp_from_micros(micros).alias(field.name)
 
 
-def _standardised(trips: DataFrame) -> DataFrame:
-    """Lower-case names and standard types for the trip columns; other columns pass through."""
-    columns = []
-    for field in trips.schema:
-        name, value = field.name.lower(), column(field.name)
-        kind = TRIP_COLUMNS.get(name, field.dataType)
-        columns.append(exact_cast(value, field.dataType, kind).alias(name))
-    return trips.select(*columns)
+def _standardised(frames: list[DataFrame]) -> list[DataFrame]:
+    """Lower-case names, standard types for the trip columns, and one type for each further one."""
+    stored = defaultdict(set)
+    for frame in frames:
+        for field in frame.schema:
+            stored[field.name.lower()].add(field.dataType)
+    kinds = {name: layers.common_type(found) for name, found in stored.items()} | TRIP_COLUMNS
+
+    def converted(field: T.StructField) -> Column:
+        name = field.name.lower()
+        return exact_cast(column(field.name), field.dataType, kinds[name]).alias(name)
+
+    return [frame.select(*map(converted, frame.schema)) for frame in frames]
 
 
 @dataclass(frozen=True)
@@ -82,15 +97,18 @@ class TripFiles:
     ) -> "TripFiles":
         """The files that a layer holds for a year. Files that lack a required column fail."""
         folder = Folder(spark, root)
-        return replace(cls.of_keys(folder, layers.year_file_keys(folder, year), required), year=year)
+        files = cls.of_keys(folder, layers.year_file_keys(folder, year), required)
+        return replace(files, year=year)
 
     @classmethod
-    def of_keys(cls, folder: Folder, keys: Sequence[str], required: Iterable[str] = ()) -> "TripFiles":
+    def of_keys(
+        cls, folder: Folder, keys: Sequence[str], required: Iterable[str] = ()
+    ) -> "TripFiles":
         """Check the footers on the executors. Only one short row per file comes back."""
         listed = small_frame(folder.spark, zip(keys), schema_of({"key": STRING}))
-        footers = listed.mapInArrow(
-            partial(parquet_tasks.read_footers, folder.path), from_arrow_schema(parquet_tasks.FOOTER)
-        )
+        read_footers = partial(parquet_tasks.read_footers, folder.path)
+        footers = listed.mapInArrow(read_footers, from_arrow_schema(parquet_tasks.FOOTER))
+
         failures, by_layout = {}, defaultdict(dict)
         for key, error, row_count, layout in footers.collect() if keys else ():
             if error is None:
@@ -113,14 +131,16 @@ class TripFiles:
         """
         frames = []
         for layout in self.layouts:
+            rows = self._scan(layout)
             values = [_stored_value(field) for field in layout.schema if field.name not in LINEAGE]
             if LINEAGE.keys() <= set(layout.schema.names):
-                rows = self._scan(layout).select(*LINEAGE, *values)
-                frames.append(rows if self.year is None else rows.where(lake_keys.in_scope(self.year)))
+                rows = rows.select(*LINEAGE, *values)
+                if self.year is not None:
+                    rows = rows.where(lake_keys.in_scope(self.year))
             else:
                 key = self.folder.scanned_key().alias("source_key")
-                position = F.col("_metadata.row_index").alias("row_pos")
-                frames.append(self._scan(layout).select(key, position, *values))
+                rows = rows.select(key, F.col("_metadata.row_index").alias("row_pos"), *values)
+            frames.append(rows)
         return frames
 
     def read(self, complete_only: bool = False) -> DataFrame:
@@ -128,9 +148,11 @@ class TripFiles:
 
         ``complete_only`` judges each row by the columns of its own file, before any conversion.
         """
-        frames = [_standardised(complete_trips(f) if complete_only else f) for f in self.as_stored()]
-        standard = small_frame(self.folder.spark, [], TRIPS)
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), _aligned(frames), standard)
+        stored = map(complete_trips, self.as_stored()) if complete_only else self.as_stored()
+        united = small_frame(self.folder.spark, [], TRIPS)
+        for rows in _standardised(list(stored)):
+            united = united.unionByName(rows, allowMissingColumns=True)
+        return united
 
     def process(self, work: Callable[["TripFiles"], Result]) -> tuple[Result, Mapping[str, str]]:
         """Run repeatable work on the files; return its result and the files that failed.
@@ -154,32 +176,28 @@ class TripFiles:
         """Decode every column of every file, and keep the files that yield all their rows."""
         layouts, failures = [], dict(self.failures)
         for layout in self.layouts:
-            per_file = self._scan(layout, ignoreCorruptFiles=True).groupBy(self.folder.scanned_key())
-            counts = per_file.agg(F.count("*"), *(F.count(column(n)) for n in layout.schema.names))
-            found = {key: rows for key, rows, *_ in counts.collect()}
-            sound = {key: rows for key, rows in layout.row_counts.items() if found.get(key, 0) == rows}
-            for key in layout.row_counts.keys() - sound.keys():
-                failures[key] = f"Only {found.get(key, 0)} of {layout.row_counts[key]} rows can be read."
+            rows = self._scan(layout, ignoreCorruptFiles=True)
+            every_column = (F.count(column(name)) for name in layout.schema.names)
+            counts = rows.groupBy(self.folder.scanned_key()).agg(F.count("*"), *every_column)
+            readable = {key: count for key, count, *_ in counts.collect()}
+
+            sound = {}
+            for key, declared in layout.row_counts.items():
+                if readable.get(key, 0) == declared:
+                    sound[key] = declared
+                else:
+                    failures[key] = f"Only {readable.get(key, 0)} of {declared} rows can be read."
             if sound:
                 layouts.append(Layout(layout.schema, sound))
         return replace(self, layouts=layouts, failures=failures)
 
 
 def _checked_schema(layout: bytes, required: Iterable[str]) -> T.StructType:
-    schema = T.StructType([_stored_field(field) for field in pa.ipc.read_schema(pa.py_buffer(layout))])
-    names = [name.lower() for name in schema.names]
+    stored = pa.ipc.read_schema(pa.py_buffer(layout))
+    names = [name.lower() for name in stored.names]
     if len(set(names)) < len(names):
         raise ValueError("Some column names differ only in letter case.")
     absent = [name for name in required if name not in names]
     if absent:
         raise ValueError(f"Missing columns: {', '.join(absent)}")
-    return schema
-
-
-def _aligned(frames: list[DataFrame]) -> list[DataFrame]:
-    """Give each further column one type across all frames, so that they can be united."""
-    kinds = defaultdict(set)
-    for field in (field for frame in frames for field in frame.schema):
-        kinds[field.name].add(field.dataType)
-    common = {name: layers.common_type(found) for name, found in kinds.items()}
-    return [f.select(*(column(n).cast(common[n]).alias(n) for n in f.columns)) for f in frames]
+    return T.StructType([_stored_field(field) for field in stored])

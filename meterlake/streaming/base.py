@@ -28,14 +28,13 @@ def start(
     The ids that a job has seen are kept for good, which would outgrow the heap. Unless the
     session names a state store of its own, the query keeps its state on disk in RocksDB.
     """
-    writer = writer.option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     settings = {} if spark.conf.get(_PROVIDER, None) else _ROCKSDB
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
     try:
-        return writer.start()
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint_path)
     finally:
         for name in unset:
             spark.conf.unset(name)
@@ -51,7 +50,8 @@ def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin(batches):
         for batch in batches:
-            indexed = pa.table(batch.select(keys)).append_column("_row", pa.array(range(len(batch))))
+            numbers = pa.array(range(batch.num_rows), pa.int64())
+            indexed = pa.table(batch.select(keys)).append_column("_row", numbers)
             firsts = indexed.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 

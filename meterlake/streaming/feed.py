@@ -24,7 +24,13 @@ _MESSAGE = {"message_id": BIGINT, "arrived_at": TIMESTAMP}
 _ACCEPTED = schema_of(_MESSAGE | CORE_COLUMNS)
 _QUARANTINED = schema_of(_MESSAGE | {"payload": STRING, "status": STRING})
 _ZONE_DEMAND = schema_of(
-    {"period_start": TIMESTAMP, "period_end": TIMESTAMP, ZONE: BIGINT, "trips": BIGINT, "revenue": DOUBLE}
+    {
+        "period_start": TIMESTAMP,
+        "period_end": TIMESTAMP,
+        ZONE: BIGINT,
+        "trips": BIGINT,
+        "revenue": DOUBLE,
+    }
 )
 _NEW_ROUTES = schema_of(
     dict.fromkeys(ROUTE, BIGINT)
@@ -73,15 +79,19 @@ def ingest_feed(
 
 def read_ingested(spark: SparkSession, silver_root: str, quarantine_root: str) -> DataFrame:
     """Every ingested message with its status; the trip columns are null unless it was accepted."""
-    trips = read_parquet_or_empty(spark, silver_root, _ACCEPTED).withColumn("status", F.lit(feed.ACCEPTED))
-    refused = read_parquet_or_empty(spark, quarantine_root, _QUARANTINED).drop("payload")
-    return trips.unionByName(refused, allowMissingColumns=True).select(*_MESSAGE, "status", *CORE_COLUMNS)
+    trips = read_parquet_or_empty(spark, silver_root, _ACCEPTED)
+    refused = read_parquet_or_empty(spark, quarantine_root, _QUARANTINED)
+    return (
+        trips.withColumn("status", F.lit(feed.ACCEPTED))
+        .unionByName(refused, allowMissingColumns=True)
+        .select(*_MESSAGE, "status", *CORE_COLUMNS)
+    )
 
 
 def maintain_zone_demand(
     messages: DataFrame, path: str, checkpoint_path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of each zone's trips and revenue over the last hour, every quarter of an hour."""
+    """Keep a table of each zone's trips and revenue per hour, moving every fifteen minutes."""
     demand = feed.zone_demand(_distinct_trips(messages, PICKUP, ZONE, "total_amount"))
     sink = base.upsert_by_day(path, ["period_start", ZONE], F.to_date("period_start"))
     writer = demand.writeStream.outputMode("update").foreachBatch(sink)
@@ -109,7 +119,8 @@ def watch_new_routes(
         return sightings.join(known_routes.select(*ROUTE), list(ROUTE), "left_anti")
 
     sightings = feed.route_sightings(_distinct_trips(messages, "arrived_at", *ROUTE))
-    writer = sightings.writeStream.outputMode("complete").foreachBatch(base.replace_result(root, unknown))
+    sink = base.replace_result(root, unknown)
+    writer = sightings.writeStream.outputMode("complete").foreachBatch(sink)
     return base.start(messages.sparkSession, writer, checkpoint_path, interval)
 
 

@@ -8,7 +8,9 @@ from meterlake.operators import monitoring
 from meterlake.schemas import BIGINT, TIMESTAMP, schema_of
 from meterlake.streaming import base
 
-_ALARMS = schema_of({"period_start": TIMESTAMP, "failed_runs": BIGINT, "first_failed_at": TIMESTAMP})
+_ALARMS = schema_of(
+    {"period_start": TIMESTAMP, "failed_runs": BIGINT, "first_failed_at": TIMESTAMP}
+)
 _INCIDENTS = schema_of({"started_at": TIMESTAMP, "ended_at": TIMESTAMP, "messages": BIGINT})
 
 

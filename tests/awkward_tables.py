@@ -110,6 +110,8 @@ def run_log():
         (7, "ingest", 1, "2024-03-10 01:00:00", "succeeded"),
         (7, "Ingest ", 1, None, "succeeded"),
         (8, "ingest", 1, None, None),
+        (3, "warehouse_load", 1, "2024-03-10 04:00:00", "succeeded"),
+        (10, "unheard_of", 1, None, "retried"),
         (9, "ingest", 1, "1969-12-31 23:59:59", "failed"),
     ]
     return [

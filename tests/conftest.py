@@ -8,9 +8,13 @@ from meterlake.runtime import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving time shows any place where a wall-clock time gets shifted.
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", settings | {"spark.ui.showConsoleProgress": "false"})
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        # A zone with daylight saving time shows any place where a wall-clock time gets shifted.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -69,10 +69,10 @@ def published(trips):
     return table.rename_columns([spelling.get(name, name) for name in table.column_names])
 
 
-def with_column(table, name, values, kind=None):
+def with_column(table, name, items, kind=None):
     """The table with a column replaced or added."""
     rest = table.drop_columns([name] if name in table.column_names else [])
-    return rest.append_column(name, pa.array(values, kind))
+    return rest.append_column(name, pa.array(items, kind))
 
 
 def parquet_bytes(table, **options):
@@ -115,6 +115,10 @@ def rows(result, *columns):
     return sorted((tuple(row.values()) for row in records(chosen)), key=_order)
 
 
+def values(result, column):
+    return [value for (value,) in rows(result, column)]
+
+
 def _order(row):
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]

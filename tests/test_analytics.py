@@ -16,7 +16,7 @@ from meterlake.queries import dashboards
 from meterlake.queries.periods import HISTORY
 from meterlake.sources.tables import read_table
 from tests import awkward_tables
-from tests.support import assert_rows, at, data_folder, frame, numbered, records, rows, trip
+from tests.support import assert_rows, at, data_folder, frame, numbered, records, rows, trip, values
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -41,7 +41,10 @@ class Data:
 def datasets(spark, sample_dir, tmp_path_factory):
     awkward = data_folder(tmp_path_factory.mktemp("awkward"), trips=awkward_tables.trips())
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return {name: Data(spark, folder) for name, folder in (("sample", sample_dir), ("small", small), ("awkward", awkward))}
+    return {
+        name: Data(spark, folder)
+        for name, folder in (("sample", sample_dir), ("small", small), ("awkward", awkward))
+    }
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -62,7 +65,8 @@ def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, data):
     assert {zone: count for zone, count, *_ in result} == {z: len(f) for z, f in by_zone.items()}
     for zone, count, *estimates in result:
         for quantile, fare in zip(sketches.FARE_QUANTILES.values(), estimates):
-            first, last = bisect.bisect_left(by_zone[zone], fare) + 1, bisect.bisect_right(by_zone[zone], fare)
+            first = bisect.bisect_left(by_zone[zone], fare) + 1
+            last = bisect.bisect_right(by_zone[zone], fare)
             assert first <= last
             assert first - (0.001 * count + 1) <= quantile * count <= last + (0.001 * count + 1)
 
@@ -71,9 +75,16 @@ def test_distinct_routes_are_within_five_percent(spark, data):
     periods = defaultdict(list)
     for row in data.trips:
         day = row[PICKUP].date()
-        for period in (("day", day), ("month", day.replace(day=1)), ("year", day.replace(month=1, day=1))):
+        for period in (
+            ("day", day),
+            ("month", day.replace(day=1)),
+            ("year", day.replace(month=1, day=1)),
+        ):
             periods[period].append((row["pulocationid"], row["dolocationid"]))
-    result = {(grain, start): rest for grain, start, *rest in rows(dashboards.approx_distinct_routes(spark, data.folder))}
+    result = {
+        (grain, start): rest
+        for grain, start, *rest in rows(dashboards.approx_distinct_routes(spark, data.folder))
+    }
     assert result.keys() == periods.keys()
     for period, (count, estimate) in result.items():
         exact = len(set(periods[period]))
@@ -108,7 +119,9 @@ def assert_stationary(result, routes):
         flows[zones[origin], zones[destination]] = count
     leaving = flows.sum(axis=1, keepdims=True)
     moves = np.where(leaving > 0, flows / np.maximum(leaving, 1), 1 / len(zones))
-    exact = np.linalg.solve(np.eye(len(zones)) - 0.85 * moves.T, np.full(len(zones), 0.15 / len(zones)))
+    exact = np.linalg.solve(
+        np.eye(len(zones)) - 0.85 * moves.T, np.full(len(zones), 0.15 / len(zones))
+    )
 
     scores = rows(result)
     assert len(scores) == len(zones) and math.isclose(sum(row[3] for row in scores), 1)
@@ -157,7 +170,8 @@ def test_clusters_are_settled_and_beat_grouping_by_busiest_quarter(spark, data):
     assert set(labels) <= {0, 1, 2, 3}
     assert [row[3] for row in result] == pytest.approx(own, abs=1e-12)
     assert own == pytest.approx(nearest, abs=1e-9)
-    assert own.sum() <= distances(hours.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1))[0].sum() + 1e-9
+    by_quarter, _ = distances(hours.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1))
+    assert own.sum() <= by_quarter.sum() + 1e-9
 
     shuffled = complete_trips(read_table(spark, data.folder, "trips")).repartition(7)
     assert rows(clusters.zone_demand_clusters(shuffled)) == result
@@ -173,7 +187,9 @@ def test_smoothing_follows_the_recurrence(spark, data):
             level = 0.1 * (count - effects[day % 7]) + 0.9 * level
             effects[day % 7] = 0.1 * (count - level) + 0.9 * effects[day % 7]
         for day in range(HISTORY.days, HISTORY.days + 7):
-            expected.append((zone, HISTORY.first + dt.timedelta(days=day), level, level + effects[day % 7]))
+            expected.append(
+                (zone, HISTORY.first + dt.timedelta(days=day), level, level + effects[day % 7])
+            )
     assert_rows(dashboards.demand_smoothing(spark, data.folder), expected)
 
 
@@ -182,7 +198,9 @@ def test_the_demand_forecast_beats_the_simple_ones_on_the_held_out_month(spark,
     history = {zone: realistic.series(zone, learning) for zone in realistic.zones_in(learning)}
     result = rows(dashboards.zone_demand_forecast(spark, realistic.folder))
     assert len(result) == 31 * len(history)
-    assert all(actual == realistic.days[zone, day] and guess >= 0 for zone, day, actual, guess in result)
+    assert all(
+        actual == realistic.days[zone, day] and guess >= 0 for zone, day, actual, guess in result
+    )
 
     def rmse(guesses):
         return math.dist(guesses, [actual for _, _, actual, _ in result]) / math.sqrt(len(result))
@@ -193,13 +211,13 @@ def test_the_demand_forecast_beats_the_simple_ones_on_the_held_out_month(spark,
 
 
 def test_later_trips_do_not_sway_the_demand_forecast(spark):
-    learning, last_day = Span(dt.date(2024, 1, 1), dt.date(2024, 1, 31)), dt.date(2024, 2, 7)
-    later = [trip(tpep_pickup_datetime=at("2024-02-02"), pulocationid=zone) for zone in (10, 10, 11)]
-    without, with_later = (
-        forecasts.forecast_zone_demand(frame(spark, numbered(trips)), learning, last_day).drop("actual_trips")
-        for trips in ([trip()], [trip(), *later])
-    )
-    assert_rows(with_later, rows(without))
+    def forecast(trips):
+        learning, last_day = Span(dt.date(2024, 1, 1), dt.date(2024, 1, 31)), dt.date(2024, 2, 7)
+        result = forecasts.forecast_zone_demand(frame(spark, numbered(trips)), learning, last_day)
+        return result.drop("actual_trips")
+
+    later = [trip(tpep_pickup_datetime=at("2024-02-02"), pulocationid=z) for z in (10, 10, 11)]
+    assert_rows(forecast([trip(), *later]), rows(forecast([trip()])))
 
 
 def test_one_enormous_day_does_not_sway_the_demand_forecast(spark):
@@ -208,13 +226,15 @@ def test_one_enormous_day_does_not_sway_the_demand_forecast(spark):
     pickups = days * 5 + [at("2023-01-09")] * 5000
     trips = frame(spark, numbered(trip(tpep_pickup_datetime=pickup) for pickup in pickups))
     forecast = forecasts.forecast_zone_demand(trips, learning, dt.date(2024, 1, 14))
-    assert [guess for (guess,) in rows(forecast, "forecast_trips")] == pytest.approx([5] * 14, rel=0.15)
+    assert values(forecast, "forecast_trips") == pytest.approx([5] * 14, rel=0.15)
 
 
 def test_the_outlook_holds_held_out_months_within_its_intervals(spark, datasets):
     sample = datasets["sample"]
     trips = complete_trips(read_table(spark, sample.folder, "trips"))
-    outlook = records(forecasts.monthly_outlook(trips, Span(HISTORY.first, dt.date(2024, 7, 31)), months=5))
+    outlook = records(
+        forecasts.monthly_outlook(trips, Span(HISTORY.first, dt.date(2024, 7, 31)), months=5)
+    )
     actual = {"trips": Counter(), "revenue": Counter()}
     for row in sample.trips:
         for zone in (row["pulocationid"], None):
@@ -227,9 +247,13 @@ def test_the_outlook_holds_held_out_months_within_its_intervals(spark, datasets)
     overall = [row for row in outlook if row["series"] == "all"]
     assert len(overall) == 5
     for measure in actual:
-        inside = [row[f"{measure}_low"] <= outcome(row, measure) <= row[f"{measure}_high"] for row in outlook]
+        inside = [
+            row[f"{measure}_low"] <= outcome(row, measure) <= row[f"{measure}_high"]
+            for row in outlook
+        ]
         assert 0.85 <= np.mean(inside) <= 0.98
-        assert np.mean([abs(row[f"forecast_{measure}"] / outcome(row, measure) - 1) for row in overall]) < 0.08
+        errors = [abs(row[f"forecast_{measure}"] / outcome(row, measure) - 1) for row in overall]
+        assert np.mean(errors) < 0.08
 
 
 def test_the_outlook_is_finite_and_its_zones_add_up(spark, data):
@@ -238,7 +262,8 @@ def test_the_outlook_is_finite_and_its_zones_add_up(spark, data):
     totals = Counter()
     for row in outlook:
         for measure in ("trips", "revenue"):
-            assert -math.inf < row[f"{measure}_low"] <= row[f"forecast_{measure}"] <= row[f"{measure}_high"] < math.inf
+            low, high = row[f"{measure}_low"], row[f"{measure}_high"]
+            assert -math.inf < low <= row[f"forecast_{measure}"] <= high < math.inf
         totals[row["series"]] += row["forecast_trips"]
     assert totals["zone"] == pytest.approx(totals["all"])
 
@@ -255,6 +280,9 @@ def test_the_fare_model_beats_the_median_fare_by_far(spark, realistic):
 def test_a_fare_is_predicted_from_its_features_alone(spark):
     learned = [trip(fare_amount=fare) for fare in (10.0, 10.0, 10.0, 10.0, 100.0)]
     later = {"tpep_pickup_datetime": at("2024-10-01")}
-    held_out = [trip(**later, fare_amount=999.0), trip(**later, trip_distance=1e300, pulocationid=5)]
+    held_out = [
+        trip(**later, fare_amount=999.0),
+        trip(**later, trip_distance=1e300, pulocationid=5),
+    ]
     result = fares.holdout_fares(frame(spark, numbered(learned + held_out)), dt.date(2024, 10, 1))
-    assert [fare for (fare,) in rows(result, "predicted_fare")] == pytest.approx([10, 10], rel=0.005)
+    assert values(result, "predicted_fare") == pytest.approx([10, 10], rel=0.005)

@@ -3,6 +3,7 @@
 import ast
 import json
 import random
+import re
 import warnings
 from collections import defaultdict
 from pathlib import Path
@@ -65,9 +66,15 @@ def data_dir(request, sample_dir, tmp_path_factory):
         {"message_id": f"m{number}", "sent_at": at("2024-03-10 02:30"), "message_body": body}
         for number, body in enumerate([*BODIES, *random_bodies()])
     ]
-    listed = {KEY: "2024-01-01", KEY.replace("bronze/", "silver/"): "2024-04-01", "silver/x": "2024-04-01"}
+    listed = {
+        KEY: "2024-01-01",
+        KEY.replace("bronze/", "silver/"): "2024-04-01",
+        "silver/x": "2024-04-01",
+    }
     objects = [{"object_key": k, "size_bytes": 1, "modified_at": at(t)} for k, t in listed.items()]
-    return data_folder(tmp_path_factory.mktemp("queue"), dlq_messages=messages * 2, lake_objects=objects)
+    return data_folder(
+        tmp_path_factory.mktemp("queue"), dlq_messages=messages * 2, lake_objects=objects
+    )
 
 
 def text_record(read, body):
@@ -117,10 +124,27 @@ def test_the_retry_list(spark, data_dir):
     assert_rows(queries.dead_letter_retry_list(spark, data_dir), expected)
 
 
+def test_causes_are_errors_without_their_numbers(spark, data_dir):
+    causes = defaultdict(list)
+    for _, stage, key, error, sent_at in letters(data_dir):
+        causes[stage, re.sub("[0-9]+", "#", error)].append((key, sent_at))
+    expected = []
+    for cause, found in causes.items():
+        keys, times = zip(*found)
+        expected.append((*cause, len(found), len(set(keys) - {None}), min(times), max(times)))
+    assert_rows(queries.dead_letter_causes(spark, data_dir), expected)
+
+
 def test_the_table_takes_a_message_once_and_can_be_streamed_and_exported(spark, lake, tmp_path):
-    message = {"message_id": "m", "sent_at": at("2024-03-10 02:30:00.000001"), "message_body": "ping"}
+    message = {
+        "message_id": "m",
+        "sent_at": at("2024-03-10 02:30:00.000001"),
+        "message_body": "ping",
+    }
     for _ in range(2):
-        import_queue(frame(spark, [message], DLQ_MESSAGES), lake.dead_letters, str(tmp_path / "json"))
+        import_queue(
+            frame(spark, [message], DLQ_MESSAGES), lake.dead_letters, str(tmp_path / "json")
+        )
     lines = [line for part in Path(tmp_path / "json").glob("part-*") for line in part.open()]
     assert [json.loads(line) for line in lines] == [
         {
@@ -134,5 +158,6 @@ def test_the_table_takes_a_message_once_and_can_be_streamed_and_exported(spark,
 
     lake.dead_letters.record("bronze", {KEY: "broken"})
     writer = lake.dead_letters.read_stream().writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    query = writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
     assert rows(spark.read.parquet(str(tmp_path / "copy")), "stage") == [("bronze",), ("unparsed",)]

@@ -41,8 +41,12 @@ AWKWARD = {
     FOLDER + "lacking.parquet": parquet_bytes(THREE.drop_columns("VendorID")),
     FOLDER + "groups.parquet": parquet_bytes(THREE.select(range(18, -1, -1)), row_group_size=1),
     FOLDER + "ids.parquet": parquet_bytes(with_column(THREE, "VendorID", [2.0, 1.5, 2.0**63])),
-    FOLDER + "nan_id.parquet": parquet_bytes(with_column(THREE, "VendorID", [NAN, None, -(2.0**63)])),
-    FOLDER + "tolls.parquet": parquet_bytes(with_column(THREE, "tolls_amount", [7, 2**53 + 1, 2**60])),
+    FOLDER + "nan_id.parquet": parquet_bytes(
+        with_column(THREE, "VendorID", [NAN, None, -(2.0**63)])
+    ),
+    FOLDER + "tolls.parquet": parquet_bytes(
+        with_column(THREE, "tolls_amount", [7, 2**53 + 1, 2**60])
+    ),
     FOLDER + "note.parquet": parquet_bytes(with_column(THREE, "Note", ["late", "x", None])),
     FOLDER + "nulls.parquet": parquet_bytes(with_column(THREE, "spare", [None] * 3)),
     FOLDER + "tags.parquet": parquet_bytes(with_column(THREE, "tags", [[1], [], [2, 3]])),
@@ -117,7 +121,14 @@ def test_the_schema_report_counts_each_spelling_and_type(spark, data_dir):
             kind = kind if kind in ("int32", "int64", "double", "string", "timestamp") else "other"
             uses[field.name, kind].append((key, table.num_rows))
     expected = [
-        (name, kind, name.lower() in CORE_COLUMNS, len(files), sum(n for _, n in files), min(files)[0])
+        (
+            name,
+            kind,
+            name.lower() in CORE_COLUMNS,
+            len(files),
+            sum(n for _, n in files),
+            min(files)[0],
+        )
         for (name, kind), files in uses.items()
     ]
     assert_rows(queries.bronze_schema_report(spark, data_dir), expected)
@@ -137,7 +148,9 @@ def test_triage_of_a_folder_keeps_further_columns_and_sends_dead_letters(spark,
 
 
 def test_repair_recovers_the_amounts_that_were_left_out(spark, lake):
-    refund = {name: -trip()[name] for name, kind in packed_files.UNION_COLUMNS.items() if kind == DOUBLE}
+    refund = {
+        name: -trip()[name] for name, kind in packed_files.UNION_COLUMNS.items() if kind == DOUBLE
+    }
     refund |= {"trip_distance": 2.0, "passenger_count": 1, "extra": -1.0, "mta_tax": -0.5}
     trips = [
         trip(),
@@ -149,7 +162,9 @@ def test_repair_recovers_the_amounts_that_were_left_out(spark, lake):
     unexplained = published([trip(total_amount=19.99)])
     files = {
         "fare": whole.drop_columns("fare_amount"),
-        "fees": pa.concat_tables([whole, unexplained]).drop_columns(["congestion_surcharge", "Airport_fee"]),
+        "fees": pa.concat_tables([whole, unexplained]).drop_columns(
+            ["congestion_surcharge", "Airport_fee"]
+        ),
         "total": whole.drop_columns("total_amount"),
         "two_charges": whole.drop_columns(["fare_amount", "tip_amount"]),
         "vendor": whole.drop_columns("VendorID"),
@@ -182,7 +197,8 @@ def test_repair_recovers_the_amounts_that_were_left_out(spark, lake):
 
 
 def test_repair_takes_up_exactly_the_files_that_triage_refuses(spark, sample_dir):
-    refused = queries.bronze_file_triage(spark, sample_dir).where("status NOT IN ('ignored', 'cleansed')")
+    triaged = queries.bronze_file_triage(spark, sample_dir)
+    refused = triaged.where("status NOT IN ('ignored', 'cleansed')")
     report = queries.failed_file_repair(spark, sample_dir)
     assert rows(report, "source_key", "failure") == rows(refused, "source_key", "status")
     assert report.where("rows_salvaged > 0").count() > 0

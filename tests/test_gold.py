@@ -61,7 +61,10 @@ def build(lake, **options):
 
 
 def exported_lines(lake, table):
-    parts = [p.read_text().splitlines() for p in sorted(Path(lake.gold, table.export_path).glob("part-*"))]
+    parts = [
+        p.read_text().splitlines()
+        for p in sorted(Path(lake.gold, table.export_path).glob("part-*"))
+    ]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
 
 

@@ -32,7 +32,10 @@ def test_late_trips_correct_their_month_and_no_file_counts_twice(spark, tmp_path
         return rows(fact, "month", "total_trips", "avg_fare_per_trip", "merge_action")
 
     january = [trip(), trip(), trip(tpep_pickup_datetime=at("2023-05-01"))]
-    february = [trip(FEBRUARY, fare_amount=40.0), trip(FEBRUARY, tpep_pickup_datetime=at("2024-02-01"))]
+    february = [
+        trip(FEBRUARY, fare_amount=40.0),
+        trip(FEBRUARY, tpep_pickup_datetime=at("2024-02-01")),
+    ]
     assert merge(*january) == [(1, 2, 10.0, "unchanged"), (5, 1, 10.0, "unchanged")]
     merged = [(1, 3, 20.0, "updated"), (2, 1, 10.0, "inserted"), (5, 1, 10.0, "unchanged")]
     assert merge(*february) == merged
@@ -44,7 +47,9 @@ def test_stored_route_ids_never_change(spark, tmp_path):
     root = str(tmp_path / "routes")
 
     def upsert(key, *zones):
-        incremental.upsert_routes(frame(spark, numbered(trip(key, pulocationid=z) for z in zones)), root)
+        incremental.upsert_routes(
+            frame(spark, numbered(trip(key, pulocationid=z) for z in zones)), root
+        )
         return rows(incremental.read_routes(spark, root), "location_id", "pulocationid", "is_new")
 
     assert upsert(FEBRUARY, 7, 7, None) == [(1, 7, False), (3, None, False)]

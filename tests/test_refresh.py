@@ -3,8 +3,10 @@ import pytest
 from meterlake.functions.lake_keys import landing_key
 from meterlake.operators import monitoring
 from meterlake.plans import refresh as job
+from meterlake.plans.audit import audit_warehouse
 from meterlake.plans.refresh import CLEANSE, GOLD, INGEST, LOAD, refresh
-from meterlake.schemas import MONTHLY_FACT, ROUTE_DIMENSION
+from meterlake.schemas import MONTHLY_FACT, ROUTE_DIMENSION, ZONE_FACT
+from meterlake.sources import layers
 from meterlake.sources.warehouse import Warehouse
 from tests.support import at, published, put, rows, trip
 
@@ -33,7 +35,9 @@ def test_a_second_run_leaves_the_same_rows(spark, lake, source):
     assert rows(lake.run_log.read().select("run_id").distinct()) == [(1,), (2,)]
 
 
-def test_a_failed_stage_stops_the_run_and_the_next_call_resumes_there(spark, lake, source, monkeypatch):
+def test_a_failed_stage_stops_the_run_and_the_next_call_resumes_there(
+    spark, lake, source, monkeypatch
+):
     def fail(*_):
         raise OSError("the disk is full")
 
@@ -50,7 +54,10 @@ def test_a_failed_stage_stops_the_run_and_the_next_call_resumes_there(spark, lak
     assert refresh(lake, source, 2024, [1, 2], warehouse) == [INGEST, GOLD, LOAD]
     assert_both_months_are_loaded(warehouse)
     attempts = lake.run_log.read().where(f"stage_name = '{GOLD}'")
-    assert rows(attempts, "run_id", "attempt_no", "outcome") == [(1, 1, "failed"), (1, 2, "succeeded")]
+    assert rows(attempts, "run_id", "attempt_no", "outcome") == [
+        (1, 1, "failed"),
+        (1, 2, "succeeded"),
+    ]
 
 
 def test_finished_stages_are_redone_when_bronze_has_changed(spark, lake, source):
@@ -60,6 +67,23 @@ def test_finished_stages_are_redone_when_bronze_has_changed(spark, lake, source)
     assert_both_months_are_loaded(warehouse)
 
 
+def test_the_audit_finds_a_table_that_was_loaded_twice(spark, lake, source):
+    warehouse = Warehouse.scratch(spark)
+    refresh(lake, source, 2024, [1, 2], warehouse)
+
+    def disagreements():
+        checks = audit_warehouse(layers.read_silver(spark, lake.silver), warehouse)
+        return rows(checks.where("NOT agrees").drop("agrees"))
+
+    assert disagreements() == []
+    warehouse.insert(ZONE_FACT, warehouse.read(ZONE_FACT))
+    assert disagreements() == [
+        (ZONE_FACT.name, "rows", 3.0, 6.0),
+        (ZONE_FACT.name, "total_revenue", 102.0, 204.0),
+        (ZONE_FACT.name, "total_trips", 6.0, 12.0),
+    ]
+
+
 def test_a_run_without_a_warehouse_has_no_load_to_stop_after(lake, source):
     with pytest.raises(ValueError, match="stop_after"):
         refresh(lake, source, 2024, [1], stop_after=LOAD)

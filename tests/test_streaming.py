@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import random
 import re
+import uuid
 from collections import defaultdict
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from meterlake.schemas import (
     CORE_SPELLINGS,
     DLQ_MESSAGES,
     DOUBLE,
+    ROUTE,
     RUN_LOG,
     TRIP_FEED,
     TRIPS,
@@ -28,6 +30,7 @@ from meterlake.schemas import (
 )
 from meterlake.sources import layers
 from meterlake.sources.gold_exports import read_export
+from meterlake.sources.tables import read_table
 from meterlake.streaming import base, feed, monitoring, trips
 from tests import awkward_tables
 from tests.support import (
@@ -91,7 +94,11 @@ PAYLOADS = [
     None,
 ]
 MESSAGES = [
-    {"message_id": number, "arrived_at": at("2024-03-10 03:00") - dt.timedelta(hours=number % 3), "payload": text}
+    {
+        "message_id": number,
+        "arrived_at": at("2024-03-10 03:00") - dt.timedelta(hours=number % 3),
+        "payload": text,
+    }
     for number, text in enumerate(PAYLOADS)
 ]
 
@@ -105,7 +112,9 @@ def field_value(value, kind):
         return value
     if kind == DOUBLE and type(value) in (int, float):
         return float(value)
-    is_time = kind not in (BIGINT, DOUBLE) and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", str(value))
+    is_time = kind not in (BIGINT, DOUBLE) and re.fullmatch(
+        r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", str(value)
+    )
     return dt.datetime.strptime(value, "%Y-%m-%d %H:%M:%S") if is_time else refuse(value)
 
 
@@ -149,7 +158,11 @@ def expected_routes(messages, known):
     for message_id, arrived_at, status, values in judged(messages):
         if status == "accepted":
             routes[values["pulocationid"], values["dolocationid"]].append((arrived_at, message_id))
-    return [(*route, *min(seen)[::-1], len(seen)) for route, seen in routes.items() if route not in known]
+    return [
+        (*route, *min(seen)[::-1], len(seen))
+        for route, seen in routes.items()
+        if route not in known
+    ]
 
 
 class Inbox:
@@ -159,17 +172,21 @@ class Inbox:
         self.spark, self.root = spark, root
         self.table, self.progress = str(root / "table"), str(root / "progress")
 
-    def deliver(self, records, schema, start, overlap=True):
+    def deliver(self, records, schema, job, *arguments, overlap=True):
         records = random.Random(5).sample(records, len(records))
         half = len(records) // 2
-        for number, part in enumerate((records[:half], records[half // 2 if overlap else half :])):
-            put(self.root / "inbox", f"{number}.parquet", arrow_table(part, schema))
-            self.run(start, schema)
+        for part in (records[:half], records[half // 2 if overlap else half :]):
+            self.add(part, schema)
+            self.run(schema, job, *arguments)
         self.forget_last_commit()
-        self.run(start, schema)
+        self.run(schema, job, *arguments)
+
+    def add(self, records, schema):
+        put(self.root / "inbox", f"{uuid.uuid4()}.parquet", arrow_table(records, schema))
 
-    def run(self, start, schema):
-        start(self.spark.readStream.schema(schema).parquet(str(self.root / "inbox"))).awaitTermination()
+    def run(self, schema, job, *arguments):
+        stream = self.spark.readStream.schema(schema).parquet(str(self.root / "inbox"))
+        job(stream, *arguments, self.table, self.progress).awaitTermination()
 
     def forget_last_commit(self):
         """As if the job had stopped just after its sink had written the last batch."""
@@ -186,25 +203,25 @@ def inbox(spark, tmp_path):
 
 def test_feed_queries_on_the_sample_data(spark, sample_dir):
     messages = read_records(sample_dir, "trip_feed")
-    known = rows(complete_trips(frame(spark, read_records(sample_dir, "trips"))), "pulocationid", "dolocationid")
+    known = set(rows(complete_trips(read_table(spark, sample_dir, "trips")), *ROUTE))
     assert_rows(queries.stream_feed_ingest(spark, sample_dir), expected_statuses(messages))
     assert_rows(queries.stream_zone_demand(spark, sample_dir), expected_demand(messages))
-    assert_rows(queries.stream_new_routes(spark, sample_dir), expected_routes(messages, set(known)))
+    assert_rows(queries.stream_new_routes(spark, sample_dir), expected_routes(messages, known))
 
 
 def test_feed_ingest(spark, inbox, lake):
-    quarantine = inbox.table
-    inbox.deliver(MESSAGES, TRIP_FEED, lambda s: feed.ingest_feed(s, lake.silver, quarantine, inbox.progress))
-    assert_rows(feed.read_ingested(spark, lake.silver, quarantine), expected_statuses(MESSAGES))
+    inbox.deliver(MESSAGES, TRIP_FEED, feed.ingest_feed, lake.silver)
+    assert_rows(feed.read_ingested(spark, lake.silver, inbox.table), expected_statuses(MESSAGES))
 
     refused = [(n, text) for n, text in enumerate(PAYLOADS) if judge(text)[0] != "accepted"]
-    assert_rows(spark.read.parquet(quarantine).select("message_id", "payload"), refused)
+    assert_rows(spark.read.parquet(inbox.table).select("message_id", "payload"), refused)
     build_gold(spark, lake.silver, lake.gold, 2024, lake.dead_letters)
-    assert rows(read_export(spark, lake.gold, ZONE_FACT), "pulocationid", "total_trips") == [(10, 4), (300, 1)]
+    zones = read_export(spark, lake.gold, ZONE_FACT)
+    assert rows(zones, "pulocationid", "total_trips") == [(10, 4), (300, 1)]
 
 
 def test_zone_demand(spark, inbox):
-    inbox.deliver(MESSAGES, TRIP_FEED, lambda s: feed.maintain_zone_demand(s, inbox.table, inbox.progress))
+    inbox.deliver(MESSAGES, TRIP_FEED, feed.maintain_zone_demand)
     assert_rows(feed.read_zone_demand(spark, inbox.table), expected_demand(MESSAGES))
 
 
@@ -223,41 +240,41 @@ def test_an_upsert_that_stops_while_copying_loses_no_older_row(spark, tmp_path):
 
 def test_new_routes(spark, inbox):
     known = frame(spark, [trip(pulocationid=300)])
-    inbox.deliver(MESSAGES, TRIP_FEED, lambda s: feed.watch_new_routes(s, known, inbox.table, inbox.progress))
+    inbox.deliver(MESSAGES, TRIP_FEED, feed.watch_new_routes, known)
     assert_rows(feed.read_new_routes(spark, inbox.table), expected_routes(MESSAGES, {(300, 20)}))
 
 
 def test_alarms(spark, inbox, tmp_path):
     log = awkward_tables.run_log()
-    inbox.deliver(log, RUN_LOG, lambda s: monitoring.maintain_alarms(s, inbox.table, inbox.progress))
+    inbox.deliver(log, RUN_LOG, monitoring.maintain_alarms)
+    alarms = monitoring.read_alarms(spark, inbox.table)
     whole = data_folder(tmp_path / "whole", run_log=log)
-    assert_matches_sql(monitoring.read_alarms(spark, inbox.table), definition("stream_failure_alarm"), whole)
+    assert_matches_sql(alarms, definition("stream_failure_alarm"), whole)
 
 
 def test_a_late_message_unites_two_incidents(spark, inbox):
-    def arrive(name, *times):
-        messages = [{"message_id": time, "sent_at": at(f"2024-01-01 {time}"), "message_body": ""} for time in times]
-        put(inbox.root / "inbox", name, arrow_table(messages, DLQ_MESSAGES))
-        inbox.run(lambda s: monitoring.maintain_incidents(s, inbox.table, inbox.progress), DLQ_MESSAGES)
+    def arrive(*times):
+        messages = [{"message_id": str(t), "sent_at": t, "message_body": ""} for t in times]
+        inbox.add(messages, DLQ_MESSAGES)
+        inbox.run(DLQ_MESSAGES, monitoring.maintain_incidents)
         return rows(monitoring.read_incidents(spark, inbox.table))
 
-    first, last = at("2024-01-01 10:00"), at("2024-01-01 10:10")
-    assert arrive("1.parquet", "10:00", "10:10") == [(first, first, 1), (last, last, 1)]
-    assert arrive("2.parquet", "10:05", "10:10") == [(first, last, 3)]
+    first, middle, last = (at(f"2024-01-01 {time}") for time in ("10:00", "10:05", "10:10"))
+    assert arrive(first, last) == [(first, first, 1), (last, last, 1)]
+    assert arrive(middle, last) == [(first, last, 3)]
 
 
 def test_the_monthly_fact_equals_one_batch_run(spark, inbox):
     given = awkward_tables.trips()
-    inbox.deliver(
-        given, TRIPS, lambda s: trips.maintain_monthly_fact(s, inbox.table, inbox.progress), overlap=False
-    )
+    inbox.deliver(given, TRIPS, trips.maintain_monthly_fact, overlap=False)
     expected = rows(facts.monthly_fact(complete_trips(frame(spark, given))))
     assert_rows(trips.read_monthly_fact(spark, inbox.table), expected)
 
 
 def test_bronze_files_are_cleansed_once_as_they_arrive(spark, inbox, lake):
     def catch_up():
-        trips.cleanse_arrivals(spark, lake.bronze, lake.silver, 2024, inbox.progress).awaitTermination()
+        query = trips.cleanse_arrivals(spark, lake.bronze, lake.silver, 2024, inbox.progress)
+        query.awaitTermination()
         return rows(layers.read_silver(spark, lake.silver), "source_key", "row_pos")
 
     file = published([trip(vendorid=None), trip()])
@@ -272,3 +289,11 @@ def test_bronze_files_are_cleansed_once_as_they_arrive(spark, inbox, lake):
     assert catch_up() == [(JANUARY, 1), (FEBRUARY, 1)]
     inbox.forget_last_commit()
     assert catch_up() == [(JANUARY, 1), (FEBRUARY, 1)]
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, inbox):
+    before = spark.conf.getAll
+    inbox.add(awkward_tables.run_log(), RUN_LOG)
+    inbox.run(RUN_LOG, monitoring.maintain_alarms)
+    assert "RocksDB" in Path(inbox.progress, "offsets", "0").read_text()
+    assert spark.conf.getAll == before
