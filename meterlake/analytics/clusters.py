@@ -9,7 +9,7 @@ from meterlake.runtime import checkpoint
 from meterlake.schemas import PICKUP, ZONE
 
 _HOURS = 24
-_MAX_ROUNDS = 1_000
+_MAX_ITERATIONS = 1_000
 
 Centres = dict[int, list[float]]
 
@@ -72,7 +72,7 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
         raise ValueError(f"clusters must divide {_HOURS}.")
     profiles = checkpoint(_profiles(trips))
     centres = _centres(profiles, _busiest_part(clusters))
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         nearest = _nearest(centres)
         moved = _centres(profiles, nearest["cluster_id"])
         if moved == centres:
@@ -80,4 +80,4 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = 4) -> DataFrame:
                 ZONE, "trips", "nearest.cluster_id", "nearest.squared_distance"
             )
         centres = moved
-    raise RuntimeError(f"K-means did not settle in {_MAX_ROUNDS} rounds.")
+    raise RuntimeError(f"K-means did not settle in {_MAX_ITERATIONS} iterations.")

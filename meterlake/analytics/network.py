@@ -32,11 +32,14 @@ def _zones(links: DataFrame) -> DataFrame:
 
 
 def _step(flows: DataFrame, scores: DataFrame, jump: float) -> DataFrame:
-    """Each zone's next ``score``, and the one that it had ``before``."""
+    """Each zone's next ``score``, and the one that it had ``before``.
+
+    The scores come out partitioned as the next join needs them, so a step is a single shuffle.
+    """
     inflow = F.sum(F.col("weight") * F.col("score"))
     own_score = F.max(F.when(F.col("zone_id") == F.col("to_zone"), F.col("score")))
     return (
-        flows.join(scores, "zone_id")
+        flows.join(scores.hint("shuffle_hash"), "zone_id")
         .groupBy("to_zone")
         .agg(jump + inflow, own_score)
         .toDF("zone_id", "score", "before")

@@ -43,6 +43,7 @@ _OPTIONS = {
     "--rebuild": {"action": "store_true", "help": "replace the tables instead of appending"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--properties": {"type": _properties, "default": {}, "help": "file of name=value lines"},
+    "--no-infinity": {"action": "store_true", "help": "the database cannot store infinities"},
     "--once": {"action": "store_true", "help": "keep the lineage and skip trips already stored"},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see the list command"},
     "data_dir": {"help": "folder of the raw tables"},
@@ -110,7 +111,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a year's silver trips to a database."""
-    lake, database = Lake(spark, args.lake), Database(spark, args.url, args.properties)
+    lake = Lake(spark, args.lake)
+    database = Database(spark, args.url, args.properties, has_infinity=not args.no_infinity)
     export = database_export.export_year_once if args.once else database_export.append_year
     _show_failures(export(lake.silver, args.year, database, lake.dead_letters))
 
@@ -131,7 +133,7 @@ _COMMANDS = {
     "triage": (_triage, "--lake --year --files --repair"),
     "gold": (_gold, "--lake --year --scope"),
     "load": (_load, "--files --warehouse --database --rebuild"),
-    "export": (_export, "--lake --year --url --properties --once"),
+    "export": (_export, "--lake --year --url --properties --no-infinity --once"),
     "query": (_query, "name data_dir --output"),
 }
 

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import column
 from meterlake.runtime import checkpoint
 
-BROADCAST_ROWS = 1_000_000
+# The session setting for the most rows that a lookup may have and still be broadcast.
+BROADCAST_ROWS = "spark.meterlake.broadcastRows"
+_DEFAULT_BROADCAST_ROWS = 1_000_000
+
 _HOT_KEYS = 1_000
 _HOT_KEY_SAMPLE = 0.001
 
@@ -17,33 +21,33 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Join rows to a lookup of narrow rows, keeping a frequent key from piling up in one task.
 
-    The lookup is counted, so pass one that is cheap to read again, such as a checkpoint. Up to
-    ``broadcast_rows`` it is broadcast and the rows are not shuffled at all. Beyond that the most
-    frequent keys are salted over all partitions. ``how`` is any join type that doesn't keep
-    unmatched lookup rows.
+    The lookup is counted, so pass one that is cheap to read again, such as a checkpoint. A small
+    one is broadcast, and the rows are not shuffled at all. Otherwise the most frequent keys are
+    salted over all partitions. They are taken from the lookup's column ``frequency`` if it has
+    one, and else from a sample, which steers where rows go but never which rows come out.
+
+    ``how`` is any join type that doesn't keep unmatched lookup rows.
     """
-    keys = list(keys)
-    if lookup.count() <= broadcast_rows:
+    keys, settings = list(keys), rows.sparkSession.conf
+    if lookup.count() <= int(settings.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS))):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = F.when(F.col("_hot"), salts).otherwise(1)
-    salted = rows.join(hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), width).cast("int").alias("_salt")
-    )
-    copied = lookup.join(hot, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), width - 1)).alias("_salt")
-    )
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys of a sample. They steer where rows go, never which rows come out."""
-    counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    if frequency is None:
+        counts = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    else:
+        counts = lookup.select(*keys, F.col(frequency).alias("count"))
     busiest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS)
-    return checkpoint(busiest.select(*keys, F.lit(True).alias("_hot")))
+    hot = F.broadcast(checkpoint(busiest.select(*keys, F.lit(True).alias("_hot"))))
+
+    # The salt is a hash of the row, so a task that is run again sends it to the same place.
+    is_hot, partitions = F.col("_hot"), int(settings.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64(*map(column, rows.columns)), partitions).cast("int")
+    salt = F.coalesce(F.when(is_hot, spread), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_hot")
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_hot")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

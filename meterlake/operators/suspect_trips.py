@@ -21,15 +21,15 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     """
     values = [column(name) for name in data_columns(trips)]
     printed = trips.withColumn("_print", F.xxhash64(*values))
-    shared = printed.groupBy("_print").agg((F.count("*") > 1).alias("_shared")).where("_shared")
-    marked = join_lookup(printed, checkpoint(shared), ["_print"], "left")
+    shared = printed.groupBy("_print").agg(F.count("*").alias("_shared")).where("_shared > 1")
+    marked = join_lookup(printed, checkpoint(shared), ["_print"], "left", frequency="_shared")
 
     one = F.lit(1).cast("long")
     singles = marked.where(F.col("_shared").isNull()).select(
         *LINEAGE, *values, one.alias("copies"), one.alias("files")
     )
     firsts = (
-        marked.where("_shared")
+        marked.where(F.col("_shared").isNotNull())
         .groupBy(*values, "source_key")
         .agg(F.min("row_pos").alias("row_pos"), F.count("*").alias("copies"))
         .groupBy(*values)
@@ -96,7 +96,7 @@ def fare_outliers(trips: DataFrame, factor: float = 3.0, min_trips: int = 5) ->
         *ROUTE, fare.alias("median_fare"), route_trips.alias("route_trips")
     )
     return (
-        join_lookup(fares, checkpoint(medians), ROUTE)
+        join_lookup(fares, checkpoint(medians), ROUTE, frequency="route_trips")
         .where(fare > factor * F.col("median_fare") + HALF_A_CENT)
         .select(*LINEAGE, *ROUTE, fare, "median_fare", "route_trips")
     )

@@ -1,18 +1,23 @@
 """A relational database behind JDBC. Rows travel between it and the executors directly."""
 
 import re
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterlake.functions.values import is_floating, nan_to_null
 from meterlake.runtime import small_frame
 from meterlake.sources.files import Folder
 
+LARGEST_DOUBLE = sys.float_info.max
+
 # Object keys are at most 1,024 bytes long, and a key column needs a length to be indexed.
 _KEY_TYPE = "source_key VARCHAR(1024)"
 
@@ -20,17 +25,24 @@ _KEY_TYPE = "source_key VARCHAR(1024)"
 _REJECTION_CLASSES = ("22", "23")
 
 
+def _saturated(name: str) -> Column:
+    within = F.greatest(F.lit(-LARGEST_DOUBLE), F.least(name, F.lit(LARGEST_DOUBLE)))
+    return F.when(nan_to_null(name).isNotNull(), within)
+
+
 @dataclass(frozen=True)
 class Database:
     """``properties`` go to JDBC as they are; ``connections`` caps how many tasks use it at once.
 
-    The database's JDBC library has to be on Spark's class path.
+    Where a database has no infinity, turn ``has_infinity`` off: infinities are then stored as the
+    largest double of their sign, and NaN as null. The JDBC library has to be on Spark's class path.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    has_infinity: bool = True
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
@@ -44,7 +56,7 @@ class Database:
         system.setProperty("derby.stream.error.file", f"{path}/derby.log")
         # A long insert may lock the whole table; the other tasks wait for it instead of failing.
         system.setProperty("derby.locks.waitTimeout", "-1")
-        return cls(spark, f"jdbc:derby:{path}/data;create=true")
+        return cls(spark, f"jdbc:derby:{path}/data;create=true", has_infinity=False)
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -105,6 +117,9 @@ class Database:
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert in batches. Each task commits its own rows, so a failure can leave a part."""
+        if not self.has_infinity:
+            doubles = [field.name for field in rows.schema if is_floating(field.dataType)]
+            rows = rows.withColumns({name: _saturated(name) for name in doubles})
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 

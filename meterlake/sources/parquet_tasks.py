@@ -56,13 +56,20 @@ def _open(source: pa.NativeFile) -> pq.ParquetFile:
     return pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
 
 
+def _plain(kind: pa.DataType) -> pa.DataType:
+    """The type without Arrow's choices of encoding, which make no difference to the values."""
+    if pa.types.is_dictionary(kind):
+        return _plain(kind.value_type)
+    return pa.string() if kind in (pa.large_string(), pa.string_view()) else kind
+
+
 def _footer(source: pa.NativeFile) -> dict[str, object]:
     try:
         file = _open(source)
         fields = sorted(file.schema_arrow, key=lambda field: field.name)
     except _READ_ERRORS as error:
         return {"error": str(error)}
-    layout = pa.schema([(field.name, field.type) for field in fields])
+    layout = pa.schema([(field.name, _plain(field.type)) for field in fields])
     return {"row_count": file.metadata.num_rows, "layout": layout.serialize().to_pybytes()}
 
 
@@ -93,13 +100,10 @@ def _decoded(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Table | None, str
 
 
 def _stored_type(kind: pa.DataType) -> str:
-    if pa.types.is_dictionary(kind):
-        kind = kind.value_type
+    kind = _plain(kind)
     if pa.types.is_timestamp(kind):
         return "timestamp"
-    if kind in (pa.string(), pa.large_string(), pa.string_view()):
-        return "string"
-    return str(kind) if kind in (pa.int32(), pa.int64(), pa.float64()) else "other"
+    return str(kind) if kind in (pa.int32(), pa.int64(), pa.float64(), pa.string()) else "other"
 
 
 def describe_contents(batches: Batches) -> Batches:

@@ -44,11 +44,14 @@ _NANOSECONDS = {"unit": "nanoseconds"}
 
 def _stored_field(field: pa.Field) -> T.StructField:
     """How to read a stored column. Times stay unshifted, whether or not they name a zone."""
-    if not pa.types.is_timestamp(field.type):
-        return T.StructField(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True))
-    if field.type.unit == "ns":
-        return T.StructField(field.name, BIGINT, metadata=_NANOSECONDS)
-    return T.StructField(field.name, TIMESTAMP)
+    name, kind = field.name, field.type
+    if pa.types.is_timestamp(kind) and kind.unit == "ns":
+        return T.StructField(name, BIGINT, metadata=_NANOSECONDS)
+    if pa.types.is_timestamp(kind):
+        return T.StructField(name, TIMESTAMP)
+    if pa.types.is_unsigned_integer(kind):
+        return T.StructField(name, T.DecimalType(20) if kind == pa.uint64() else BIGINT)
+    return T.StructField(name, from_arrow_type(kind, prefer_timestamp_ntz=True))
 
 
 def _stored_value(field: T.StructField) -> Column:

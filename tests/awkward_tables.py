@@ -31,7 +31,7 @@ _TIMES = [
 ]
 
 
-def trips(with_infinities=True):
+def trips():
     """A third of the rows are copies of one trip or of its refund; positions leap past 32 bits."""
     chance = random.Random(7)
     positions = dict.fromkeys(KEYS, -70)
@@ -60,8 +60,9 @@ def trips(with_infinities=True):
             tolls_amount=chance.choice([0.0, -0.0]),
         )
         for name in chance.sample(list(TRIP_COLUMNS), chance.choice([0, 0, 0, 1, 2])):
-            gaps = [None, NAN, INF] if with_infinities else [None, NAN]
-            row[name] = chance.choice(gaps) if TRIP_COLUMNS[name] == DOUBLE else None
+            row[name] = chance.choice(
+                [None, NAN, INF, -INF]
+            ) if TRIP_COLUMNS[name] == DOUBLE else None
         made.append(row)
     made.append(trip("year=2024/month=06/z_without_complete_rows.parquet", passenger_count=None))
     made.append(trip("year=2024/zz/month=12/last.parquet", 5))

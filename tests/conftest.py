@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from meterlake.operators.joins import BROADCAST_ROWS
 from meterlake.plans.refresh import Lake
 from meterlake.runtime import build_session
 
@@ -35,3 +36,11 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Treat every lookup as too large to broadcast, as it may be on a cluster."""
+    spark.conf.set(BROADCAST_ROWS, 0)
+    yield
+    spark.conf.unset(BROADCAST_ROWS)

@@ -7,30 +7,34 @@ from meterlake.queries.definitions import defined_names, definition
 from tests import awkward_tables
 from tests.support import assert_matches_sql, data_folder
 
-# The embedded database has no value for infinity.
-_FINITE_ONLY = ("silver_to_database", "database_export_resume")
-
 
 @pytest.fixture(scope="module")
-def awkward_dirs(tmp_path_factory):
-    return {
-        finite: data_folder(
-            tmp_path_factory.mktemp("awkward"),
-            trips=awkward_tables.trips(with_infinities=not finite),
-            lake_objects=awkward_tables.lake_objects(),
-            run_log=awkward_tables.run_log(),
-            dlq_messages=awkward_tables.dlq_messages(),
-        )
-        for finite in (True, False)
-    }
+def awkward_dir(tmp_path_factory):
+    return data_folder(
+        tmp_path_factory.mktemp("awkward"),
+        trips=awkward_tables.trips(),
+        lake_objects=awkward_tables.lake_objects(),
+        run_log=awkward_tables.run_log(),
+        dlq_messages=awkward_tables.dlq_messages(),
+    )
+
+
+def check(spark, name, data_dir):
+    assert_matches_sql(all_queries()[name](spark, data_dir), definition(name), data_dir)
 
 
 @pytest.mark.parametrize("name", defined_names())
 def test_on_the_sample_data(spark, sample_dir, name):
-    assert_matches_sql(all_queries()[name](spark, sample_dir), definition(name), sample_dir)
+    check(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", defined_names())
-def test_on_awkward_rows(spark, awkward_dirs, many_partitions, name):
-    data_dir = awkward_dirs[name in _FINITE_ONLY]
-    assert_matches_sql(all_queries()[name](spark, data_dir), definition(name), data_dir)
+def test_on_awkward_rows(spark, awkward_dir, many_partitions, name):
+    check(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["trip_fact_with_keys", "repeated_trips", "refund_matching", "fare_outliers"]
+)
+def test_with_lookups_too_large_to_broadcast(spark, awkward_dir, no_broadcast, name):
+    check(spark, name, awkward_dir)

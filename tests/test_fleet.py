@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake.plans import fleet
+from meterlake.plans.silver import cleanse_year
 from meterlake.queries import fleet as queries
 from meterlake.schemas import BIGINT, CORE_COLUMNS, DOUBLE
 from meterlake.sources import layers, packed_files
+from meterlake.sources.tables import read_table
 from meterlake.sources.trip_files import TripFiles
 from tests.support import (
     NAN,
@@ -24,6 +26,7 @@ from tests.support import (
     read_records,
     rows,
     trip,
+    values,
     with_column,
     with_damaged_pages,
 )
@@ -107,9 +110,9 @@ def test_the_union_loses_no_row_and_changes_no_value(spark, data_dir):
     expected = []
     for key, table in opened(data_dir):
         for position, row in enumerate([] if table is None else table.to_pylist()):
-            values = {name.lower(): value for name, value in row.items()}
+            stored = {name.lower(): value for name, value in row.items()}
             columns = packed_files.UNION_COLUMNS.items()
-            expected.append((key, position, *(held_exactly(values.get(n), t) for n, t in columns)))
+            expected.append((key, position, *(held_exactly(stored.get(n), t) for n, t in columns)))
     assert_rows(queries.drifted_files_union(spark, data_dir), expected)
 
 
@@ -147,6 +150,19 @@ def test_triage_of_a_folder_keeps_further_columns_and_sends_dead_letters(spark,
     assert rows(trips.where("tags IS NOT NULL"), "tags") == [("[1]",), ("[2, 3]",)]
 
 
+def test_cleansing_files_from_storage_gives_the_same_silver_as_triage(spark, data_dir, lake):
+    for file in read_records(data_dir, "bronze_files"):
+        put(lake.bronze, file["source_key"], file["file_bytes"])
+    failures = cleanse_year(spark, lake.bronze, lake.silver, 2024, lake.dead_letters)
+
+    triaged = f"{lake.root}/triaged"
+    files = read_table(spark, data_dir, "bronze_files")
+    report = fleet.triage_files(files, triaged, 2024, lake.dead_letters)
+    refused = report.where(report.status.isin(fleet.UNREADABLE, fleet.MISSING_COLUMNS))
+    assert sorted(failures) == values(refused, "source_key")
+    assert_rows(layers.read_silver(spark, lake.silver), rows(layers.read_silver(spark, triaged)))
+
+
 def test_repair_recovers_the_amounts_that_were_left_out(spark, lake):
     refund = {
         name: -trip()[name] for name, kind in packed_files.UNION_COLUMNS.items() if kind == DOUBLE

@@ -43,17 +43,17 @@ def test_row_numbers_over_a_whole_frame_have_no_gaps(spark, many_partitions):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, no_broadcast, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id") % 100)
     rows = spark.range(30_000).withColumn("key", key)
     lookup = spark.range(60).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    salted = join_lookup(rows, lookup, ["key"], how, broadcast_rows=10)
+    salted = join_lookup(rows, lookup, ["key"], how)
     assert_rows(salted, rows.join(lookup, ["key"], how).collect())
 
 
-def test_a_hot_key_is_spread_over_all_partitions(spark, many_partitions):
+def test_a_hot_key_is_spread_over_all_partitions(spark, many_partitions, no_broadcast):
     rows = spark.range(30_000).withColumn("key", F.col("id") % 2 * F.col("id"))
-    lookup = spark.range(30_000).select(F.col("id").alias("key")).hint("merge")
-    joined = join_lookup(rows, lookup, ["key"], broadcast_rows=10)
+    lookup = spark.range(30_000).select(F.col("id").alias("key"))
+    joined = join_lookup(rows, lookup, ["key"])
     hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
     assert max(count for _, count in hot_rows) < 15_000 * 0.8
