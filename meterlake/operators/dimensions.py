@@ -30,17 +30,12 @@ def time_dimension(trips: DataFrame) -> DataFrame:
     return numbered.select(*TIME_DIMENSION.columns, "export_order")
 
 
-def route_dimension(trips: DataFrame, per_file: bool = False) -> DataFrame:
-    """One row per directed pair of zones, identified by the number of its first usable trip.
-
-    Trips are numbered from 1 by file key and position, unusable ones included, so the ids are
-    unique but have gaps. With ``per_file`` each file has its own routes and its own numbers.
+def _position_summary(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What numbering needs to know about the trips, from one scan and without shuffling them.
 
-    The trips are read once and never shuffled. One aggregation yields both the first position of
-    each route in each file and a bitmap of the positions in use, 64 to a word. A position's
-    number is then the count of bits up to it.
+    The first frame is a bitmap of each file's positions, with 64 ``bits`` to a ``word``. The
+    second holds the first usable position of each route in each file.
     """
-    by = ["source_key"] if per_file else []
     positions = trips.select(
         "source_key",
         *ROUTE,
@@ -48,27 +43,35 @@ def route_dimension(trips: DataFrame, per_file: bool = False) -> DataFrame:
         F.expr("shiftleft(1L, int(row_pos & 63))").alias("bit"),
         F.when(is_usable(trips), F.col("row_pos")).alias("usable_pos"),
     )
-    summary = positions.groupingSets(
-        [["source_key", "word"], ["source_key", *ROUTE]], "source_key", "word", *ROUTE
-    ).agg(F.bit_or("bit").alias("bits"), F.min("usable_pos").alias("row_pos"))
-
-    is_word = F.col("word").isNotNull()
-    counted = with_running_total(
-        summary,
-        F.when(is_word, F.bit_count("bits")).otherwise(0),
-        order=[name for name in ("source_key", "word", "row_pos") if name not in by],
-        within=by,
-    )
-    words = counted.where(is_word).select(
-        F.col("source_key").alias("first_key"), "word", "bits", "running_total"
+    groupings = [["source_key", "word"], ["source_key", *ROUTE]]
+    summary = checkpoint(
+        positions.groupingSets(groupings, "source_key", "word", *ROUTE).agg(
+            F.bit_or("bit").alias("bits"), F.min("usable_pos").alias("row_pos")
+        )
     )
-    routes_per_file = counted.where(~is_word & F.col("row_pos").isNotNull())
-    firsts = first_appearances(routes_per_file, [*by, *ROUTE])
+    words = summary.where("word IS NOT NULL").select("source_key", "word", "bits")
+    return words, summary.where("word IS NULL AND row_pos IS NOT NULL").select(*LINEAGE, *ROUTE)
+
+
+def route_dimension(trips: DataFrame, per_file: bool = False) -> DataFrame:
+    """One row per directed pair of zones, identified by the number of its first usable trip.
+
+    Trips are numbered from 1 by file key and position, unusable ones included, so the ids are
+    unique but have gaps. With ``per_file`` each file has its own routes and its own numbers.
+
+    Only the first trip of each route is ever given its number: it is the count of the bits up to
+    its own in the bitmap of all positions.
+    """
+    by = ["source_key"] if per_file else []
+    words, routes = _position_summary(trips)
+    order = ["word"] if per_file else ["source_key", "word"]
+    counted = with_running_total(words, F.bit_count("bits"), order, within=by)
 
     later_in_word = F.expr("bit_count(shiftrightunsigned(bits, int(first_pos & 63))) - 1")
     return (
-        firsts.withColumn("word", F.shiftright("first_pos", 6))
-        .join(words, ["first_key", "word"])
+        first_appearances(routes, [*by, *ROUTE])
+        .withColumn("word", F.shiftright("first_pos", 6))
+        .join(counted.withColumnRenamed("source_key", "first_key"), ["first_key", "word"])
         .withColumn("location_id", F.col("running_total") - later_in_word)
         .select(*by, *ROUTE_DIMENSION.columns)
     )

@@ -13,50 +13,54 @@ from pyspark.sql import functions as F
 from meterlake.runtime import checkpoint
 
 
-def with_running_total(
-    rows: DataFrame, amount: Column, order: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``running_total``, which includes the row itself, and ``group_total``.
+def _carried(ranged: DataFrame, within: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans several ranges, the amounts in its other pieces.
 
-    The totals run in ascending ``order`` inside each group of ``within``, or over the whole frame.
-    The input is computed at once, because range bounds are sampled and differ from run to run.
+    Only a range's first and last group can reach into another range, so the result holds at most
+    two rows per partition, whatever the size of the data.
     """
-    ranged = checkpoint(
-        rows.repartitionByRange(*within, *order).withColumns(
-            {
-                "_range": F.spark_partition_id(),
-                "_group": F.struct(F.lit(True).alias("_any"), *within),
-                "_amount": amount,
-            }
-        )
-    )
-
-    group = Window.partitionBy("_group")
-    share = F.col("_share")
-    borders = (
-        ranged.groupBy("_range", "_group")
+    group, share = Window.partitionBy("_all", *within), F.col("_share")
+    return (
+        ranged.groupBy("_range", "_all", *within)
         .agg(F.sum("_amount").alias("_share"))
         .select(
-            "_range",
-            "_group",
+            F.struct("_range", *within).alias("_piece"),
             (F.sum(share).over(group.orderBy("_range")) - share).alias("_before"),
             (F.sum(share).over(group) - share).alias("_elsewhere"),
-            F.count("*").over(group).alias("_ranges"),
+            F.count("*").over(group).alias("_pieces"),
         )
-        .where(F.col("_ranges") > 1)
+        .where(F.col("_pieces") > 1)
     )
 
-    # Only a range's first and last group can reach into another range, so the broadcast holds
-    # at most two rows per partition, whatever the size of the data.
-    piece = Window.partitionBy("_range", "_group").orderBy(*order)
+
+def with_running_total(
+    rows: DataFrame, amount: Column, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``running_total``, which includes the row itself, and ``group_total``.
+
+    The totals run in ascending ``order`` inside each group of ``within``, or over the whole frame.
+    The input is computed at once, because range bounds are sampled and differ from run to run.
+    """
+    marks = {"_range": F.spark_partition_id(), "_all": F.lit(True), "_amount": amount}
+    ranged = checkpoint(rows.repartitionByRange(*within, *order).withColumns(marks))
+    ranges = ranged.rdd.getNumPartitions()
+    carried = _carried(ranged, within).where(F.lit(ranges > 1))
+
+    piece = Window.partitionBy("_range", *within).orderBy(*order)
     so_far = F.sum("_amount").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     whole = F.sum("_amount").over(
         piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return ranged.join(F.broadcast(borders), ["_range", "_group"], "left").select(
-        *rows.columns,
-        (so_far + F.coalesce("_before", F.lit(0))).alias("running_total"),
-        (whole + F.coalesce("_elsewhere", F.lit(0))).alias("group_total"),
+    # Left to itself, the window would hash the ranges and put several of them into some tasks.
+    return (
+        ranged.repartitionById(max(ranges, 1), "_range")
+        .withColumn("_piece", F.struct("_range", *within))
+        .join(F.broadcast(carried), "_piece", "left")
+        .select(
+            *rows.columns,
+            (so_far + F.coalesce("_before", F.lit(0))).alias("running_total"),
+            (whole + F.coalesce("_elsewhere", F.lit(0))).alias("group_total"),
+        )
     )
 
 
