@@ -15,6 +15,10 @@ _PYTHON_ESCAPE = rf"\\(?:{_CODE_POINT_ESCAPE}|[0-7]{{1,3}}|[^xuUN])"
 _PYTHON_STRING = "|".join(
     rf"{quote}(?:[^{quote}\\\r\n]++|{_PYTHON_ESCAPE})*+{quote}" for quote in "'\""
 )
+# JSON writers spell a character beyond U+FFFF as two escapes, which are decoded together.
+_SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_PIECE = rf"[^\\]++|{_SURROGATE_PAIR}|{_PYTHON_ESCAPE}"
+
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 # What Python's one-letter escapes stand for. An escaped line break joins two lines.
@@ -56,7 +60,7 @@ def _is_record(text: Column, string: str, trailing_comma: bool) -> Column:
 
 def _decode_string(literal: Column) -> Column:
     inside = literal.substr(F.lit(2), F.length(literal) - 2)
-    pieces = F.regexp_extract_all(inside, F.lit(rf"[^\\]++|{_PYTHON_ESCAPE}"), 0)
+    pieces = F.regexp_extract_all(inside, F.lit(_PIECE), 0)
     decoded = F.array_join(F.transform(pieces, _decode_piece), "")
     return F.when(literal.contains("\\"), decoded).otherwise(inside)
 
@@ -75,5 +79,9 @@ def _decode_piece(piece: Column) -> Column:
     )
     # The byte order mark in front keeps an escaped U+FEFF from being taken for one.
     utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(hex_code, 8, "0")))
-    resolved = F.coalesce(F.try_element_at(letters, escape), F.decode(utf32, "UTF-32"), piece)
-    return F.when(piece.startswith("\\"), resolved).otherwise(piece)
+    utf16 = F.unhex(F.replace(piece, F.lit("\\u"), F.lit("")))
+    return (
+        F.when(~piece.startswith("\\"), piece)
+        .when(piece.rlike(_SURROGATE_PAIR), F.decode(utf16, "UTF-16BE"))
+        .otherwise(F.coalesce(F.try_element_at(letters, escape), F.decode(utf32, "UTF-32"), piece))
+    )

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -59,10 +60,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it survives the loss of executors."""
-    spark = frame.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 

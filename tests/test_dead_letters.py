@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from meterlake.operators.dead_letters import decode_dead_letters
 from meterlake.plans.dead_letter_import import import_queue
 from meterlake.queries import monitoring as queries
 from meterlake.schemas import DLQ_MESSAGES
@@ -109,6 +110,13 @@ def test_every_message_is_decoded_once(spark, data_dir):
     assert_rows(queries.dead_letter_table(spark, data_dir), letters(data_dir))
 
 
+def test_escaped_surrogates_are_joined_and_a_lone_one_does_no_harm(spark):
+    body = r'{"errorMessage": "\ud83d\ude00 \ud83d"}'
+    message = {"message_id": "m", "sent_at": at("2024-01-01"), "message_body": body}
+    decoded = decode_dead_letters(frame(spark, [message], DLQ_MESSAGES))
+    assert rows(decoded, "stage", "error_message") == [("ingest", "😀 ?")]
+
+
 def test_the_retry_list(spark, data_dir):
     modified = {o["object_key"]: o["modified_at"] for o in read_records(data_dir, "lake_objects")}
     failures, expected = defaultdict(list), []
