@@ -1,6 +1,7 @@
 """Records of quoted strings, as Python prints a dict and as JSON spells an object.
 
-The text is only ever matched against patterns; it is never evaluated.
+The text is only ever matched against patterns; it is never evaluated. An escape for half a
+surrogate pair has no form in UTF-8 and becomes a question mark.
 """
 
 from pyspark.sql import Column
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.values import constant
 
+_NAMED_ESCAPE = r"N\{(\w++(?:[ -]++\w++)*+)\}"
 _CODE_POINT_ESCAPE = (
-    r"x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}|N\{[\w -]++\}"
+    r"x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}|" + _NAMED_ESCAPE
 )
+_CHARACTER_NAME = rf"\\(?:\\|{_NAMED_ESCAPE})"
 _PYTHON_ESCAPE = rf"\\(?:{_CODE_POINT_ESCAPE}|[0-7]{{1,3}}|[^xuUN])"
 _PYTHON_STRING = "|".join(
     rf"{quote}(?:[^{quote}\\\r\n]++|{_PYTHON_ESCAPE})*+{quote}" for quote in "'\""
@@ -39,8 +42,10 @@ _LETTER_ESCAPES = {
 
 def python_record(text: Column) -> Column:
     """The decoded names and values in turn if the text is a dict of strings, else null."""
-    literals = F.regexp_extract_all(text, F.lit(_PYTHON_STRING), 0)
+    names = F.array_remove(F.regexp_extract_all(text, F.lit(_CHARACTER_NAME), 1), "")
     is_record = _is_record(text, _PYTHON_STRING, trailing_comma=True)
+    is_record &= F.forall(names, lambda name: _code_point(name).isNotNull())
+    literals = F.regexp_extract_all(text, F.lit(_PYTHON_STRING), 0)
     return F.when(is_record, F.transform(literals, _decode_string))
 
 
@@ -65,17 +70,19 @@ def _decode_string(literal: Column) -> Column:
     return F.when(literal.contains("\\"), decoded).otherwise(inside)
 
 
+def _code_point(name: Column) -> Column:
+    """The number of the Unicode character with this name, or null if there is none."""
+    return F.try_reflect(F.lit("java.lang.Character"), F.lit("codePointOf"), name)
+
+
 def _decode_piece(piece: Column) -> Column:
     """Plain text stays, and so does an escape that Python doesn't know."""
     escape, digits = F.substr(piece, F.lit(2)), F.substr(piece, F.lit(3))
     letters = constant(_LETTER_ESCAPES, "map<string,string>")
-    named = F.try_reflect(
-        F.lit("java.lang.Character"), F.lit("codePointOf"), F.btrim(digits, F.lit("{}"))
-    )
     hex_code = (
         F.when(escape.rlike(r"\A[xuU]"), digits)
         .when(escape.rlike(r"\A[0-7]"), F.conv(escape, 8, 16))
-        .when(escape.startswith("N"), F.conv(named, 10, 16))
+        .when(escape.startswith("N"), F.conv(_code_point(F.btrim(digits, F.lit("{}"))), 10, 16))
     )
     # The byte order mark in front keeps an escaped U+FEFF from being taken for one.
     utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(hex_code, 8, "0")))

@@ -28,24 +28,25 @@ ACCEPTED = "accepted"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _AS_TEXT = dict.fromkeys(CORE_SPELLINGS, STRING)
 _AS_TYPED = {name: CORE_COLUMNS[name.lower()] for name in CORE_SPELLINGS} | {PICKUP: STRING}
-_SEAL = "seal"
+_SEAL = "end of payload"
 
 
-def _sealed_json(fields: Mapping[str, T.DataType]) -> Column:
-    """The payload, parsed as the first item of a list whose second item holds its hash.
+def _with_fields(
+    messages: DataFrame, name: str, fields: Mapping[str, T.DataType], needed: Column
+) -> DataFrame:
+    """Add a struct of the payload's fields; null unless it is one JSON object and is ``needed``.
 
-    Spark's parser ignores whatever follows the first JSON value. Finding a seal that the sender
-    could not have written, right after the payload, shows that it ends where it should.
+    Spark's parser ignores whatever follows the first JSON value. So the payload is read as the
+    first item of a list whose second item holds its hash. Finding that seal, which the sender
+    could not have written, shows that the payload ends where it should.
     """
-    seal = F.xxhash64("payload").cast("string")
-    text = F.concat(F.lit("["), "payload", F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    return F.from_json(text, T.ArrayType(schema_of({**fields, _SEAL: BIGINT})), _STRICT_JSON)
-
-
-def _unsealed(items: str) -> Column:
-    """The fields from ``_sealed_json``, or null unless the payload was exactly one object."""
-    is_intact = (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == F.xxhash64("payload"))
-    return F.when(is_intact, F.get(items, 0))
+    seal = F.xxhash64("payload")
+    ending = F.concat(F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    schema = T.ArrayType(schema_of({**fields, _SEAL: BIGINT}))
+    items = F.from_json(F.concat(F.lit("["), "payload", ending), schema, _STRICT_JSON)
+    is_intact = (F.size("_items") == 2) & (F.get("_items", 1)[_SEAL] == seal)
+    parsed = with_computed_once(messages, "_items", F.when(needed, items))
+    return with_computed_once(parsed, name, F.when(is_intact, F.get("_items", 0))).drop("_items")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -55,28 +56,27 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     ``bad_field`` (a core field of the wrong form, such as a quoted number), ``incomplete`` (a core
     field absent or null) and ``accepted``. Other fields are ignored.
 
-    A good message is parsed once. The others are parsed again as text, which tells a field that
-    was never there from one that its type refused.
+    A good message is parsed once. The others are parsed again to find the reason: without any
+    field, since the parser forgives some broken syntax inside a field that it reads, and as text,
+    which tells a field that was never there from one that its type refused.
     """
-    typed = with_computed_once(messages, "_items", _sealed_json(_AS_TYPED))
-    fields = _unsealed("_items")
-    pickup = strict_cast(fields[PICKUP], TIMESTAMP)
-    typed = with_computed_once(typed, "_trip", fields.withField(PICKUP, pickup))
-
-    values = {name: F.col("_trip")[name] for name in CORE_SPELLINGS}
+    parsed = _with_fields(messages, "_typed", _AS_TYPED, F.lit(True))
+    pickup = strict_cast(F.col("_typed")[PICKUP], TIMESTAMP)
+    parsed = with_computed_once(parsed, "_pickup", pickup)
+    values = {name: F.col("_typed")[name] for name in CORE_SPELLINGS} | {PICKUP: F.col("_pickup")}
     is_whole = all_of(value.isNotNull() for value in values.values())
-    both = with_computed_once(typed, "_text_items", F.when(~is_whole, _sealed_json(_AS_TEXT)))
-    both = with_computed_once(both, "_texts", _unsealed("_text_items"))
 
+    parsed = _with_fields(parsed, "_syntax", {}, ~is_whole)
+    parsed = _with_fields(parsed, "_texts", _AS_TEXT, F.col("_syntax").isNotNull())
     refused = (value.isNull() & F.col("_texts")[name].isNotNull() for name, value in values.items())
     status = (
         F.when(is_whole, ACCEPTED)
-        .when(F.col("_texts").isNull(), "malformed")
+        .when(F.col("_syntax").isNull(), "malformed")
         .when(any_of(refused), "bad_field")
         .otherwise("incomplete")
     )
     accepted = F.col("status") == ACCEPTED
-    return both.withColumn("status", status).select(
+    return parsed.withColumn("status", status).select(
         *messages.columns,
         "status",
         *(F.when(accepted, value).alias(name.lower()) for name, value in values.items()),

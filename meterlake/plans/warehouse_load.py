@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.values import any_of
 from meterlake.operators import gold_records, shipments
-from meterlake.runtime import checkpoint, run_together
+from meterlake.runtime import checkpoint
 from meterlake.schemas import GOLD_TABLES, GoldTable
 from meterlake.sources import gold_exports
 from meterlake.sources.files import Folder, staging_folder, write_table
@@ -30,10 +30,7 @@ class StagedShipment:
         return gold_records.valid_records(self.records, self.verdicts, table)
 
     def insert_into(self, warehouse: Warehouse, replace: bool = False) -> None:
-        def insert(table: GoldTable) -> None:
-            warehouse.insert(table, self.valid_records(table), replace)
-
-        run_together(warehouse.spark, insert, GOLD_TABLES)
+        warehouse.insert({table: self.valid_records(table) for table in GOLD_TABLES}, replace)
 
     def report(self) -> DataFrame:
         """One row per file with its table, status and loaded rows. It outlives the staging."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import timestamp_literal, utc_now
 from meterlake.runtime import small_frame
 from meterlake.schemas import DEAD_LETTERS, STRING, schema_of
-from meterlake.sources.files import Folder, literal_path, read_parquet_or_empty
+from meterlake.sources.files import Folder, append_table, literal_path, read_parquet_or_empty
 
 # A letter's stage is named after what was being read: the source, a layer, or the run as a whole.
 INGEST, BRONZE, SILVER, WORKFLOW = "ingest", "bronze", "silver", "workflow"
@@ -58,4 +58,4 @@ class DeadLetterTable:
         writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
 
     def _append(self, letters: DataFrame) -> None:
-        letters.select(*DEAD_LETTERS.names).write.mode("append").parquet(self.path)
+        append_table(letters.select(*DEAD_LETTERS.names), self.path)

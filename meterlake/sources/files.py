@@ -1,6 +1,7 @@
 """Paths, listings and markers, on any file system that Spark is set up for."""
 
 import re
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
@@ -104,6 +105,19 @@ def write_table(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return reader.parquet(literal_path(path)).select(*frame.columns)
 
 
+def own_attempt() -> dict[str, str]:
+    """Options that keep an append from publishing the leftovers of a killed one.
+
+    All writes to a folder gather their tasks' files under the same attempt number, and a commit
+    publishes whatever it finds there. A number of its own gives a write a place of its own.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
+
+
+def append_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    rows.write.mode("append").options(**own_attempt()).partitionBy(*partition_by).parquet(path)
+
+
 def overwrite_partitions(rows: DataFrame, root: str, partition_by: tuple[str, ...]) -> None:
     """Replace just the partitions that the rows fall in, and only once all tasks are done."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -17,6 +17,7 @@ from meterlake.schemas import BIGINT, DOUBLE, STRING, TRIPS
 from meterlake.sources.files import (
     SUCCESS_MARKER,
     Folder,
+    append_table,
     overwrite_partitions,
     read_parquet_or_empty,
 )
@@ -82,7 +83,7 @@ def replace_year(trips: DataFrame, root: str, year: int) -> None:
 
 
 def append_trips(trips: DataFrame, root: str) -> None:
-    with_month_partitions(trips).write.mode("append").partitionBy(*MONTH_PARTITIONS).parquet(root)
+    append_table(with_month_partitions(trips), root, MONTH_PARTITIONS)
 
 
 def landed_folder(landing_key: str) -> str:

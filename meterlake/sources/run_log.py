@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from meterlake.runtime import small_frame
 from meterlake.schemas import RUN_LOG, STRING
-from meterlake.sources.files import read_parquet_or_empty
+from meterlake.sources.files import append_table, read_parquet_or_empty
 
 _SCHEMA = T.StructType([*RUN_LOG, T.StructField("inputs", STRING)])
 
@@ -33,7 +33,7 @@ class RunLog:
     path: str
 
     def append(self, attempt: Attempt) -> None:
-        small_frame(self.spark, [astuple(attempt)], _SCHEMA).write.mode("append").parquet(self.path)
+        append_table(small_frame(self.spark, [astuple(attempt)], _SCHEMA), self.path)
 
     def read(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.path, RUN_LOG)

@@ -1,13 +1,14 @@
 """The warehouse: the four gold tables, typed, in a database of the session's catalog."""
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.runtime import run_together, scratch_folder, small_frame
+from meterlake.runtime import run_together, scratch_folder, settings_unless_set, small_frame
 from meterlake.schemas import GOLD_TABLES, GoldTable, schema_of
-from meterlake.sources.files import Folder
+from meterlake.sources.files import Folder, own_attempt
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,15 @@ class Warehouse:
 
         run_together(self.spark, reset, GOLD_TABLES)
 
-    def insert(self, table: GoldTable, rows: DataFrame, replace: bool = False) -> None:
-        rows.select(*table.columns).write.insertInto(self._name(table), overwrite=replace)
+    def insert(self, tables: Mapping[GoldTable, DataFrame], replace: bool = False) -> None:
+        """Add rows to the tables side by side, or with ``replace`` make them their only rows."""
+
+        def insert(table: GoldTable) -> None:
+            rows = tables[table].select(*table.columns)
+            rows.write.insertInto(self._name(table), overwrite=replace)
+
+        with settings_unless_set(self.spark, own_attempt()):
+            run_together(self.spark, insert, list(tables))
 
     def read(self, table: GoldTable) -> DataFrame:
         return self.spark.table(self._name(table)).toDF(*table.columns)

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterlake.runtime import settings_unless_set
 from meterlake.sources.files import overwrite_partitions, read_parquet_or_empty
 from meterlake.sources.stored_tables import StoredTables
 
 BatchSink = Callable[[DataFrame, int], None]
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 _ROCKSDB = {
-    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -29,15 +31,8 @@ def start(
     session names a state store of its own, the query keeps its state on disk in RocksDB.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = {} if spark.conf.get(_PROVIDER, None) else _ROCKSDB
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+    with settings_unless_set(spark, _ROCKSDB):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint_path)
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

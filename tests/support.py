@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import math
+import random
 from pathlib import Path
 
 import duckdb
@@ -94,6 +95,22 @@ def put(root, key, content):
     path.write_bytes(content if isinstance(content, bytes) else parquet_bytes(content))
 
 
+def leave_killed_write(folder, table):
+    """Put in a folder what a job leaves that is killed after a task but before its commit."""
+    put(folder, "_temporary/0/task_202401010000_0001_m_000000/part-killed.parquet", table)
+
+
+def mutations(seed, texts, pieces, count):
+    """Copies of the texts with a few characters replaced, added or removed at random."""
+    chance = random.Random(seed)
+    for _ in range(count):
+        text = chance.choice(texts)
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(text))
+            text = text[:place] + chance.choice(pieces) + text[place + chance.randrange(2) :]
+        yield text
+
+
 def data_folder(root, **tables):
     """A data folder in which the tables that are not given are empty."""
     for name, schema in TABLES.items():

@@ -14,7 +14,16 @@ from meterlake.operators.dead_letters import decode_dead_letters
 from meterlake.plans.dead_letter_import import import_queue
 from meterlake.queries import monitoring as queries
 from meterlake.schemas import DLQ_MESSAGES
-from tests.support import assert_rows, at, data_folder, frame, read_records, rows
+from tests.support import (
+    assert_rows,
+    at,
+    data_folder,
+    frame,
+    leave_killed_write,
+    mutations,
+    read_records,
+    rows,
+)
 
 KEY = "bronze/year=2024/month=01/bronze/é's.parquet"
 
@@ -52,6 +61,8 @@ BODIES = [
 
 
 def random_bodies():
+    whole = [body for body in BODIES[:12] if len(body) < 200]
+    yield from mutations(1, whole, ["", " ", *"'\"\\{}:,nx7"], 1500)
     chance = random.Random(3)
     for _ in range(200):
         text = "".join(chance.choices("'\"\\\n{}:, xuUN07é😀\x01", k=chance.randrange(12)))
@@ -78,6 +89,12 @@ def data_dir(request, sample_dir, tmp_path_factory):
     )
 
 
+def storable(text):
+    """Python strings can hold surrogates; UTF-8 joins a pair and has only "?" for a lone one."""
+    joined = text.encode("utf-16", "surrogatepass").decode("utf-16", "surrogatepass")
+    return joined.encode("utf-8", "replace").decode()
+
+
 def text_record(read, body):
     try:
         with warnings.catch_warnings():
@@ -86,7 +103,7 @@ def text_record(read, body):
     except (ValueError, SyntaxError):
         return {}
     is_text = isinstance(record, dict) and all(isinstance(v, str) for v in record.values())
-    return record if is_text else {}
+    return {name: storable(value) for name, value in record.items()} if is_text else {}
 
 
 def decode(body):
@@ -143,6 +160,14 @@ def test_causes_are_errors_without_their_numbers(spark, data_dir):
     assert_rows(queries.dead_letter_causes(spark, data_dir), expected)
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left(spark, lake):
+    message = {"message_id": "m", "sent_at": at("2024-01-01"), "message_body": "ping"}
+    messages = frame(spark, [message], DLQ_MESSAGES)
+    leave_killed_write(lake.dead_letters.path, decode_dead_letters(messages).toArrow())
+    import_queue(messages, lake.dead_letters)
+    assert lake.dead_letters.read().count() == 1
+
+
 def test_the_table_takes_a_message_once_and_can_be_streamed_and_exported(spark, lake, tmp_path):
     message = {
         "message_id": "m",

@@ -76,7 +76,7 @@ def test_the_audit_finds_a_table_that_was_loaded_twice(spark, lake, source):
         return rows(checks.where("NOT agrees").drop("agrees"))
 
     assert disagreements() == []
-    warehouse.insert(ZONE_FACT, warehouse.read(ZONE_FACT))
+    warehouse.insert({ZONE_FACT: warehouse.read(ZONE_FACT)})
     assert disagreements() == [
         (ZONE_FACT.name, "rows", 3.0, 6.0),
         (ZONE_FACT.name, "total_revenue", 102.0, 204.0),

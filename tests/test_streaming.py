@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import facts
 from meterlake.operators.cleansing import complete_trips
+from meterlake.operators.feed import parse_messages
 from meterlake.plans.gold import build_gold
 from meterlake.queries import streams as queries
 from meterlake.queries.definitions import definition
@@ -42,6 +43,7 @@ from tests.support import (
     at,
     data_folder,
     frame,
+    mutations,
     published,
     put,
     read_records,
@@ -209,6 +211,14 @@ def test_feed_queries_on_the_sample_data(spark, sample_dir):
     assert_rows(queries.stream_new_routes(spark, sample_dir), expected_routes(messages, known))
 
 
+def test_garbled_payloads_are_judged_as_a_strict_json_reader_would(spark):
+    pieces = ["", " ", "\t", "\x00", "null", "true", "/**/", *"\"'\\{}[]:,.eE+-019"]
+    garbled = mutations(4, [payload(), payload(note=["ü", {"a": None}])], pieces, 5000)
+    messages = [MESSAGES[0] | {"message_id": n, "payload": text} for n, text in enumerate(garbled)]
+    parsed = parse_messages(frame(spark, messages, TRIP_FEED))
+    assert_rows(parsed.drop("payload"), expected_statuses(messages))
+
+
 def test_feed_ingest(spark, inbox, lake):
     inbox.deliver(MESSAGES, TRIP_FEED, feed.ingest_feed, lake.silver)
     assert_rows(feed.read_ingested(spark, lake.silver, inbox.table), expected_statuses(MESSAGES))
