@@ -92,7 +92,6 @@ def _decoded(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Table | None, str
     for key, content in zip(batch["source_key"].to_pylist(), batch["file_bytes"]):
         try:
             table = _open(pa.BufferReader(content.as_buffer())).read(use_threads=False)
-            table.validate(full=True)
         except _READ_ERRORS as error:
             yield key, None, str(error)
         else:

@@ -15,13 +15,26 @@ TABLES = {
     "trip_feed": schemas.TRIP_FEED,
 }
 
+# The tables whose rows are whole files, and the columns that name a file.
+_FILE_KEYS = {"bronze_files": ("source_key",), "gold_files": ("batch_id", "file_name")}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _spread(files: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Whole files compress well and are slow to decode, so a few splits may hold a lot of work.
+
+    They are dealt out over the cores only if there are fewer splits than cores.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, *keys) if files.rdd.getNumPartitions() < cores else files
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(literal_path(table_path(data_dir, name)))
+    rows = spark.read.schema(TABLES[name]).parquet(literal_path(table_path(data_dir, name)))
+    return _spread(rows, _FILE_KEYS[name]) if name in _FILE_KEYS else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
