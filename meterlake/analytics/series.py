@@ -18,7 +18,8 @@ def on_calendar(days: DataFrame, span: Span) -> DataFrame:
     Both sides and the result have at most ``span.days`` rows, whatever the number of trips. That
     bounds the broadcast here, and any window over the result.
     """
-    calendar = days.sparkSession.range(1, numPartitions=1).select(span.each_date())
+    one_row = days.sparkSession.range(1, numPartitions=1)
+    calendar = one_row.select(F.explode(span.all_dates()).alias("date"))
     measures = [name for name in days.columns if name != "date"]
     return calendar.join(F.broadcast(days), "date", "left").select(
         "date", *(F.coalesce(name, F.lit(0)).alias(name) for name in measures)
@@ -38,12 +39,14 @@ def zone_days(trips: DataFrame) -> DataFrame:
 
 
 def fill_days(counts: DataFrame, span: Span) -> DataFrame:
-    """``zone_days`` with a row for each zone and day of the span, partitioned by zone."""
-    zeros = counts.select(ZONE).distinct().select(ZONE, span.each_date(), F.lit(0).alias("trips"))
+    """``zone_days`` of the span, with zeros for each zone's other days; partitioned by zone."""
+    zeros = F.transform(
+        span.all_dates(), lambda day: F.struct(day.alias("date"), F.lit(0).alias("trips"))
+    )
     return (
-        counts.select(ZONE, "date", "trips")
-        .unionByName(zeros)
-        .repartition(ZONE)
+        counts.groupBy(ZONE)
+        .agg(F.collect_list(F.struct("date", "trips")).alias("observed"))
+        .select(ZONE, F.inline(F.concat("observed", zeros)))
         .groupBy(ZONE, "date")
         .agg(F.sum("trips").alias("trips"))
     )

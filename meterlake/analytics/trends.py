@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.analytics import series
@@ -29,24 +29,33 @@ def daily_trend(trips: DataFrame, span: Span) -> DataFrame:
 def monthly_growth(trips: DataFrame) -> DataFrame:
     """Each month's trips and revenue as a ratio to the month before and to a year before.
 
-    A ratio is null if that calendar month had no trips, or no revenue to speak of.
+    A ratio is null if that calendar month had no trips, or no revenue to speak of. Each month
+    hands its figures forward to the two that compare with it; a self-join would scan again.
     """
+    distances = {"now": 0, "prev_month": 1, "prev_year": 12}
     months = trips.groupBy(dates.year(PICKUP), dates.month(PICKUP)).agg(
         F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
     )
-    growth = months.withColumn("number", dates.month_number())
-    for label, months_back in (("prev_month", 1), ("prev_year", 12)):
-        base = months.select(
-            (dates.month_number() + months_back).alias("number"),
-            F.col("trips").alias("base_trips"),
-            F.when(F.col("revenue") >= HALF_A_CENT, F.col("revenue")).alias("base_revenue"),
-        )
-        growth = growth.join(base, "number", "left").select(
-            *growth.columns,
-            (F.col("trips") / F.col("base_trips")).alias(f"trips_vs_{label}"),
-            (F.col("revenue") / F.col("base_revenue")).alias(f"revenue_vs_{label}"),
-        )
-    return growth.drop("number")
+
+    def figures(label: str) -> Column:
+        handed = F.when(F.col("ahead") == distances[label], F.struct(*months.columns))
+        return F.first(handed, ignorenulls=True).alias(label)
+
+    def ratios(label: str) -> list[Column]:
+        now, base = F.col("now"), F.col(label)
+        revenue = F.when(base["revenue"] >= HALF_A_CENT, now["revenue"] / base["revenue"])
+        return [
+            (now["trips"] / base["trips"]).alias(f"trips_vs_{label}"),
+            revenue.alias(f"revenue_vs_{label}"),
+        ]
+
+    return (
+        months.withColumn("ahead", F.explode(F.lit(list(distances.values()))))
+        .groupBy(dates.month_number() + F.col("ahead"))
+        .agg(*map(figures, distances))
+        .where(F.col("now").isNotNull())
+        .select("now.*", *ratios("prev_month"), *ratios("prev_year"))
+    )
 
 
 def zone_trend_lines(trips: DataFrame, span: Span) -> DataFrame:

@@ -101,6 +101,5 @@ class Span:
         end = timestamp_literal(dt.datetime.combine(self.last, dt.time.max))
         return F.col(name).between(start, end)
 
-    def each_date(self) -> Column:
-        """A generator that turns one row into a row for every day of the span."""
-        return F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("date")
+    def all_dates(self) -> Column:
+        return F.sequence(F.lit(self.first), F.lit(self.last))

@@ -35,22 +35,23 @@ def failure_alarms(
     period_seconds: int = ALARM_PERIOD_SECONDS,
     threshold: int = ALARM_THRESHOLD,
 ) -> DataFrame:
-    """The periods in which enough runs failed; ``new_alarm`` if the period before was quiet."""
-    alarms = (
+    """The periods in which enough runs failed; ``new_alarm`` if the period before was quiet.
+
+    Each alarm leaves a note in the following period, which spares a second scan for a self-join.
+    """
+    start, length = F.col("period_start"), _seconds(period_seconds)
+    own_count = F.max(F.when(F.col("is_note") == 0, F.col("failed_runs")))
+    return (
         failures_by_period(run_log, period_seconds)
-        .groupBy("period_start")
+        .groupBy(start)
         .agg(F.count_distinct("run_id").alias("failed_runs"))
         .where(F.col("failed_runs") >= threshold)
-        .withColumn("period_end", F.col("period_start") + _seconds(period_seconds))
-    )
-    before = alarms.select(
-        F.col("period_end").alias("period_start"), F.lit(False).alias("new_alarm")
-    )
-    return alarms.join(before, "period_start", "left").select(
-        "period_start",
-        "period_end",
-        "failed_runs",
-        F.coalesce("new_alarm", F.lit(True)).alias("new_alarm"),
+        .select("failed_runs", F.posexplode(F.array(start, start + length)))
+        .toDF("failed_runs", "is_note", "period_start")
+        .groupBy(start)
+        .agg(own_count.alias("failed_runs"), (F.max("is_note") == 0).alias("new_alarm"))
+        .where(F.col("failed_runs").isNotNull())
+        .select(start, (start + length).alias("period_end"), "failed_runs", "new_alarm")
     )
 
 

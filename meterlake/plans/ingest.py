@@ -38,9 +38,11 @@ def ingest_months(
     or unreadable has ``failed`` and gets a dead letter, while the others go on. A stopped run
     leaves no month that passes for landed without being whole.
     """
+    keys = {month: lake_keys.landing_key(year, month) for month in sorted(set(months))}
+    if not all(1 <= month <= 12 for month in keys):
+        raise ValueError("Months run from 1 to 12.")
     bronze = Folder(spark, bronze_root)
     bronze.create()
-    keys = {month: lake_keys.landing_key(year, month) for month in sorted(set(months))}
     unlisted = keys if listing is None else _unlisted_months(listing, year)
     unknown = (key for month, key in keys.items() if month in unlisted)
     pending = [key for key in unknown if not layers.is_landed(bronze, key)]

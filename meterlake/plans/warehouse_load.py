@@ -4,7 +4,7 @@ Every load parses the files once into a staging table, judges each file as a who
 writes. A bad file loads nothing and doesn't stop the others.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -38,16 +38,14 @@ class StagedShipment:
 
 
 @contextmanager
-def staged(
-    files: DataFrame, tables: Sequence[GoldTable] = GOLD_TABLES, allow_non_finite: bool = False
-) -> Iterator[StagedShipment]:
+def staged(files: DataFrame, allow_non_finite: bool = False) -> Iterator[StagedShipment]:
     """The files' records and verdicts as scratch tables.
 
     Being files, they have a known size: Spark broadcasts the list of refused files only if it is
     small, and otherwise joins by shuffle.
     """
     with staging_folder(files.sparkSession, "shipment") as folder:
-        parsed = gold_records.read_records(files, tables, allow_non_finite=allow_non_finite)
+        parsed = gold_records.read_records(files, allow_non_finite=allow_non_finite)
         records = write_table(parsed, f"{folder}/records")
         verdicts = write_table(gold_records.file_verdicts(records), f"{folder}/verdicts")
         yield StagedShipment(records, verdicts)
