@@ -59,7 +59,10 @@ def silver_copies(objects: DataFrame) -> DataFrame:
 
 
 def silver_backlog(objects: DataFrame, year: int) -> DataFrame:
-    """A year's bronze files, and whether each one's silver copy is missing, stale or current."""
+    """A year's bronze files, and whether each one's silver copy is missing, stale or current.
+
+    It is for a lake that keeps one silver object per bronze object, under the mirrored key.
+    """
     bronze = objects.where(lake_keys.in_scope(year, "object_key", BRONZE_PREFIX)).withColumn(
         "silver_key", lake_keys.silver_key("object_key")
     )

@@ -52,8 +52,16 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._located(""))
 
-    def touch(self, key: str) -> None:
-        self._fs.create(self._located(key), True).close()
+    def mark(self, key: str, content: bytes = b"") -> None:
+        """Create or overwrite a small marker file."""
+        stream = self._fs.create(self._located(key), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def has_content(self, key: str) -> bool:
+        return self.exists(key) and self._fs.getFileStatus(self._located(key)).getLen() > 0
 
     def matching(self, pattern: str) -> list[str]:
         """The keys that match a glob, hidden ones included."""

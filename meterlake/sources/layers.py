@@ -2,10 +2,12 @@
 
 Both are Parquet under ``year=YYYY/month=MM/``, after the month of the file that delivered the
 rows. In bronze each landed file has a folder ``file=<name>/`` of its own inside its month, which
-counts only once it holds a success marker.
+counts only once it holds a success marker. In silver a year has a marker that is filled while its
+months are being replaced, and stays so if the job stops.
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ MONTH_PARTITIONS = ("year", "month")
 _FILE_PARTITION = "file"
 _UNKNOWN = "unknown"
 _SINK_LOG = "_spark_metadata"
+_UNFINISHED = "_unfinished"
 
 
 def common_type(kinds: Collection[T.DataType]) -> T.DataType:
@@ -61,25 +64,38 @@ def _overwrite_folders(rows: DataFrame, root: str, partitions: tuple[str, ...])
     return {template.format(*values.split("/")) for values in written.get["values"]}
 
 
-def replace_months(trips: DataFrame, root: str, month_folders: Iterable[str]) -> None:
-    """Make the trips the whole content of their month folders and of ``month_folders``.
+@contextmanager
+def _marked_unfinished(layer: Folder, years: Collection[int | str]) -> Iterator[None]:
+    """Months are swapped one by one, so readers must keep off a year until all of them are."""
+    for year in years:
+        layer.mark(f"{_UNFINISHED}/{year}", b"unfinished")
+    yield
+    for year in years:
+        layer.mark(f"{_UNFINISHED}/{year}")
 
-    Other months are left alone. Spark only replaces folders that get new rows, so a listed folder
-    without any is overwritten with an empty table.
-    """
-    spark = trips.sparkSession
-    layer = Folder(spark, root)
-    rows = with_month_partitions(trips)
-    written = _overwrite_folders(rows, layer.path, MONTH_PARTITIONS)
-    nothing = small_frame(spark, [], TRIPS)
+
+def _replace_folders(trips: DataFrame, layer: Folder, month_folders: Iterable[str]) -> None:
+    """Spark only replaces folders that get new rows; the others are overwritten with no rows."""
+    written = _overwrite_folders(with_month_partitions(trips), layer.path, MONTH_PARTITIONS)
+    nothing = small_frame(layer.spark, [], TRIPS)
     for emptied in sorted(set(month_folders) - written):
         nothing.write.mode("overwrite").parquet(layer.path_of(emptied))
 
 
+def replace_months(trips: DataFrame, root: str, month_folders: Collection[str]) -> None:
+    """Make the trips the whole content of these month folders, leaving other months alone."""
+    layer = Folder(trips.sparkSession, root)
+    years = {folder.partition("/")[0].removeprefix("year=") for folder in month_folders}
+    with _marked_unfinished(layer, years):
+        _replace_folders(trips, layer, month_folders)
+
+
 def replace_year(trips: DataFrame, root: str, year: int) -> None:
     """Make the trips, which all come from that year's files, the layer's whole year."""
-    existing = Folder(trips.sparkSession, root).matching(f"year={year}/month=*")
-    replace_months(trips, root, [f"{key}/" for key in existing])
+    layer = Folder(trips.sparkSession, root)
+    existing = [f"{key}/" for key in layer.matching(f"year={year}/month=*")]
+    with _marked_unfinished(layer, [year]):
+        _replace_folders(trips, layer, existing)
 
 
 def append_trips(trips: DataFrame, root: str) -> None:
@@ -101,7 +117,7 @@ def land_files(trips: DataFrame, bronze: Folder) -> None:
     name = F.substring_index("source_key", "/", -1)
     rows = with_month_partitions(trips).withColumn(_FILE_PARTITION, name)
     for folder in _overwrite_folders(rows, bronze.path, (*MONTH_PARTITIONS, _FILE_PARTITION)):
-        bronze.touch(folder + SUCCESS_MARKER)
+        bronze.mark(folder + SUCCESS_MARKER)
 
 
 def year_file_keys(layer: Folder, year: int) -> list[str]:
@@ -113,6 +129,8 @@ def year_file_keys(layer: Folder, year: int) -> list[str]:
     layer.require()
     if layer.is_file():
         return [""]
+    if layer.has_content(f"{_UNFINISHED}/{year}"):
+        raise RuntimeError(f"The last write of {year} to {layer.path} didn't finish; run it again.")
     if not layer.matching("year=*"):
         return [key for key in layer.file_keys() if key.endswith(lake_keys.PARQUET_SUFFIX)]
     if not layer.exists(f"year={year}"):

@@ -63,4 +63,4 @@ class StoredTables:
 
         run_together(self._folder.spark, write, list(tables))
         # Inside a table's folder the mark goes away when that copy is next overwritten.
-        self._folder.touch(f"{spare}/{min(tables)}/{_MARK}{version}")
+        self._folder.mark(f"{spare}/{min(tables)}/{_MARK}{version}")
