@@ -70,7 +70,7 @@ def build_gold(
             trips = trips.where(F.col("source_key") == F.lit(facts.last_file_key(trips)))
         export_gold(trips, gold_root, per_file=scope == "per_file")
 
-    _, failures = TripFiles.of_year(spark, silver_root, year).process(export)
+    failures = TripFiles.of_year(spark, silver_root, year).process(export)
     dead_letters.record(SILVER, failures)
     return failures
 

@@ -84,7 +84,7 @@ def _land_published(source: Folder, landing_keys: list[str], bronze: Folder) ->
             layers.land_files(keyed.where(F.col("source_key").isin(landing_keys)), bronze)
 
     published = [name for name in by_name if source.is_file(name)]
-    _, failures = TripFiles.of_keys(source, published).process(land)
+    failures = TripFiles.of_keys(source, published).process(land)
     return {by_name[name]: error for name, error in failures.items()}
 
 

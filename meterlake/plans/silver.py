@@ -31,7 +31,7 @@ def cleanse_year(
     def cleanse(files: TripFiles) -> None:
         layers.replace_year(files.read(complete_only=True), silver_root, year)
 
-    _, failures = TripFiles.of_year(spark, bronze_root, year).process(cleanse)
+    failures = TripFiles.of_year(spark, bronze_root, year).process(cleanse)
     dead_letters.record(BRONZE, failures)
     return failures
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from meterlake.functions.dates import timestamp_literal, utc_now
 from meterlake.runtime import small_frame
 from meterlake.schemas import DEAD_LETTERS, STRING, schema_of
-from meterlake.sources.files import Folder, append_table, literal_path, read_parquet_or_empty
+from meterlake.sources.files import (
+    Folder,
+    append_table,
+    literal_path,
+    read_parquet_or_empty,
+    stream_reader,
+)
 
 # A letter's stage is named after what was being read: the source, a layer, or the run as a whole.
 INGEST, BRONZE, SILVER, WORKFLOW = "ingest", "bronze", "silver", "workflow"
@@ -50,7 +56,7 @@ class DeadLetterTable:
 
     def read_stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
-        return self.spark.readStream.schema(DEAD_LETTERS).parquet(literal_path(self.path))
+        return stream_reader(self.spark, DEAD_LETTERS).parquet(literal_path(self.path))
 
     def export_json(self, path: str) -> None:
         """Replace the export at the path with one JSON object per letter and line."""

@@ -8,6 +8,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from meterlake.functions.dates import timestamp_from_micros
@@ -139,6 +140,15 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return spark.read.schema(schema).parquet(literal_path(path)).select(*schema.names)
 
 
+def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader for files as they arrive.
+
+    A backlog is worked off a terabyte at a time, so that a stop loses little. Files are remembered
+    for good, since a copied file may arrive with an old modification time.
+    """
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=2**40, maxFileAge="36500d")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder under the shared one, removed again with all that was written into it."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake import schemas
-from meterlake.sources.files import literal_path
+from meterlake.sources.files import literal_path, stream_reader
 
 TABLES = {
     "trips": schemas.TRIPS,
@@ -40,4 +40,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a file stream. Naming it by a pattern lets a single file be a source too."""
     pattern = f"{literal_path(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).parquet(pattern)
+    return stream_reader(spark, TABLES[name]).parquet(pattern)

@@ -9,7 +9,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -37,8 +36,6 @@ from meterlake.schemas import (
 from meterlake.sources import layers, parquet_tasks
 from meterlake.sources.files import Folder, literal_path
 
-Result = TypeVar("Result")
-
 _NANOSECONDS = {"unit": "nanoseconds"}
 
 
@@ -54,6 +51,30 @@ def _stored_field(field: pa.Field) -> T.StructField:
     return T.StructField(name, from_arrow_type(kind, prefer_timestamp_ntz=True))
 
 
+def _stored_schema(layout: bytes) -> T.StructType:
+    stored = pa.ipc.read_schema(pa.py_buffer(layout))
+    if len({name.lower() for name in stored.names}) < len(stored.names):
+        raise ValueError("Some column names differ only in letter case.")
+    return T.StructType([_stored_field(field) for field in stored])
+
+
+def _can_become(field: T.StructField, wanted: T.DataType) -> bool:
+    stored = TIMESTAMP if field.metadata == _NANOSECONDS else field.dataType
+    alike = T.TimestampNTZType | T.DateType if wanted == TIMESTAMP else T.NumericType
+    return wanted == STRING or isinstance(stored, alike | T.StringType | T.NullType)
+
+
+def _fault_in(schema: T.StructType, required: Iterable[str]) -> str | None:
+    """Why files with this schema cannot be read as trips, if there is a reason."""
+    fields = {field.name.lower(): field for field in schema}
+    absent = [name for name in required if name not in fields]
+    if absent:
+        return f"Missing columns: {', '.join(absent)}"
+    known = (name for name in TRIP_COLUMNS if name in fields)
+    unfit = [name for name in known if not _can_become(fields[name], TRIP_COLUMNS[name])]
+    return f"Columns of the wrong type: {', '.join(unfit)}" if unfit else None
+
+
 def _stored_value(field: T.StructField) -> Column:
     value = column(field.name)
     if field.metadata != _NANOSECONDS:
@@ -98,15 +119,22 @@ class TripFiles:
     def of_year(
         cls, spark: SparkSession, root: str, year: int, required: Iterable[str] = CORE_COLUMNS
     ) -> "TripFiles":
-        """The files that a layer holds for a year. Files that lack a required column fail."""
+        """The files that a layer holds for a year.
+
+        A file fails if it lacks a required column, or stores a trip column as something else.
+        """
         folder = Folder(spark, root)
-        files = cls.of_keys(folder, layers.year_file_keys(folder, year), required)
-        return replace(files, year=year)
+        files = cls.of_keys(folder, layers.year_file_keys(folder, year))
+        layouts, failures = [], dict(files.failures)
+        for layout in files.layouts:
+            if fault := _fault_in(layout.schema, required):
+                failures |= dict.fromkeys(layout.row_counts, fault)
+            else:
+                layouts.append(layout)
+        return cls(folder, layouts, failures, year)
 
     @classmethod
-    def of_keys(
-        cls, folder: Folder, keys: Sequence[str], required: Iterable[str] = ()
-    ) -> "TripFiles":
+    def of_keys(cls, folder: Folder, keys: Sequence[str]) -> "TripFiles":
         """Check the footers on the executors. Only one short row per file comes back."""
         listed = small_frame(folder.spark, zip(keys), schema_of({"key": STRING}))
         read_footers = partial(parquet_tasks.read_footers, folder.path)
@@ -122,7 +150,7 @@ class TripFiles:
         layouts = []
         for layout, row_counts in by_layout.items():
             try:
-                layouts.append(Layout(_checked_schema(layout, required), row_counts))
+                layouts.append(Layout(_stored_schema(layout), row_counts))
             except (TypeError, ValueError) as error:
                 failures |= dict.fromkeys(row_counts, str(error))
         return cls(folder, layouts, failures)
@@ -135,7 +163,7 @@ class TripFiles:
         frames = []
         for layout in self.layouts:
             rows = self._scan(layout)
-            values = [_stored_value(field) for field in layout.schema if field.name not in LINEAGE]
+            values = [_stored_value(f) for f in layout.schema if f.name.lower() not in LINEAGE]
             if LINEAGE.keys() <= set(layout.schema.names):
                 rows = rows.select(*LINEAGE, *values)
                 if self.year is not None:
@@ -157,23 +185,21 @@ class TripFiles:
             united = united.unionByName(rows, allowMissingColumns=True)
         return united
 
-    def process(self, work: Callable[["TripFiles"], Result]) -> tuple[Result, Mapping[str, str]]:
-        """Run repeatable work on the files; return its result and the files that failed.
+    def process(self, work: Callable[["TripFiles"], None]) -> Mapping[str, str]:
+        """Run repeatable work on the files, and return those that failed with their errors.
 
         Damage behind a sound footer only shows when a file is read. It is rare, so the work is
         simply tried, and only after a failed read are all damaged files found and left out.
         """
         try:
-            return work(self), self.failures
+            work(self)
+            return self.failures
         except (PySparkException, Py4JJavaError) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
         sound = self.without_damaged()
-        return work(sound), sound.failures
-
-    def _scan(self, layout: Layout, **options: bool) -> DataFrame:
-        paths = [literal_path(self.folder.path_of(key)) for key in layout.row_counts]
-        return self.folder.spark.read.schema(layout.schema).options(**options).parquet(*paths)
+        work(sound)
+        return sound.failures
 
     def without_damaged(self) -> "TripFiles":
         """Decode every column of every file, and keep the files that yield all their rows."""
@@ -194,13 +220,6 @@ class TripFiles:
                 layouts.append(Layout(layout.schema, sound))
         return replace(self, layouts=layouts, failures=failures)
 
-
-def _checked_schema(layout: bytes, required: Iterable[str]) -> T.StructType:
-    stored = pa.ipc.read_schema(pa.py_buffer(layout))
-    names = [name.lower() for name in stored.names]
-    if len(set(names)) < len(names):
-        raise ValueError("Some column names differ only in letter case.")
-    absent = [name for name in required if name not in names]
-    if absent:
-        raise ValueError(f"Missing columns: {', '.join(absent)}")
-    return T.StructType([_stored_field(field) for field in stored])
+    def _scan(self, layout: Layout, **options: bool) -> DataFrame:
+        paths = [literal_path(self.folder.path_of(key)) for key in layout.row_counts]
+        return self.folder.spark.read.schema(layout.schema).options(**options).parquet(*paths)

@@ -9,22 +9,19 @@ from meterlake.operators import facts
 from meterlake.operators.cleansing import complete_trips
 from meterlake.schemas import MONTHLY_FACT, TRIPS, schema_of
 from meterlake.sources import layers
-from meterlake.sources.files import Folder, literal_path
+from meterlake.sources.files import Folder, literal_path, stream_reader
 from meterlake.streaming import base
 
-# A backlog is worked off a terabyte at a time, so that a stop loses little. Files are remembered
-# for good, since a copied file may arrive with an old modification time.
-_SOURCE_OPTIONS = {"maxBytesPerTrigger": 2**40, "maxFileAge": "36500d"}
-
 
 def arriving_trips(spark: SparkSession, root: str) -> DataFrame:
     """The Parquet files that appear under the root, at any depth, as a stream of trips.
 
     Rows keep the lineage that they carry; those of a plain trip file get its key and their index.
+    All files are read with the standard trip schema, so send drifting ones through the batch jobs.
     """
     folder = Folder(spark, root)
-    reader = spark.readStream.schema(TRIPS).options(
-        recursiveFileLookup=True, pathGlobFilter=f"*{lake_keys.PARQUET_SUFFIX}", **_SOURCE_OPTIONS
+    reader = stream_reader(spark, TRIPS).options(
+        recursiveFileLookup=True, pathGlobFilter=f"*{lake_keys.PARQUET_SUFFIX}"
     )
     return reader.parquet(literal_path(folder.path)).withColumns(
         {
