@@ -64,7 +64,11 @@ def _fit_effects(days: DataFrame, by: list[str], history: Span, spread: _Spread)
     expected = F.when(history.holds_date(), F.col("expected")).otherwise(0.0)
 
     def total(value: Column, *keys: Column) -> Column:
-        return F.sum(value).over(Window.partitionBy(*by, *keys))
+        # Adding in order of date makes reruns agree to the last digit.
+        in_order = Window.partitionBy(*by, *keys).orderBy("date")
+        return F.sum(value).over(
+            in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        )
 
     def scaled(frame: DataFrame, factor: Column) -> DataFrame:
         return frame.withColumn("expected", F.col("expected") * factor)

@@ -210,6 +210,20 @@ def test_the_demand_forecast_beats_the_simple_ones_on_the_held_out_month(spark,
     assert model <= 1.02 * rmse([np.mean(history[zone]) for zone, *_ in result])
 
 
+@pytest.mark.parametrize("model", ["demand", "fares"])
+def test_predictions_do_not_depend_on_the_order_of_the_trips(
+    spark, sample_dir, many_partitions, model
+):
+    def predictions(trips):
+        if model == "fares":
+            return rows(fares.holdout_fares(trips, dt.date(2024, 10, 1)))
+        learning = Span(HISTORY.first, dt.date(2024, 11, 30))
+        return rows(forecasts.forecast_zone_demand(trips, learning, HISTORY.last))
+
+    trips = complete_trips(read_table(spark, sample_dir, "trips"))
+    assert predictions(trips.repartition(7)) == predictions(trips)
+
+
 def test_later_trips_do_not_sway_the_demand_forecast(spark):
     def forecast(trips):
         learning, last_day = Span(dt.date(2024, 1, 1), dt.date(2024, 1, 31)), dt.date(2024, 2, 7)

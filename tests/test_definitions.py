@@ -5,7 +5,7 @@ import pytest
 from meterlake.queries.catalog import all_queries
 from meterlake.queries.definitions import defined_names, definition
 from tests import awkward_tables
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, values
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,11 @@ def test_on_awkward_rows(spark, awkward_dir, many_partitions, name):
     check(spark, name, awkward_dir)
 
 
+def test_the_audit_agrees_after_a_load_of_awkward_rows(spark, awkward_dir):
+    checks = all_queries()["warehouse_audit"](spark, awkward_dir)
+    assert values(checks, "agrees") == [True] * 8
+
+
 @pytest.mark.parametrize(
     "name", ["trip_fact_with_keys", "repeated_trips", "refund_matching", "fare_outliers"]
 )
