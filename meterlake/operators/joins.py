@@ -1,21 +1,45 @@
 """Joining a large table to a lookup whose size depends on the data."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterlake.functions.values import column
 from meterlake.runtime import checkpoint
 
-# The session setting for the most rows that a lookup may have and still be broadcast.
-BROADCAST_ROWS = "spark.meterlake.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
+# The session setting for the most bytes that a lookup may have and still be broadcast.
+BROADCAST_BYTES = "spark.meterlake.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+_ROW_BYTES = 16
+_FIELD_BYTES = 8
 _HOT_KEYS = 1_000
 _HOT_KEY_SAMPLE = 0.001
 
 
+def _width(value: Column, kind: T.DataType) -> Column:
+    """About the bytes that a value takes in memory."""
+    if isinstance(kind, T.StructType):
+        extra = sum((_width(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.StringType | T.BinaryType):
+        extra = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType | T.MapType):
+        extra = F.octet_length(F.to_json(value))
+    else:
+        extra = F.lit(0)
+    return F.coalesce(extra, F.lit(0)).cast("long") + _FIELD_BYTES
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a frame and tell whether it is small enough to send to every executor."""
+    width = sum((_width(column(f.name), f.dataType) for f in lookup.schema), F.lit(_ROW_BYTES))
+    limit = lookup.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))
+    return (lookup.agg(F.sum(width)).first()[0] or 0) <= int(limit)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -23,9 +47,9 @@ def join_lookup(
     how: str = "inner",
     frequency: str | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup of narrow rows, keeping a frequent key from piling up in one task.
+    """Join rows to a lookup, keeping a frequent key from piling up in one task.
 
-    The lookup is counted, so pass one that is cheap to read again, such as a checkpoint. A small
+    The lookup is measured, so pass one that is cheap to read again, such as a checkpoint. A small
     one is broadcast, and the rows are not shuffled at all. Otherwise the most frequent keys are
     salted over all partitions. They are taken from the lookup's column ``frequency`` if it has
     one, and else from a sample, which steers where rows go but never which rows come out.
@@ -33,7 +57,7 @@ def join_lookup(
     ``how`` is any join type that doesn't keep unmatched lookup rows.
     """
     keys, settings = list(keys), rows.sparkSession.conf
-    if lookup.count() <= int(settings.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS))):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     if frequency is None:
@@ -45,7 +69,8 @@ def join_lookup(
 
     # The salt is a hash of the row, so a task that is run again sends it to the same place.
     is_hot, partitions = F.col("_hot"), int(settings.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64(*map(column, rows.columns)), partitions).cast("int")
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant)", kind)]
+    spread = F.pmod(F.xxhash64(*map(column, hashable)), partitions).cast("int")
     salt = F.coalesce(F.when(is_hot, spread), F.lit(0))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_hot")

@@ -7,10 +7,10 @@ each range learns only how much came before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from meterlake.runtime import checkpoint
+from meterlake.runtime import checkpoint, observed
 
 
 def _carried(ranged: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -42,8 +42,9 @@ def with_running_total(
     The input is computed at once, because range bounds are sampled and differ from run to run.
     """
     marks = {"_range": F.spark_partition_id(), "_all": F.lit(True), "_amount": amount}
-    ranged = checkpoint(rows.repartitionByRange(*within, *order).withColumns(marks))
-    ranges = ranged.rdd.getNumPartitions()
+    marked, seen = rows.repartitionByRange(*within, *order).withColumns(marks), Observation()
+    ranged = checkpoint(marked.observe(seen, F.max("_range").alias("last")))
+    ranges = (observed(seen).get("last") or 0) + 1
     carried = _carried(ranged, within).where(F.lit(ranges > 1))
 
     piece = Window.partitionBy("_range", *within).orderBy(*order)
@@ -53,7 +54,7 @@ def with_running_total(
     )
     # Left to itself, the window would hash the ranges and put several of them into some tasks.
     return (
-        ranged.repartitionById(max(ranges, 1), "_range")
+        ranged.repartitionById(ranges, "_range")
         .withColumn("_piece", F.struct("_range", *within))
         .join(F.broadcast(carried), "_piece", "left")
         .select(

@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,6 +80,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(observation: Observation) -> dict:
+    """An observation's figures, or none if Spark found its input empty and dropped it."""
+    return observation.get if observation._jo.getRow().size() else {}
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of job metadata, such as file names, that starts no Python worker when read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

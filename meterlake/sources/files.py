@@ -61,8 +61,11 @@ class Folder:
         finally:
             stream.close()
 
+    def file_size(self, key: str = "") -> int:
+        return self._fs.getFileStatus(self._located(key)).getLen()
+
     def has_content(self, key: str) -> bool:
-        return self.exists(key) and self._fs.getFileStatus(self._located(key)).getLen() > 0
+        return self.exists(key) and self.file_size(key) > 0
 
     def matching(self, pattern: str) -> list[str]:
         """The keys that match a glob, hidden ones included."""

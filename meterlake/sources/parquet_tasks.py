@@ -40,7 +40,7 @@ CONTENTS = pa.schema(
 )
 
 
-def _file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def arrow_file_system(root: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop spells it, and the path on that file system."""
     scheme, location = root.split(":", 1)
     if scheme == "file":
@@ -78,7 +78,7 @@ def read_footers(root: str, batches: Batches) -> Batches:
 
     A file that cannot be opened at all fails the task: that is the storage's fault, not the file's.
     """
-    file_system, folder = _file_system(root)
+    file_system, folder = arrow_file_system(root)
     for batch in batches:
         footers = []
         for key in batch["key"].to_pylist():

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from meterlake.operators.joins import BROADCAST_ROWS
+from meterlake.operators.joins import BROADCAST_BYTES
 from meterlake.plans.refresh import Lake
 from meterlake.runtime import build_session
 
@@ -41,6 +41,6 @@ def many_partitions(spark):
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every lookup as too large to broadcast, as it may be on a cluster."""
-    spark.conf.set(BROADCAST_ROWS, 0)
+    spark.conf.set(BROADCAST_BYTES, 0)
     yield
-    spark.conf.unset(BROADCAST_ROWS)
+    spark.conf.unset(BROADCAST_BYTES)
