@@ -1,13 +1,25 @@
 """The text operators applied to the tables of a data folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import decontamination, mixing, near_duplicates, quality, sharding
+from meterlake.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    sharding,
+    tokens,
+    toxicity,
+    warc,
+)
 from meterlake.llm.corpus import read_corpus_table
+from meterlake.runtime import scratch_folder
 
 SHARDS = 16
 SOURCE_WEIGHTS = mixing.cycled_weights((5, 2, 1))
+TOXIC_SCORE = 0.3
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +58,49 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a benchmark item or a variant of one."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return decontamination.flag_documents(_documents(spark, data_dir), benchmark)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and list the records as they are read back from the files."""
+    archive = scratch_folder(spark, "archive")
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), archive)
+    return warc.read_archive(spark, archive, with_payloads=False)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the strict ones."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(names, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda it: it["kind"] == kind)).cast("long")
+
+    docs, strict = _documents(spark, data_dir), F.filter("spans", lambda it: it["strict"])
+    return pii.find_personal_data(docs, pii.fit_on_corpus(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, and how they fall to its title and to each line of its body."""
+    return tokens.count_tokens(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the labels is held out, to measure the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    return toxicity.score_documents(_documents(spark, data_dir), labels).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
