@@ -11,6 +11,11 @@ from meterlake.operators.joins import join_lookup
 from meterlake.runtime import checkpoint
 
 
+def _cut(frame: DataFrame) -> DataFrame:
+    """Checkpoint a step. Edges are so narrow that more than two tasks per core only add delay."""
+    return checkpoint(frame.coalesce(2 * frame.sparkSession.sparkContext.defaultParallelism))
+
+
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     ends = F.array(
         F.struct(F.col("low").alias("node"), F.col("high").alias("other")),
@@ -34,7 +39,7 @@ def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of those."""
     lookup = edges.groupBy("high").agg(F.min("low").alias("smallest"), F.count("*").alias("degree"))
-    tied = join_lookup(edges, checkpoint(lookup), ["high"], frequency="degree")
+    tied = join_lookup(edges, _cut(lookup), ["high"], frequency="degree")
     other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return tied.select(F.col("smallest").alias("low"), other.alias("high"))
 
@@ -45,8 +50,8 @@ def connected_stars(edges: DataFrame) -> DataFrame:
     Every other node is the ``high`` of exactly one row, whose ``low`` names its component.
     """
     while True:
-        edges = checkpoint(edges.select("low", "high").distinct())
-        neighbourhoods = checkpoint(_neighbourhoods(edges))
+        edges = _cut(edges.select("low", "high").distinct())
+        neighbourhoods = _cut(_neighbourhoods(edges))
         if neighbourhoods.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges
-        edges = _small_star(checkpoint(_large_star(edges, neighbourhoods)))
+        edges = _small_star(_cut(_large_star(edges, neighbourhoods)))

@@ -19,7 +19,6 @@ MINIMUM_BYTES = 2
 
 _WORD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 256
-_ROWS_AT_ONCE = 32
 _STANDARD_ERRORS = 5
 
 
@@ -29,7 +28,7 @@ class MinHash:
 
     Two sets of similarity ``s`` share no band with probability ``(1 - s ** band_rows) ** bands``.
     With the defaults that is 2 in a million at the threshold, and 5 in a billion at 0.8.
-    ``block_rows`` is about the most members of a bucket that are held together.
+    ``block_rows`` is about the most texts of one block, where a long text counts as several.
     """
 
     shingle_words: int = 5
@@ -77,8 +76,8 @@ def _signature(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -
     return (minima ^ (minima >> 16)).astype("<u2").tobytes()
 
 
-def sketch(settings: MinHash, batches: Batches) -> Batches:
-    """Per row the size of its set, a ``fingerprint`` that only equal sets share, and a signature."""
+def sketch(settings: MinHash, kept: list[str], batches: Batches) -> Batches:
+    """Per row the ``kept`` columns, its set's size, a ``fingerprint`` of the set and a signature."""
     random = np.random.default_rng(settings.seed)
     factors, offsets = random.integers(2**32, size=(2, settings.hashes), dtype=np.uint32)
     factors |= 1
@@ -86,7 +85,7 @@ def sketch(settings: MinHash, batches: Batches) -> Batches:
         sets = list(shingle_sets(batch["text"], settings.shingle_words))
         yield pa.record_batch(
             {
-                "row_key": batch["row_key"],
+                **{name: batch[name] for name in kept},
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "fingerprint": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                 "signature": pa.array([_signature(s, factors, offsets) for s in sets], pa.binary()),
@@ -102,59 +101,43 @@ def list_shingles(settings: MinHash, batches: Batches) -> Batches:
         yield batch.drop_columns("text").append_column("shingles", shingles)
 
 
-def _minima(signatures: pa.Array, settings: MinHash) -> np.ndarray:
-    joined = b"".join(signatures.to_numpy(zero_copy_only=False))
-    return np.frombuffer(joined, "<u2").reshape(-1, settings.hashes)
-
-
-def _candidates(low: np.ndarray, high: np.ndarray, agreement: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"low": low, "high": high, "agreement": agreement.astype(np.int64)})
-
-
-def compare_pairs(settings: MinHash, batches: Batches) -> Batches:
-    """The pairs whose signatures agree well enough, with their ``agreement``."""
-    for batch in batches:
-        low, high = (_minima(batch[f"{end}_signature"], settings) for end in ("low", "high"))
-        agreement = (low == high).sum(axis=1)
-        pairs = _candidates(batch["low"].to_numpy(), batch["high"].to_numpy(), agreement)
-        yield pairs.filter(agreement >= settings.min_agreement)
-
-
-def compare_tiles(settings: MinHash, partners: int, batches: Batches) -> Batches:
-    """For each member of a tile, its best few ``partners`` of smaller id in other components.
-
-    A tile holds one block of a bucket, which is compared with itself, or two, which are compared
-    with each other.
+def _similar(one: np.ndarray, other: np.ndarray, settings: MinHash) -> bool:
+    if not len(one) or not len(other):
+        return False
+    shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+    return 100 * shared >= settings.min_percent * (len(one) + len(other) - shared)
+
+
+def _link_tile(members: pa.StructArray, alone: bool, settings: MinHash) -> set[tuple[int, int]]:
+    """Merge the tile's components wherever two texts pass both checks, and say which merged."""
+    components, blocks = (members.field(name).to_numpy() for name in ("component", "block"))
+    signatures = b"".join(members.field("signature").to_numpy(zero_copy_only=False))
+    minima = np.frombuffer(signatures, "<u2").reshape(-1, settings.hashes)
+    labels, sets, needed = components.copy(), None, settings.min_agreement
+    for row in range(1, len(labels)):
+        apart = (labels[:row] != labels[row]) & (alone | (blocks[:row] != blocks[row]))
+        others = np.flatnonzero(apart)
+        agreement = (minima[others] == minima[row]).sum(axis=1, dtype=np.int16)
+        others = others[np.argsort(-agreement)[: np.count_nonzero(agreement >= needed)]]
+        while len(others):
+            sets = sets or list(shingle_sets(members.field("text"), settings.shingle_words))
+            other, others = others[0], others[1:]
+            if _similar(sets[row], sets[other], settings):
+                low, high = sorted((labels[row], labels[other]))
+                labels[labels == high] = low
+                others = others[labels[others] != low]
+    return {link for link in zip(labels.tolist(), components.tolist()) if link[0] != link[1]}
+
+
+def link_tiles(settings: MinHash, batches: Batches) -> Batches:
+    """For each tile, edges that join the components which it shows to be linked.
+
+    A tile holds one block, which is compared with itself, or two, which are compared with each
+    other. Pairs are checked on their signatures, the likeliest first, and then on their full sets.
+    A pair that is already joined is skipped, and a tile gives fewer edges than it has members.
     """
     for batch in batches:
-        members = batch["members"].flatten()
-        node, component, block = (members.field(n).to_numpy() for n in ("node", "component", "block"))
-        minima, found = _minima(members.field("signature"), settings), []
-        ends = np.cumsum(pc.list_value_length(batch["members"]).to_numpy()).tolist()
-        for start, end, alone in zip([0, *ends], ends, batch["alone"].to_pylist()):
-            tile = slice(start, end)
-            for first in range(start, end, _ROWS_AT_ONCE):
-                rows = slice(first, min(first + _ROWS_AT_ONCE, end))
-                wanted = (node[rows, None] > node[tile]) & (component[rows, None] != component[tile])
-                high, low = np.nonzero(wanted & (alone | (block[rows, None] != block[tile])))
-                high, low = high + first, low + start
-                agreement = (minima[high] == minima[low]).sum(axis=1)
-                order = np.lexsort((node[low], -agreement, high))
-                order = order[agreement[order] >= settings.min_agreement]
-                rank = np.arange(len(order)) - np.searchsorted(high[order], high[order])
-                best = order[rank < partners]
-                found.append((node[low[best]], node[high[best]], agreement[best]))
-        if found:
-            yield _candidates(*map(np.concatenate, zip(*found)))
-
-
-def confirm_pairs(settings: MinHash, batches: Batches) -> Batches:
-    """The pairs whose full sets are similar enough."""
-    for batch in small_batches(batches, "low_text", "high_text"):
-        sides = [shingle_sets(batch[n], settings.shingle_words) for n in ("low_text", "high_text")]
-        similar = []
-        for low, high in zip(*sides):
-            shared = len(np.intersect1d(low, high, assume_unique=True))
-            union = len(low) + len(high) - shared
-            similar.append(shared > 0 and 100 * shared >= settings.min_percent * union)
-        yield batch.select(["low", "high"]).filter(pa.array(similar, pa.bool_()))
+        tiles = zip(batch["members"], batch["alone"].to_pylist())
+        links = [link for tile, alone in tiles for link in _link_tile(tile.values, alone, settings)]
+        low, high = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"low": low, "high": high})

@@ -1,17 +1,18 @@
 """Groups of near-duplicate documents, by MinHash with banding.
 
 Documents with equal shingle sets are one node from the start. Nodes that share a band of their
-signatures fall into one bucket; candidates from there are checked first on their signatures and
+signatures fall into one bucket. Candidates from there are checked first on their signatures and
 then on their full sets, and the links are joined into components.
 
-No bucket is capped, and none is expanded into all its pairs. Members are first compared with their
-bucket's smallest member only, which joins a large group of near copies in linear time. What is
-still apart after that is compared in bounded tiles, for as many rounds as candidates remain.
+No bucket is capped, and none is expanded into pairs. Candidates meet in tiles of bounded size,
+which give back only the edges that join something. A first pass shows each node to a few tiles,
+and joins even a huge group of near copies in linear time. A second pass compares all that still
+shares a bucket but not a component, so that no link is lost.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm import minhash
@@ -20,17 +21,19 @@ from meterlake.llm.corpus import keyed, row_key, stored, text_or_empty
 from meterlake.llm.minhash import MINIMUM_BYTES, MinHash
 from meterlake.operators.joins import join_lookup
 
-_SKETCHES = (
-    "row_key struct<doc_id: long, content: long>, n_shingles long, fingerprint binary, "
-    "signature binary"
-)
-_CANDIDATES = "low long, high long, agreement long"
-_PIVOTS_PER_NODE = 2
-_PARTNER_GROWTH = 16
+# A text counts as one more row of a block for every so many shingles.
+_SHINGLES_PER_ROW = 1024
+# From so many blocks on, thinning a pool is cheaper than comparing all of them.
+_CROWDED_BLOCKS = 4
+
+
+def _sketched(rows: DataFrame, kept: list[str], settings: MinHash) -> DataFrame:
+    schema = f"{rows.select(*kept).schema.toDDL()}, n_shingles long, fingerprint binary"
+    return rows.mapInArrow(partial(minhash.sketch, settings, kept), f"{schema}, signature binary")
 
 
 def _bucket_members(nodes: DataFrame, settings: MinHash) -> DataFrame:
-    """The members of each bucket that has several, with its ``size`` and its smallest, ``pivot``.
+    """The members of each bucket that has several, with the smallest of them as ``pivot``.
 
     Near copies share most bands, so many buckets have the same members. One of them is enough.
     """
@@ -39,7 +42,8 @@ def _bucket_members(nodes: DataFrame, settings: MinHash) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * width, width))
         for band in range(settings.bands)
     ]
-    bands = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
+    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
+    bands = nodes.select("node", weight, F.explode(F.array(*keys)).alias("bucket"))
     buckets = bands.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.min("node").alias("pivot"),
@@ -47,145 +51,134 @@ def _bucket_members(nodes: DataFrame, settings: MinHash) -> DataFrame:
     )
     shared = buckets.where(F.col("size") > 1).groupBy("size", "pivot", "members")
     lookup = stored(shared.agg(F.min("bucket").alias("bucket")).drop("members"), "buckets")
-    return join_lookup(bands, lookup, ["bucket"], frequency="size")
-
+    return join_lookup(bands, lookup, ["bucket"], frequency="size").drop("size")
 
-def _with_both_ends(pairs: DataFrame, lookup: DataFrame, value: str) -> DataFrame:
-    """Add ``low_<value>`` and ``high_<value>``, spreading the pairs over the cores first."""
-    pairs = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "high")
-    for end in ("high", "low"):
-        side = lookup.select(F.col("node").alias(end), F.col(value).alias(f"{end}_{value}"))
-        pairs = join_lookup(pairs, side, [end])
-    return pairs
 
+def _with_block_counts(pools: DataFrame, settings: MinHash) -> DataFrame:
+    """Add the number of ``major_blocks`` and ``minor_blocks`` that each member's pool needs."""
 
-def _best_candidates(candidates: DataFrame, partners: int) -> DataFrame:
-    """Each node's most promising candidates of smaller id, with their ``rank``."""
-    promise = Window.partitionBy("high").orderBy(F.desc("agreement"), "low")
-    ranked = candidates.distinct().withColumn("rank", F.row_number().over(promise))
-    return stored(ranked.where(F.col("rank") <= partners), "candidates")
+    def blocks(chosen: Column) -> Column:
+        weight = F.sum(F.when(chosen, F.col("weight")).otherwise(0))
+        return F.least(F.ceil(weight / settings.block_rows), F.count_if(chosen))
 
+    counts = pools.groupBy("pool").agg(
+        blocks(F.col("is_major")).alias("major_blocks"),
+        blocks(~F.col("is_major")).alias("minor_blocks"),
+        F.count("*").alias("size"),
+    )
+    return join_lookup(pools, stored(counts, "blocks"), ["pool"], frequency="size")
 
-def _pivot_candidates(members: DataFrame, signatures: DataFrame, settings: MinHash) -> DataFrame:
-    others = members.where(F.col("node") != F.col("pivot"))
-    pairs = others.select(F.col("pivot").alias("low"), F.col("node").alias("high")).distinct()
-    signed = _with_both_ends(pairs, signatures, "signature")
-    return signed.mapInArrow(partial(minhash.compare_pairs, settings), _CANDIDATES)
 
+def _link(placed: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """Bring the texts to the tiles that the nodes are placed in, and compare them there."""
+    member = F.struct("component", "block", "signature", "text")
+    tiles = placed.join(texts, "node").groupBy("pool", "tile", "alone")
+    gathered = tiles.agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
+    return gathered.mapInArrow(partial(minhash.link_tiles, settings), "low long, high long")
 
-def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts of the wanted nodes, each once."""
-    wanted = stored(wanted.select("node").distinct(), "wanted")
-    return stored(join_lookup(texts, wanted, ["node"], "left_semi").distinct(), "texts")
 
+def _first_tiles(nearest: DataFrame, settings: MinHash) -> DataFrame:
+    """Pool each node with its smallest pivot, and cut the pools into blocks.
 
-def _confirmed(candidates: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    ends = _texts_of(texts, candidates.select(F.explode(F.array("low", "high")).alias("node")))
-    pairs = _with_both_ends(candidates.select("low", "high"), ends, "text")
-    links = pairs.mapInArrow(partial(minhash.confirm_pairs, settings), "low long, high long")
-    return stored(links, "links")
+    A pool of several blocks is cut twice, independently, so that its blocks overlap in a chain.
+    """
+    own = F.when(F.col("leads") & (F.col("pivot") != F.col("node")), F.col("node"))
+    pools = nearest.select(
+        "node",
+        "weight",
+        F.col("node").alias("component"),
+        F.lit(False).alias("is_major"),
+        F.explode(F.array_compact(F.array("pivot", own))).alias("pool"),
+    )
+    blocks = F.col("minor_blocks")
+    cuts = F.explode(F.sequence(F.lit(1), F.least(blocks, F.lit(2))))
+    cut = _with_block_counts(pools, settings).withColumn("cut", cuts)
+    block = F.pmod(F.xxhash64("node", "cut"), blocks).alias("block")
+    tile, alone = F.struct("cut", block).alias("tile"), F.lit(True).alias("alone")
+    return cut.select("pool", "node", "component", block, tile, alone)
 
 
-def _open_members(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members of buckets that span several components.
+def _open_pools(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members of buckets that span several components, pooled by the bucket's largest one.
 
-    Each comes with its ``component``, its bucket's largest one, ``major``, and the number of the
-    bucket's members inside and outside that.
+    The many buckets around one group of copies thus become one pool.
     """
     labels = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    labelled = join_lookup(members.select("bucket", "node"), labels, ["node"], "left")
+    labelled = join_lookup(members, labels, ["node"], "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    shares = labelled.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = shares.agg(
-        F.max_by("component", F.struct("count", "component")).alias("major"),
-        F.max("count").alias("inside"),
-        (F.sum("count") - F.max("count")).alias("outside"),
+    buckets = labelled.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = buckets.agg(
+        F.max(F.struct("count", "component"))["component"].alias("pool"),
+        F.count("*").alias("components"),
         F.sum("count").alias("size"),
     )
-    lookup = stored(buckets.where(F.col("outside") > 0), "buckets")
-    return stored(join_lookup(labelled, lookup, ["bucket"], frequency="size"), "members")
+    lookup = stored(buckets.where(F.col("components") > 1), "buckets")
+    pooled = join_lookup(labelled, lookup, ["bucket"], frequency="size")
+    is_major = (F.col("component") == F.col("pool")).alias("is_major")
+    return stored(pooled.select("pool", "node", "weight", "component", is_major).distinct(), "pools")
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """Take from crowded buckets the members that provably link with no other component there.
+def _able_to_link(crowd: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """The nodes of a crowd, without those that provably link with no other component in it.
 
-    Buckets get crowded by a passage that many different texts quote. But a link needs the
+    Pools get crowded by a passage that many different texts quote. But a link needs the
     threshold's share of a text's shingles to occur in the other text, and so in another component.
     Counting such shingles takes linear time, and spares comparing the crowd with itself.
     """
-    crowded = F.col("outside") > settings.block_rows
-    crowd = members.where(crowded).select("node", "component").distinct()
-    listed = _texts_of(texts, crowd).join(crowd, "node").withColumn("content", F.xxhash64("text"))
-    schema = "node long, component long, content long, shingles array<long>"
-    sets = stored(listed.mapInArrow(partial(minhash.list_shingles, settings), schema), "sets")
-    uses = sets.select(
-        "node", "component", "content", F.size("shingles").alias("size"), F.explode("shingles")
-    ).withColumnRenamed("col", "shingle")
+    listed = texts.join(crowd.select("node", "component").distinct(), "node")
+    schema = "node long, component long, fingerprint binary, shingles array<long>"
+    sets = listed.select("node", "component", "fingerprint", "text").mapInArrow(
+        partial(minhash.list_shingles, settings), schema
+    )
+    uses = stored(sets, "sets").select(
+        "*", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
     common = uses.groupBy("shingle").agg(
         F.count("*").alias("uses"), (F.min("component") != F.max("component")).alias("crossing")
     )
     common = stored(common.where("crossing"), "shingles")
-    shared = join_lookup(uses, common, ["shingle"], frequency="uses")
-    counts = shared.groupBy("node", "content", "size").count()
+    shared = join_lookup(uses.drop("shingles"), common, ["shingle"], frequency="uses")
+    counts = shared.groupBy("node", "fingerprint", "size").count()
     able = counts.where(100 * F.col("count") >= settings.min_percent * F.col("size"))
-    able = stored(able.select("node").distinct(), "able")
-    kept = join_lookup(members.where(crowded), able, ["node"], "left_semi")
-    return members.where(~crowded).unionByName(kept)
-
-
-def _tile_candidates(
-    members: DataFrame, signatures: DataFrame, partners: int, settings: MinHash
-) -> DataFrame:
-    """Compare the members of open buckets across components, two bounded blocks at a time.
-
-    The blocks of a bucket's largest component meet only the other members, never each other.
-    """
-    rows = settings.block_rows
-    is_large = F.col("size") > rows
-    minor_blocks = F.ceil(F.col("outside") / rows)
-    major_blocks = F.when(is_large, F.ceil(F.col("inside") / rows)).otherwise(0)
-    is_major, draw = is_large & (F.col("component") == F.col("major")), F.xxhash64("node")
-    block = F.when(is_major, minor_blocks + F.pmod(draw, major_blocks))
-    blocks_met = F.when(is_major, minor_blocks).otherwise(minor_blocks + major_blocks)
-    placed = join_lookup(members, signatures, ["node"]).select(
-        "bucket",
-        "node",
-        "component",
-        "signature",
-        F.coalesce(block, F.pmod(draw, minor_blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks_met - 1)).alias("met"),
-    )
-    tile = F.struct("bucket", F.least("block", "met"), F.greatest("block", "met")).alias("tile")
-    tiles = placed.groupBy(tile, (F.col("block") == F.col("met")).alias("alone")).agg(
-        F.collect_list(F.struct("node", "component", "block", "signature")).alias("members")
-    )
-    return tiles.mapInArrow(partial(minhash.compare_tiles, settings, partners), _CANDIDATES)
-
-
-def _link_nodes(nodes: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    return stored(able.select("node"), "able")
+
+
+def _remaining_tiles(pools: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """Let every block of a pool meet every other, unless both are of its largest component."""
+    minor, major, is_major = F.col("minor_blocks"), F.col("major_blocks"), F.col("is_major")
+    counted, crowded = _with_block_counts(pools, settings), minor > _CROWDED_BLOCKS
+    if not counted.where(crowded).isEmpty():
+        able = _able_to_link(counted.where(crowded), texts, settings)
+        thinned = join_lookup(counted.where(crowded), able, ["node"], "left_semi")
+        left = counted.where(~crowded).unionByName(thinned).select(*pools.columns)
+        counted = _with_block_counts(stored(left, "pools"), settings).where(minor > 0)
+
+    is_small, draw = (minor == 1) & (major <= 1), F.xxhash64("node")
+    own_block = F.when(is_major, minor + F.pmod(draw, major)).otherwise(F.pmod(draw, minor))
+    blocks_met = F.when(is_small | is_major, minor).otherwise(minor + major)
+    placed = counted.withColumn("block", F.when(is_small, 0).otherwise(own_block))
+    placed = placed.withColumn("met", F.explode(F.sequence(F.lit(0), blocks_met - 1)))
+    tile = F.struct(F.least("block", "met"), F.greatest("block", "met")).alias("tile")
+    alone = (F.col("block") == F.col("met")).alias("alone")
+    return placed.select("pool", "node", "component", "block", tile, alone)
+
+
+def _link_nodes(nodes: DataFrame, all_texts: DataFrame, settings: MinHash) -> DataFrame:
     """One star per component of the nodes, as :func:`connected_stars` gives them."""
     members = stored(_bucket_members(nodes, settings), "members")
-    met = stored(members.select("node").distinct(), "met")
-    signatures = join_lookup(nodes.select("node", "signature"), met, ["node"], "left_semi")
-    signatures = stored(signatures, "signatures")
-
-    partners = _PIVOTS_PER_NODE
-    candidates = _best_candidates(_pivot_candidates(members, signatures, settings), partners)
-    stars = connected_stars(_confirmed(candidates, texts, settings))
-
-    members = _open_members(members, stars)
-    if not members.where(F.col("outside") > settings.block_rows).isEmpty():
-        members = _open_members(_without_loners(members, texts, settings), stars)
-    while True:
-        partners *= _PARTNER_GROWTH
-        tiled = _tile_candidates(members, signatures, partners, settings)
-        candidates = _best_candidates(tiled, partners)
-        most = candidates.agg(F.max("rank")).first()[0] or 0
-        if most and not (links := _confirmed(candidates, texts, settings)).isEmpty():
-            stars = connected_stars(stars.unionByName(links))
-        if most < partners:
-            return stars
-        members = _open_members(members, stars)
+    nearest = members.groupBy("node").agg(
+        F.min("pivot").alias("pivot"),
+        F.max(F.col("pivot") == F.col("node")).alias("leads"),
+        F.max("weight").alias("weight"),
+    )
+    nearest = stored(nearest, "nearest")
+    wanted = join_lookup(all_texts, nearest.select("node"), ["node"], "left_semi")
+    texts = _sketched(wanted, ["node", "text"], settings).drop("n_shingles")
+    texts = stored(texts.dropDuplicates(["node", "fingerprint"]), "texts")
+
+    stars = connected_stars(_link(_first_tiles(nearest, settings), texts, settings))
+    remaining = _remaining_tiles(_open_pools(members, stars), texts, settings)
+    return connected_stars(stars.unionByName(_link(remaining, texts, settings)))
 
 
 def find_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -200,19 +193,20 @@ def find_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     texts under one id are one node, which is linked if any of them is. No input gives no rows.
     """
     rows = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
-    sketches = stored(rows.mapInArrow(partial(minhash.sketch, settings), _SKETCHES), "sketches")
+    sketches = stored(_sketched(rows, ["row_key"], settings), "sketches")
     doc_id = F.col("row_key.doc_id")
     linkable = sketches.where((F.col("n_shingles") > 0) & doc_id.isNotNull())
     nodes = linkable.groupBy("fingerprint").agg(
         F.min(doc_id).alias("node"),
         F.count("*").alias("copies"),
+        F.max("n_shingles").alias("n_shingles"),
         F.any_value("signature").alias("signature"),
     )
     nodes = stored(nodes, "nodes")
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), text_or_empty().alias("text"))
     stars = _link_nodes(nodes, texts, settings).withColumnRenamed("high", "node")
 
-    labelled = join_lookup(nodes.drop("signature"), stars, ["node"], "left")
+    labelled = join_lookup(nodes.select("fingerprint", "node", "copies"), stars, ["node"], "left")
     grouped = labelled.where((F.col("copies") > 1) | F.col("low").isNotNull()).select(
         "fingerprint", "copies", F.coalesce("low", "node").alias("component")
     )
