@@ -1,13 +1,16 @@
 """A seasonal model of demand per pickup zone, and the forecasts made with it.
 
-The model is multiplicative. The city as a whole gets a level, a growth rate and effects of weekday
-and month; each zone then gets its own on top of these. A zone with few trips thus follows the
-city, and a busy one its own pattern. It is fitted on daily counts, so a window over a zone holds
-one row per day, whatever the zone's number of trips.
+The model is multiplicative. A zone's history is first cut where its demand stepped to another
+level, as when it opened or closed, and forecasts start from the last level. The city as a whole
+then gets a growth rate and effects of weekday and month, and each zone its own on top of these. A
+zone with few trips thus follows the city, and a busy one its own pattern. No count is changed or
+left out, but a day far from its neighbours has little weight.
+
+It is fitted on daily counts, so a window over a zone holds one row per day, whatever the zone's
+number of trips.
 """
 
 import datetime as dt
-import math
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -37,38 +40,94 @@ class _Spread:
 _CITY = _Spread(weekday=0.3, month=0.1, growth=0.2)
 _ZONES = _Spread(weekday=0.35, month=0.12, growth=0.15)
 
-# A zone that has just opened or closed must not be extrapolated at that pace.
-_MAX_YEARLY_GROWTH = 0.5
-
 _CALIBRATION_MONTHS = 6
+_NEIGHBOUR_DAYS = 7
+_EXACT = "decimal(38, 12)"
 
 
-def _without_spikes(counts: DataFrame, history: Span) -> DataFrame:
-    """Daily counts, held to about twice what the zone reaches on one day in a hundred.
+@dataclass(frozen=True)
+class Tuning:
+    """How the model treats odd days, steps and trends.
 
-    A fair, or a trip that was delivered a million times, says nothing about an ordinary day.
+    A day that is ``odd_day_deviations`` from the median of its neighbours has half the weight. The
+    history is cut up to ``steps`` times where the level changed by the factor ``step_ratio``, for
+    ``step_days`` or more, with the log-likelihood ratio ``step_evidence``. Beyond the history,
+    growth fades out over about ``trend_years``.
     """
-    busiest_first = Window.partitionBy(ZONE).orderBy(F.desc("trips"))
-    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    busy_day = F.nth_value("trips", math.ceil(history.days / 100)).over(all_days)
-    return counts.withColumn("trips", F.least("trips", 2 * F.coalesce(busy_day, F.lit(0)) + 10))
+
+    odd_day_deviations: float = 8.0
+    steps: int = 2
+    step_ratio: float = 1.75
+    step_days: int = 14
+    step_evidence: float = 15.0
+    trend_years: float = 2.0
+
+
+def _total(value: Column, *keys: Column | str) -> Column:
+    """The sum over a series. Adding in order of date makes reruns agree to the last digit."""
+    in_order = Window.partitionBy(*keys).orderBy("date")
+    return F.sum(value).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+
+
+def _with_weights(days: DataFrame, history: Span, tuning: Tuning) -> DataFrame:
+    """Add a Cauchy ``weight``: a fair, or a flood of copies, says little about other days."""
+    around = Window.partitionBy(ZONE).orderBy("date").rowsBetween(-_NEIGHBOUR_DAYS, _NEIGHBOUR_DAYS)
+    counts = F.sort_array(F.collect_list(F.when(history.holds_date(), F.col("trips"))).over(around))
+    median = F.get("around", (F.size("around") / 2).cast("int"))
+    deviation = F.sqrt(median + 1 + (median / 4) ** 2)
+    distance = (F.col("trips") - median) / (deviation * tuning.odd_day_deviations)
+    weight = F.when(history.holds_date(), 1 / (1 + distance**2)).otherwise(0.0)
+    return days.withColumn("around", counts).withColumn("weight", weight).drop("around")
+
+
+def _cut_at_step(days: DataFrame, history: Span, tuning: Tuning) -> DataFrame:
+    """Move ``era`` on from the clearest step inside each zone's last era, if there is one."""
+    zone, era = Window.partitionBy(ZONE), F.col("era")
+    earlier = zone.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("in_era", F.when(era == F.max(era).over(zone), F.col("weight")))
+    weight, trips = F.col("in_era"), F.col("in_era") * F.col("trips")
+    days = days.withColumns(
+        {
+            "trips_before": F.sum(trips).over(earlier),
+            "days_before": F.sum(weight).over(earlier),
+            "all_trips": _total(trips, ZONE),
+            "all_days": _total(weight, ZONE),
+        }
+    )
+    before = F.col("trips_before"), F.col("days_before")
+    whole = F.col("all_trips"), F.col("all_days")
+    after = F.greatest(whole[0] - before[0], F.lit(0.0)), whole[1] - before[1]
+
+    def likelihood(part: tuple[Column, Column]) -> Column:
+        return F.coalesce(part[0] * F.log(F.try_divide(*part)), F.lit(0.0))
+
+    evidence = likelihood(before) + likelihood(after) - likelihood(whole)
+    rates = F.try_divide(*before), F.try_divide(*after)
+    is_step = (
+        (F.greatest(*rates) >= tuning.step_ratio * F.least(*rates))
+        & (F.least(before[1], after[1]) >= tuning.step_days)
+        & (evidence >= tuning.step_evidence)
+        & history.holds_date()
+    )
+    step = F.max(F.when(is_step, F.struct(evidence, "date"))).over(zone)["date"]
+    moved = era + F.coalesce(F.col("date") >= step, F.lit(False)).cast("int")
+    return days.select(ZONE, "date", "trips", "weight", moved.alias("era"))
 
 
-def _fit_effects(days: DataFrame, by: list[str], history: Span, spread: _Spread) -> DataFrame:
-    """Multiply ``expected`` by the level, growth, weekday and month effects of each series.
+def _fit_effects(
+    days: DataFrame, by: list[str], history: Span, spread: _Spread, tuning: Tuning
+) -> DataFrame:
+    """Multiply ``expected`` by each era's level and by the growth, weekday and month effects.
 
     Each effect is the ratio of the trips seen to those expected so far, pulled towards one as a
-    Poisson count with a gamma prior would be. Only days of the history have a say.
+    Poisson count with a gamma prior would be. Days have a say by their ``weight``.
     """
-    seen = F.when(history.holds_date(), F.col("trips")).otherwise(0.0)
-    expected = F.when(history.holds_date(), F.col("expected")).otherwise(0.0)
-
-    def total(value: Column, *keys: Column) -> Column:
-        # Adding in order of date makes reruns agree to the last digit.
-        in_order = Window.partitionBy(*by, *keys).orderBy("date")
-        return F.sum(value).over(
-            in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        )
+    seen, expected = F.col("weight") * F.col("trips"), F.col("weight") * F.col("expected")
+
+    def total(value: Column, *keys: Column | str) -> Column:
+        return _total(value, *by, *keys)
 
     def scaled(frame: DataFrame, factor: Column) -> DataFrame:
         return frame.withColumn("expected", F.col("expected") * factor)
@@ -77,49 +136,64 @@ def _fit_effects(days: DataFrame, by: list[str], history: Span, spread: _Spread)
         prior = deviation**-2
         return (total(seen, key) + prior) / (total(expected, key) + prior)
 
-    level = F.coalesce(F.try_divide(total(seen), total(expected)), F.lit(0.0))
+    level = F.coalesce(F.try_divide(total(seen, "era"), total(expected, "era")), F.lit(0.0))
     month, weekday = F.month("date"), F.weekday("date")
 
     # Growth compares each month with the same month of other years, so the season cannot bias it.
     years = F.datediff("date", F.lit(history.last)) / 365.25
-    month_centre = F.try_divide(total(expected * years, month), total(expected, month))
-    days = scaled(days, level).withColumn("offset", F.coalesce(years - month_centre, F.lit(0.0)))
+    centre = F.try_divide(total(expected * years, month, "era"), total(expected, month, "era"))
+    days = scaled(days, level).withColumn("offset", F.coalesce(years - centre, F.lit(0.0)))
     offset = F.col("offset")
     growth = total(seen * offset) / (total(expected * offset * offset) + spread.growth**-2)
-    growth = F.greatest(F.lit(-_MAX_YEARLY_GROWTH), F.least(growth, F.lit(_MAX_YEARLY_GROWTH)))
-    days = scaled(scaled(days, F.exp(growth * years)), level).drop("offset")
+    fading = tuning.trend_years * (1 - F.exp(-years / tuning.trend_years))
+    days = scaled(days, F.exp(growth * F.when(years > 0, fading).otherwise(years)))
 
-    days = scaled(days, effect(weekday, spread.weekday))
+    days = scaled(scaled(days.drop("offset"), level), effect(weekday, spread.weekday))
     return scaled(days, effect(month, spread.month))
 
 
-def expected_demand(counts: DataFrame, history: Span, last_day: dt.date) -> DataFrame:
+def expected_demand(
+    counts: DataFrame, history: Span, last_day: dt.date, tuning: Tuning = Tuning()
+) -> DataFrame:
     """Each zone's ``expected`` trips on every day after the history, up to ``last_day``.
 
-    ``counts`` is ``series.zone_days``. It is read more than once, so pass a checkpoint.
+    ``counts`` is ``series.zone_days``.
     """
-    span = Span(history.first, last_day)
-    learned = _without_spikes(counts.where(history.holds_date()), history)
-    totals = learned.groupBy("date").agg(F.sum("trips").alias("trips"))
-    city = series.on_calendar(totals, span).withColumn("expected", F.lit(1.0))
-    city = _fit_effects(city, [], history, _CITY).select("date", "expected")
-
-    # The city's curve has one row per day of the span.
-    zones = series.fill_days(learned, span).join(F.broadcast(city), "date")
-    fitted = _fit_effects(zones, [ZONE], history, _ZONES)
+    days = series.fill_days(counts.where(history.holds_date()), Span(history.first, last_day))
+    days = _with_weights(days, history, tuning).withColumn("era", F.lit(0))
+    for _ in range(tuning.steps):
+        days = _cut_at_step(days, history, tuning)
+    weight, seen = F.col("weight"), F.col("weight") * F.col("trips")
+    level = F.try_divide(_total(seen, ZONE, "era"), _total(weight, ZONE, "era"))
+    days = checkpoint(days.withColumn("level", level))
+
+    # The city's curve is a factor on the zones' levels. It has one row per day of the span.
+    totals = days.groupBy("date").agg(
+        F.sum(seen.cast(_EXACT)).cast("double").alias("seen"),
+        F.sum((weight * F.col("level")).cast(_EXACT)).cast("double").alias("weight"),
+    )
+    ratio = F.coalesce(F.try_divide("seen", "weight"), F.lit(0.0))
+    city = totals.withColumns({"trips": ratio, "expected": F.lit(1.0), "era": F.lit(0)})
+    city = _fit_effects(city, [], history, _CITY, tuning).select("date", "expected")
+
+    fitted = _fit_effects(days.join(F.broadcast(city), "date"), [ZONE], history, _ZONES, tuning)
     return fitted.where(F.col("date") > history.last).select(ZONE, "date", "expected")
 
 
-def _beside_actual(counts: DataFrame, history: Span, last_day: dt.date) -> DataFrame:
+def _beside_actual(
+    counts: DataFrame, history: Span, last_day: dt.date, tuning: Tuning
+) -> DataFrame:
     actual = counts.where(F.col("date") > history.last).select(ZONE, "date", "trips")
-    forecast = expected_demand(counts, history, last_day)
+    forecast = expected_demand(counts, history, last_day, tuning)
     return forecast.join(actual, [ZONE, "date"], "left").fillna({"trips": 0})
 
 
-def forecast_zone_demand(trips: DataFrame, history: Span, last_day: dt.date) -> DataFrame:
+def forecast_zone_demand(
+    trips: DataFrame, history: Span, last_day: dt.date, tuning: Tuning = Tuning()
+) -> DataFrame:
     """Forecast each day after the history up to ``last_day``, beside what really happened."""
     counts = checkpoint(series.zone_days(series.picked_up_in(trips, Span(history.first, last_day))))
-    return _beside_actual(counts, history, last_day).select(
+    return _beside_actual(counts, history, last_day, tuning).select(
         ZONE,
         F.col("date").alias("forecast_date"),
         F.col("trips").alias("actual_trips"),
@@ -146,14 +220,14 @@ def _by_month(days: DataFrame, *measures: str) -> DataFrame:
     )
 
 
-def _model_error(counts: DataFrame, history: Span) -> DataFrame:
+def _model_error(counts: DataFrame, history: Span, tuning: Tuning) -> DataFrame:
     """Per series, the relative variance of monthly forecasts beyond what chance alone explains.
 
     It is measured by forecasting the history's last months from the months before them. Those
     are few, so a zone's own figure is averaged with that of all zones.
     """
     earlier = Span(history.first, _month_end(history.last, -_CALIBRATION_MONTHS))
-    months = _by_month(_beside_actual(counts, earlier, history.last), "trips", "expected")
+    months = _by_month(_beside_actual(counts, earlier, history.last, tuning), "trips", "expected")
     expected, miss = F.col("expected"), F.col("trips") - F.col("expected")
     errors = months.groupBy("series").agg(
         F.sum(miss * miss - expected).alias("excess"), F.sum(expected * expected).alias("scale")
@@ -173,7 +247,11 @@ def _model_error(counts: DataFrame, history: Span) -> DataFrame:
 
 
 def monthly_outlook(
-    trips: DataFrame, history: Span, months: int = 12, coverage: float = 0.9
+    trips: DataFrame,
+    history: Span,
+    months: int = 12,
+    coverage: float = 0.9,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Trips and revenue for the months after the history, per zone and overall, with intervals.
 
@@ -194,7 +272,7 @@ def monthly_outlook(
     )
     expected = F.col("expected")
     days = (
-        expected_demand(counts, history, _month_end(history.last, months))
+        expected_demand(counts, history, _month_end(history.last, months), tuning)
         .join(per_trip, ZONE)
         .withColumns({"revenue": expected * F.col("paid"), "chance": expected * F.col("square")})
     )
@@ -214,7 +292,7 @@ def monthly_outlook(
 
     return (
         _by_month(days, "expected", "revenue", "chance")
-        .join(_model_error(counts, history), "series", "left")
+        .join(_model_error(counts, history, tuning), "series", "left")
         .select(
             F.col("series.kind").alias("series"),
             F.col("series")[ZONE].alias(ZONE),

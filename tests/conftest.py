@@ -5,6 +5,7 @@ import pytest
 from meterlake.operators.joins import BROADCAST_BYTES
 from meterlake.plans.refresh import Lake
 from meterlake.runtime import build_session
+from tests.support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +23,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root(), "sf0.01")
 
 
 @pytest.fixture

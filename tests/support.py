@@ -3,12 +3,14 @@
 import datetime as dt
 import io
 import math
+import os
 import random
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterlake.functions.lake_keys import landing_key
@@ -19,6 +21,12 @@ NAN, INF = math.nan, math.inf
 JANUARY, FEBRUARY, MARCH = (landing_key(2024, month) for month in (1, 2, 3))
 
 
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.environ["TEST_DATA_DIR"]
+
+
 def at(text):
     return dt.datetime.fromisoformat(text)
 

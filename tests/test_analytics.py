@@ -16,7 +16,18 @@ from meterlake.queries import dashboards
 from meterlake.queries.periods import HISTORY
 from meterlake.sources.tables import read_table
 from tests import awkward_tables
-from tests.support import assert_rows, at, data_folder, frame, numbered, records, rows, trip, values
+from tests.support import (
+    assert_rows,
+    at,
+    data_folder,
+    data_root,
+    frame,
+    numbered,
+    records,
+    rows,
+    trip,
+    values,
+)
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -40,7 +51,7 @@ class Data:
 @pytest.fixture(scope="module")
 def datasets(spark, sample_dir, tmp_path_factory):
     awkward = data_folder(tmp_path_factory.mktemp("awkward"), trips=awkward_tables.trips())
-    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    small = os.path.join(data_root(), "sf0.001")
     return {
         name: Data(spark, folder)
         for name, folder in (("sample", sample_dir), ("small", small), ("awkward", awkward))
@@ -243,6 +254,17 @@ def test_one_enormous_day_does_not_sway_the_demand_forecast(spark):
     assert values(forecast, "forecast_trips") == pytest.approx([5] * 14, rel=0.15)
 
 
+def test_the_demand_forecast_follows_zones_that_open_grow_and_close(spark):
+    learning, step = Span(HISTORY.first, dt.date(2024, 11, 30)), dt.date(2024, 9, 1)
+    levels = {1: (0, 1000), 2: (100, 300), 3: (200, 0), 4: (50, 50)}
+    days = [learning.first + dt.timedelta(days=n) for n in range(learning.days)]
+    counts = [(zone, day, level[day >= step]) for zone, level in levels.items() for day in days]
+    counts = spark.createDataFrame(counts, "pulocationid long, date date, trips long")
+    forecast = forecasts.expected_demand(counts.where("trips > 0"), learning, HISTORY.last)
+    for zone, _, expected in rows(forecast):
+        assert expected == pytest.approx(levels[zone][1], rel=0.05, abs=0.5)
+
+
 def test_the_outlook_holds_held_out_months_within_its_intervals(spark, datasets):
     sample = datasets["sample"]
     trips = complete_trips(read_table(spark, sample.folder, "trips"))
