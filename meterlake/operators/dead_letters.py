@@ -63,9 +63,13 @@ def failure_causes(letters: DataFrame) -> DataFrame:
     """The letters of each stage grouped by their error with every number masked.
 
     Errors differ mostly in times, sizes and row numbers. Without those, a few causes are left,
-    and their counts show which is worth fixing first.
+    and their counts show which is worth fixing first. A trace is known by its last line, which
+    names the error. Messages that could not be parsed are one cause.
     """
-    cause = F.regexp_replace("error_message", "[0-9]+", "#").alias("cause")
+    last_line = F.substring_index(F.rtrim("error_message", F.lit(" \t\r\n")), "\n", -1)
+    masked = F.regexp_replace(F.trim(last_line), "[0-9]+", "#")
+    cause = F.when(F.col("stage") == "unparsed", "not a known message").otherwise(masked)
+    cause = cause.alias("cause")
     return letters.groupBy("stage", cause).agg(
         F.count("*").alias("letters"),
         F.count_distinct("source_key").alias("files"),

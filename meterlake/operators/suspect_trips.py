@@ -16,21 +16,12 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     """The first row of every set of equal trips, with its number of ``copies`` and ``files``.
 
     Trips are equal if all their data columns are, with null equal to null and NaN to NaN.
-    Counting fingerprints finds the few rows that may have a copy, and only those are grouped by
-    their full values, so a fingerprint collision changes nothing.
+    The trips are scanned once, and copies are already merged on the map side, so a trip that was
+    delivered a billion times loads no task more than another.
     """
     values = [column(name) for name in data_columns(trips)]
-    printed = trips.withColumn("_print", F.xxhash64(*values))
-    shared = printed.groupBy("_print").agg(F.count("*").alias("_shared")).where("_shared > 1")
-    marked = join_lookup(printed, checkpoint(shared), ["_print"], "left", frequency="_shared")
-
-    one = F.lit(1).cast("long")
-    singles = marked.where(F.col("_shared").isNull()).select(
-        *LINEAGE, *values, one.alias("copies"), one.alias("files")
-    )
-    firsts = (
-        marked.where(F.col("_shared").isNotNull())
-        .groupBy(*values, "source_key")
+    return (
+        trips.groupBy(*values, "source_key")
         .agg(F.min("row_pos").alias("row_pos"), F.count("*").alias("copies"))
         .groupBy(*values)
         .agg(
@@ -40,7 +31,6 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
         )
         .select("_first.*", *values, "copies", "files")
     )
-    return singles.unionByName(firsts)
 
 
 def repeat_report(distinct: DataFrame) -> DataFrame:

@@ -152,7 +152,10 @@ def test_the_retry_list(spark, data_dir):
 def test_causes_are_errors_without_their_numbers(spark, data_dir):
     causes = defaultdict(list)
     for _, stage, key, error, sent_at in letters(data_dir):
-        causes[stage, re.sub("[0-9]+", "#", error)].append((key, sent_at))
+        cause = re.sub("[0-9]+", "#", error.rstrip(" \t\r\n").split("\n")[-1].strip(" "))
+        causes[
+            stage, "not a known message" if stage == "unparsed" else cause
+        ].append((key, sent_at))
     expected = []
     for cause, found in causes.items():
         keys, times = zip(*found)
