@@ -7,7 +7,16 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from meterlake.plans import database_export, fleet, gold, ingest, refresh, silver, warehouse_load
+from meterlake.plans import (
+    compaction,
+    database_export,
+    fleet,
+    gold,
+    ingest,
+    refresh,
+    silver,
+    warehouse_load,
+)
 from meterlake.plans.refresh import Lake
 from meterlake.queries.catalog import all_queries
 from meterlake.runtime import build_session
@@ -36,6 +45,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder of the published monthly files"},
     "--months": {"type": _months, "default": range(1, 13), "help": "for example 1-8"},
     "--scope": {"choices": gold.SCOPES, "default": "all", "help": "which files gold covers"},
+    "--max-rows": {"type": int, "default": compaction.MAX_FILE_ROWS, "help": "per file"},
     "--files": {"required": True, "help": "folder of the files to take in"},
     "--repair": {"action": "store_true", "help": "also salvage the files that lack columns"},
     "--warehouse": {"help": "folder for the warehouse tables' data"},
@@ -74,7 +84,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a year of silver from bronze."""
+    """Replace a year's monthly trips in silver from bronze."""
     lake = Lake(spark, args.lake)
     _show_failures(
         silver.cleanse_year(spark, lake.bronze, lake.silver, args.year, lake.dead_letters)
@@ -82,7 +92,7 @@ def _cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a year of silver from a folder of small, uneven files."""
+    """Replace a year's fleet trips in silver from a folder of small, uneven files."""
     lake, files = Lake(spark, args.lake), packed_files.read_folder(spark, args.files)
     report = fleet.triage_files(files, lake.silver, args.year, lake.dead_letters)
     report.groupBy("status").count().show()
@@ -91,6 +101,12 @@ def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
         repairs.groupBy("outcome", "fix").count().show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite silver's small files into large ones."""
+    folders = compaction.compact_silver(spark, Lake(spark, args.lake).silver, args.max_rows)
+    print(f"compacted: {folders} folders")
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the gold tables of a year's silver."""
     lake = Lake(spark, args.lake)
@@ -131,6 +147,7 @@ _COMMANDS = {
     "ingest": (_ingest, "--lake --year --source --months"),
     "cleanse": (_cleanse, "--lake --year"),
     "triage": (_triage, "--lake --year --files --repair"),
+    "compact": (_compact, "--lake --max-rows"),
     "gold": (_gold, "--lake --year --scope"),
     "load": (_load, "--files --warehouse --database --rebuild"),
     "export": (_export, "--lake --year --url --properties --no-infinity --once"),

@@ -1,7 +1,8 @@
 """Recovering charges from trips whose file came without them.
 
 A trip's total is the sum of its charges, so what the known charges leave over belongs to the
-absent ones. Nothing is guessed: a trip whose remainder has no single explanation stays unrepaired.
+absent ones. But totals don't always add up, so a remainder is accepted only if it has the trip's
+sign and, for a charge with a tariff, is one of its amounts. Any other trip stays unrepaired.
 """
 
 import itertools
@@ -17,6 +18,7 @@ from meterlake.schemas import CHARGE_COLUMNS
 
 # Fees that are either not charged at all or charged at a fixed tariff.
 FLAT_FEES = {"congestion_surcharge": 2.5, "airport_fee": 1.75}
+TARIFFS = FLAT_FEES | {"mta_tax": 0.5, "improvement_surcharge": 1.0}
 
 
 def _added(amounts: list[Column]) -> Column:
@@ -27,7 +29,7 @@ def derive_absent_amounts(trips: DataFrame) -> DataFrame:
     """Fill in null amounts where the other amounts determine them, and name the ``fix``.
 
     - ``total_from_charges``: only the total is absent.
-    - ``charge_from_total``: exactly one charge is absent and gets the remainder.
+    - ``charge_from_total``: exactly one charge is absent and the remainder is plausible for it.
     - ``fees_from_tariff``: only the flat fees are absent, and exactly one combination of their
       tariffs makes up the remainder.
 
@@ -49,15 +51,19 @@ def derive_absent_amounts(trips: DataFrame) -> DataFrame:
             for tariffs in itertools.product(*((0.0, tariff) for tariff in FLAT_FEES.values()))
         )
     )
+    on_tariff = all_of(
+        F.col(name).isNotNull() | F.abs(rest).isin(0.0, tariff) for name, tariff in TARIFFS.items()
+    )
+    plausible = (absent == 1) & (rest * total >= 0) & (F.abs(rest) <= F.abs(total)) & on_tariff
     fix = (
         F.when(total.isNull() & (absent == 0), "total_from_charges")
-        .when(total.isNotNull() & (absent == 1), "charge_from_total")
+        .when(plausible, "charge_from_total")
         .when(F.col("_fees").isNotNull(), "fees_from_tariff")
     )
 
     def filled(name: str) -> Column:
         by_tariff = [F.col("_fees")[name]] if name in FLAT_FEES else []
-        return F.coalesce(name, F.when(absent == 1, rest), *by_tariff)
+        return F.coalesce(name, F.when(plausible, rest), *by_tariff)
 
     amounts = {name: filled(name) for name in CHARGE_COLUMNS}
     amounts["total_amount"] = F.coalesce(total, F.when(absent == 0, F.round(known, 2)))

@@ -15,6 +15,7 @@ from meterlake.schemas import (
     ZONE_FACT,
     GoldTable,
 )
+from meterlake.sources import layers
 from meterlake.sources.dead_letter_table import SILVER, DeadLetterTable
 from meterlake.sources.files import write_table
 from meterlake.sources.gold_exports import write_export
@@ -47,18 +48,25 @@ def export_gold(trips: DataFrame, gold_root: str, per_file: bool = False) -> Non
     run_together(trips.sparkSession, export, GOLD_TABLES)
 
 
+def last_file(silver: TripFiles) -> str | None:
+    """The last key among the files that went into silver, whether or not they left a row."""
+    keys = [facts.last_file_key(silver.read()), *layers.last_files(silver.folder, silver.year)]
+    return max(filter(None, keys), default=None)
+
+
 def build_gold(
     spark: SparkSession,
     silver_root: str,
     gold_root: str,
-    year: int,
+    year: int | None,
     dead_letters: DeadLetterTable,
     scope: Scope = "all",
 ) -> Mapping[str, str]:
-    """Export the two facts and the two dimensions of a year's silver trips.
+    """Export the two facts and the two dimensions of a year's silver trips, or of all years'.
 
     ``scope`` is ``all`` for figures over all files, ``per_file`` for each file's own figures
     under a leading ``source_key``, or ``last_file`` for those of the file whose key sorts last.
+    That file is chosen before cleansing, so if it had no complete row the exports are empty.
     A file that is unreadable or lacks a core column gets a dead letter and is returned.
     """
     if scope not in SCOPES:
@@ -67,7 +75,7 @@ def build_gold(
     def export(files: TripFiles) -> None:
         trips = files.read()
         if scope == "last_file":
-            trips = trips.where(F.col("source_key") == F.lit(facts.last_file_key(trips)))
+            trips = trips.where(F.col("source_key") == F.lit(last_file(files)))
         export_gold(trips, gold_root, per_file=scope == "per_file")
 
     failures = TripFiles.of_year(spark, silver_root, year).process(export)

@@ -1,10 +1,10 @@
 """The monthly job: from the published files through bronze, silver and gold to the warehouse."""
 
-import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.functions.dates import utc_now
 from meterlake.operators.monitoring import FAILED, SUCCEEDED
@@ -13,10 +13,10 @@ from meterlake.plans.ingest import ingest_months
 from meterlake.plans.silver import cleanse_year
 from meterlake.plans.warehouse_load import publish_gold
 from meterlake.schemas import STAGES
-from meterlake.sources import layers
 from meterlake.sources.dead_letter_table import WORKFLOW, DeadLetterTable
 from meterlake.sources.files import Folder
 from meterlake.sources.run_log import Attempt, RunLog
+from meterlake.sources.trip_files import year_listing
 from meterlake.sources.warehouse import Warehouse
 
 INGEST, CLEANSE, GOLD, LOAD = STAGES
@@ -61,6 +61,9 @@ def refresh(
 ) -> list[str]:
     """Run ingest, cleansing, gold and the warehouse load in turn; return the stages that ran.
 
+    Only this year's files are landed and cleansed. Gold and the warehouse are built from all of
+    silver, so they keep the other years and origins.
+
     Without a ``warehouse`` the run ends with gold. A month or file that fails gets a dead letter
     and the run goes on. A stage that fails is logged, gets a dead letter and ends the run with its
     error. ``stop_after`` ends the run early on purpose, leaving it unfinished.
@@ -69,11 +72,15 @@ def refresh(
     that succeeded is not repeated unless bronze has changed since. After a finished run a new one
     starts, which rebuilds silver, gold and the warehouse to the same rows.
     """
+    if warehouse and scope == "per_file":
+        raise ValueError(
+            "Figures per file would repeat the warehouse's keys; choose another scope."
+        )
     spark, letters = lake.spark, lake.dead_letters
     actions = {
         INGEST: lambda: ingest_months(spark, source, lake.bronze, year, months, letters),
         CLEANSE: lambda: cleanse_year(spark, lake.bronze, lake.silver, year, letters),
-        GOLD: lambda: build_gold(spark, lake.silver, lake.gold, year, letters, scope),
+        GOLD: lambda: build_gold(spark, lake.silver, lake.gold, None, letters, scope),
         LOAD: lambda: publish_gold(lake.gold, warehouse),
     }
     stages = STAGES if warehouse else STAGES[:-1]
@@ -93,8 +100,9 @@ def refresh(
 
 
 def _bronze_fingerprint(lake: Lake, year: int, scope: Scope) -> str:
-    keys = layers.year_file_keys(Folder(lake.spark, lake.bronze), year)
-    return hashlib.sha256("\n".join([str(year), scope, *keys]).encode()).hexdigest()
+    files = year_listing(Folder(lake.spark, lake.bronze), year)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("key", "size"))).first()
+    return f"{year} {scope} {count} {digest}"
 
 
 @dataclass

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions import lake_keys
+from meterlake.operators import feed
 from meterlake.operators.cleansing import complete_trips, incomplete_trips
+from meterlake.operators.facts import last_file_key
 from meterlake.operators.suspect_trips import distinct_trips
+from meterlake.runtime import checkpoint, small_frame
+from meterlake.schemas import CORE_COLUMNS, PICKUP, TRIP_FEED, TRIPS
 from meterlake.sources import layers
 from meterlake.sources.dead_letter_table import BRONZE, DeadLetterTable
-from meterlake.sources.files import write_table
+from meterlake.sources.files import Folder, write_table
 from meterlake.sources.trip_files import TripFiles
 
 
@@ -25,17 +29,37 @@ def cleanse_year(
 
     The rows go from scan to write without a shuffle. A file that is unreadable or lacks a core
     column gets a dead letter while the others go on; these files are returned with their errors.
-    A bronze root that cannot be listed fails the job.
+    So is a file that loses rows because a value doesn't fit its column. A bronze root that cannot
+    be listed fails the job. Trips of other origins stay in silver.
     """
 
     def cleanse(files: TripFiles) -> None:
         layers.replace_year(files.read(complete_only=True), silver_root, year)
+        layers.note_last_file(Folder(spark, silver_root), year, last_file_key(files.read()))
 
     failures = TripFiles.of_year(spark, bronze_root, year).process(cleanse)
     dead_letters.record(BRONZE, failures)
     return failures
 
 
+def load_feed(messages: DataFrame, silver_root: str, quarantine_path: str) -> None:
+    """Replace the feed's trips in silver by those of the messages, and quarantine the others.
+
+    A message counts once per id, which becomes its ``row_pos``. Its trip goes to the folder of its
+    pickup month, with null in the columns that the feed doesn't carry.
+    """
+    once = messages.select(*TRIP_FEED.names).dropDuplicates(["message_id"])
+    accepted = F.col("status") == feed.ACCEPTED
+    parsed = feed.parse_messages(once).withColumn("payload", F.when(~accepted, F.col("payload")))
+    parsed = checkpoint(parsed)
+    key_format = f"{lake_keys.MONTH_FOLDER_FORMAT}{layers.FEED}{lake_keys.PARQUET_SUFFIX}"
+    key = F.format_string(key_format, F.year(PICKUP), F.month(PICKUP)).alias("source_key")
+    trips = parsed.where(accepted).select(key, F.col("message_id").alias("row_pos"), *CORE_COLUMNS)
+    standard = small_frame(messages.sparkSession, [], TRIPS)
+    layers.replace_year(standard.unionByName(trips, True), silver_root, None, layers.FEED)
+    write_table(parsed.where(~accepted).select(*TRIP_FEED.names, "status"), quarantine_path)
+
+
 def replace_silver_months(corrected: DataFrame, silver_root: str) -> None:
     """Replace the months that the corrected files belong to, and only those, by their rows.
 

@@ -7,11 +7,15 @@ from meterlake.functions import lake_keys
 from meterlake.operators import dimensions, facts
 from meterlake.operators.cleansing import complete_trips
 from meterlake.plans import gold, incremental
+from meterlake.plans.refresh import Lake
+from meterlake.plans.silver import cleanse_year
 from meterlake.queries.periods import YEAR
 from meterlake.runtime import scratch_folder
 from meterlake.schemas import ZONE_FACT
+from meterlake.sources import layers
+from meterlake.sources.files import Folder
 from meterlake.sources.gold_exports import read_export
-from meterlake.sources.tables import read_table
+from meterlake.sources.tables import read_table, table_path
 
 
 def monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +53,12 @@ def gold_last_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is what gold would hold if every file's results overwrote those of the file before.
     """
-    trips = read_table(spark, data_dir, "trips").where(lake_keys.in_scope(YEAR))
-    key = F.lit(facts.last_file_key(trips)).cast("string")
-    gold_root = scratch_folder(spark, "gold")
-    gold.export_gold(complete_trips(trips.where(F.col("source_key") == key)), gold_root)
-    return read_export(spark, gold_root, ZONE_FACT).select(key.alias("source_key"), "*")
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    cleanse_year(spark, table_path(data_dir, "trips"), lake.silver, YEAR, lake.dead_letters)
+    gold.build_gold(spark, lake.silver, lake.gold, YEAR, lake.dead_letters, scope="last_file")
+    key = max(layers.last_files(Folder(spark, lake.silver), YEAR), default=None)
+    zones = read_export(spark, lake.gold, ZONE_FACT)
+    return zones.select(F.lit(key).cast("string").alias("source_key"), "*")
 
 
 def trip_fact_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:

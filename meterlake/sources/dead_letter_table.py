@@ -29,23 +29,25 @@ class DeadLetterTable:
     spark: SparkSession
     path: str
 
-    def record(self, stage: str, errors: Mapping[str | None, str]) -> None:
+    def record(
+        self, stage: str, errors: Mapping[str | None, str], sending: str | None = None
+    ) -> None:
         """Append a letter for each key and its error."""
         if errors:
-            self.record_all(stage, small_frame(self.spark, errors.items(), _FAILURES).coalesce(1))
+            failures = small_frame(self.spark, errors.items(), _FAILURES).coalesce(1)
+            self.record_all(stage, failures, sending)
 
-    def record_all(self, stage: str, failures: DataFrame) -> None:
-        """Append a letter for each row of ``source_key`` and ``error_message``."""
-        sending = F.lit(uuid.uuid4().hex)
-        self._append(
-            failures.withColumns(
-                {
-                    "message_id": F.md5(F.concat_ws("/", sending, "source_key")),
-                    "stage": F.lit(stage),
-                    "failed_at": timestamp_literal(utc_now()),
-                }
-            )
+    def record_all(self, stage: str, failures: DataFrame, sending: str | None = None) -> None:
+        """Append a letter for each row of ``source_key`` and ``error_message``.
+
+        Calls that name the same ``sending`` store one letter per key between them.
+        """
+        message_id = F.md5(F.concat_ws("/", F.lit(sending or uuid.uuid4().hex), "source_key"))
+        failed_at = timestamp_literal(utc_now())
+        letters = failures.withColumns(
+            {"message_id": message_id, "stage": F.lit(stage), "failed_at": failed_at}
         )
+        (self.add_new if sending else self._append)(letters)
 
     def add_new(self, letters: DataFrame) -> None:
         """Append the letters whose ``message_id`` the table doesn't hold yet."""

@@ -16,6 +16,7 @@ from meterlake.runtime import scratch_folder, small_frame
 from meterlake.schemas import STRING, schema_of
 
 SUCCESS_MARKER = "_SUCCESS"
+FOREVER = "36500d"
 
 
 def literal_path(path: str) -> str:
@@ -67,6 +68,14 @@ class Folder:
     def has_content(self, key: str) -> bool:
         return self.exists(key) and self.file_size(key) > 0
 
+    def read_mark(self, key: str) -> str:
+        """The text of a marker file."""
+        stream = self._fs.open(self._located(key))
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def matching(self, pattern: str) -> list[str]:
         """The keys that match a glob, hidden ones included."""
         found = self._fs.globStatus(self._path_type(f"{literal_path(self.path)}/{pattern}")) or []
@@ -130,10 +139,12 @@ def append_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     rows.write.mode("append").options(**own_attempt()).partitionBy(*partition_by).parquet(path)
 
 
-def overwrite_partitions(rows: DataFrame, root: str, partition_by: tuple[str, ...]) -> None:
+def overwrite_partitions(
+    rows: DataFrame, root: str, partition_by: tuple[str, ...], **options: int
+) -> None:
     """Replace just the partitions that the rows fall in, and only once all tasks are done."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(root)
+    writer.options(**options).partitionBy(*partition_by).parquet(root)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -149,7 +160,7 @@ def stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
     A backlog is worked off a terabyte at a time, so that a stop loses little. Files are remembered
     for good, since a copied file may arrive with an old modification time.
     """
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=2**40, maxFileAge="36500d")
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=2**40, maxFileAge=FOREVER)
 
 
 @contextmanager

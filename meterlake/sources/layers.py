@@ -2,8 +2,10 @@
 
 Both are Parquet under ``year=YYYY/month=MM/``, after the month of the file that delivered the
 rows. In bronze each landed file has a folder ``file=<name>/`` of its own inside its month, which
-counts only once it holds a success marker. In silver a year has a marker that is filled while its
-months are being replaced, and stays so if the job stops.
+counts only once it holds a success marker. In silver each origin of trips has a folder
+``origin=<name>/`` inside the month, so that loading one origin never touches another. A marker
+under ``_unfinished/`` is filled while such folders are being replaced, and stays so if the job
+stops; every reader refuses what it covers.
 """
 
 from collections.abc import Collection, Iterable, Iterator
@@ -14,21 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions import lake_keys
-from meterlake.runtime import small_frame
+from meterlake.runtime import observed, small_frame
 from meterlake.schemas import BIGINT, DOUBLE, STRING, TRIPS
-from meterlake.sources.files import (
-    SUCCESS_MARKER,
-    Folder,
-    append_table,
-    overwrite_partitions,
-    read_parquet_or_empty,
-)
+from meterlake.sources.files import SUCCESS_MARKER, Folder, literal_path, overwrite_partitions
+
+MONTHLY, FLEET, REPAIRED, FEED = "monthly", "fleet", "repaired", "feed"
 
 MONTH_PARTITIONS = ("year", "month")
-_FILE_PARTITION = "file"
-_UNKNOWN = "unknown"
-_SINK_LOG = "_spark_metadata"
-_UNFINISHED = "_unfinished"
+ORIGIN_PARTITIONS = (*MONTH_PARTITIONS, "origin")
+_FILE_PARTITION, _BATCH_PARTITION = "file", "batch"
+_FOLDER_COLUMNS = (*ORIGIN_PARTITIONS, _FILE_PARTITION, _BATCH_PARTITION)
+_UNKNOWN, _ALL = "unknown", "all"
+_UNFINISHED, _LAST_FILE = "_unfinished", "_last_file"
 
 
 def common_type(kinds: Collection[T.DataType]) -> T.DataType:
@@ -42,7 +41,7 @@ def common_type(kinds: Collection[T.DataType]) -> T.DataType:
 
 def with_month_partitions(trips: DataFrame) -> DataFrame:
     """Add the folder columns. A data column of the same name is kept as ``source_<name>``."""
-    taken = [name for name in trips.columns if name.lower() in (*MONTH_PARTITIONS, _FILE_PARTITION)]
+    taken = [name for name in trips.columns if name.lower() in _FOLDER_COLUMNS]
     year = F.nullif(F.regexp_extract("source_key", r"\Ayear=([0-9]{4})/", 1), F.lit(""))
     return trips.withColumnsRenamed({name: f"source_{name}" for name in taken}).withColumns(
         {
@@ -58,48 +57,92 @@ def _overwrite_folders(rows: DataFrame, root: str, partitions: tuple[str, ...])
     The folders are noted during the write, which saves a pass over the rows.
     """
     written = Observation()
-    observed = rows.observe(written, F.collect_set(F.concat_ws("/", *partitions)).alias("values"))
-    overwrite_partitions(observed, root, partitions)
+    noted = rows.observe(written, F.collect_set(F.concat_ws("/", *partitions)).alias("values"))
+    overwrite_partitions(noted, root, partitions)
     template = "".join(f"{name}={{}}/" for name in partitions)
-    return {template.format(*values.split("/")) for values in written.get["values"]}
+    return {template.format(*values.split("/")) for values in observed(written).get("values", ())}
+
+
+def marker(origin: str, year: int | str = _ALL, month: str = _ALL) -> str:
+    """The key of the marker for an origin's month, year or all years."""
+    return f"{_UNFINISHED}/{origin}.{year}.{month}"
+
+
+def open_markers(layer: Folder, origin: str = "*", year: int | str = "*") -> list[str]:
+    """The markers that are filled and cover some of this origin and year."""
+    found = {*layer.matching(marker(origin, year, "*")), *layer.matching(marker(origin))}
+    return sorted(filter(layer.has_content, found))
+
+
+def require_finished(layer: Folder, origin: str = "*", year: int | str = "*") -> None:
+    if stopped := open_markers(layer, origin, year):
+        parts = ", ".join(key.partition("/")[2] for key in stopped)
+        raise RuntimeError(
+            f"The last write of {parts} to {layer.path} didn't finish; run it again."
+        )
 
 
 @contextmanager
-def _marked_unfinished(layer: Folder, years: Collection[int | str]) -> Iterator[None]:
-    """Months are swapped one by one, so readers must keep off a year until all of them are."""
-    for year in years:
-        layer.mark(f"{_UNFINISHED}/{year}", b"unfinished")
+def marked_unfinished(
+    layer: Folder, markers: Collection[str], note: bytes = b"replacing"
+) -> Iterator[None]:
+    """Folders are swapped one by one, so readers must keep off them until all of them are."""
+    for key in markers:
+        layer.mark(key, note)
     yield
-    for year in years:
-        layer.mark(f"{_UNFINISHED}/{year}")
+    for key in markers:
+        layer.mark(key)
+
+
+def with_origin_partitions(trips: DataFrame, origin: str) -> DataFrame:
+    return with_month_partitions(trips).withColumn("origin", F.lit(origin))
 
 
-def _replace_folders(trips: DataFrame, layer: Folder, month_folders: Iterable[str]) -> None:
+def _replace_folders(trips: DataFrame, layer: Folder, origin: str, folders: Iterable[str]) -> None:
     """Spark only replaces folders that get new rows; the others are overwritten with no rows."""
-    written = _overwrite_folders(with_month_partitions(trips), layer.path, MONTH_PARTITIONS)
+    rows = with_origin_partitions(trips, origin)
+    written = _overwrite_folders(rows, layer.path, ORIGIN_PARTITIONS)
     nothing = small_frame(layer.spark, [], TRIPS)
-    for emptied in sorted(set(month_folders) - written):
+    for emptied in sorted(set(folders) - written):
         nothing.write.mode("overwrite").parquet(layer.path_of(emptied))
 
 
-def replace_months(trips: DataFrame, root: str, month_folders: Collection[str]) -> None:
-    """Make the trips the whole content of these month folders, leaving other months alone."""
+def replace_months(
+    trips: DataFrame, root: str, month_folders: Collection[str], origin: str = MONTHLY
+) -> None:
+    """Make the trips all that the origin has in these month folders, leaving others alone."""
     layer = Folder(trips.sparkSession, root)
-    years = {folder.partition("/")[0].removeprefix("year=") for folder in month_folders}
-    with _marked_unfinished(layer, years):
-        _replace_folders(trips, layer, month_folders)
+    months = [[part.partition("=")[2] for part in key.split("/")[:2]] for key in month_folders]
+    with marked_unfinished(layer, [marker(origin, *month) for month in months]):
+        _replace_folders(trips, layer, origin, [f"{key}origin={origin}/" for key in month_folders])
 
 
-def replace_year(trips: DataFrame, root: str, year: int) -> None:
-    """Make the trips, which all come from that year's files, the layer's whole year."""
+def replace_year(trips: DataFrame, root: str, year: int | None, origin: str = MONTHLY) -> None:
+    """Make the trips, which come from that year's files, all that the origin has in the year.
+
+    Without a year, all years are replaced. This also finishes any stopped write that it covers.
+    """
     layer = Folder(trips.sparkSession, root)
-    existing = [f"{key}/" for key in layer.matching(f"year={year}/month=*")]
-    with _marked_unfinished(layer, [year]):
-        _replace_folders(trips, layer, existing)
+    existing = [f"{key}/" for key in layer.matching(f"year={year or '*'}/month=*/origin={origin}")]
+    covered = layer.matching(marker(origin, year or "*", "*"))
+    with marked_unfinished(layer, {marker(origin, year or _ALL), *covered}):
+        _replace_folders(trips, layer, origin, existing)
 
 
-def append_trips(trips: DataFrame, root: str) -> None:
-    append_table(with_month_partitions(trips), root, MONTH_PARTITIONS)
+def replace_batch(trips: DataFrame, root: str, origin: str, batch: str) -> None:
+    """Add a stream's batch in folders of its own, which a replay of the batch overwrites."""
+    rows = with_origin_partitions(trips, origin).withColumn(_BATCH_PARTITION, F.lit(batch))
+    overwrite_partitions(rows, root, (*ORIGIN_PARTITIONS, _BATCH_PARTITION))
+
+
+def note_last_file(layer: Folder, year: int, key: str | None) -> None:
+    """Remember the last file that went into a year, since it may have left no row there."""
+    layer.mark(f"{_LAST_FILE}/{year}", (key or "").encode())
+
+
+def last_files(layer: Folder, year: int | None) -> list[str]:
+    keys = map(layer.read_mark, layer.matching(f"{_LAST_FILE}/{year or '*'}"))
+    return [key for key in keys if key]
 
 
 def landed_folder(landing_key: str) -> str:
@@ -120,36 +163,23 @@ def land_files(trips: DataFrame, bronze: Folder) -> None:
         bronze.mark(folder + SUCCESS_MARKER)
 
 
-def year_file_keys(layer: Folder, year: int) -> list[str]:
-    """The Parquet files to read for a year, leaving out what a stopped landing wrote.
+def year_folders(layer: Folder, year: int | None) -> list[str]:
+    """The folders to list for a year's files, or for those of all years.
 
-    A root without year folders is a flat archive, or a single file: any of it may hold rows of
-    the year, which are told by their ``source_key``. A root that doesn't exist is an error.
+    A root without year folders is a flat archive: any of it may hold rows of the year, which are
+    told by their ``source_key``. A root that doesn't exist, or a half-written year, is an error.
     """
     layer.require()
-    if layer.is_file():
-        return [""]
-    if layer.has_content(f"{_UNFINISHED}/{year}"):
-        raise RuntimeError(f"The last write of {year} to {layer.path} didn't finish; run it again.")
+    require_finished(layer, year=year or "*")
     if not layer.matching("year=*"):
-        return [key for key in layer.file_keys() if key.endswith(lake_keys.PARQUET_SUFFIX)]
-    if not layer.exists(f"year={year}"):
-        return []
-
-    # A streaming writer's log of committed files is only honoured when listing from the root.
-    listed = layer.file_keys("" if layer.exists(_SINK_LOG) else f"year={year}")
-    folders = {key: key.rpartition("/")[0] for key in listed if lake_keys.key_in_scope(year, key)}
-    unfinished = {
-        folder
-        for folder in set(folders.values())
-        if f"/{_FILE_PARTITION}=" in folder and not layer.exists(f"{folder}/{SUCCESS_MARKER}")
-    }
-    return [key for key, folder in folders.items() if folder not in unfinished]
+        return [""]
+    return [key for key in layer.matching(f"year={year or '*'}") if not layer.is_file(key)]
 
 
 def list_objects(spark: SparkSession, lake_root: str) -> DataFrame:
     """A listing of a lake for ``operators.inventory``, with each landed file as one object."""
     lake = Folder(spark, lake_root)
+    # There is one marker per landed month.
     markers = lake.matching(f"*/year=*/month=*/{_FILE_PARTITION}=*/{SUCCESS_MARKER}")
     folder = F.regexp_replace("key", "/[^/]*$", "")
     is_part = folder.isin([marker.rpartition("/")[0] for marker in markers])
@@ -161,9 +191,25 @@ def list_objects(spark: SparkSession, lake_root: str) -> DataFrame:
     )
 
 
-def read_silver(spark: SparkSession, root: str) -> DataFrame:
-    """The lineage and the standard trip columns of a silver layer, over all years."""
-    return read_parquet_or_empty(spark, root, TRIPS)
+def scan_silver(spark: SparkSession, root: str, origin: str = "*") -> DataFrame:
+    """``read_silver`` with each row's ``silver_file`` and ``origin``."""
+    layer = Folder(spark, root)
+    require_finished(layer, origin)
+    below = "year=*" if origin == "*" else f"year=*/month=*/origin={origin}"
+    if paths := [literal_path(layer.path_of(key)) for key in layer.matching(below)]:
+        rows = spark.read.schema(TRIPS).option("recursiveFileLookup", True).parquet(*paths)
+        rows = rows.withColumn("silver_file", layer.scanned_key())
+    else:
+        rows = small_frame(spark, [], TRIPS).withColumn("silver_file", F.lit(""))
+    return rows.withColumn("origin", F.regexp_extract("silver_file", "/origin=([^/]*)/", 1))
+
+
+def read_silver(spark: SparkSession, root: str, origin: str = "*") -> DataFrame:
+    """The lineage and the standard trip columns of a silver layer, over all years.
+
+    A layer in which a write of that origin was stopped is refused.
+    """
+    return scan_silver(spark, root, origin).select(*TRIPS.names)
 
 
 def file_totals(trips: DataFrame) -> DataFrame:

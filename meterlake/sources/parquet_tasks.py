@@ -21,13 +21,11 @@ Batches = Iterator[pa.RecordBatch]
 _READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_LANDED_FOLDER, _SUCCESS, _SUFFIX = "file=", "_SUCCESS", ".parquet"
+
+LISTING = pa.schema([("key", pa.string()), ("folder", pa.string()), ("size", pa.int64())])
 FOOTER = pa.schema(
-    [
-        ("key", pa.string()),
-        ("error", pa.string()),
-        ("row_count", pa.int64()),
-        ("layout", pa.binary()),
-    ]
+    [("key", pa.string()), ("folder", pa.string()), ("error", pa.string()), ("layout", pa.binary())]
 )
 _STORED_COLUMN = pa.struct([("column_name", pa.string()), ("stored_type", pa.string())])
 CONTENTS = pa.schema(
@@ -35,6 +33,7 @@ CONTENTS = pa.schema(
         ("source_key", pa.string()),
         ("error", pa.string()),
         ("row_count", pa.int64()),
+        ("complete_rows", pa.int64()),
         ("columns", pa.list_(_STORED_COLUMN)),
     ]
 )
@@ -63,27 +62,63 @@ def _plain(kind: pa.DataType) -> pa.DataType:
     return pa.string() if kind in (pa.large_string(), pa.string_view()) else kind
 
 
-def _footer(source: pa.NativeFile) -> dict[str, object]:
+def _is_visible(key: str) -> bool:
+    """Spark's rule: a name is hidden if it starts with a dot, or an underscore and has no =."""
+    return not any(n[:1] == "." or (n[:1] == "_" and "=" not in n) for n in key.split("/"))
+
+
+def list_files(root: str, batches: Batches) -> Batches:
+    """The Parquet files below each ``key`` under the root, but for those of a stopped landing.
+
+    A file's ``folder`` is given if that has no subfolders, so that it can be scanned as a whole.
+    """
+    file_system, base = arrow_file_system(root)
+    for below in (key for batch in batches for key in batch["key"].to_pylist()):
+        selector = pyarrow.fs.FileSelector(f"{base}/{below}".rstrip("/"), recursive=True)
+        found = {
+            entry.path[len(base) + 1 :]: entry for entry in file_system.get_file_info(selector)
+        }
+        visible = {key: key.rpartition("/")[0] for key in found if _is_visible(key)}
+        parents = {folder for key, folder in visible.items() if not found[key].is_file}
+        rows = [
+            {"key": key, "folder": None if folder in parents else folder, "size": found[key].size}
+            for key, folder in visible.items()
+            if found[key].is_file and key.endswith(_SUFFIX)
+            if f"/{_LANDED_FOLDER}" not in folder or f"{folder}/{_SUCCESS}" in found
+        ]
+        yield pa.RecordBatch.from_pylist(rows, LISTING)
+
+
+def _footer(source: pa.NativeFile, decode: bool) -> dict[str, object]:
     try:
         file = _open(source)
         fields = sorted(file.schema_arrow, key=lambda field: field.name)
+        if decode and (rows := sum(map(len, file.iter_batches()))) != file.metadata.num_rows:
+            return {"error": f"Only {rows} of {file.metadata.num_rows} rows can be read."}
     except _READ_ERRORS as error:
         return {"error": str(error)}
     layout = pa.schema([(field.name, _plain(field.type)) for field in fields])
-    return {"row_count": file.metadata.num_rows, "layout": layout.serialize().to_pybytes()}
+    return {"layout": layout.serialize().to_pybytes()}
 
 
-def read_footers(root: str, batches: Batches) -> Batches:
-    """For each key under the root its row count and serialised schema, or what is wrong with it.
+def read_footers(root: str, decode: bool, batches: Batches) -> Batches:
+    """For each key under the root its serialised schema, or what is wrong with it.
 
-    A file that cannot be opened at all fails the task: that is the storage's fault, not the file's.
+    With ``decode`` all rows are read too. A file is blamed only if it fails again after storage has
+    delivered all its bytes. If storage cannot, the task fails.
     """
-    file_system, folder = arrow_file_system(root)
+    file_system, base = arrow_file_system(root)
     for batch in batches:
         footers = []
-        for key in batch["key"].to_pylist():
-            with file_system.open_input_file(f"{folder}/{key}" if key else folder) as source:
-                footers.append({"key": key, **_footer(source)})
+        for file in batch.select(["key", "folder"]).to_pylist():
+            with file_system.open_input_file(f"{base}/{file['key']}".rstrip("/")) as source:
+                footer = _footer(source, decode)
+                if "error" in footer:
+                    source.seek(0)
+                    while source.read(2**23):
+                        pass
+                    footer = _footer(source, decode)
+            footers.append(file | footer)
         yield pa.RecordBatch.from_pylist(footers, FOOTER)
 
 
@@ -113,6 +148,7 @@ def describe_contents(batches: Batches) -> Batches:
             row = {"source_key": key, "error": error}
             if table is not None:
                 row["row_count"] = table.num_rows
+                row["complete_rows"] = _complete_rows(table).true_count
                 row["columns"] = [(field.name, _stored_type(field.type)) for field in table.schema]
             described.append(row)
         yield pa.RecordBatch.from_pylist(described, CONTENTS)
@@ -168,12 +204,17 @@ def _bound_rows(key: str, table: pa.Table, columns: dict[str, pa.DataType]) -> p
     return pa.record_batch(rows | {"is_complete": _complete_rows(table)})
 
 
-def unpack_rows(columns: dict[str, pa.DataType], batches: Batches) -> Batches:
+def unpack_rows(
+    columns: dict[str, pa.DataType], having: set[str], lacking: set[str], batches: Batches
+) -> Batches:
     """The rows of each readable file, with ``columns`` bound by lower-case name.
 
-    Every row is followed by ``is_complete``, judged on all the columns that its own file has.
+    Only files that have all columns of ``having`` and, if any is given, not all of ``lacking`` are
+    read. Every row is followed by ``is_complete``, judged on all the columns of its own file.
     """
     for batch in batches:
         for key, table, _ in _decoded(batch):
             if table is not None and table.num_rows:
-                yield _bound_rows(key, table, columns)
+                names = {name.lower() for name in table.column_names}
+                if having <= names and not (lacking and lacking <= names):
+                    yield _bound_rows(key, table, columns)

@@ -3,24 +3,27 @@
 Reading a folder under one schema goes wrong in two ways: one broken file fails the whole job, and
 a column that a file lacks reads as null, so that cleansing silently drops all its rows. So the
 footers are checked first, in parallel, and the sound files are scanned in groups of equal layout.
+
+Listing and checking happen in tasks. The driver learns only the layouts, the folders that hold
+them and the failures; it names single files only in a folder that mixes layouts or has a bad file.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from meterlake.functions import lake_keys
 from meterlake.functions.dates import timestamp_from_micros
-from meterlake.functions.values import column, exact_cast
+from meterlake.functions.values import any_of, column, exact_cast, is_missing
 from meterlake.operators.cleansing import complete_trips
 from meterlake.runtime import small_frame
 from meterlake.schemas import (
@@ -83,8 +86,16 @@ def _stored_value(field: T.StructField) -> Column:
     return timestamp_from_micros(micros).alias(field.name)
 
 
-def _standardised(frames: list[DataFrame]) -> list[DataFrame]:
-    """Lower-case names, standard types for the trip columns, and one type for each further one."""
+def _may_lose(stored: T.DataType, wanted: T.DataType) -> bool:
+    widened = isinstance(stored, T.IntegralType) and wanted == BIGINT
+    return stored != wanted and wanted != STRING and not widened
+
+
+def _standardised(frames: list[DataFrame]) -> list[tuple[DataFrame, DataFrame | None]]:
+    """Lower-case names, standard types for the trip columns, and one type for each further one.
+
+    Gives per frame the converted rows and, if its types allow any, the rows that don't convert.
+    """
     stored = defaultdict(set)
     for frame in frames:
         for field in frame.schema:
@@ -95,65 +106,115 @@ def _standardised(frames: list[DataFrame]) -> list[DataFrame]:
         name = field.name.lower()
         return exact_cast(column(field.name), field.dataType, kinds[name]).alias(name)
 
-    return [frame.select(*map(converted, frame.schema)) for frame in frames]
+    results = []
+    for frame in frames:
+        fields, unfit = list(frame.schema), None
+        if risky := [f for f in fields if _may_lose(f.dataType, kinds[f.name.lower()])]:
+            lost = any_of(converted(f).isNull() & ~is_missing(frame, f.name) for f in risky)
+            frame, unfit = frame.where(~lost), frame.where(lost).select("source_key")
+        results.append((frame.select(*map(converted, fields)), unfit))
+    return results
+
+
+def list_files(folder: Folder, below: Sequence[str]) -> DataFrame:
+    """The ``key``, ``folder`` and ``size`` of the Parquet files below some keys, from tasks."""
+    starts = small_frame(folder.spark, zip(below), schema_of({"key": STRING}))
+    listing = partial(parquet_tasks.list_files, folder.path)
+    return starts.mapInArrow(listing, from_arrow_schema(parquet_tasks.LISTING))
+
+
+def year_listing(layer: Folder, year: int | None) -> DataFrame:
+    """The files to read for a year, or for all years. The layer may also be a single file."""
+    if layer.is_file():
+        return small_frame(layer.spark, [("", None, 0)], from_arrow_schema(parquet_tasks.LISTING))
+    below = layers.year_folders(layer, year)
+    files = list_files(layer, below)
+    if below == [""]:
+        return files
+    # A file beside the month folders must not come in with a scan of its whole folder.
+    whole = F.when(F.col("folder").contains("month="), F.col("folder"))
+    in_month = files.where(F.col("key").contains("month=")).withColumn("folder", whole)
+    return in_month.repartition(layer.spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that store the same columns, with the row count that each one's footer declares."""
+    """The keys of files, and of whole folders of files, that store the same columns."""
 
     schema: T.StructType
-    row_counts: Mapping[str, int]
+    keys: Sequence[str]
 
 
 @dataclass(frozen=True)
 class TripFiles:
-    """The readable files among some keys of a folder, and the error of each of the others."""
+    """The readable files of a listing, and the error of each of the others."""
 
     folder: Folder
+    listing: DataFrame
     layouts: Sequence[Layout]
     failures: Mapping[str, str]
+    required: Iterable[str] | None = None
     year: int | None = None
 
     @classmethod
     def of_year(
-        cls, spark: SparkSession, root: str, year: int, required: Iterable[str] = CORE_COLUMNS
+        cls,
+        spark: SparkSession,
+        root: str,
+        year: int | None,
+        required: Iterable[str] = CORE_COLUMNS,
     ) -> "TripFiles":
-        """The files that a layer holds for a year.
-
-        A file fails if it lacks a required column, or stores a trip column as something else.
-        """
+        """The files that a layer holds for a year, or without one for all years."""
         folder = Folder(spark, root)
-        files = cls.of_keys(folder, layers.year_file_keys(folder, year))
-        layouts, failures = [], dict(files.failures)
-        for layout in files.layouts:
-            if fault := _fault_in(layout.schema, required):
-                failures |= dict.fromkeys(layout.row_counts, fault)
-            else:
-                layouts.append(layout)
-        return cls(folder, layouts, failures, year)
+        return cls.of_listing(folder, year_listing(folder, year), required, year)
 
     @classmethod
     def of_keys(cls, folder: Folder, keys: Sequence[str]) -> "TripFiles":
-        """Check the footers on the executors. Only one short row per file comes back."""
-        listed = small_frame(folder.spark, zip(keys), schema_of({"key": STRING}))
-        read_footers = partial(parquet_tasks.read_footers, folder.path)
-        footers = listed.mapInArrow(read_footers, from_arrow_schema(parquet_tasks.FOOTER))
-
-        failures, by_layout = {}, defaultdict(dict)
-        for key, error, row_count, layout in footers.collect() if keys else ():
-            if error is None:
-                by_layout[bytes(layout)][key] = row_count
-            else:
-                failures[key] = f"Not a readable Parquet file: {error}"
+        """These files, whatever columns they have."""
+        schema = schema_of({"key": STRING, "folder": STRING})
+        return cls.of_listing(folder, small_frame(folder.spark, ((k, None) for k in keys), schema))
+
+    @classmethod
+    def of_listing(
+        cls,
+        folder: Folder,
+        listing: DataFrame,
+        required: Iterable[str] | None = None,
+        year: int | None = None,
+        decode: bool = False,
+    ) -> "TripFiles":
+        """Check the footers of each ``key``, whose ``folder`` is null unless all of it is listed.
 
-        layouts = []
-        for layout, row_counts in by_layout.items():
+        With ``required`` columns, a file also fails if it lacks one or stores a trip column as
+        something else. With ``decode``, all rows are read as well.
+        """
+        read_footers = partial(parquet_tasks.read_footers, folder.path, decode)
+        footers = listing.mapInArrow(read_footers, from_arrow_schema(parquet_tasks.FOOTER))
+        layout, error = F.col("layout"), F.col("error")
+        beside, kind = Window.partitionBy("folder"), F.xxhash64(layout)
+        uniform = (F.min(kind).over(beside) == F.max(kind).over(beside)) & error.isNull()
+        scanned = F.coalesce(F.when(uniform, F.col("folder")), F.col("key")).alias("scanned")
+        groups = footers.select(layout, error, scanned).groupBy(layout, error)
+
+        layouts, failures, unusable = [], {}, {}
+        for stored, problem, keys in groups.agg(F.collect_set("scanned")).collect():
+            if problem is not None:
+                failures |= dict.fromkeys(keys, f"Not a readable Parquet file: {problem}")
+                continue
             try:
-                layouts.append(Layout(_stored_schema(layout), row_counts))
-            except (TypeError, ValueError) as error:
-                failures |= dict.fromkeys(row_counts, str(error))
-        return cls(folder, layouts, failures)
+                schema = _stored_schema(bytes(stored))
+                fault = required is not None and _fault_in(schema, required)
+            except (TypeError, ValueError) as refusal:
+                fault = str(refusal)
+            if fault:
+                unusable |= dict.fromkeys(keys, fault)
+            else:
+                layouts.append(Layout(schema, sorted(keys)))
+        if unusable:
+            named = listing.where(F.col("key").isin(*unusable) | F.col("folder").isin(*unusable))
+            for key, parent in named.select("key", "folder").collect():
+                failures[key] = unusable.get(key) or unusable[parent]
+        return cls(folder, listing, layouts, failures, required, year)
 
     def as_stored(self) -> list[DataFrame]:
         """One frame per layout: the columns as the files spell them, after the lineage.
@@ -175,13 +236,14 @@ class TripFiles:
         return frames
 
     def read(self, complete_only: bool = False) -> DataFrame:
-        """All rows as one frame: the standard trip columns, then any others that files have.
+        """The rows as one frame: the standard trip columns, then any others that files have.
 
-        ``complete_only`` judges each row by the columns of its own file, before any conversion.
+        ``complete_only`` judges each row by the columns of its own file. A row with a value that
+        its column's type cannot hold is left out, and :meth:`process` reports its file.
         """
         stored = map(complete_trips, self.as_stored()) if complete_only else self.as_stored()
         united = small_frame(self.folder.spark, [], TRIPS)
-        for rows in _standardised(list(stored)):
+        for rows, _ in _standardised(list(stored)):
             united = united.unionByName(rows, allowMissingColumns=True)
         return united
 
@@ -193,33 +255,25 @@ class TripFiles:
         """
         try:
             work(self)
-            return self.failures
+            return {**self.failures, **self._unconvertible()}
         except (PySparkException, Py4JJavaError) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
-        sound = self.without_damaged()
+        sound = self.of_listing(self.folder, self.listing, self.required, self.year, decode=True)
         work(sound)
-        return sound.failures
-
-    def without_damaged(self) -> "TripFiles":
-        """Decode every column of every file, and keep the files that yield all their rows."""
-        layouts, failures = [], dict(self.failures)
-        for layout in self.layouts:
-            rows = self._scan(layout, ignoreCorruptFiles=True)
-            every_column = (F.count(column(name)) for name in layout.schema.names)
-            counts = rows.groupBy(self.folder.scanned_key()).agg(F.count("*"), *every_column)
-            readable = {key: count for key, count, *_ in counts.collect()}
-
-            sound = {}
-            for key, declared in layout.row_counts.items():
-                if readable.get(key, 0) == declared:
-                    sound[key] = declared
-                else:
-                    failures[key] = f"Only {readable.get(key, 0)} of {declared} rows can be read."
-            if sound:
-                layouts.append(Layout(layout.schema, sound))
-        return replace(self, layouts=layouts, failures=failures)
-
-    def _scan(self, layout: Layout, **options: bool) -> DataFrame:
-        paths = [literal_path(self.folder.path_of(key)) for key in layout.row_counts]
-        return self.folder.spark.read.schema(layout.schema).options(**options).parquet(*paths)
+        return {**sound.failures, **sound._unconvertible()}
+
+    def _unconvertible(self) -> dict[str, str]:
+        """The files of which :meth:`read` leaves rows out. Standard layouts need no scan."""
+        checked = _standardised(self.as_stored()) if self.required is not None else []
+        unfit = [rows for _, rows in checked if rows is not None]
+        if not unfit:
+            return {}
+        counts = reduce(DataFrame.union, unfit).groupBy("source_key").count().collect()
+        return {key: f"{count} rows have a value of the wrong type." for key, count in counts}
+
+    def _scan(self, layout: Layout) -> DataFrame:
+        reader = self.folder.spark.read.schema(layout.schema).option("recursiveFileLookup", True)
+        if layout.keys != [""] or not self.folder.is_file():
+            reader = reader.option("pathGlobFilter", f"*{lake_keys.PARQUET_SUFFIX}")
+        return reader.parquet(*(literal_path(self.folder.path_of(key)) for key in layout.keys))

@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting a query, dropping redeliveries and storing results."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -35,6 +36,11 @@ def start(
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint_path)
 
 
+def stream_name(checkpoint_path: str) -> str:
+    """A name that stays the same across a stream's restarts and differs between streams."""
+    return hashlib.sha256(checkpoint_path.encode()).hexdigest()[:12]
+
+
 def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row with each key, however late the key comes again.
 

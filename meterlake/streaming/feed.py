@@ -67,6 +67,7 @@ def ingest_feed(
         batch.persist()
         try:
             trips = batch.where(accepted).select(*_ACCEPTED.names, year, month, number)
+            trips = trips.hint("rebalance", "year", "month")
             overwrite_partitions(trips, silver_root, ("year", "month", "batch"))
             refused = batch.where(~accepted).select(*_QUARANTINED.names, number)
             overwrite_partitions(refused, quarantine_root, ("batch",))

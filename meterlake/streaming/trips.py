@@ -7,17 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.functions import lake_keys
 from meterlake.operators import facts
 from meterlake.operators.cleansing import complete_trips
-from meterlake.schemas import MONTHLY_FACT, TRIPS, schema_of
+from meterlake.schemas import CORE_COLUMNS, MONTHLY_FACT, TRIPS, schema_of
 from meterlake.sources import layers
-from meterlake.sources.files import Folder, literal_path, stream_reader
+from meterlake.sources.dead_letter_table import BRONZE, DeadLetterTable
+from meterlake.sources.files import FOREVER, Folder, literal_path, stream_reader
+from meterlake.sources.trip_files import TripFiles, list_files
 from meterlake.streaming import base
 
+_BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_FILES_PER_BATCH = 10_000
+
 
 def arriving_trips(spark: SparkSession, root: str) -> DataFrame:
     """The Parquet files that appear under the root, at any depth, as a stream of trips.
 
     Rows keep the lineage that they carry; those of a plain trip file get its key and their index.
-    All files are read with the standard trip schema, so send drifting ones through the batch jobs.
+    All files are read with the standard trip schema, so use this on silver, not on drifting files.
     """
     folder = Folder(spark, root)
     reader = stream_reader(spark, TRIPS).options(
@@ -37,17 +42,40 @@ def cleanse_arrivals(
     silver_root: str,
     year: int,
     checkpoint_path: str,
+    dead_letters: DeadLetterTable,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append the complete rows of a year's new bronze files to silver, each exactly once.
+    """Add the complete rows of a year's new bronze files to silver, each exactly once.
 
-    The checkpoint remembers the files already read, and the sink's log those already written.
-    Give the stream a silver root of its own: readers of it see only what that log lists.
+    The stream carries only the files' names. Each batch of them is checked and read as the batch
+    job does it, every file by its own schema, and a bad file gets one dead letter. A replayed
+    batch overwrites its first attempt. The rows are of the same origin as the batch job's, so start
+    the stream on a year that this hasn't filled; a later batch run replaces what the stream wrote.
     """
-    trips = complete_trips(arriving_trips(spark, bronze_root).where(lake_keys.in_scope(year)))
-    writer = layers.with_month_partitions(trips).writeStream.format("parquet")
-    writer = writer.partitionBy(*layers.MONTH_PARTITIONS).option("path", silver_root)
-    return base.start(spark, writer, checkpoint_path, interval)
+    bronze, name, key = Folder(spark, bronze_root), base.stream_name(checkpoint_path), F.col("key")
+    wanted = lake_keys.in_scope(year, "key") | ~key.startswith("year=")
+
+    def cleanse(arrived: DataFrame, batch_id: int) -> None:
+        def write(files: TripFiles) -> None:
+            trips = files.read(complete_only=True).where(lake_keys.in_scope(year))
+            layers.replace_batch(trips, silver_root, layers.MONTHLY, f"{name}-{batch_id}")
+
+        # Spark's source gives no row for a file without bytes, so those are found by a listing.
+        folder = Folder(arrived.sparkSession, bronze_root)
+        empty = list_files(folder, layers.year_folders(folder, year)).where(F.col("size") == 0)
+        keys = arrived.union(empty.select(key)).where(wanted)
+        listing = keys.withColumn("folder", F.lit(None).cast("string"))
+        failures = TripFiles.of_listing(folder, listing, CORE_COLUMNS, year).process(write)
+        dead_letters.record(BRONZE, failures, sending=name)
+
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*{lake_keys.PARQUET_SUFFIX}",
+        maxFilesPerTrigger=_FILES_PER_BATCH,
+        maxFileAge=FOREVER,
+    )
+    names = reader.load(literal_path(bronze.path)).select(bronze.scanned_key().alias("key"))
+    return base.start(spark, names.writeStream.foreachBatch(cleanse), checkpoint_path, interval)
 
 
 def maintain_monthly_fact(

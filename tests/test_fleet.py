@@ -7,7 +7,9 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from meterlake.operators.repair import derive_absent_amounts
 from meterlake.plans import fleet
 from meterlake.plans.silver import cleanse_year
 from meterlake.queries import fleet as queries
@@ -20,6 +22,8 @@ from tests.support import (
     assert_rows,
     at,
     data_folder,
+    frame,
+    numbered,
     parquet_bytes,
     published,
     put,
@@ -159,8 +163,43 @@ def test_cleansing_files_from_storage_gives_the_same_silver_as_triage(spark, dat
     files = read_table(spark, data_dir, "bronze_files")
     report = fleet.triage_files(files, triaged, 2024, lake.dead_letters)
     refused = report.where(report.status.isin(fleet.UNREADABLE, fleet.MISSING_COLUMNS))
-    assert sorted(failures) == values(refused, "source_key")
-    assert_rows(layers.read_silver(spark, lake.silver), rows(layers.read_silver(spark, triaged)))
+    unfit = [key for key, error in failures.items() if "wrong type" in error]
+    assert set(unfit) <= {f"{FOLDER}ids.parquet", f"{FOLDER}tolls.parquet"}
+    assert sorted(failures.keys() - unfit) == values(refused, "source_key")
+    cleansed, expected = (
+        layers.read_silver(spark, root).where(~F.col("source_key").isin(unfit))
+        for root in (lake.silver, triaged)
+    )
+    assert_rows(cleansed, rows(expected))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_cleansing_and_triage_keep_each_others_rows(spark, lake, order):
+    put(lake.bronze, f"{FOLDER}monthly.parquet", THREE)
+    put(f"{lake.root}/inbox", f"{FOLDER}fleet.parquet", THREE.slice(0, 1))
+    files = packed_files.read_folder(spark, f"{lake.root}/inbox")
+    first, second = [
+        lambda: cleanse_year(spark, lake.bronze, lake.silver, 2024, lake.dead_letters),
+        lambda: fleet.triage_files(files, lake.silver, 2024, lake.dead_letters),
+    ][::order]
+    for job in (first, second, first):
+        job()
+    assert values(
+        layers.scan_silver(spark, lake.silver), "origin"
+    ) == ["fleet", "monthly", "monthly"]
+
+
+def test_a_remainder_of_the_wrong_sign_or_off_the_tariff_is_refused(spark):
+    given = [trip(airport_fee=None, total_amount=total) for total in (18.75, 19.99, 12.0)]
+    given += [trip(tip_amount=None, total_amount=total) for total in (19.99, 12.0)]
+    repaired = derive_absent_amounts(frame(spark, numbered(given)))
+    assert rows(repaired, "row_pos", "airport_fee", "tip_amount") == [
+        (0, 1.75, 2.0),
+        (1, None, 2.0),
+        (2, None, 2.0),
+        (3, 0.0, 4.99),
+        (4, 0.0, None),
+    ]
 
 
 def test_repair_recovers_the_amounts_that_were_left_out(spark, lake):
@@ -209,7 +248,10 @@ def test_repair_recovers_the_amounts_that_were_left_out(spark, lake):
         (FOLDER + "two_charges.parquet", None, "dead_letter", 0),
         (FOLDER + "vendor.parquet", None, "dead_letter", 0),
     ]
-    assert lake.dead_letters.read().select("source_key").distinct().count() == 3
+    assert lake.dead_letters.read().select("source_key").distinct().count() == 4
+    fees = report.where(report.source_key == FOLDER + "fees.parquet")
+    assert rows(fees, "rows_read", "rows_incomplete", "rows_unexplained") == [(6, 1, 1)]
+    assert len(set(values(TripFiles.of_year(spark, lake.silver, 2024).read(), "fix"))) == 3
 
 
 def test_repair_takes_up_exactly_the_files_that_triage_refuses(spark, sample_dir):

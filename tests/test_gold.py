@@ -115,6 +115,13 @@ def test_narrower_scopes_overwrite_the_exports(spark, cleansed):
     assert rows(read_export(spark, cleansed.gold, ROUTE_DIMENSION)) == [(1, 10, 20), (2, 40, 20)]
 
 
+def test_a_last_file_without_a_complete_row_gives_empty_exports(spark, cleansed):
+    put(cleansed.bronze, "year=2024/month=03/last.parquet", published([trip(vendorid=None)]))
+    cleanse_year(spark, cleansed.bronze, cleansed.silver, 2024, cleansed.dead_letters)
+    build(cleansed, scope="last_file")
+    assert rows(read_export(spark, cleansed.gold, MONTHLY_FACT)) == []
+
+
 def test_a_silver_file_without_a_core_column_becomes_a_dead_letter(spark, cleansed):
     lacking = "year=2024/month=03/lacking.parquet"
     put(cleansed.silver, lacking, published([trip()]).drop_columns("tip_amount"))

@@ -87,3 +87,18 @@ def test_the_audit_finds_a_table_that_was_loaded_twice(spark, lake, source):
 def test_a_run_without_a_warehouse_has_no_load_to_stop_after(lake, source):
     with pytest.raises(ValueError, match="stop_after"):
         refresh(lake, source, 2024, [1], stop_after=LOAD)
+
+
+def test_figures_per_file_are_not_loaded_into_a_warehouse(spark, lake, source):
+    with pytest.raises(ValueError, match="per file"):
+        refresh(lake, source, 2024, [1], Warehouse.scratch(spark), scope="per_file")
+
+
+def test_a_new_year_keeps_the_earlier_one_in_the_warehouse(spark, lake, source):
+    earlier = [trip(tpep_pickup_datetime=at(day)) for day in ("2023-01-05", "2024-01-01")]
+    put(source, landing_key(2023, 1).rpartition("/")[2], published(earlier))
+    warehouse = Warehouse.scratch(spark)
+    for year in (2023, 2024, 2023):
+        refresh(lake, source, year, [1], warehouse)
+    months = rows(warehouse.read(MONTHLY_FACT), "year", "month", "total_trips")
+    assert months == [(2023, 1, 1), (2024, 1, 4)]

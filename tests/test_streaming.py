@@ -282,8 +282,10 @@ def test_the_monthly_fact_equals_one_batch_run(spark, inbox):
 
 
 def test_bronze_files_are_cleansed_once_as_they_arrive(spark, inbox, lake):
+    places = (inbox.progress, lake.dead_letters)
+
     def catch_up():
-        query = trips.cleanse_arrivals(spark, lake.bronze, lake.silver, 2024, inbox.progress)
+        query = trips.cleanse_arrivals(spark, lake.bronze, lake.silver, 2024, *places)
         query.awaitTermination()
         return rows(layers.read_silver(spark, lake.silver), "source_key", "row_pos")
 
