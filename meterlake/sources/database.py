@@ -1,5 +1,6 @@
 """A relational database behind JDBC. Rows travel between it and the executors directly."""
 
+import math
 import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlake.functions.values import is_floating, nan_to_null
+from meterlake.functions.values import column, is_floating, nan_to_null
 from meterlake.runtime import small_frame
 from meterlake.sources.files import Folder
 
@@ -24,10 +25,12 @@ _KEY_TYPE = "source_key VARCHAR(1024)"
 # The SQLSTATE classes for a value that doesn't fit and for a broken constraint.
 _REJECTION_CLASSES = ("22", "23")
 
+_READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
+
 
 def _saturated(name: str) -> Column:
-    within = F.greatest(F.lit(-LARGEST_DOUBLE), F.least(name, F.lit(LARGEST_DOUBLE)))
-    return F.when(nan_to_null(name).isNotNull(), within)
+    within = F.greatest(F.lit(-LARGEST_DOUBLE), F.least(column(name), F.lit(LARGEST_DOUBLE)))
+    return F.when(nan_to_null(column(name)).isNotNull(), within)
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ class Database:
         """Column names in the database's quotes, as Spark creates them."""
         with self._connection() as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()
-        return [f"{mark}{name}{mark}" for name in names]
+        return [f"{mark}{name.replace(mark, 2 * mark)}{mark}" for name in names]
 
     def execute(self, statement: str) -> None:
         """Run one statement inside the database, as a transaction of its own."""
@@ -84,17 +87,22 @@ class Database:
         """The result of a query that the database answers itself. Meant for aggregates."""
         return self._reader().load(query=sql)
 
-    def read(self, table: str, split_on: str) -> DataFrame:
-        """A table, read over several connections that each take a range of an integer column."""
+    def read(self, table: str, split_on: str, where: str = "1 = 1") -> DataFrame:
+        """A table's rows, read over several connections by the remainder of an integer column.
+
+        Remainders stay even where a few huge values would leave all ranges but one empty.
+        """
         (name,) = self.quoted(split_on)
-        lowest, highest = self.query(f"SELECT MIN({name}) lo, MAX({name}) hi FROM {table}").first()
-        return self._reader().load(
-            dbtable=table,
-            partitionColumn=split_on,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
-            numPartitions=self.connections,
-        )
+        remainder = f"COALESCE(ABS(MOD({name}, {self.connections})), 0)"
+        shares = [f"({where}) AND {remainder} = {share}" for share in range(self.connections)]
+        options = {**_READ_OPTIONS, **self.properties}
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=options)
+
+    def with_infinities(self, value: Column) -> Column:
+        """A double as it was before it was stored."""
+        if self.has_infinity:
+            return value
+        return F.when(F.abs(value) >= LARGEST_DOUBLE, value * math.inf).otherwise(value)
 
     def create_if_absent(self, table: str, schema: StructType) -> None:
         writer = small_frame(self.spark, [], schema).write
@@ -102,6 +110,19 @@ class Database:
             writer = writer.option("createTableColumnTypes", _KEY_TYPE)
         writer.jdbc(self.url, table, "ignore", dict(self.properties))
 
+    def provide_columns(self, table: str, schema: StructType) -> StructType:
+        """Create the table, or add the columns that it lacks, and return its schema."""
+        self.create_if_absent(table, schema)
+        present = {name.lower() for name in self._reader().load(dbtable=table).columns}
+        sql = self.spark._jvm.org.apache.spark.sql
+        dialect = sql.jdbc.JdbcDialects.get(self.url)
+        for added in (field for field in schema if field.name not in present):
+            kind = self.spark._jsparkSession.parseDataType(added.dataType.json())
+            stored = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, dialect)
+            definition = f"{self.quoted(added.name)[0]} {stored.databaseTypeDefinition()}"
+            self.execute(f"ALTER TABLE {table} ADD {definition}")
+        return self._reader().load(dbtable=table).schema
+
     def make_unique(self, table: str, columns: Sequence[str]) -> None:
         """Have the database refuse a second row with the same values in these columns."""
         owner, _, name = table.rpartition(".")
@@ -135,5 +156,5 @@ class Database:
         return None
 
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc").options(preferTimestampNTZ=True, fetchsize=10_000)
+        reader = self.spark.read.format("jdbc").options(**_READ_OPTIONS)
         return reader.options(url=self.url, **self.properties)
