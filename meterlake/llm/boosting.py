@@ -47,7 +47,9 @@ def fit_trees(
     for tree in range(trees):
         chance = sigmoid(logits)
         slope, curve = labels - chance, chance * (1 - chance)
-        spread, node = [np.repeat(part, width) for part in (slope, curve)], np.zeros(count, np.int64)
+        spread, node = [
+            np.repeat(part, width) for part in (slope, curve)
+        ], np.zeros(count, np.int64)
         for level in range(depth):
             nodes = 2**level
             places = (cells + (node * width * _BINS)[:, None]).ravel()

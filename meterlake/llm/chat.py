@@ -93,7 +93,9 @@ def _lay_out(rendered: DataFrame, budget: Budget) -> DataFrame:
     systems = turns.where(F.col("is_system") & (F.col("start") == 0)).select(
         "conversation", F.col("tokens").alias("system_tokens"), "group_total"
     )
-    joined = join_lookup(turns.drop("group_total"), systems, ["conversation"], "left", "group_total")
+    joined = join_lookup(
+        turns.drop("group_total"), systems, ["conversation"], "left", "group_total"
+    )
 
     system = F.coalesce("system_tokens", F.lit(0))
     room = F.greatest(budget.tokens - system, F.lit(1))
@@ -136,7 +138,9 @@ def _with_texts(turns: DataFrame, rendered: DataFrame, budget: Budget) -> DataFr
     texts = rendered.drop("tokens")
 
     later = windows.where((F.col("system") > 0) & (F.col("first_token") > 0))
-    needed = turns.where(F.col("start") == 0).join(later.select("conversation"), "conversation", "semi")
+    needed = turns.where(F.col("start") == 0).join(
+        later.select("conversation"), "conversation", "semi"
+    )
     systems = texts.where(F.col("role") == "system").join(needed, "turn_key", "semi")
     systems = stored(systems.distinct().select(_conversation(), "*"), "systems")
     repeated = join_lookup(later, systems, ["conversation"]).withColumns(
@@ -200,9 +204,12 @@ def new_turns() -> Column:
 
     def parsed(piece: Column) -> Column:
         role = F.substring_index(piece, "\n", 1)
-        body = piece.substr(F.length(role) + 2, F.length(piece) - F.length(role) - 1 - len(TURN_END))
+        body = piece.substr(
+            F.length(role) + 2, F.length(piece) - F.length(role) - 1 - len(TURN_END)
+        )
         return F.struct(
-            _unescaped(role, _ROLE_ESCAPES).alias("role"), _unescaped(body, _TEXT_ESCAPES).alias("text")
+            _unescaped(role, _ROLE_ESCAPES).alias("role"),
+            _unescaped(body, _TEXT_ESCAPES).alias("text"),
         )
 
     pieces = F.split("text", rf"\Q{TURN_START}\E")

@@ -17,10 +17,10 @@ from meterlake.operators.joins import join_lookup
 
 # Signs that are units by themselves, and words that are units after a number.
 _UNIT_SIGNS = "%$€£¥°"
-_UNIT_WORDS = """mm cm m km inch inches ft foot feet yards? miles? (?:milli|centi|kilo)?met(?:er|re)s?
-    mg g kg (?:milli|kilo)?grams? tons? oz ounces? lbs? pounds? ml l lit(?:er|re)s? gallons? cups?
-    s seconds? min minutes? h hours? days? weeks? months? years? mph kph degrees? percent
-    cents? dollars? euros?""".split()
+_UNIT_WORDS = """mm cm m km inch inches ft foot feet yards? miles?
+    (?:milli|centi|kilo)?met(?:er|re)s? mg g kg (?:milli|kilo)?grams? tons? oz ounces? lbs? pounds?
+    ml l lit(?:er|re)s? gallons? cups? s seconds? min minutes? h hours? days? weeks? months? years?
+    mph kph degrees? percent cents? dollars? euros?""".split()
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve fifteen
     twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
 # Words that have a capital because they open a sentence, and are no names.
@@ -93,7 +93,9 @@ def index_benchmark(benchmark: DataFrame, matching: Matching = Matching()) -> Da
     ).distinct()
     items = (
         spellings.select(
-            "item", F.xxhash64("spelling").alias("variant"), tokens_of(F.col("spelling")).alias("raw")
+            "item",
+            F.xxhash64("spelling").alias("variant"),
+            tokens_of(F.col("spelling")).alias("raw"),
         )
         .withColumn("template", template_of(F.col("raw")))
         .withColumns({"hashes": _hashes(F.col("template")), "item_tokens": F.size("raw")})

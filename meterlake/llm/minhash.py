@@ -77,7 +77,7 @@ def _signature(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -
 
 
 def sketch(settings: MinHash, kept: list[str], batches: Batches) -> Batches:
-    """Per row the ``kept`` columns, its set's size, a ``fingerprint`` of the set and a signature."""
+    """Per row the ``kept`` columns, and its set's size, ``fingerprint`` and ``signature``."""
     random = np.random.default_rng(settings.seed)
     factors, offsets = random.integers(2**32, size=(2, settings.hashes), dtype=np.uint32)
     factors |= 1

@@ -115,7 +115,9 @@ def _open_pools(members: DataFrame, stars: DataFrame) -> DataFrame:
     lookup = stored(buckets.where(F.col("components") > 1), "buckets")
     pooled = join_lookup(labelled, lookup, ["bucket"], frequency="size")
     is_major = (F.col("component") == F.col("pool")).alias("is_major")
-    return stored(pooled.select("pool", "node", "weight", "component", is_major).distinct(), "pools")
+    return stored(
+        pooled.select("pool", "node", "weight", "component", is_major).distinct(), "pools"
+    )
 
 
 def _able_to_link(crowd: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:

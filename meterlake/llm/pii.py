@@ -22,7 +22,9 @@ from meterlake.llm.pii_examples import Example, planted_examples
 from meterlake.llm.pii_spans import ANCHOR, KINDS, Span, candidate_spans, features, strict_spans
 from meterlake.llm.word_arrays import Batches, small_batches
 
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "strict": pa.bool_()}
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "strict": pa.bool_()}
+)
 _SPANS = "doc_id long, spans array<struct<kind: string, start: long, end: long, strict: boolean>>"
 _SNIPPET_CHARS = 160
 _HELD_OUT_EVERY = 4
@@ -79,7 +81,9 @@ def fit_detector(examples: Iterable[Example], max_examples: int = 8000) -> Detec
     trees = fit_trees(table[~held_out], labels[~held_out])
     chances = trees.probabilities(table)
     tested = {kind: held_out & (kinds == kind) for kind in KINDS}
-    return Detector(trees, {k: _best_threshold(chances[at], labels[at]) for k, at in tested.items()})
+    return Detector(
+        trees, {k: _best_threshold(chances[at], labels[at]) for k, at in tested.items()}
+    )
 
 
 def fit_on_corpus(docs: DataFrame, snippets: int = 1000, examples: int = 8000) -> Detector:
@@ -108,7 +112,7 @@ def _scan(detector: Detector, with_text: bool, batches: Batches) -> Batches:
             spans[row] = [(*span, strict) for span, strict in found]
             if with_text:
                 texts[row] = redact(text, (span for span, _ in found))
-        columns = {"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(pa.struct(_SPAN_FIELDS)))}
+        columns = {"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))}
         yield pa.record_batch(columns | ({"redacted": pa.array(texts)} if with_text else {}))
 
 

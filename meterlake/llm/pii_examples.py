@@ -42,8 +42,8 @@ _FORMS = [
     ),
     (
         "card",
-        ("8" + "9" * 15, "9" * 16, "7999 9999 9999 9999", "7999-9999-9999-9999", "3799 999999 99999")
-        + ("7999.9999.9999.9999",),
+        ("8" + "9" * 15, "9" * 16, "7999 9999 9999 9999", "7999-9999-9999-9999")
+        + ("3799 999999 99999", "7999.9999.9999.9999"),
         (*_PLAIN, "card ", "Visa: ", "account no. ", "tarjeta "),
     ),
     (
@@ -72,14 +72,16 @@ _FORMS = [
     (
         None,
         ("2019-08-19", "19.08.2019", "19/08/1999", "2019-08-19 19:29:59", "19:29:59", "1999-2019")
-        + ("20190819", "9 999 999", "99.999.999", "9999999", "99999999", "169" + "9" * 7, "9.9999999")
-        + ("1999 2009 2019", "9 8 19 9 29 99 9", "899.899.899.899", "9999999.99", "9" * 24),
+        + ("20190819", "9 999 999", "99.999.999", "9999999", "99999999", "169" + "9" * 7)
+        + ("9.9999999", "1999 2009 2019", "9 8 19 9 29 99 9", "899.899.899.899", "9999999.99")
+        + ("9" * 24,),
         (*_PLAIN, "total ", "about ", "$", "since "),
     ),
     (
         None,
-        ("~~~~~@9.9.19", "~~~~@~~~~~~", "~~~~_~~~~~~_~~~~_v9", "~~~~/~~~~~~/2019/~~~~", "!!99!!!!9999")
-        + ("%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~-~~~~~~-~~~-2019", "~~~~~~~~~~~~~~~~99"),
+        ("~~~~~@9.9.19", "~~~~@~~~~~~", "~~~~_~~~~~~_~~~~_v9", "~~~~/~~~~~~/2019/~~~~")
+        + ("!!99!!!!9999", "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%", "~~~~-~~~~~~-~~~-2019")
+        + ("~~~~~~~~~~~~~~~~99",),
         (*_PLAIN, "install ", "see "),
     ),
 ]

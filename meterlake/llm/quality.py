@@ -64,9 +64,10 @@ def _words_in_repeats(windows: Column) -> Column:
         first, second, third = (one[name] == other[name] for name in _WINDOW)
         return third & second & first
 
-    repeated = F.filter(
-        windows, lambda it, at: equal(it, F.get(windows, at - 1)) | equal(it, F.get(windows, at + 1))
-    )
+    def has_twin(window: Column, at: Column) -> Column:
+        return equal(window, F.get(windows, at - 1)) | equal(window, F.get(windows, at + 1))
+
+    repeated = F.filter(windows, has_twin)
     covered = F.transform(repeated["place"], lambda at: F.array(at, at + 1, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 

@@ -77,7 +77,9 @@ class Classifier:
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.buckets, buckets)
-        return np.where(np.append(self.buckets, -1)[place] == buckets, place + 1, 0).astype(np.int32)
+        return np.where(
+            np.append(self.buckets, -1)[place] == buckets, place + 1, 0
+        ).astype(np.int32)
 
     def padded(self, values: np.ndarray) -> np.ndarray:
         margin = np.zeros((len(self.filters), values.shape[1]), values.dtype)
@@ -134,7 +136,9 @@ def _initial(texts: list[np.ndarray], labels: np.ndarray, network: Network) -> C
     filters = random.normal(0, 0.3, (widths.max(), len(widths), network.dimensions))
     filters[:, :, 0] = 0.5
     filters *= (np.arange(widths.max())[:, None] < widths)[:, :, None]
-    weights = (embeddings, filters, np.zeros(len(widths)), np.full(len(widths), 0.2), np.full(1, -2))
+    weights = (
+        embeddings, filters, np.zeros(len(widths)), np.full(len(widths), 0.2), np.full(1, -2)
+    )
     return Classifier(
         network.hash_bits, buckets[kept].astype(np.int64), *(w.astype(np.float32) for w in weights)
     )
@@ -171,7 +175,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, network: Network = Networ
     within_width = model.filters != 0
     for step in range(1, network.steps + 1 if texts else 0):
         batch = random.integers(len(texts), size=network.batch_size)
-        dropped = [rows[i] * (random.random((len(rows[i]), 1)) >= network.word_dropout) for i in batch]
+        dropped = [
+            rows[i] * (random.random((len(rows[i]), 1)) >= network.word_dropout) for i in batch
+        ]
         gradients = _gradients(model, dropped, labels[batch])
         gradients[1] *= within_width
         rate = network.learning_rate * min(1, 2 * (1 - step / network.steps) + 0.05)

@@ -99,7 +99,9 @@ def attribute(
 
 
 def _line_sections(text: str) -> list[tuple]:
-    return [("body" if at else "title", *line.span()) for at, line in enumerate(_LINE.finditer(text))]
+    return [
+        ("body" if at else "title", *line.span()) for at, line in enumerate(_LINE.finditer(text))
+    ]
 
 
 def _given_sections(sections: list[dict] | None) -> list[tuple]:

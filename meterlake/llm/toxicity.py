@@ -67,7 +67,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> list[tupl
     return [(text, chosen[content]) for content, text in sorted(found.collect())]
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
+def fit_classifier(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> Classifier:
     """Learn ``labels.toxic`` from the texts alone.
 
     Near copies would teach their own rare words, so only one is used of the texts that agree in
@@ -112,14 +114,19 @@ def language_thresholds(
     default = training.default_threshold
     nearest = F.greatest(lowest / _SCORE_BINS, F.least(highest / _SCORE_BINS, F.lit(default)))
     options = histogram.select(
-        "lang", f1.alias("f1"), nearest.alias("threshold"), F.least(toxic, texts - toxic).alias("rarer")
+        "lang",
+        f1.alias("f1"),
+        nearest.alias("threshold"),
+        F.least(toxic, texts - toxic).alias("rarer"),
     )
     merit = F.struct("f1", -F.abs(F.col("threshold") - default), "threshold")
     trusted = options.where(F.col("rarer") >= training.min_calibration_texts)
     return trusted.groupBy("lang").agg(F.max_by("threshold", merit).alias("threshold"))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> DataFrame:
     """One row per input row with its ``score``, its language's ``threshold`` and ``flagged``.
 
     The score depends on the text alone, and a null text scores as an empty one. A null language

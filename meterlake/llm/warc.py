@@ -52,7 +52,9 @@ def write_archive(pages: DataFrame, path: str, settings: Archiving = Archiving()
         raise FileExistsError(f"{folder.path} already holds an archive.")
     folder.create()
     write = partial(warc_format.write_files, folder.path, settings)
-    files = _with_originals(pages, settings).mapInArrow(write, from_arrow_schema(warc_format.MANIFEST))
+    files = _with_originals(pages, settings).mapInArrow(
+        write, from_arrow_schema(warc_format.MANIFEST)
+    )
     files.write.mode("overwrite").parquet(folder.path_of(_MANIFEST))
 
 

@@ -137,7 +137,9 @@ def write_files(folder: str, settings: Archiving, batches: Batches) -> Batches:
         packer = zstandard.ZstdCompressor(settings.level, dictionary, write_checksum=True)
         embedded = zstandard.compress(dictionary.as_bytes(), settings.level)
         with file_system.open_output_stream(f"{location}/{name}", None, 2**20) as file:
-            size = file.write(struct.pack(_FRAME_HEADER, DICTIONARY_MAGIC, len(embedded)) + embedded)
+            size = file.write(
+                struct.pack(_FRAME_HEADER, DICTIONARY_MAGIC, len(embedded)) + embedded
+            )
             for count, record in enumerate(chain(opening, records), 1):
                 size += file.write(packer.compress(record))
                 if size >= settings.file_bytes and count >= len(opening):

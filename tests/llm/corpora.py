@@ -27,7 +27,9 @@ def words(text):
 def documents(spark, rows):
     """Rows of id and text, and optionally language and source, beside columns of clashing names."""
     filled = [(*row, *("en", "site")[len(row) - 2 :]) for row in rows]
-    extras = {name: F.lit("extra") for name in CLASHING} | {"tags": F.create_map(F.lit(1), F.lit(2))}
+    extras = {
+        name: F.lit("extra") for name in CLASHING
+    } | {"tags": F.create_map(F.lit(1), F.lit(2))}
     return small_frame(spark, filled, DOCUMENTS).withColumns(extras)
 
 

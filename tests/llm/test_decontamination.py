@@ -27,7 +27,9 @@ def flags(spark, texts, items=((7, ITEM),)):
 
 
 def test_copies_and_consistent_variants_are_found_but_mere_phrasing_is_not(spark):
-    variant = TEMPLATE.format("Zoë", 7.5, "miles", "five", "Li", "Zoë", 7.5, "miles", "Zoë", "Li", "five")
+    variant = TEMPLATE.format(
+        "Zoë", 7.5, "miles", "five", "Li", "Zoë", 7.5, "miles", "Zoë", "Li", "five"
+    )
     jumbled = TEMPLATE.format("Al", 1, "m", 2, "Bo", "Cy", 4, "kg", "Di", "Ed", 6)
     texts = [
         ITEM,
@@ -43,7 +45,9 @@ def test_copies_and_consistent_variants_are_found_but_mere_phrasing_is_not(spark
 
 
 def test_short_tied_and_odd_items(spark, no_broadcast):
-    items = [(3, ITEM), (2, ITEM), (2, ITEM), (4, SHORT_ITEM), (5, None), (6, ""), (None, "the old")]
+    items = [
+        (3, ITEM), (2, ITEM), (2, ITEM), (4, SHORT_ITEM), (5, None), (6, ""), (None, "the old")
+    ]
     texts = [ITEM, SHORT_ITEM.capitalize().lower() + "?", "which river runs past the old"]
     assert flags(spark, texts, items) == [(2, False), (4, False), (None, False)]
 
@@ -54,7 +58,9 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_
         return [(n, "".join(filter(str.isalpha, text.lower()))) for n, text in texts]
 
     items = letters("benchmark", "item_id")
-    quoting = {n for n, text in letters("documents", "doc_id") if any(it in text for _, it in items)}
+    quoting = {
+        n for n, text in letters("documents", "doc_id") if any(it in text for _, it in items)
+    }
     flagged = queries.benchmark_leaks(spark, sample_dir).where("contaminated")
     assert quoting and set(values(flagged, "doc_id")) == quoting
 

@@ -32,7 +32,9 @@ def by_brute_force(given):
         for shingle in found:
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    links = [(a, b) for (a, b), n in shared.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)]
+    links = [
+        (a, b) for (a, b), n in shared.items() if 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n)
+    ]
     labels = smallest_reachable(sets, links)
     return [(n, len(sets[n]), labels[n], labels[n] == n) for n in sets]
 
@@ -57,10 +59,13 @@ def test_the_query_equals_brute_force(spark, sample_dir):
 
 
 def test_chains_short_texts_and_the_threshold_itself(spark):
-    long, edge, below = prose("chain", 400).split(), prose("edge", 104).split(), prose("b", 104).split()
+    long = prose("chain", 400).split()
+    edge, below = prose("edge", 104).split(), prose("below", 104).split()
     texts = [" ".join(long[at : at + 100]) for at in range(0, 300, 10)]
     texts += [" ".join(part) for part in (edge, edge[:79], below, below[:78])]
-    texts += ["One two", "one\tTWO\n", "two one", "É", "é", "a a a a a a", "a a a a a", None, "", " "]
+    texts += [
+        "One two", "one\tTWO\n", "two one", "É", "é", "a a a a a a", "a a a a a", None, "", " "
+    ]
     assert_exact(spark, texts)
 
 

@@ -50,7 +50,9 @@ def detector():
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.sampled_from("a|@|.|_|-| |+1|0|25|300|4111|1.2|b.c|é|(".split("|")), max_size=30))
+@given(
+    st.lists(st.sampled_from("a|@|.|_|-| |+1|0|25|300|4111|1.2|b.c|é|(".split("|")), max_size=30)
+)
 def test_the_strict_rules_equal_a_plain_search(pieces):
     assert strict_spans("".join(pieces)) == by_plain_search("".join(pieces))
 
@@ -67,7 +69,9 @@ def test_held_out_examples_are_found_precisely(detector):
     for text, truth in planted_examples([prose(-n, 20) for n in range(50)], 1000, seed=1):
         spans = detector.find(text)
         added = [span for span, strict in spans if not strict]
-        found, wanted = found + sum(it in [s for s, _ in spans] for it in truth), wanted + len(truth)
+        found, wanted = found + sum(
+            it in [s for s, _ in spans] for it in truth
+        ), wanted + len(truth)
         right += all(span in truth for span in added)
     assert found > 0.95 * wanted and right > 970
 
@@ -80,7 +84,10 @@ def test_held_out_examples_are_found_precisely(detector):
         ("😀 from andré.12@mail.example.com here", "😀 from [EMAIL] here"),
         ("her SSN 219-09-9999 was lost", "her SSN [SSN] was lost"),
         ("pay DE89 3704 0044 0532 0130 00 soon", "pay [IBAN] soon"),
-        ('set token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" now', 'set token = "[SECRET]" now'),
+        (
+            'set token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" now',
+            'set token = "[SECRET]" now',
+        ),
         ("paid with 4111 1111 1111 1112 twice", "paid with [CARD] twice"),
         ("your order 5555444433332221 has left", None),
         ("see commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b first", None),
@@ -113,5 +120,7 @@ def test_the_query_keeps_the_strict_spans_and_leaves_plain_prose_alone(spark, sa
         assert row["base_sha256"] == hashlib.sha256(",".join(strict).encode()).hexdigest()
         assert sum(row[f"n_{kind}"] for kind in RULES) == len(strict)
         assert set(strict) <= set(row["spans"].split(","))
-        assert bool(row["spans"]) == bool(re.search(r"[0-9]{16}|@|(\.[0-9]+){3}|\+1|(?i:token)", text))
+        assert bool(row["spans"]) == bool(
+            re.search(r"[0-9]{16}|@|(\.[0-9]+){3}|\+1|(?i:token)", text)
+        )
     assert not texts

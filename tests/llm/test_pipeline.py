@@ -21,9 +21,8 @@ def data_dir(tmp_path):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     clean = [(n, prose(n), "en", f"site{n % 3}") for n in range(60)]
     planted = [(100, "again and " * 40), (101, prose(7) + " more"), (102, f"{prose(-1)} {ITEM}")]
-    docs, kept = documents(spark, clean + planted + odd_rows()), [None]
-    columns = docs.columns
-    kept[0] = Counter(values(docs, "doc_id"))
+    docs = documents(spark, clean + planted + odd_rows())
+    columns, kept = docs.columns, [Counter(values(docs, "doc_id"))]
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
         docs = stored(stage(spark, docs, data_dir), name)

@@ -17,8 +17,9 @@ def counted(doc_id, text):
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
     repeats = len({at + step for at, it in enumerate(windows) if seen[it] > 1 for step in range(3)})
-    symbols, failed = sum(s in "#*$%&|<>" for s in text or ""), len(found) < 50 or 2 * repeats > len(found)
-    return doc_id, len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeats, failed
+    symbols = sum(sign in "#*$%&|<>" for sign in text or "")
+    counts = len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), repeats
+    return doc_id, *counts, len(found) < 50 or 2 * repeats > len(found)
 
 
 def host_rows(host, good, bad):

@@ -68,11 +68,17 @@ def test_odd_sections_are_clipped_and_gaps_are_unassigned(spark, vocabulary):
 
 def test_totals_equal_another_tokenizer_on_odd_rows(spark):
     given = [*odd_rows(), (1, "It's 12°\n\n  naïve <|endoftext|>\n"), (2, " " * 1_100_000 + "x")]
-    other = tokenizers.Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    other = tokenizers.Tokenizer.from_file(
+        str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    )
     other.encode_special_tokens = True
-    for row, (_, text, *_) in zip(records(tokens.count_tokens(documents(spark, given))), given, strict=True):
+    for row, (_, text, *_) in zip(
+        records(tokens.count_tokens(documents(spark, given))), given, strict=True
+    ):
         assert row["n_tokens"] == len(other.encode(text or "", add_special_tokens=False))
-        assert row["n_tokens"] == row["unassigned_tokens"] + sum(s["tokens"] for s in row["sections"])
+        assert row["n_tokens"] == row["unassigned_tokens"] + sum(
+            s["tokens"] for s in row["sections"]
+        )
 
 
 def test_no_documents_give_no_rows(spark, vocabulary):

@@ -22,7 +22,10 @@ def accuracy(texts, labels, **settings):
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     labels = [n % 2 for n in range(800)]
     middles = ("turnip {} head", "{} turnip head")
-    texts = [f"{prose(n, 5)} {middles[y].format(prose(-n, 4))} {prose(n / 2, 5)}" for n, y in enumerate(labels)]
+    texts = [
+        f"{prose(n, 5)} {middles[label].format(prose(-n, 4))} {prose(n / 2, 5)}"
+        for n, label in enumerate(labels)
+    ]
     assert accuracy(texts, labels) > 0.95
     assert accuracy(texts, labels, widths=(1,)) < 0.7
 
@@ -40,7 +43,9 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
     given = [(n, prose(n, 30) + " Turnip!" * (draw.random() < 0.3)) for n in range(300)]
     verdicts = [(n, int("Turnip" in text)) for n, text in given] + [(0, None), (None, 1), (777, 1)]
     labels = table(spark, **dict(zip(("doc_id", "toxic"), map(list, zip(*verdicts)))))
-    late = [(500 + n, f"{prose(1, 50_000)} turnip", lang, lang) for n, lang in enumerate(["de", None])]
+    late = [
+        (500 + n, f"{prose(1, 50_000)} turnip", lang, lang) for n, lang in enumerate(["de", None])
+    ]
     found = records(toxicity.score_documents(documents(spark, given + late + odd_rows()), labels))
     scores = {row["doc_id"]: row["score"] for row in found}
     assert len(found) == 312 and scores[500] == scores[501] > 0.7
