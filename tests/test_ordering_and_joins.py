@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import join_lookup
+from meterlake.operators.joins import BROADCAST_BYTES, fits_broadcast, join_lookup
 from meterlake.operators.ordering import with_row_number, with_running_total
+from meterlake.runtime import settings_unless_set
 from meterlake.schemas import BIGINT, schema_of
 from tests.support import assert_rows, frame
 
@@ -57,3 +58,10 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, many_partitions, no_broa
     joined = join_lookup(rows, lookup, ["key"])
     hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
     assert max(count for _, count in hot_rows) < 15_000 * 0.8
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark):
+    narrow = spark.range(100)
+    wide = narrow.withColumn("nested", F.struct(F.repeat(F.lit("x"), 1000)))
+    with settings_unless_set(spark, {BROADCAST_BYTES: "10000"}):
+        assert fits_broadcast(narrow) and not fits_broadcast(wide)
