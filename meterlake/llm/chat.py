@@ -138,9 +138,8 @@ def _with_texts(turns: DataFrame, rendered: DataFrame, budget: Budget) -> DataFr
     texts = rendered.drop("tokens")
 
     later = windows.where((F.col("system") > 0) & (F.col("first_token") > 0))
-    needed = turns.where(F.col("start") == 0).join(
-        later.select("conversation"), "conversation", "semi"
-    )
+    continued = later.select("conversation").distinct()
+    needed = turns.where(F.col("start") == 0).join(continued, "conversation", "semi")
     systems = texts.where(F.col("role") == "system").join(needed, "turn_key", "semi")
     systems = stored(systems.distinct().select(_conversation(), "*"), "systems")
     repeated = join_lookup(later, systems, ["conversation"]).withColumns(
