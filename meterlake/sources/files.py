@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from meterlake.functions.dates import timestamp_from_micros
+from meterlake.functions.values import column
 from meterlake.runtime import scratch_folder, small_frame
 from meterlake.schemas import STRING, schema_of
 
@@ -123,7 +124,7 @@ def write_table(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     """Replace the Parquet table at the path with the frame and return it as read back."""
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     reader = frame.sparkSession.read.schema(frame.schema)
-    return reader.parquet(literal_path(path)).select(*frame.columns)
+    return reader.parquet(literal_path(path)).select(*map(column, frame.columns))
 
 
 def own_attempt() -> dict[str, str]:
