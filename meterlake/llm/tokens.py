@@ -154,7 +154,7 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row with its ``n_tokens`` and the ``tokens`` of each of its ``sections``.
 
-    ``vocabulary`` is a rank file that only the driver needs to see; the default is in the folder
+    ``vocabulary`` is a rank file, which executors need not see; the default is in the folder
     named by ``TOKENIZER_DIR``. ``sections`` names an array column of ``name``, ``start`` and
     ``end`` in code points. Without it, each line with its line breaks is a section: the first is
     the title and the others are body. Tokens outside all sections are ``unassigned_tokens``, so

@@ -16,7 +16,7 @@ CLASHING = ["row_key", "document", "kept", "size", "count", "copies", "score", "
 
 
 def prose(seed, count=80):
-    draw = random.Random(seed)
+    draw = random.Random(str(seed))
     return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(4, 7))) for _ in range(count))
 
 
