@@ -4,8 +4,8 @@ Reading a folder under one schema goes wrong in two ways: one broken file fails
 a column that a file lacks reads as null, so that cleansing silently drops all its rows. So the
 footers are checked first, in parallel, and the sound files are scanned in groups of equal layout.
 
-Listing and checking happen in tasks. The driver learns only the layouts, the folders that hold
-them and the failures; it names single files only in a folder that mixes layouts or has a bad file.
+Listing and checking happen in tasks. Only the layouts, the folders that hold them and the failures
+are collected; single files are named only in a folder that mixes layouts or has a bad file.
 """
 
 from collections import defaultdict
