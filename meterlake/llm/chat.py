@@ -4,12 +4,14 @@ Prefix sums of the turns' tokens cut a conversation between turns. Every window
 with the system turn and a little history. Those are context only: the loss mask covers each
 assistant text once, in the window where it is new.
 
-Windows are planned on token counts alone, and no task holds more of a conversation than a window.
+The turns are shuffled once, into sections, and each section is cut into windows where it lies. An
+ordinary conversation is one section. A long one is first cut into several of bounded size, each
+with copies of the turns that its windows repeat, so no task has to hold all of it.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.corpus import stored, text_or_empty
@@ -26,17 +28,69 @@ _TOKEN_LIKE = r"[\p{L}\p{M}]{1,5}|\p{N}{1,3}|\S"
 # The two markers, the role and the two line breaks.
 _TEMPLATE_TOKENS = 5
 
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_windows")
+# In the audit, these columns hold their text until all of it is together.
+_DIGESTS = ("turns_sha256", "loss_sha256")
+
 
 @dataclass(frozen=True)
 class Budget:
-    """The most tokens of a window, and how many of them may be repeated history."""
+    """The most tokens of a window, and how many of them may be repeated history.
+
+    A section holds the tokens of ``section_windows`` windows. That bounds a task's memory, and has
+    no effect on the windows themselves.
+    """
 
     tokens: int = 1024
     history_tokens: int = 256
+    section_windows: int = 256
 
     def __post_init__(self) -> None:
         if not 0 <= self.history_tokens < self.tokens:
             raise ValueError("The history must leave room for new turns.")
+        if self.section_windows < 1:
+            raise ValueError("A section must hold at least one window.")
+
+    @property
+    def section_tokens(self) -> int:
+        return self.section_windows * self.tokens
+
+
+@dataclass(frozen=True)
+class _Frames:
+    """Where windows may lie in a conversation whose system turn has ``system`` tokens.
+
+    After the system turn, frames as long as the room that it leaves slide along the conversation,
+    overlapping by the history.
+    """
+
+    budget: Budget
+    system: Column
+
+    @property
+    def room(self) -> Column:
+        return F.greatest(self.budget.tokens - self.system, F.lit(1))
+
+    @property
+    def stride(self) -> Column:
+        return F.greatest(self.room - self.budget.history_tokens, F.ceil(self.room / 2))
+
+    def part(self, start: Column, end: Column) -> Column:
+        """Equal for the turns that are new in one window; half of it is their frame.
+
+        A turn is new in the first frame that reaches its end, or gets a part of its own if it
+        began before that frame.
+        """
+        frame = F.greatest(F.ceil((end - self.system - self.room) / self.stride), F.lit(0))
+        straddles = (frame > 0) & (start - self.system < frame * self.stride)
+        return F.when(start <= self.system, 1).otherwise(2 * frame + 1 - straddles.cast("long"))
+
+    def section(self, part: Column) -> Column:
+        return F.floor(F.floor(part / 2) * self.stride / self.budget.section_tokens)
+
+    def last_section(self, start: Column) -> Column:
+        """No window of a later section reaches back as far as this token."""
+        return F.floor((start - self.system + self.stride) / self.budget.section_tokens)
 
 
 def _escaped(value: Column, escapes: tuple) -> Column:
@@ -58,107 +112,122 @@ def estimated_tokens(text: Column) -> Column:
 
 def _conversation() -> Column:
     """The id inside a struct, so that null joins like any other."""
-    return F.struct("turn_key.conv_id").alias("conversation")
+    return F.struct("conv_id").alias("conversation")
 
 
-def _render(turns: DataFrame, tokens: Column | None) -> DataFrame:
-    role, text = text_or_empty("role"), text_or_empty()
-    key = F.struct(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.col("turn").isNull().alias("unnumbered"),
-        F.col("turn").cast("long").alias("turn"),
-        F.xxhash64(role, text).alias("content"),
-    )
-    count = estimated_tokens(text) if tokens is None else F.coalesce(tokens, estimated_tokens(text))
-    return turns.select(
-        key.alias("turn_key"),
-        _escaped(role, _ROLE_ESCAPES).alias("role"),
-        _escaped(text, _TEXT_ESCAPES).alias("body"),
-        (F.greatest(count.cast("long"), F.lit(0)) + _TEMPLATE_TOKENS).alias("tokens"),
-    )
+def _turn_order() -> Column:
+    content = F.xxhash64("role", "text").alias("content")
+    return F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", content, "given_tokens")
 
 
-def _lay_out(rendered: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn's tokens from ``start`` to ``end``, and the ``part`` in which it is new.
+def _turn_tokens() -> Column:
+    count = F.coalesce("given_tokens", estimated_tokens(F.col("text")))
+    return F.greatest(count, F.lit(0)) + _TEMPLATE_TOKENS
 
-    After the system turn, frames as long as the room that it leaves slide along the conversation,
-    overlapping by the history. A turn is new in the first frame that reaches its end, or gets a
-    part of its own if it began before that frame.
-    """
-    is_system = (F.col("role") == "system").alias("is_system")
-    counts = stored(rendered.select(_conversation(), "turn_key", "tokens", is_system), "turns")
-    turns = with_running_total(counts, F.col("tokens"), ["turn_key"], ["conversation"])
-    turns = turns.withColumnRenamed("running_total", "end")
-    turns = stored(turns.withColumn("start", F.col("end") - F.col("tokens")), "prefixes")
-    systems = turns.where(F.col("is_system") & (F.col("start") == 0)).select(
-        "conversation", F.col("tokens").alias("system_tokens"), "group_total"
-    )
-    joined = join_lookup(
-        turns.drop("group_total"), systems, ["conversation"], "left", "group_total"
+
+def _cut_into_sections(turns: DataFrame, budget: Budget) -> DataFrame:
+    """Give each turn its ``start`` token, once per ``section`` whose windows may show it."""
+    counted = turns.withColumns({"order": _turn_order(), "tokens": _turn_tokens()})
+    summed = with_running_total(counted, F.col("tokens"), ["order"], ["conversation"])
+    start, end = F.col("running_total") - F.col("tokens"), F.col("running_total")
+    is_system = (F.col("role") == "system") & (start == 0)
+    systems = summed.where(is_system).select(
+        "conversation", F.col("tokens").alias("system"), F.col("group_total").alias("total")
     )
+    placed = join_lookup(summed, stored(systems, "systems"), ["conversation"], "left", "total")
 
-    system = F.coalesce("system_tokens", F.lit(0))
-    room = F.greatest(budget.tokens - system, F.lit(1))
-    stride = F.greatest(room - budget.history_tokens, F.ceil(room / 2))
-    frame = F.greatest(F.ceil((F.col("end") - system - room) / stride), F.lit(0))
-    straddles = (frame > 0) & (F.col("start") - system < frame * stride)
-    opening = F.col("start") <= system
-    part = F.when(opening, 1).otherwise(2 * frame + 1 - straddles.cast("long")).alias("part")
-    placed = joined.select("conversation", "turn_key", "start", "end", system.alias("system"), part)
-    return stored(placed, "layout")
+    frames = _Frames(budget, F.coalesce("system", F.lit(0)))
+    own = frames.section(frames.part(start, end))
+    last = frames.last_section(F.when(is_system, F.col("total")).otherwise(start))
+    section = F.explode(F.sequence(own, F.greatest(own, last)))
+    return placed.select(*turns.columns, start.alias("start"), "tokens", section.alias("section"))
 
 
-def _history(turns: DataFrame, windows: DataFrame, budget: Budget) -> DataFrame:
-    """The whole turns just before each window that fit what is left of its budget.
+def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
+    """One row per section with its escaped ``turns`` in order, from ``start`` to ``end`` token.
 
-    They are found by a join on cells as long as the history, of which a window reaches two.
+    Long conversations are told by their bytes, which are cheap to sum and no fewer than the tokens.
     """
-    width, first = max(budget.history_tokens, 1), F.col("first_token")
-    left = budget.tokens - F.col("system") - (F.col("last_token") - first)
-    since = F.greatest(first - F.least(left, F.lit(budget.history_tokens)), "system")
-    cells = F.sequence(F.floor(F.col("since") / width), F.floor((first - 1) / width))
-    wanted = windows.withColumn("since", since).where(F.col("since") < first)
-    wanted = wanted.select("conversation", "first_token", "since", F.explode(cells).alias("cell"))
-    earlier = turns.withColumn("cell", F.floor(F.col("start") / width))
-    near = earlier.join(wanted, ["conversation", "cell"])
-    return near.where((F.col("start") >= F.col("since")) & (F.col("end") <= first))
-
-
-def _with_texts(turns: DataFrame, rendered: DataFrame, budget: Budget) -> DataFrame:
-    """One row per window and turn in it, with whether the turn ``is_new`` there."""
-    windows = turns.groupBy("conversation", "part", "system").agg(
-        F.min("start").alias("first_token"), F.max("end").alias("last_token")
+    size = F.sum(F.octet_length("text") + F.octet_length("role") + _TEMPLATE_TOKENS).alias("size")
+    sizes = turns.groupBy("conv_id").agg(size).select(_conversation(), "size")
+    long = stored(sizes.where(F.col("size") > budget.section_tokens), "long")
+    turns = turns.select("*", _conversation())
+
+    def chosen(how: str) -> DataFrame:
+        return join_lookup(turns, long, ["conversation"], how, "size")
+
+    unknown = dict.fromkeys(("start", "tokens", "section"), F.lit(None).cast("long"))
+    if long.isEmpty():
+        # A constant among the keys would keep Spark from reusing this partitioning.
+        placed, keys = turns.withColumns(unknown), ["conv_id"]
+    else:
+        whole, cut = chosen("left_anti"), _cut_into_sections(chosen("left_semi"), budget)
+        placed, keys = whole.withColumns(unknown).unionByName(cut), ["conv_id", "section"]
+
+    # Counting after the shuffle spreads that work over all tasks, however the input was split.
+    gathered = placed.drop("conversation").repartition(*keys)
+    counted = gathered.withColumn("tokens", F.coalesce("tokens", _turn_tokens()))
+    in_order = Window.partitionBy("conv_id", "section").orderBy(_turn_order())
+    so_far = F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    counted = counted.withColumn("start", F.coalesce("start", so_far - F.col("tokens")))
+    turn = F.struct(
+        "start",
+        (F.col("start") + F.col("tokens")).alias("end"),
+        _escaped(F.col("role"), _ROLE_ESCAPES).alias("role"),
+        _escaped(F.col("text"), _TEXT_ESCAPES).alias("body"),
     )
-    windows = stored(windows, "windows")
-    place = ["turn_key", "first_token", "start", (F.col("end") - F.col("start")).alias("tokens")]
-    new = turns.join(windows.drop("system"), ["conversation", "part"])
-    members = new.select(*place, F.lit(True).alias("is_new")).unionByName(
-        _history(turns, windows, budget).select(*place, F.lit(False).alias("is_new"))
-    )
-    texts = rendered.drop("tokens")
-
-    later = windows.where((F.col("system") > 0) & (F.col("first_token") > 0))
-    continued = later.select("conversation").distinct()
-    needed = turns.where(F.col("start") == 0).join(continued, "conversation", "semi")
-    systems = texts.where(F.col("role") == "system").join(needed, "turn_key", "semi")
-    systems = stored(systems.distinct().select(_conversation(), "*"), "systems")
-    repeated = join_lookup(later, systems, ["conversation"]).withColumns(
-        {"start": F.lit(0).cast("long"), "tokens": F.col("system"), "is_new": F.lit(False)}
+    in_section = F.sort_array(F.collect_list(turn)).alias("turns")
+    return counted.groupBy("conv_id", "section").agg(in_section)
+
+
+def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
+    """Per window its ``new`` turns, and as ``context`` the system turn and the history.
+
+    The history is the whole turns just before the window that fit what is left of its budget.
+    """
+    turns, opener, system = F.col("turns"), F.get("turns", 0), F.col("system")
+    frames, reach = _Frames(budget, system), budget.history_tokens // _TEMPLATE_TOKENS
+    is_system = (opener["role"] == "system") & (opener["start"] == 0)
+
+    def opens_window(at: Column) -> Column:
+        return ~F.get("parts", at).eqNullSafe(F.get("parts", at - 1))
+
+    def window(begin: Column, stop: Column) -> Column:
+        first, last = F.get(turns, begin)["start"], F.get(turns, stop - 1)["end"]
+        left = F.least(budget.tokens - system - (last - first), F.lit(budget.history_tokens))
+        earlier = F.least(begin, F.lit(reach))
+        history = F.filter(
+            F.slice(turns, begin - earlier + 1, earlier),
+            lambda turn: turn["start"] >= F.greatest(first - left, system),
+        )
+        repeats_system = ((system > 0) & (first > 0)).cast("int")
+        return F.struct(
+            first.alias("first_token"),
+            frames.section(F.get("parts", begin)).alias("home"),
+            F.concat(F.slice(turns, 1, repeats_system), history).alias("context"),
+            F.slice(turns, begin + 1, stop - begin).alias("new"),
+        )
+
+    stops = F.array_append(F.slice("begins", 2, F.size("begins")), F.size(turns))
+    return (
+        sections.withColumn("system", F.when(is_system, opener["end"]).otherwise(0))
+        .withColumn("parts", F.transform(turns, lambda it: frames.part(it["start"], it["end"])))
+        .withColumn("begins", F.filter(F.sequence(F.lit(0), F.size(turns) - 1), opens_window))
+        .select("conv_id", "section", F.inline(F.zip_with("begins", stops, window)))
+        .where(F.col("section").isNull() | (F.col("home") == F.col("section")))
     )
-    filled = members.join(texts.dropDuplicates(["turn_key"]), "turn_key")
-    return filled.unionByName(repeated.select(*filled.columns))
 
 
 def _turn_text(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), turn["body"], F.lit(TURN_END))
 
 
-def _loss_spans(turns: Column) -> Column:
+def _loss_spans(turns: Column, first_token: Column) -> Column:
     def after(state: Column, turn: Column) -> Column:
         start = state["offset"] + len(TURN_START) + F.length(turn["role"]) + 1
         end = start + F.length(turn["body"])
         longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["is_new"] & (turn["role"] == "assistant"), longer)
+        spans = F.when((turn["start"] >= first_token) & (turn["role"] == "assistant"), longer)
         offset = (end + len(TURN_END)).alias("offset")
         return F.struct(offset, spans.otherwise(state["spans"]).alias("spans"))
 
@@ -175,26 +244,33 @@ def format_windows(
     ``loss_spans`` in code points, and the number of ``context_turns`` that it opens with.
     ``tokens`` gives each text's true count, which is otherwise estimated. Nothing is ever cut: a
     turn too long to fit beside the system turn gets a window that is marked ``over_budget``.
+    ``section`` is null unless the conversation was long enough to be spread over tasks.
 
     A null text or role is empty, and null ids form one conversation. Turns without a number come
     last, and turns with the same number are ordered by a hash. A repeated row is a repeated turn.
     No input gives no rows.
     """
-    rendered = _render(turns, tokens)
-    members = _with_texts(_lay_out(rendered, budget), rendered, budget)
-    windows = members.groupBy("turn_key.conv_id", "first_token").agg(
-        F.sort_array(F.collect_list(F.struct("start", "is_new", "role", "body"))).alias("turns"),
-        F.count_if(~F.col("is_new")).cast("int").alias("context_turns"),
-        F.sum("tokens").alias("n_tokens"),
+    plain = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.col("turn").cast("long").alias("turn"),
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+        (F.lit(None) if tokens is None else tokens).cast("long").alias("given_tokens"),
+    )
+    windows = _windows(_sections(plain, budget), budget)
+    windows = windows.withColumn("turns", F.concat("context", "new"))
+    n_tokens = F.aggregate(
+        "turns", F.lit(0).cast("long"), lambda total, it: total + it["end"] - it["start"]
     )
     return windows.select(
         "conv_id",
         "first_token",
         F.array_join(F.transform("turns", _turn_text), "").alias("text"),
-        _loss_spans(F.col("turns")).alias("loss_spans"),
-        "context_turns",
-        "n_tokens",
-        (F.col("n_tokens") > budget.tokens).alias("over_budget"),
+        _loss_spans(F.col("turns"), F.col("first_token")).alias("loss_spans"),
+        F.size("context").alias("context_turns"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens > budget.tokens).alias("over_budget"),
+        "section",
     )
 
 
@@ -225,33 +301,51 @@ def loss_texts() -> Column:
     return F.transform("loss_spans", masked)
 
 
+def _joined(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Add up the pieces of each group, and join their texts in order."""
+    texts = F.sort_array(F.collect_list(F.struct("first_token", *_DIGESTS))).alias("texts")
+    groups = pieces.groupBy(*keys).agg(
+        F.min("first_token").alias("first_token"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        texts,
+    )
+    whole = {name: F.array_join(f"texts.{name}", "") for name in _DIGESTS}
+    return groups.withColumns(whole).drop("texts")
+
+
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what its windows' texts and masks say.
 
-    They equal those of the source if no turn was lost, changed or trained on twice. A digest is
-    sequential, so this check, unlike the formatting, needs a conversation to fit in one row.
+    They equal those of the source if no turn was lost, changed or trained on twice. A conversation
+    of one section is digested where it lies. A digest is sequential, so this check, unlike the
+    formatting, needs even a long conversation to fit in one row.
     """
     lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
-    parts = windows.withColumn("turns", new_turns()).select(
+    read = windows.withColumns({"turns": new_turns(), "loss": F.array_join(loss_texts(), "")})
+    pieces = read.select(
         "conv_id",
+        "section",
         "first_token",
         F.size("turns").alias("n_turns"),
-        F.length("text").alias("chars"),
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join(loss_texts(), "").alias("loss"),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct("first_token", "transcript", "loss"))).alias("parts"),
+        F.length("loss").alias("loss_chars"),
+        F.length("text").alias("formatted_chars"),
+        F.lit(1).alias("n_windows"),
+        F.array_join(lines, "").alias("turns_sha256"),
+        F.col("loss").alias("loss_sha256"),
     )
-    return whole.select(
+
+    def digested(rows: DataFrame, complete: Column) -> DataFrame:
+        digests = {n: F.when(complete, F.sha2(n, 256)).otherwise(F.col(n)) for n in _DIGESTS}
+        return rows.withColumns(digests)
+
+    sections = _joined(pieces, "conv_id", "section").withColumn("cut", F.col("section").isNotNull())
+    whole = _joined(digested(sections, ~F.col("cut")), "conv_id", "cut")
+    return digested(whole, F.col("cut")).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
+        "turns_sha256",
         "loss_chars",
-        F.sha2(F.array_join("parts.loss", ""), 256).alias("loss_sha256"),
+        "loss_sha256",
         "formatted_chars",
-        F.size("parts").alias("n_windows"),
+        F.col("n_windows").cast("int"),
     )

@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,70 @@ def digests(given):
         yield conv_id, len(turns), hashes[0], len(loss), hashes[1]
 
 
+def windows_by_walking(turns, budget):
+    """A conversation's windows, for turns of ``role`` and ``text`` with a token per character."""
+    ends = list(accumulate(len(text) + 5 for _, text in turns))
+    starts, system = [0, *ends[:-1]], ends[0] * (turns[0][0] == "system")
+    room = max(budget.tokens - system, 1)
+    stride = max(room - budget.history_tokens, (room + 1) // 2)
+
+    def place(at):
+        frame = 0
+        while starts[at] > system and system + frame * stride + room < ends[at]:
+            frame += 1
+        return frame, frame > 0 and starts[at] < system + frame * stride
+
+    for _, group in groupby(range(len(turns)), place):
+        new = list(group)
+        first, last = starts[new[0]], ends[new[-1]]
+        left = min(budget.tokens - system - (last - first), budget.history_tokens)
+        history = [at for at in range(new[0]) if starts[at] >= max(first - left, system)]
+        shown = [0] * (system > 0 and first > 0) + history + new
+        text = "".join("<|im_start|>{}\n{}<|im_end|>\n".format(*turns[at]) for at in shown)
+        yield first, text, len(shown) - len(new), sum(ends[at] - starts[at] for at in shown)
+
+
+@pytest.mark.parametrize("section_windows", [1, 4, 1000])
+def test_sections_have_no_effect_on_the_windows(spark, many_partitions, section_windows):
+    draw, budget = random.Random(7), chat.Budget(60, 25, section_windows)
+    given, expected = [], []
+    for conv_id, system in [(None, 3), (1, None), (2, 30), (3, 70), (4, 0), (5, None)]:
+        sizes = draw.choices([0, 1, 4, 9, 20, 45, 300], [4, 4, 4, 4, 2, 1, 0.3], k=150)
+        turns = [("system", "s" * (system or 0))] * (system is not None) + [
+            (("user", "assistant")[n % 2], "".join(draw.choices("abc", k=size)))
+            for n, size in enumerate(sizes[: 3 if conv_id in (4, 5) else None])
+        ]
+        given += [(conv_id, n, *turn) for n, turn in enumerate(turns)]
+        expected += [(conv_id, *window) for window in windows_by_walking(turns, budget)]
+    windows = formatted(spark, given, budget, F.length("text"))
+    shown = windows.select("conv_id", "first_token", "text", "context_turns", "n_tokens")
+    assert_rows(shown, expected)
+    assert_rows(chat.audit_windows(windows).select(*DIGESTS), digests(given))
+    assert (windows.select("section").distinct().count() > 3) == (section_windows < 1000)
+
+
+def test_a_long_conversation_is_cut_without_a_broadcast(spark, many_partitions, no_broadcast):
+    given = [(None, 0, "system", "s"), (1, 0, "assistant", "short")]
+    given += [(None, 1 + n // 2, "assistant", prose(n // 2, 9)) for n in range(200)]
+    windows = formatted(spark, given, chat.Budget(100, 30, 2))
+    assert_rows(chat.audit_windows(windows).select(*DIGESTS), digests(given))
+
+
+def planned(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ordinary_conversations_are_shuffled_once(spark):
+    given = [(n, 0, "assistant", "text") for n in range(9)]
+    assert planned(chat.audit_windows(formatted(spark, given))).count("Exchange") == 1
+
+
+def test_sections_stay_where_they_were_sent(spark):
+    given = [(1, n, "assistant", "text") for n in range(99)]
+    plan = planned(formatted(spark, given, chat.Budget(40, 10, 2)))
+    assert plan.partition("Union")[0].count("Exchange") == 1
+
+
 def test_a_later_window_repeats_the_system_turn_and_history_without_loss(spark):
     roles = ["system", "user", "assistant", "user", "assistant"]
     given = [(1, n, role, text) for n, (role, text) in enumerate(zip(roles, "sqaQA"))]
