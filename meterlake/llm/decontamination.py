@@ -6,14 +6,15 @@ variant replaces one value by one other value throughout, while a text that mere
 phrasing doesn't.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.bloom import probably_among
 from meterlake.llm.corpus import row_key, stored, text_or_empty, without_rows
-from meterlake.operators.joins import join_lookup
+from meterlake.operators.joins import fits_broadcast, join_lookup
 
 # Signs that are units by themselves, and words that are units after a number.
 _UNIT_SIGNS = "%$€£¥°"
@@ -67,8 +68,14 @@ def _hashes(template: Column) -> Column:
     return F.transform(template, lambda token: F.xxhash64(token))
 
 
-def _window_hash(width: int) -> Column:
-    return F.xxhash64(*(F.get("hashes", F.col("start") + step) for step in range(width)))
+def _window_hash(widths: Sequence[int]) -> Column:
+    """The hash of ``width`` tokens from ``start`` on, where ``width`` is one of these."""
+
+    def hashed(width: int) -> Column:
+        return F.xxhash64(*(F.get("hashes", F.col("start") + step) for step in range(width)))
+
+    *others, last = widths
+    return F.coalesce(*(F.when(F.col("width") == n, hashed(n)) for n in others), hashed(last))
 
 
 def _starts(width: Column) -> Column:
@@ -104,7 +111,7 @@ def index_benchmark(benchmark: DataFrame, matching: Matching = Matching()) -> Da
     width, widths = F.col("width"), range(matching.min_literals, matching.window + 1)
     kinds, values = (F.slice(name, F.col("start") + 1, width) for name in ("template", "raw"))
     windows = items.withColumn("start", _starts(width)).select(
-        F.coalesce(*(F.when(width == n, _window_hash(n)) for n in widths)).alias("window"),
+        _window_hash(widths).alias("window"),
         "item",
         "variant",
         "item_tokens",
@@ -113,20 +120,28 @@ def index_benchmark(benchmark: DataFrame, matching: Matching = Matching()) -> Da
         F.transform(kinds, lambda it: F.when(it.startswith("<"), it)).alias("kinds"),
         F.transform(values, lambda it: F.lower(it)).alias("expected"),
     )
-    return windows.where(F.col("window").isNotNull())
+    return windows.where(width >= matching.min_literals)
 
 
-def _window_matches(docs: DataFrame, index: DataFrame, width: int) -> DataFrame:
-    """The documents' windows of one width that some item has too."""
+def _window_matches(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
+    """The documents' windows that some item has too, from one pass over the texts.
+
+    A document's windows are many times its size. So where the index is too large to broadcast, a
+    Bloom filter first rules out nearly all that cannot match, and only the rest is shuffled.
+    """
     tokenised = docs.select(row_key().alias("row_key"), tokens_of(text_or_empty()).alias("raw"))
     templates = tokenised.withColumn("hashes", _hashes(template_of(F.col("raw"))))
-    windows = templates.withColumn("start", _starts(F.lit(width))).select(
+    sized = templates.withColumn("width", F.explode(F.lit(widths)))
+    windows = sized.withColumn("start", _starts(F.col("width"))).select(
         "row_key",
         "start",
-        _window_hash(width).alias("window"),
-        F.slice("raw", F.col("start") + 1, width).alias("found"),
+        _window_hash(widths).alias("window"),
+        F.slice("raw", F.col("start") + 1, F.col("width")).alias("found"),
     )
-    return join_lookup(windows, index.where(F.col("width") == width), ["window"])
+    if fits_broadcast(index):
+        return windows.join(F.broadcast(index), "window")
+    likely = stored(probably_among(windows, index, "window"), "windows")
+    return join_lookup(likely, index, ["window"])
 
 
 def _consistent(slots: Column, matching: Matching) -> Column:
@@ -182,13 +197,12 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per distinct document and item in it, with the item's ``matched_tokens``.
 
-    ``reworded`` tells that the item was found only because its values may differ. The documents'
-    windows are not shuffled as long as the benchmark's index can be broadcast.
+    ``reworded`` tells that the item was found only because its values may differ.
     """
     index = stored(index_benchmark(benchmark, matching), "benchmark")
     widths = [row.width for row in index.select("width").distinct().collect()]
-    found = [_window_matches(docs, index, width) for width in widths or [matching.window]]
-    tokens = _alignments(reduce(DataFrame.unionByName, found), matching).select(
+    matches = _window_matches(docs, index, sorted(widths) or [matching.window])
+    tokens = _alignments(matches, matching).select(
         "row_key", "item", "item_tokens", "verbatim", F.explode("places").alias("place")
     )
     verbatim = F.when(F.array_contains("verbatim", F.col("place")), F.col("place"))

@@ -52,6 +52,15 @@ def test_short_tied_and_odd_items(spark, no_broadcast):
     assert flags(spark, texts, items) == [(2, False), (4, False), (None, False)]
 
 
+def test_items_of_several_lengths_take_one_pass_over_the_documents(spark):
+    items = [(1, ITEM), (2, SHORT_ITEM), (3, "name the longest bridge")]
+    texts = [text for _, text in items]
+    assert flags(spark, texts, items) == [(1, False), (2, False), (3, False)]
+    docs = documents(spark, list(enumerate(texts)))
+    leaks = decontamination.find_leaks(docs, benchmark(spark, items))
+    assert "Union" not in leaks._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_dir):
     def letters(name, key):
         texts = rows(spark.read.parquet(f"{sample_dir}/{name}.parquet"), key, "text")
