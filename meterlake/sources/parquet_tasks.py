@@ -5,7 +5,7 @@ imports nothing from the library and travels with the tasks, so executors need n
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -122,11 +122,19 @@ def read_footers(root: str, decode: bool, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(footers, FOOTER)
 
 
-def _decoded(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Table | None, str | None]]:
-    """Each file's key with either its rows or the reason why they cannot be read."""
+def _decoded(
+    batch: pa.RecordBatch, wanted: Callable[[set[str]], bool] = lambda names: True
+) -> Iterator[tuple[str, pa.Table | None, str | None]]:
+    """Each file's key with either its rows or the reason why they cannot be read.
+
+    A file is skipped after its footer unless its lower-case column names are ``wanted``.
+    """
     for key, content in zip(batch["source_key"].to_pylist(), batch["file_bytes"]):
         try:
-            table = _open(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+            file = _open(pa.BufferReader(content.as_buffer()))
+            if not wanted({name.lower() for name in file.schema_arrow.names}):
+                continue
+            table = file.read(use_threads=False)
         except _READ_ERRORS as error:
             yield key, None, str(error)
         else:
@@ -212,9 +220,11 @@ def unpack_rows(
     Only files that have all columns of ``having`` and, if any is given, not all of ``lacking`` are
     read. Every row is followed by ``is_complete``, judged on all the columns of its own file.
     """
+
+    def wanted(names: set[str]) -> bool:
+        return having <= names and not (lacking and lacking <= names)
+
     for batch in batches:
-        for key, table, _ in _decoded(batch):
+        for key, table, _ in _decoded(batch, wanted):
             if table is not None and table.num_rows:
-                names = {name.lower() for name in table.column_names}
-                if having <= names and not (lacking and lacking <= names):
-                    yield _bound_rows(key, table, columns)
+                yield _bound_rows(key, table, columns)
