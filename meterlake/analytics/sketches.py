@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
+from meterlake.runtime import settings_unless_set
 from meterlake.schemas import PICKUP, ROUTE, ZONE
+from meterlake.sources.files import write_table
 
 FARE_QUANTILES = {"fare_p50": 0.5, "fare_p90": 0.9, "fare_p99": 0.99}
 
 # 2^14 registers give a standard error of 0.8% for about 8 KB per day.
 _HLL_LOG_REGISTERS = 14
 
+# A task sorts its trips once it holds 128 sketches. Eleven years of days take only about 32 MB.
+_DAYS_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 # The frequent-items sketch is off by at most this many times the total, over its capacity.
 _FREQUENT_ITEMS_ERROR = 3.5
 
@@ -38,6 +43,12 @@ def daily_route_sketches(trips: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("trips"), sketch.alias("routes"))
 
 
+def store_route_sketches(trips: DataFrame, path: str) -> DataFrame:
+    """Store the daily sketches, built without sorting the trips, and read them back."""
+    with settings_unless_set(trips.sparkSession, _DAYS_IN_MEMORY):
+        return write_table(daily_route_sketches(trips), path)
+
+
 def distinct_routes(sketches: DataFrame) -> DataFrame:
     """Trips and estimated distinct routes per day, month and year, from the sketches alone."""
     starts = F.map_from_arrays(

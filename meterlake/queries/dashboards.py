@@ -19,7 +19,6 @@ from meterlake.functions.dates import Span
 from meterlake.operators.cleansing import complete_trips
 from meterlake.queries.periods import DEMAND_HELD_OUT_FROM, FARES_HELD_OUT_FROM, HISTORY, YEAR
 from meterlake.runtime import scratch_folder
-from meterlake.sources.files import write_table
 from meterlake.sources.tables import read_table
 
 
@@ -90,8 +89,8 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's routes, and count distinct routes per period from those."""
-    daily = sketches.daily_route_sketches(_trips(spark, data_dir))
-    return sketches.distinct_routes(write_table(daily, scratch_folder(spark, "route-sketches")))
+    folder = scratch_folder(spark, "route-sketches")
+    return sketches.distinct_routes(sketches.store_route_sketches(_trips(spark, data_dir), folder))
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
