@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.corpus import WORD, keyed, row_key, stored, text_or_empty
+from meterlake.llm.corpus import WORD, row_key, stored, text_or_empty
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.ordering import with_row_number, with_running_total
 
@@ -72,11 +72,19 @@ def fill_targets(sources: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def _source_key() -> Column:
     """The source inside a struct, so that null joins like any other name."""
-    return F.struct("source").alias("source_key")
+    return F.struct(F.col("source").cast("string").alias("source")).alias("source_key")
+
+
+def _turn(key: Column, mix: Mix) -> Column:
+    """A document's place in its source's queue, which follows from the row and the seed alone."""
+    return F.struct(F.xxhash64(F.lit(mix.seed), key).alias("draw"), key.alias("row_key"))
 
 
 def _draw_copies(docs: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
-    """One row per distinct document, with its number of ``rows`` and the ``copies`` of each."""
+    """One row per distinct document, with its number of ``rows`` and the ``copies`` of each.
+
+    Those are its source's whole ``epochs``, and one more at the head of the source's queue.
+    """
     sized = docs.select(
         row_key("source").alias("row_key"),
         F.col("source").cast("string"),
@@ -89,7 +97,7 @@ def _draw_copies(docs: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
     )
     targets = fill_targets(stored(weights(sources), "sources"), mix)
 
-    shuffled = units.withColumn("draw", F.xxhash64(F.lit(mix.seed), "row_key"))
+    shuffled = units.withColumn("draw", _turn(F.col("row_key"), mix)["draw"])
     queued = with_running_total(shuffled, amount, ["draw", "row_key"], ["source"])
     lookup = targets.select(_source_key(), "source_size", "target", "documents")
     planned = join_lookup(
@@ -98,7 +106,8 @@ def _draw_copies(docs: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     missing = F.col("target") - whole * F.col("source_size")
     once_more = F.col("running_total") - amount / 2 < missing
-    return planned.withColumn("copies", (whole + once_more.cast("long")).cast("int"))
+    copies = whole + once_more.cast("long")
+    return planned.withColumns({"epochs": whole.cast("int"), "copies": copies.cast("int")})
 
 
 def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
@@ -124,8 +133,25 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
-    """The mix itself: every row, with all its columns, as often as :func:`plan_mix` says."""
-    drawn = _draw_copies(docs, weights, mix).where(F.col("copies") > 0)
-    lookup = stored(drawn.select("row_key", "copies", "rows"), "copies")
-    taken = join_lookup(keyed(docs, row_key("source")), lookup, ["row_key"], frequency="rows")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    """The mix itself: every row, with all its columns, as often as :func:`plan_mix` says.
+
+    The plan comes down to one row per source: its epochs, and the last turn that is taken once
+    more. Every document can tell its own turn, so the texts are mixed where they lie.
+    """
+    favoured = F.when(F.col("copies") > F.col("epochs"), _turn(F.col("row_key"), mix))
+    quotas = (
+        _draw_copies(docs, weights, mix)
+        .groupBy("source_key")
+        .agg(
+            F.max("epochs").alias("epochs"),
+            F.max(favoured).alias("last_turn"),
+            F.sum("rows").alias("rows"),
+        )
+    )
+    queued = docs.select(
+        F.struct("*").alias("document"), _source_key(), _turn(row_key("source"), mix).alias("turn")
+    )
+    planned = join_lookup(queued, stored(quotas, "quotas"), ["source_key"], frequency="rows")
+    copies = F.col("epochs") + F.when(F.col("turn") <= F.col("last_turn"), 1).otherwise(0)
+    repeated = planned.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    return repeated.select("document.*")

@@ -2,6 +2,7 @@
 
 import random
 import re
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -51,3 +52,11 @@ def odd_rows():
         (9006, "É é 😀 \x1c   x", "fr", "é"),
         (9007, prose("long", 60_000), "en", "site"),
     ]
+
+
+def shuffles_of(frame, name):
+    """How many of the plan's shuffles carry the column."""
+    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
+    plan = frame._jdf.queryExecution().explainString(mode.fromString("formatted"))
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return sum(f"{name}#" in columns for columns in inputs)

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from meterlake.llm import mixing
-from tests.llm.corpora import documents, odd_rows, prose, table, words
+from tests.llm.corpora import documents, odd_rows, prose, shuffles_of, table, words
 from tests.support import assert_rows, records, rows, values
 
 CYCLE = mixing.cycled_weights((5, 2, 1))
@@ -67,3 +67,16 @@ def test_the_mix_holds_each_odd_row_as_often_as_planned(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows(mixing.mix_documents(documents(spark, []), CYCLE)) == []
+
+
+@pytest.mark.parametrize("mix", [mixing.Mix(), mixing.Mix(budget_share=0.4, seed=3)])
+def test_the_mix_follows_the_plan_without_shuffling_a_text(spark, many_partitions, mix):
+    sources = ["a", "b", None, "d"]
+    given = [(n or None, prose(n, n % 17), sources[n % 4], sources[n % 4]) for n in range(200)]
+    docs, weights = documents(spark, given + odd_rows()), mixing.cycled_weights((5, 2, 1))
+    planned = Counter()
+    for row in records(mixing.plan_mix(docs, weights, mix)):
+        planned[row["doc_id"], row["source"]] += row["copies"]
+    mixed = mixing.mix_documents(docs, weights, mix)
+    assert shuffles_of(mixed, "document") == 0
+    assert Counter((row["doc_id"], row["source"]) for row in records(mixed)) == +planned
