@@ -12,11 +12,13 @@ from meterlake.llm.bin_packing import Packing, best_fit_decreasing, pack_into
 from meterlake.llm.corpus import keyed, row_key, stored, text_or_empty
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.ordering import with_row_number
-from meterlake.runtime import small_frame
+from meterlake.runtime import checkpoint, small_frame
 from meterlake.schemas import BIGINT, schema_of
 
 _SIZE_BITS = 14
 _RANKS_PER_CELL = 64
+# The most repeats of one row that a single task numbers.
+_REPEATS_PER_TASK = 256
 _RUNS = schema_of({"first": BIGINT, "last": BIGINT, "shard": BIGINT})
 
 
@@ -64,6 +66,8 @@ def plan_shards(
         row_key().alias("row_key"),
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        # Tells repeated rows apart, so that they can be spread. Storing it makes it stable.
+        F.monotonically_increasing_id().alias("serial"),
     )
     rows = stored(sized, "sizes").withColumn("group", F.col("row_key.content"))
     totals = _rounded_up(F.sum("size")).alias("packed_size"), F.count("*").alias("rows")
@@ -75,26 +79,45 @@ def plan_shards(
     lookup = stored(_assign(groups, packing), "shards")
     placed = join_lookup(rows, lookup, ["group"], frequency="rows")
     placed = placed.select("*", "row_key.doc_id").drop("rows")
-    return with_row_number(placed, "number", ["group", "doc_id"], ["shard"]).select(
+    return with_row_number(placed, "number", ["group", "doc_id", "serial"], ["shard"]).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("number") - 1).alias("slot"), "row_key"
     )
 
 
+def _place_few(packed: DataFrame, places: DataFrame) -> DataFrame:
+    """Number each row's repeats and add its place. The join reuses the window's shuffle."""
+    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return packed.withColumn("repeat", repeat).join(places.hint("merge"), "row_key")
+
+
+def _place_many(packed: DataFrame, places: DataFrame) -> DataFrame:
+    """The same for rows that repeat so often that many tasks must share the numbering."""
+    placed = join_lookup(packed, places, ["row_key"], frequency="rows")
+    distinct = checkpoint(placed.withColumn("serial", F.monotonically_increasing_id()))
+    return with_row_number(distinct, "repeat", ["serial"], ["row_key"]).drop("serial")
+
+
 def shard_documents(
     docs: DataFrame, *, capacity: int | None = None, shards: int | None = None
 ) -> DataFrame:
     """Every row with all its columns, and the ``shard`` and ``slot`` of :func:`plan_shards`.
 
-    Input columns with those two names are replaced.
+    Input columns with those two names are replaced. The texts are shuffled once.
     """
     plan = plan_shards(docs, capacity=capacity, shards=shards)
     places = plan.groupBy("row_key", "shard").agg(
         F.min("slot").alias("first_slot"), F.count("*").alias("rows")
     )
-    packed = keyed(docs.drop("shard", "slot"), row_key())
-    placed = join_lookup(packed, stored(places, "places"), ["row_key"], frequency="rows")
-    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("first_slot")) - 1
-    return placed.select("document.*", "shard", (F.col("first_slot") + repeat).alias("slot"))
+    places = stored(places, "places")
+    # With keys of two types, if only in what may be null, the join would shuffle the texts again.
+    packed = keyed(docs.drop("shard", "slot"), row_key().cast(places.schema["row_key"].dataType))
+    if (crowded := places.where(F.col("rows") > _REPEATS_PER_TASK)).isEmpty():
+        placed = _place_few(packed, places)
+    else:
+        others = join_lookup(packed, crowded, ["row_key"], "left_anti", "rows")
+        placed = _place_few(others, places).unionByName(_place_many(packed, crowded))
+    slot = F.col("first_slot") + F.col("repeat") - 1
+    return placed.select("document.*", "shard", slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meterlake.llm import sharding
 from meterlake.llm.bin_packing import best_fit_decreasing, pack_into
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, shuffles_of
 from tests.support import records, rows
 
 SIZES = st.lists(st.integers(1, 60), max_size=80)
@@ -81,3 +82,18 @@ def test_no_documents_give_no_rows(spark):
 def test_exactly_one_limit_is_needed(spark, limits):
     with pytest.raises(ValueError):
         sharding.plan_shards(documents(spark, []), **limits)
+
+
+def test_a_row_that_floods_the_table_is_numbered_by_many_tasks(spark, many_partitions):
+    given = [(1, "flood")] * 1200 + [(2, "flood")] * 3 + [(n, prose(n, 9)) for n in range(3, 40)]
+    docs = documents(spark, given)
+    for result in (sharding.plan_shards(docs, shards=3), sharding.shard_documents(docs, shards=3)):
+        found = records(result.withColumn("task", F.spark_partition_id()))
+        assert Counter(row["doc_id"] for row in found) == Counter(row[0] for row in given)
+        assert len(loads_of({**row, "size": 1} for row in found)) == 3
+        assert max(Counter(row["task"] for row in found if row["doc_id"] == 1).values()) < 600
+
+
+def test_the_texts_are_shuffled_once_however_many_there_are(spark, no_broadcast):
+    sharded = sharding.shard_documents(documents(spark, odd_rows()), shards=3)
+    assert shuffles_of(sharded, "document") == 1
