@@ -1,9 +1,12 @@
-"""The text operators applied to the tables of a data folder, with production settings."""
+"""The text and vector operators applied to the tables of a data folder, with production settings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import constant
 from meterlake.llm import (
+    clustering,
+    common_lines,
     decontamination,
     mixing,
     near_duplicates,
@@ -12,6 +15,8 @@ from meterlake.llm import (
     sharding,
     tokens,
     toxicity,
+    vector_codes,
+    vector_grid,
     warc,
 )
 from meterlake.llm.corpus import read_corpus_table
@@ -104,3 +109,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "threshold",
         "flagged",
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document shares with nine or more others, and a digest of the rest."""
+    return common_lines.dedup_lines(_documents(spark, data_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with the error that it and its label suffer."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    codes, codebooks = vector_codes.compress(embeddings, with_labels=True)
+    return codes.select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among sixteen, with its distance and how tight the clusters are."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    assignments, centroids = clustering.cluster_vectors(embeddings)
+    digests = constant([vector_grid.digest(point) for point in centroids.points], "array<string>")
+    digest = F.get(digests, F.col("cluster"))
+    return clustering.with_inertia(assignments).withColumn("centroid_sha256", digest)

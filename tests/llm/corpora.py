@@ -2,13 +2,15 @@
 
 import random
 import re
-import re
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from meterlake.llm.definitions import definition
 from meterlake.runtime import small_frame
 from meterlake.schemas import BIGINT, STRING, schema_of
+from tests.support import assert_rows
 
 DOCUMENTS = schema_of({"doc_id": BIGINT, "text": STRING, "lang": STRING, "source": STRING})
 
@@ -60,3 +62,14 @@ def shuffles_of(frame, name):
     plan = frame._jdf.queryExecution().explainString(mode.fromString("formatted"))
     inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
     return sum(f"{name}#" in columns for columns in inputs)
+
+
+def assert_matches_definition(spark, query, data_dir):
+    """The query gives the columns and rows of the SQL that is named after it."""
+    result = query(spark, data_dir)
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings"):
+            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        answer = database.sql(definition(query.__name__))
+        assert result.columns == answer.columns
+        assert_rows(result, answer.fetchall())
