@@ -73,16 +73,16 @@ def _assigned(points: DataFrame, centroids: np.ndarray) -> DataFrame:
 def cluster_vectors(
     embeddings: DataFrame, clustering: Clustering = Clustering()
 ) -> tuple[DataFrame, Centroids]:
-    """Fit centroids on all vectors; give each one's ``vec_id``, ``cluster`` and squared ``distance``.
+    """Fit centroids; give each vector's ``vec_id``, ``cluster`` and squared ``distance``.
 
     No vector is shuffled, so a cluster may hold any share of them. Distances are in steps of the
     grid.
 
     A vector that is null, has a null or non-finite component or another length gives no row. A null
     id is the last choice for a first centroid. A repeated row counts each time and gets a row each
-    time. Of equally near centroids the lowest wins, and one without vectors stays where it is. Fewer
-    vectors than clusters make fewer clusters, and no vectors give no rows. Other columns are not
-    read, whatever their names.
+    time. Of equally near centroids the lowest wins, and one without vectors stays where it is.
+    Fewer vectors than clusters make fewer clusters, and no vectors give no rows. Other columns are
+    not read, whatever their names.
     """
     grid = Grid(clustering.dimensions, clustering.scale)
     points = stored(grid.place(embeddings), "points")

@@ -86,8 +86,8 @@ def _reassembled(docs: DataFrame, commonness: Commonness) -> DataFrame:
 def dedup_lines(docs: DataFrame, commonness: Commonness = Commonness()) -> DataFrame:
     """Per input row its ``doc_id``, ``n_lines``, ``n_dropped`` and the ``text`` that remains.
 
-    A common line goes everywhere: from every document, and each time that a document repeats it. The
-    other lines keep their order and spelling. Lines end at a line feed only.
+    A common line goes everywhere: from every document, and each time that a document repeats it.
+    The other lines keep their order and spelling. Lines end at a line feed only.
 
     A null or empty text is one empty line. A very long text is read whole, in time linear in its
     size. Rows equal in id and text are one document when lines are counted, and each gets a row. A
@@ -99,7 +99,7 @@ def dedup_lines(docs: DataFrame, commonness: Commonness = Commonness()) -> DataF
 
 
 def strip_common_lines(docs: DataFrame, commonness: Commonness = Commonness()) -> DataFrame:
-    """The rows with all their columns and the texts of :func:`dedup_lines`; a null text stays null."""
+    """The rows with all their columns and the texts of :func:`dedup_lines`; null stays null."""
     text = F.when(F.col("document.text").isNotNull(), F.col("text"))
     stripped = F.col("document").withField("text", text).alias("document")
     return _reassembled(docs, commonness).select(stripped).select("document.*")

@@ -68,7 +68,7 @@ class Gnat:
         self._root = _build(entries, distinct, degree)
 
     def __call__(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per query the index of its nearest entry, the lowest on a tie, and the squared distance."""
+        """Per query its nearest entry's index, the lowest on a tie, and the squared distance."""
         nearest = np.zeros(len(queries), np.int64)
         best = np.full(len(queries), np.iinfo(np.int64).max)
 

@@ -1,4 +1,4 @@
-"""The text and vector operators applied to the tables of a data folder, with production settings."""
+"""The corpus operators applied to the tables of a data folder, with production settings."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 """Compressing embeddings to a few bytes each, by product quantisation.
 
-A vector is cut into equal parts, and each part is replaced by the index of the nearest entry in that
-part's codebook. The codebooks are fitted on all vectors by k-means, and searched through a
+A vector is cut into equal parts, and each part is replaced by the index of the nearest entry in
+that part's codebook. The codebooks are fitted on all vectors by k-means, and searched through a
 :class:`~meterlake.llm.gnat.Gnat`. Embeddings are rows with a ``vec_id`` and an ``embedding``.
 """
 
@@ -53,11 +53,11 @@ class Codebooks:
         return vector_grid.digest(self.entries)
 
     def encode(self, embeddings: DataFrame) -> DataFrame:
-        """The ``vec_id``, ``code`` and ``error`` of further vectors, as :func:`compress` gives them."""
+        """The ``vec_id``, ``code`` and ``error`` of further vectors, under these codebooks."""
         return _encoded(self.grid.place(embeddings), self.entries)
 
     def decode(self, code: Column) -> Column:
-        """The vector that a code stands for, each component in the middle of its step on the grid."""
+        """The vector that a code stands for, each component in the middle of its grid step."""
         middles = (self.entries + 0.5) / self.grid.scale
 
         def entry(part: int) -> Column:
@@ -109,6 +109,7 @@ def compress(
 def _with_label_errors(codes: DataFrame) -> DataFrame:
     """Inside a struct, a null label joins like any other."""
     keyed = codes.withColumn("group", F.struct("label"))
-    totals = keyed.groupBy("group").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
-    joined = join_lookup(keyed, stored(totals, "labels"), ["group"], frequency="n")
+    figures = (F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    totals = stored(keyed.groupBy("group").agg(*figures), "labels")
+    joined = join_lookup(keyed, totals, ["group"], frequency="n")
     return joined.select(*codes.columns, "label_error")

@@ -113,8 +113,9 @@ def refine(points: DataFrame, centres: np.ndarray, search: Search, rounds: int)
         sums = points.select("point").mapInArrow(
             partial(_task_totals, search, centres), "cell long, total long"
         )
+        added = sums.groupBy("cell").agg(F.sum(F.col("total").cast("decimal(38)")))
         totals = np.zeros((n_parts, n_centres, width + 1), object)
-        for cell, total in sums.groupBy("cell").agg(F.sum(sums.total.cast("decimal(38)"))).collect():
+        for cell, total in added.collect():
             totals.flat[cell] = int(total)
         counts = totals[..., width:]
         means = totals[..., :width] // np.maximum(counts, 1)

@@ -34,8 +34,8 @@ def brute_force(given, commonness):
 
 def mixed_corpus():
     draw = random.Random(5)
-    pool = ["Home", " home\r", "\x0bHOME\x0c", "Été", "été", "ÉTé", "\xa0home", "", " \t", "😀", "İ"]
-    pool += [prose(seed, 3) for seed in range(40)]
+    pool = ["Home", " home\r", "\x0bHOME\x0c", "Été", "été", "ÉTé", "\xa0home", "", " \t"]
+    pool += ["😀", "İ", *(prose(seed, 3) for seed in range(40))]
     texts = ("\n".join(draw.choices(pool, k=draw.randint(1, 9))) for _ in range(90))
     return [*enumerate(texts), *odd_rows()]
 
