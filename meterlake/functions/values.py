@@ -96,7 +96,7 @@ def exact_cast(value: Column, source: T.DataType, target: T.DataType) -> Column:
     converted = value.try_cast(target)
     if not isinstance(source, T.NumericType) or not isinstance(target, T.NumericType):
         return converted
-    if isinstance(target, T.DoubleType) and not isinstance(source, T.LongType):
+    if isinstance(target, T.DoubleType) and not isinstance(source, T.LongType | T.DecimalType):
         return converted
     unchanged = converted.try_cast(source) == value
     if is_floating(source) or is_floating(target):

@@ -1,9 +1,12 @@
 """Which trips go on to silver and gold, and why the others don't."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.values import all_present, is_missing
+from meterlake.functions.column_names import family
+from meterlake.functions.values import all_of, all_present, any_of, is_missing
 from meterlake.schemas import LINEAGE, REQUIRED_COLUMNS
 
 
@@ -13,7 +16,13 @@ def data_columns(trips: DataFrame) -> list[str]:
 
 
 def is_complete(trips: DataFrame) -> Column:
-    return all_present(trips, data_columns(trips))
+    """A column whose values are spread over typed siblings needs a value in just one of them."""
+    families = defaultdict(list)
+    for name in data_columns(trips):
+        families[family(name)].append(name)
+    single = all_present(trips, [names[0] for names in families.values() if len(names) == 1])
+    spread = (names for names in families.values() if len(names) > 1)
+    return all_of([single, *(any_of(~is_missing(trips, n) for n in names) for names in spread)])
 
 
 def is_usable(trips: DataFrame) -> Column:

@@ -30,53 +30,66 @@ def time_dimension(trips: DataFrame) -> DataFrame:
     return numbered.select(*TIME_DIMENSION.columns, "export_order")
 
 
-def _position_summary(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _position_summary(trips: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """What numbering needs to know about the trips, from one scan and without shuffling them.
 
     The first frame is a bitmap of each file's positions, with 64 ``bits`` to a ``word``. The
     second holds the first usable position of each route in each file.
     """
+    file = list(dict.fromkeys([*by, "source_key"]))
     positions = trips.select(
-        "source_key",
+        *file,
         *ROUTE,
         F.shiftright("row_pos", 6).alias("word"),
         F.expr("shiftleft(1L, int(row_pos & 63))").alias("bit"),
         F.when(is_usable(trips), F.col("row_pos")).alias("usable_pos"),
     )
-    groupings = [["source_key", "word"], ["source_key", *ROUTE]]
+    groupings = [[*file, "word"], [*file, *ROUTE]]
     summary = checkpoint(
-        positions.groupingSets(groupings, "source_key", "word", *ROUTE).agg(
+        positions.groupingSets(groupings, *file, "word", *ROUTE).agg(
             F.bit_or("bit").alias("bits"), F.min("usable_pos").alias("row_pos")
         )
     )
-    words = summary.where("word IS NOT NULL").select("source_key", "word", "bits")
-    return words, summary.where("word IS NULL AND row_pos IS NOT NULL").select(*LINEAGE, *ROUTE)
+    words = summary.where("word IS NOT NULL").select(*file, "word", "bits")
+    return words, summary.where("word IS NULL AND row_pos IS NOT NULL").drop("word", "bits")
 
 
-def route_dimension(trips: DataFrame, per_file: bool = False) -> DataFrame:
-    """One row per directed pair of zones, identified by the number of its first usable trip.
-
-    Trips are numbered from 1 by file key and position, unusable ones included, so the ids are
-    unique but have gaps. With ``per_file`` each file has its own routes and its own numbers.
+def _numbered_routes(words: DataFrame, routes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Only the first trip of each route is ever given its number.
 
-    Only the first trip of each route is ever given its number: it is the count of the bits up to
-    its own in the bitmap of all positions.
+    That is the count of the bits up to its own in the bitmap of its group's positions.
     """
-    by = ["source_key"] if per_file else []
-    words, routes = _position_summary(trips)
-    order = ["word"] if per_file else ["source_key", "word"]
+    order = [name for name in ("source_key", "word") if name not in by]
     counted = with_running_total(words, F.bit_count("bits"), order, within=by)
+    place = ["first_key", "word", *(name for name in by if name != "source_key")]
 
     later_in_word = F.expr("bit_count(shiftrightunsigned(bits, int(first_pos & 63))) - 1")
     return (
         first_appearances(routes, [*by, *ROUTE])
         .withColumn("word", F.shiftright("first_pos", 6))
-        .join(counted.withColumnRenamed("source_key", "first_key"), ["first_key", "word"])
+        .join(counted.withColumnRenamed("source_key", "first_key"), place)
         .withColumn("location_id", F.col("running_total") - later_in_word)
         .select(*by, *ROUTE_DIMENSION.columns)
     )
 
 
+def route_dimension(trips: DataFrame, per_file: bool = False) -> DataFrame:
+    """One row per directed pair of zones, identified by the number of its first usable trip.
+
+    Trips are numbered from 1 by file key and position, unusable ones included, so the ids are
+    unique but have gaps. With ``per_file`` each file has its own routes and its own numbers.
+    """
+    by = ["source_key"] if per_file else []
+    return _numbered_routes(*_position_summary(trips, by), by)
+
+
+def routes_within(trips: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each group's own route dimension, and the number of ``trips`` that its ids count through."""
+    words, routes = _position_summary(trips, by)
+    sizes = words.groupBy(*by).agg(F.sum(F.bit_count("bits")).alias("trips"))
+    return _numbered_routes(words, routes, by), sizes
+
+
 def added_routes(dimension: DataFrame, trips: DataFrame) -> DataFrame:
     """The routes of the trips that a dimension lacks, numbered on from its highest id.
 

@@ -52,10 +52,15 @@ def with_means(totals: DataFrame) -> DataFrame:
     )
 
 
+def totals(trips: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """The additive measures of the usable trips for each value of the keys, null included."""
+    return usable_trips(trips).groupBy(*keys).agg(*_totals())
+
+
 def monthly_totals(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The additive measures per pickup month, whichever file delivered the trip."""
-    dated = usable_trips(trips).where(F.col(PICKUP).isNotNull())
-    return dated.groupBy(*by, dates.year(PICKUP), dates.month(PICKUP)).agg(*_totals())
+    dated = trips.where(F.col(PICKUP).isNotNull())
+    return totals(dated, [*by, dates.year(PICKUP), dates.month(PICKUP)])
 
 
 def monthly_fact(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -65,8 +70,8 @@ def monthly_fact(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def zone_fact(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per pickup zone, over all time. Trips without a pickup zone are left out."""
-    located = usable_trips(trips).where(F.col(ZONE).isNotNull())
-    return with_means(located.groupBy(*by, ZONE).agg(*_totals())).select(*by, *ZONE_FACT.columns)
+    located = trips.where(F.col(ZONE).isNotNull())
+    return with_means(totals(located, [*by, ZONE])).select(*by, *ZONE_FACT.columns)
 
 
 def revenue_rollup(trips: DataFrame) -> DataFrame:

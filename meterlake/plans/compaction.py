@@ -1,7 +1,8 @@
 """Rewriting silver's many small files into few large ones.
 
-The rows of crowded folders are copied aside first, and only then written back. A marker keeps
-readers off those folders meanwhile, and tells a later run to finish the job from the copy.
+The rows of crowded folders are copied aside first, and written back only if the copy has as many
+rows of each source file as the originals. A marker keeps readers off those folders meanwhile, and
+tells a later run to finish the job from the copy.
 """
 
 from collections import defaultdict
@@ -9,22 +10,23 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions import lake_keys
+from meterlake.functions import column_names, lake_keys
 from meterlake.runtime import small_frame
-from meterlake.schemas import CORE_COLUMNS, LINEAGE, TRIPS
+from meterlake.schemas import CORE_COLUMNS, LINEAGE, TRIPS, schema_of
 from meterlake.sources import layers
 from meterlake.sources.files import Folder, literal_path, overwrite_partitions
-from meterlake.sources.trip_files import TripFiles, list_files
+from meterlake.sources.layers import PERIOD, Period
+from meterlake.sources.listing import list_files
+from meterlake.sources.trip_files import TripFiles
 
 MAX_FILE_ROWS = 1_000_000
 
 _COPY, _NOTE = "_compacting", "compacting"
 _FOLDER = r"\Ayear=([^/]*)/month=([^/]*)/origin=([^/]*)/"
+_FILES, _SHARE = map(column_names.internal, ("files", "share"))
 
-Month = tuple[str, str]
 
-
-def _crowded_folders(layer: Folder, max_rows: int) -> dict[str, list[Month]]:
+def _crowded_folders(layer: Folder, max_rows: int) -> dict[str, list[Period]]:
     """Per origin, the months with an overlong file or over twice as many files as they need."""
     files = layers.scan_silver(layer.spark, layer.path).groupBy("silver_file").count()
     parts = (F.regexp_extract("silver_file", _FOLDER, part) for part in (1, 2, 3))
@@ -33,29 +35,42 @@ def _crowded_folders(layer: Folder, max_rows: int) -> dict[str, list[Month]]:
     judged = folders.agg((too_many | (F.max("count") > max_rows)).alias("crowded"))
     crowded = defaultdict(list)
     for year, month, origin, _ in judged.where("crowded").collect():
-        crowded[origin].append((year, month))
+        crowded[origin].append(Period(year, month))
     return crowded
 
 
-def _copy_aside(layer: Folder, origin: str, months: list[Month]) -> None:
+def _require_whole_copy(layer: Folder, folders: list[str], copy: str) -> None:
+    """Count each source's rows in a plain scan of the folders, whatever their files are called."""
+    reader = layer.spark.read.schema(schema_of(LINEAGE)).option("recursiveFileLookup", True)
+    originals = reader.parquet(*(literal_path(layer.path_of(key)) for key in folders))
+    source = F.coalesce("source_key", layer.scanned_key()).alias("source_key")
+    copied = reader.parquet(literal_path(copy)).select("source_key", F.lit(-1))
+    signed = originals.select(source, F.lit(1).alias("sign")).union(copied)
+    balances = signed.groupBy("source_key").agg(F.sum("sign").alias("lost"))
+    if short := balances.where(F.col("lost") != 0).first():
+        raise ValueError(f"Compacting would lose {short.lost} rows of {short.source_key}.")
+
+
+def _copy_aside(layer: Folder, origin: str, months: list[Period]) -> None:
     folders = [f"year={year}/month={month}/origin={origin}" for year, month in months]
-    listing = list_files(layer, folders).repartition(layer.spark.sparkContext.defaultParallelism)
-    files = TripFiles.of_listing(layer, listing, CORE_COLUMNS)
+    files = TripFiles.of_listing(layer, list_files(layer, folders), CORE_COLUMNS)
     if files.failures:
         raise ValueError(f"Compacting would lose the files {', '.join(sorted(files.failures))}.")
-    files.read().write.mode("overwrite").parquet(layer.path_of(f"{_COPY}/{origin}"))
+    copy = layer.path_of(f"{_COPY}/{origin}")
+    files.read(with_period=True).write.mode("overwrite").parquet(copy)
+    _require_whole_copy(layer, folders, copy)
 
 
-def _write_back(layer: Folder, origin: str, months: list[Month], max_rows: int) -> None:
+def _write_back(layer: Folder, origin: str, months: list[Period], max_rows: int) -> None:
     """Deal each month's rows to as many tasks as it needs files, and then empty the copy."""
     spark, copy = layer.spark, layer.path_of(f"{_COPY}/{origin}")
-    rows = layers.with_origin_partitions(spark.read.parquet(literal_path(copy)), origin)
-    rows = rows.where(F.concat_ws("/", "year", "month").isin(*map("/".join, months)))
+    rows = spark.read.parquet(literal_path(copy)).where(layers.in_periods(months))
     # One row per month.
-    needed = rows.groupBy("year", "month").agg(F.ceil(F.count("*") / max_rows).alias("_files"))
-    share = F.pmod(F.xxhash64(*LINEAGE), "_files")
-    dealt = rows.join(F.broadcast(needed), ["year", "month"]).withColumn("_share", share)
-    dealt = dealt.repartition("year", "month", "_share").drop("_files", "_share")
+    needed = rows.groupBy(PERIOD).agg(F.ceil(F.count("*") / max_rows).alias(_FILES))
+    share = F.pmod(F.xxhash64(*LINEAGE), _FILES)
+    dealt = rows.join(F.broadcast(needed), PERIOD).withColumn(_SHARE, share)
+    dealt = dealt.repartition(PERIOD, _SHARE).drop(_FILES, _SHARE)
+    dealt = layers.with_origin_partitions(dealt, origin)
     ordered = dealt.sortWithinPartitions(*layers.ORIGIN_PARTITIONS, *LINEAGE)
     markers = [layers.marker(origin, *month) for month in months]
     with layers.marked_unfinished(layer, markers, _NOTE.encode()):
@@ -68,15 +83,16 @@ def _write_back(layer: Folder, origin: str, months: list[Month], max_rows: int)
 def compact_silver(spark: SparkSession, silver_root: str, max_rows: int = MAX_FILE_ROWS) -> int:
     """Compact each origin's crowded months to files of at most ``max_rows``; count those months.
 
-    Rows keep their lineage and all their columns. Months that are compact already stay untouched.
-    After a stop, run it again. No other job may write to silver meanwhile, and a stream's last
-    batch must be committed, since its replay would no longer find its own folders.
+    Rows keep their folder, lineage and values; a column that files store in conflicting types is
+    spread over typed siblings. Months that are compact already stay untouched. After a stop, run it
+    again. No other job may write to silver meanwhile, and the triage stream's last batch must be
+    committed, since its replay would no longer find its own folders.
     """
     layer, stopped = Folder(spark, silver_root), defaultdict(list)
     for key in layers.open_markers(layer):
         if layer.read_mark(key) == _NOTE:
             origin, year, month = key.partition("/")[2].split(".")
-            stopped[origin].append((year, month))
+            stopped[origin].append(Period(year, month))
     for origin, months in stopped.items():
         _write_back(layer, origin, months, max_rows)
 

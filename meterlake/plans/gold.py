@@ -1,42 +1,69 @@
 """Building the gold layer from silver."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators import dimensions, facts
-from meterlake.runtime import run_together
+from meterlake.operators import dimensions, facts, gold_partials
+from meterlake.runtime import checkpoint, run_together, small_frame
 from meterlake.schemas import (
+    CORE_COLUMNS,
     GOLD_TABLES,
     MONTHLY_FACT,
+    ROUTE_DIMENSION,
+    STRING,
     TIME_DIMENSION,
     ZONE_FACT,
     GoldTable,
+    schema_of,
 )
-from meterlake.sources import layers
+from meterlake.sources.cleansed_files import CleansedFiles
 from meterlake.sources.dead_letter_table import SILVER, DeadLetterTable
-from meterlake.sources.files import write_table
+from meterlake.sources.files import Folder, write_table
 from meterlake.sources.gold_exports import write_export
+from meterlake.sources.layers import PERIOD, Period
+from meterlake.sources.listing import fingerprints, year_listing
+from meterlake.sources.stored_tables import StoredTables
 from meterlake.sources.trip_files import TripFiles
 
 Scope = Literal["all", "per_file", "last_file"]
 SCOPES = ("all", "per_file", "last_file")
 
+_PARTIALS, _BUILT_FROM = "_partials", "_built_from"
+_INPUTS, _INPUT_COLUMNS = "inputs", schema_of({PERIOD: STRING, "fingerprint": STRING})
+
+
+@dataclass(frozen=True)
+class GoldUpdate:
+    """The silver periods that were read, the exports that were written, and the failed files."""
+
+    scanned: frozenset[Period]
+    exported: Sequence[GoldTable]
+    failures: Mapping[str, str]
+
+
+def _in_export_order(rows: DataFrame, table: GoldTable, by: Sequence[str] = ()) -> DataFrame:
+    """The facts are ordered by key, and the dimensions by first appearance."""
+    orders = {TIME_DIMENSION: dimensions.FIRST_APPEARANCE, ROUTE_DIMENSION: ["location_id"]}
+    return rows.orderBy(*by, *orders.get(table, table.key)).select(*by, *table.columns)
+
 
 def gold_table(trips: DataFrame, table: GoldTable, per_file: bool = False) -> DataFrame:
-    """A gold table in export order: the facts by key, the dimensions by first appearance."""
+    """A gold table in export order."""
     by = ["source_key"] if per_file else []
     if table is MONTHLY_FACT:
-        rows, order = facts.monthly_fact(trips, by), table.key
+        rows = facts.monthly_fact(trips, by)
     elif table is ZONE_FACT:
-        rows, order = facts.zone_fact(trips, by), table.key
+        rows = facts.zone_fact(trips, by)
     elif table is TIME_DIMENSION:
-        rows, order = dimensions.observed_dates(trips, by), dimensions.FIRST_APPEARANCE
+        rows = dimensions.observed_dates(trips, by)
     else:
-        rows, order = dimensions.route_dimension(trips, per_file), ["location_id"]
-    return rows.orderBy(*by, *order).select(*by, *table.columns)
+        rows = dimensions.route_dimension(trips, per_file)
+    return _in_export_order(rows, table, by)
 
 
 def export_gold(trips: DataFrame, gold_root: str, per_file: bool = False) -> None:
@@ -50,7 +77,7 @@ def export_gold(trips: DataFrame, gold_root: str, per_file: bool = False) -> Non
 
 def last_file(silver: TripFiles) -> str | None:
     """The last key among the files that went into silver, whether or not they left a row."""
-    keys = [facts.last_file_key(silver.read()), *layers.last_files(silver.folder, silver.year)]
+    keys = [facts.last_file_key(silver.read()), CleansedFiles(silver.folder).last_file(silver.year)]
     return max(filter(None, keys), default=None)
 
 
@@ -83,6 +110,84 @@ def build_gold(
     return failures
 
 
+def _digest(fingerprinted: Mapping[str, str]) -> str:
+    return hashlib.sha256(repr(sorted(fingerprinted.items())).encode()).hexdigest()
+
+
+def _update_partials(
+    silver: Folder,
+    listing: DataFrame,
+    current: Mapping[str, str],
+    store: StoredTables,
+    dead_letters: DeadLetterTable,
+) -> tuple[list[str], Mapping[str, str]]:
+    """Summarise the periods whose fingerprint is new; return them and the files that failed."""
+    known = dict(store.read_or_empty(_INPUTS, _INPUT_COLUMNS).collect())
+    if known == current and store.version is not None:
+        return [], {}
+    changed = [period for period in current if known.get(period) != current[period]]
+    is_kept = F.col(PERIOD).isin(list(current.keys() - changed))
+
+    def summarise(files: TripFiles) -> None:
+        trips = files.read(with_period=True)
+        if len(changed) == 1:
+            # This also covers a flat archive, which is one period whatever its rows say.
+            trips = trips.withColumn(PERIOD, F.lit(changed[0]))
+        tables = {
+            name: store.read_or_empty(name, fresh.schema).where(is_kept).unionByName(fresh)
+            for name, fresh in gold_partials.summarise(trips, PERIOD).items()
+        }
+        inputs = small_frame(silver.spark, current.items(), _INPUT_COLUMNS).coalesce(1)
+        dead_letters.record(SILVER, files.failures, sending=_digest(current))
+        store.commit(tables | {_INPUTS: inputs})
+
+    files = TripFiles.of_listing(silver, listing.where(~is_kept), CORE_COLUMNS)
+    return changed, files.process(summarise)
+
+
+def _export_merged(store: StoredTables, silver: Folder, gold_root: str, table: GoldTable) -> None:
+    def export_from_trips(files: TripFiles) -> None:
+        write_export(gold_table(files.read(), table), gold_root, table)
+
+    if table is TIME_DIMENSION:
+        rows = gold_partials.merged_dates(store.read(gold_partials.DATES))
+    elif table is not ROUTE_DIMENSION:
+        rows = gold_partials.merged_fact(store.read(gold_partials.TOTALS), table)
+    elif (offsets := gold_partials.block_offsets(store.read(gold_partials.BLOCKS))) is not None:
+        rows = gold_partials.merged_routes(store.read(gold_partials.ROUTES), offsets)
+    else:
+        TripFiles.of_year(silver.spark, silver.path, None).process(export_from_trips)
+        return
+    write_export(_in_export_order(rows, table), gold_root, table)
+
+
+def update_gold(
+    spark: SparkSession, silver_root: str, gold_root: str, dead_letters: DeadLetterTable
+) -> GoldUpdate:
+    """Bring the exports to what :func:`build_gold` gives over all years, route ids included.
+
+    Each silver month folder is summarised once, and again only when the fingerprint of its files
+    changes. The summaries are kept inside gold and replaced in one commit. Each export notes the
+    fingerprints that it was merged from, so a stopped run is finished by the next, and a run
+    without changes writes nothing. A bad file gets a dead letter whenever its month is read.
+    """
+    silver, gold = Folder(spark, silver_root), Folder(spark, gold_root)
+    listing = checkpoint(year_listing(silver, None))
+    current, store = fingerprints(listing), StoredTables(spark, gold.path_of(_PARTIALS))
+    scanned, failures = _update_partials(silver, listing, current, store, dead_letters)
+
+    marks = {table: f"{table.export_path}/{_BUILT_FROM}" for table in GOLD_TABLES}
+    built_from = {table: gold.read_mark(key) for table, key in marks.items() if gold.exists(key)}
+    stale = [table for table in GOLD_TABLES if built_from.get(table) != _digest(current)]
+
+    def export(table: GoldTable) -> None:
+        _export_merged(store, silver, gold_root, table)
+        gold.mark(marks[table], _digest(current).encode())
+
+    run_together(spark, export, stale)
+    return GoldUpdate(frozenset(map(Period.parse, scanned)), stale, failures)
+
+
 def store_trip_fact(trips: DataFrame, path: str) -> DataFrame:
     """Store the trip-level fact by pickup year, and read it back."""
     return write_table(dimensions.trip_fact(trips), path, partition_by=("year",))

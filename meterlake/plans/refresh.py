@@ -4,19 +4,18 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.functions.dates import utc_now
 from meterlake.operators.monitoring import FAILED, SUCCEEDED
-from meterlake.plans.gold import Scope, build_gold
+from meterlake.plans.gold import GoldUpdate, Scope, build_gold, update_gold
 from meterlake.plans.ingest import ingest_months
-from meterlake.plans.silver import cleanse_year
+from meterlake.plans.silver import SilverUpdate, update_silver
 from meterlake.plans.warehouse_load import publish_gold
 from meterlake.schemas import STAGES
 from meterlake.sources.dead_letter_table import WORKFLOW, DeadLetterTable
 from meterlake.sources.files import Folder
+from meterlake.sources.listing import fingerprints, year_listing
 from meterlake.sources.run_log import Attempt, RunLog
-from meterlake.sources.trip_files import year_listing
 from meterlake.sources.warehouse import Warehouse
 
 INGEST, CLEANSE, GOLD, LOAD = STAGES
@@ -61,8 +60,9 @@ def refresh(
 ) -> list[str]:
     """Run ingest, cleansing, gold and the warehouse load in turn; return the stages that ran.
 
-    Only this year's files are landed and cleansed. Gold and the warehouse are built from all of
-    silver, so they keep the other years and origins.
+    Only this year's files are landed and cleansed. Gold and the warehouse cover all of
+    silver, so they keep the other years and origins. Only the months that changed are read, unless
+    a narrower ``scope`` is asked for.
 
     Without a ``warehouse`` the run ends with gold. A month or file that fails gets a dead letter
     and the run goes on. A stage that fails is logged, gets a dead letter and ends the run with its
@@ -70,17 +70,23 @@ def refresh(
 
     Calling it again resumes an unfinished run: landed months are not fetched again, and a stage
     that succeeded is not repeated unless bronze has changed since. After a finished run a new one
-    starts, which rebuilds silver, gold and the warehouse to the same rows.
+    starts, which leaves the same rows.
     """
     if warehouse and scope == "per_file":
         raise ValueError(
             "Figures per file would repeat the warehouse's keys; choose another scope."
         )
     spark, letters = lake.spark, lake.dead_letters
+
+    def make_gold() -> object:
+        if scope == "all":
+            return update_gold(spark, lake.silver, lake.gold, letters)
+        return build_gold(spark, lake.silver, lake.gold, None, letters, scope)
+
     actions = {
         INGEST: lambda: ingest_months(spark, source, lake.bronze, year, months, letters),
-        CLEANSE: lambda: cleanse_year(spark, lake.bronze, lake.silver, year, letters),
-        GOLD: lambda: build_gold(spark, lake.silver, lake.gold, None, letters, scope),
+        CLEANSE: lambda: update_silver(spark, lake.bronze, lake.silver, year, letters),
+        GOLD: make_gold,
         LOAD: lambda: publish_gold(lake.gold, warehouse),
     }
     stages = STAGES if warehouse else STAGES[:-1]
@@ -99,10 +105,25 @@ def refresh(
     return ran
 
 
+def refresh_changes(
+    spark: SparkSession,
+    bronze_root: str,
+    silver_root: str,
+    gold_root: str,
+    dead_letters: DeadLetterTable,
+) -> tuple[SilverUpdate, GoldUpdate]:
+    """Bring silver and gold up to date with the bronze files that came, changed or went.
+
+    It serves for the first run as for later ones, covers all years, and always ends like a full
+    rebuild. No trip of an unchanged month folder is read or written. After a stop, run it again.
+    """
+    cleansed = update_silver(spark, bronze_root, silver_root, None, dead_letters)
+    return cleansed, update_gold(spark, silver_root, gold_root, dead_letters)
+
+
 def _bronze_fingerprint(lake: Lake, year: int, scope: Scope) -> str:
-    files = year_listing(Folder(lake.spark, lake.bronze), year)
-    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("key", "size"))).first()
-    return f"{year} {scope} {count} {digest}"
+    months = fingerprints(year_listing(Folder(lake.spark, lake.bronze), year))
+    return f"{year} {scope} {sorted(months.items())}"
 
 
 @dataclass

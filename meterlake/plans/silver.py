@@ -1,23 +1,154 @@
 """Cleansing bronze into silver, and keeping what cleansing drops."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.functions import lake_keys
-from meterlake.operators import feed
+from meterlake.operators import conforming, feed
 from meterlake.operators.cleansing import complete_trips, incomplete_trips
-from meterlake.operators.facts import last_file_key
 from meterlake.operators.suspect_trips import distinct_trips
-from meterlake.runtime import checkpoint, small_frame
-from meterlake.schemas import CORE_COLUMNS, PICKUP, TRIP_FEED, TRIPS
+from meterlake.runtime import checkpoint, run_together, small_frame
+from meterlake.schemas import CORE_COLUMNS, LINEAGE, PICKUP, TRIP_FEED, TRIPS, schema_of
 from meterlake.sources import layers
-from meterlake.sources.dead_letter_table import BRONZE, DeadLetterTable
-from meterlake.sources.files import Folder, write_table
+from meterlake.sources.cleansed_files import Cleansed, CleansedFiles
+from meterlake.sources.dead_letter_table import BRONZE, FAILURES, DeadLetterTable
+from meterlake.sources.files import Folder, literal_path, write_table
+from meterlake.sources.layers import MONTHLY, PERIOD, Period
+from meterlake.sources.listing import year_listing
 from meterlake.sources.trip_files import TripFiles
 
 
+@dataclass(frozen=True)
+class SilverUpdate:
+    """The periods that were cleansed anew, those that only gained files, and the failed files."""
+
+    replaced: frozenset[Period]
+    extended: frozenset[Period] = frozenset()
+    failures: dict[str, str] = field(default_factory=dict)
+
+
+def record_rejected_values(
+    trips: DataFrame, silver_root: str, folders: Collection[str], dead_letters: DeadLetterTable
+) -> None:
+    """Record the values that did not convert among trips just written to these silver folders.
+
+    They are read back from their sibling columns, so files in the standard types cost nothing.
+    """
+    if folders and (siblings := conforming.unconverted_columns(trips)):
+        silver = Folder(trips.sparkSession, silver_root)
+        reader = silver.spark.read.schema(StructType([*schema_of(LINEAGE), *siblings]))
+        written = reader.parquet(*(literal_path(silver.path_of(key)) for key in folders))
+        dead_letters.record_values(conforming.rejected_values(written))
+
+
+class _Cleansing:
+    """One pass of monthly files from bronze to silver, on a listing that is taken once."""
+
+    def __init__(self, bronze: Folder, silver: Folder, year: int | None, letters: DeadLetterTable):
+        self._bronze, self._silver, self._year, self._letters = bronze, silver, year, letters
+        self._scope, self._record = Period.of_year(year), CleansedFiles(silver)
+        self._listing = checkpoint(year_listing(bronze, year))
+        self._known = self._record.periods(self._scope)
+        self._differences = self._record.compare(self._listing, self._known)
+        self._listed = {period for period, found in self._differences.items() if found.files}
+        self._held = set(map(Period.of_folder, self._scope.folders(silver, MONTHLY)))
+        self._last_files: list[tuple[Period, str]] = []
+
+    def plan(self, arrivals: Collection[Period] | None) -> SilverUpdate:
+        """Adding files is enough only where the record vouches for all that silver holds."""
+        found = self._differences
+        stopped = layers.open_markers(self._silver, MONTHLY, self._year or "*")
+        stale = {
+            *map(Period.parse, stopped),
+            *(self._listed - self._known.keys()),
+            *(period for period in self._held if not period.overlaps(*self._known)),
+            *(period for period in found if found[period].changed_or_gone),
+        }
+        grown = {period for period in found if found[period].added}
+        if arrivals is not None:
+            due = [*arrivals, *(period for period in found if found[period].unannounced)]
+            stale, grown = ({p for p in some if p.overlaps(*due)} for some in (stale, grown))
+        elif not self._known:
+            stale = {self._scope}
+        stale |= {period for period in self._listed if period.overlaps(*stale)}
+        if stale & {self._scope, Period()}:
+            stale = {self._scope}
+        return SilverUpdate(frozenset(stale), frozenset(p for p in grown if not p.overlaps(*stale)))
+
+    def apply(self, update: SilverUpdate, repeat_letters: bool) -> None:
+        """Carry the update out, and fill in its failures."""
+        root, periods = self._silver.path, update.replaced | update.extended
+        touched = {period for period in self._listed if period.overlaps(*periods)}
+        self._record.forget(periods)
+        if update.extended:
+            batch = uuid.uuid4().hex[:12]
+            self._last_files += [(p, self._known[p].last_file) for p in update.extended]
+            self._cleanse(
+                self._added_files(update.extended),
+                lambda trips: layers.replace_batch(trips, root, MONTHLY, batch),
+                update,
+            )
+        if update.replaced:
+            self._cleanse(
+                self._listing.where(layers.in_periods(touched - update.extended)),
+                lambda trips: layers.replace_periods(trips, root, update.replaced),
+                update,
+            )
+        self._send_letters(update.failures, repeat_letters)
+        self._record.store_files(self._listing.where(layers.in_periods(touched)))
+
+        emptied = (p for p in self._held if p.overlaps(*periods) and not p.overlaps(*touched))
+        done = {p: Cleansed(self._differences[p].files, self._last_file(p)) for p in touched}
+        self._record.vouch(dict.fromkeys(emptied, Cleansed()) | done)
+
+    def _added_files(self, periods: Collection[Period]) -> DataFrame:
+        recorded = self._record.files({period: self._known[period] for period in periods})
+        added = self._listing.where(layers.in_periods(periods)).join(recorded, "key", "left_anti")
+        return added.withColumn("folder", F.lit(None).cast("string"))
+
+    def _cleanse(
+        self, listing: DataFrame, write: Callable[[DataFrame], set[str]], update: SilverUpdate
+    ) -> None:
+        def store(files: TripFiles) -> None:
+            trips = files.read(complete_only=True, with_period=True)
+            record_rejected_values(trips, self._silver.path, write(trips), self._letters)
+
+        def cleanse(files: TripFiles) -> None:
+            steps = [store, _last_files]
+            self._last_files += run_together(files.folder.spark, lambda do: do(files), steps)[-1]
+
+        files = TripFiles.of_listing(self._bronze, listing, CORE_COLUMNS, self._year)
+        update.failures.update(files.process(cleanse))
+
+    def _last_file(self, period: Period) -> str:
+        return max((key for other, key in self._last_files if period.overlaps(other)), default="")
+
+    def _send_letters(self, failures: Mapping[str, str], repeat: bool) -> None:
+        if repeat or not failures:
+            self._letters.record(BRONZE, failures)
+            return
+        failed = small_frame(self._silver.spark, failures.items(), FAILURES)
+        versions = self._listing.withColumnRenamed("key", "source_key")
+        version = F.concat_ws("/", F.lit(self._silver.path), "size", "modified")
+        self._letters.record_all(BRONZE, failed.join(versions, "source_key"), sending=version)
+
+
+def _last_files(files: TripFiles) -> list[tuple[Period, str]]:
+    """Each period's greatest ``source_key`` before cleansing."""
+    keys = [rows.select(PERIOD, "source_key") for rows in files.as_stored(with_period=True)]
+    if not keys:
+        return []
+    distinct = reduce(lambda some, more: some.union(more), keys).distinct()
+    greatest = distinct.groupBy(PERIOD).agg(F.max("source_key")).collect()
+    return [(Period.parse(name), key) for name, key in greatest]
+
+
 def cleanse_year(
     spark: SparkSession,
     bronze_root: str,
@@ -29,17 +160,41 @@ def cleanse_year(
 
     The rows go from scan to write without a shuffle. A file that is unreadable or lacks a core
     column gets a dead letter while the others go on; these files are returned with their errors.
-    So is a file that loses rows because a value doesn't fit its column. A bronze root that cannot
-    be listed fails the job. Trips of other origins stay in silver.
+    A value that doesn't fit its column costs no row: it stays in a sibling column, and is listed by
+    ``dead_letters.read_values``. A bronze root that cannot be listed fails the job. Trips of other
+    origins stay in silver.
+
+    The files are recorded, so that :func:`update_silver` and the stream can go on from here.
     """
+    job = _Cleansing(Folder(spark, bronze_root), Folder(spark, silver_root), year, dead_letters)
+    update = SilverUpdate(frozenset([Period.of_year(year)]))
+    job.apply(update, repeat_letters=True)
+    return update.failures
 
-    def cleanse(files: TripFiles) -> None:
-        layers.replace_year(files.read(complete_only=True), silver_root, year)
-        layers.note_last_file(Folder(spark, silver_root), year, last_file_key(files.read()))
 
-    failures = TripFiles.of_year(spark, bronze_root, year).process(cleanse)
-    dead_letters.record(BRONZE, failures)
-    return failures
+def update_silver(
+    spark: SparkSession,
+    bronze_root: str,
+    silver_root: str,
+    year: int | None,
+    dead_letters: DeadLetterTable,
+    arrivals: Collection[Period] | None = None,
+) -> SilverUpdate:
+    """Bring a year of silver, or all years, to what :func:`cleanse_year` would leave.
+
+    Files are told apart by key, size and modification time. A month that has only gained files
+    gains their rows. One in which a file was overwritten or withdrawn, or whose last write was
+    stopped, is cleansed anew. No other month is read or written. A bad file gets one dead letter
+    for each version of it.
+
+    ``arrivals`` are the periods in which a stream has seen files. Others are then left as they are,
+    unless they have a new file that no stream would report.
+    """
+    job = _Cleansing(Folder(spark, bronze_root), Folder(spark, silver_root), year, dead_letters)
+    update = job.plan(arrivals)
+    if update.replaced or update.extended:
+        job.apply(update, repeat_letters=False)
+    return update
 
 
 def load_feed(messages: DataFrame, silver_root: str, quarantine_path: str) -> None:
@@ -64,13 +219,15 @@ def replace_silver_months(corrected: DataFrame, silver_root: str) -> None:
     """Replace the months that the corrected files belong to, and only those, by their rows.
 
     A month whose files have no complete row ends up empty. Rows of files outside a month folder
-    are ignored. Doing the same replacement twice changes nothing more.
+    are ignored. Doing the same replacement twice changes nothing more. The next cleansing takes
+    these months from bronze again, so land the corrections there too.
     """
     files = corrected.select("source_key").distinct()
     folders = files.select(lake_keys.month_folder("source_key")).dropna().distinct()
-    month_folders = [folder for (folder,) in folders.collect()]
+    months = [Period.of_folder(folder) for (folder,) in folders.collect()]
     in_month = corrected.where(lake_keys.has_month_folder("source_key"))
-    layers.replace_months(complete_trips(in_month), silver_root, month_folders)
+    CleansedFiles(Folder(corrected.sparkSession, silver_root)).forget(months)
+    layers.replace_periods(complete_trips(in_month), silver_root, months)
 
 
 def month_editions(trips: DataFrame) -> DataFrame:

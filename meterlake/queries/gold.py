@@ -12,7 +12,7 @@ from meterlake.plans.silver import cleanse_year
 from meterlake.queries.periods import YEAR
 from meterlake.runtime import scratch_folder
 from meterlake.schemas import ZONE_FACT
-from meterlake.sources import layers
+from meterlake.sources.cleansed_files import CleansedFiles
 from meterlake.sources.files import Folder
 from meterlake.sources.gold_exports import read_export
 from meterlake.sources.tables import read_table, table_path
@@ -56,7 +56,7 @@ def gold_last_file(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, scratch_folder(spark, "lake"))
     cleanse_year(spark, table_path(data_dir, "trips"), lake.silver, YEAR, lake.dead_letters)
     gold.build_gold(spark, lake.silver, lake.gold, YEAR, lake.dead_letters, scope="last_file")
-    key = max(layers.last_files(Folder(spark, lake.silver), YEAR), default=None)
+    key = CleansedFiles(Folder(spark, lake.silver)).last_file(YEAR)
     zones = read_export(spark, lake.gold, ZONE_FACT)
     return zones.select(F.lit(key).cast("string").alias("source_key"), "*")
 

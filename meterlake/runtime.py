@@ -52,6 +52,11 @@ def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Ite
             spark.conf.unset(name)
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class by its full name. Going package by package would search the class path each time."""
+    return getattr(spark._jvm, name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

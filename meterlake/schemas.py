@@ -107,6 +107,10 @@ DEAD_LETTERS = schema_of(
         "failed_at": TIMESTAMP,
     }
 )
+REJECTED_VALUES = schema_of(
+    LINEAGE
+    | dict.fromkeys(("column_name", "raw_value", "stored_type", "wanted_type", "reason"), STRING)
+)
 
 
 @dataclass(frozen=True, eq=False)

@@ -3,31 +3,59 @@
 import math
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
+from meterlake.functions.column_names import internal
 from meterlake.functions.values import column, is_floating, nan_to_null
-from meterlake.runtime import small_frame
+from meterlake.runtime import java_class, scratch_folder
 from meterlake.sources.files import Folder
 
+# The session setting that names a database for the ready-made exports. A cluster needs one.
+DATABASE_URL = "spark.meterlake.database.url"
+
 LARGEST_DOUBLE = sys.float_info.max
 
 # Object keys are at most 1,024 bytes long, and a key column needs a length to be indexed.
-_KEY_TYPE = "source_key VARCHAR(1024)"
+KEY_TEXT = "VARCHAR(1024)"
 
 # The SQLSTATE classes for a value that doesn't fit and for a broken constraint.
 _REJECTION_CLASSES = ("22", "23")
+# Those for a lost connection, a transaction that was rolled back, and a lack of resources.
+_OUTAGE_CLASSES = ("08", "40", "53")
 
+_JDBC_UTILITIES = "org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils"
 _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
 
 
+def literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _catalog_name(connection, table: str) -> tuple[str | None, str]:
+    """A table's schema and name as the database's catalog spells them."""
+    catalog = connection.getMetaData()
+    if catalog.storesUpperCaseIdentifiers():
+        table = table.upper()
+    elif catalog.storesLowerCaseIdentifiers():
+        table = table.lower()
+    owner, _, name = table.rpartition(".")
+    return owner or connection.getSchema(), name
+
+
+def _texts(result, name: str) -> Iterator[str]:
+    while result.next():
+        yield result.getString(name) or ""
+
+
 def _saturated(name: str) -> Column:
     within = F.greatest(F.lit(-LARGEST_DOUBLE), F.least(column(name), F.lit(LARGEST_DOUBLE)))
     return F.when(nan_to_null(column(name)).isNotNull(), within)
@@ -55,33 +83,63 @@ class Database:
         home = Folder(spark, folder)
         home.create()
         path = urlsplit(home.path).path
-        system = spark._jvm.java.lang.System
+        system = java_class(spark, "java.lang.System")
         system.setProperty("derby.stream.error.file", f"{path}/derby.log")
         # A long insert may lock the whole table; the other tasks wait for it instead of failing.
         system.setProperty("derby.locks.waitTimeout", "-1")
         return cls(spark, f"jdbc:derby:{path}/data;create=true", has_infinity=False)
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session names, or else a new embedded one."""
+        url = spark.conf.get(DATABASE_URL, None)
+        return cls(spark, url) if url else cls.embedded(spark, scratch_folder(spark, "database"))
+
     @contextmanager
     def _connection(self) -> Iterator:
-        settings = self.spark._jvm.java.util.Properties()
+        settings = java_class(self.spark, "java.util.Properties")()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        manager = java_class(self.spark, "java.sql.DriverManager")
+        connection = manager.getConnection(self.url, settings)
         try:
             yield connection
         finally:
             connection.close()
 
+    @cached_property
+    def _quote_mark(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    @cached_property
+    def _dialect(self):
+        return java_class(self.spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
     def quoted(self, *names: str) -> list[str]:
         """Column names in the database's quotes, as Spark creates them."""
-        with self._connection() as connection:
-            mark = connection.getMetaData().getIdentifierQuoteString()
+        mark = self._quote_mark
         return [f"{mark}{name.replace(mark, 2 * mark)}{mark}" for name in names]
 
-    def execute(self, statement: str) -> None:
-        """Run one statement inside the database, as a transaction of its own."""
+    def execute(self, *statements: str) -> None:
+        """Run statements inside the database, as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def first_text(self, sql: str) -> str | None:
+        """The first cell of a query's result, or None without a row. It takes no Spark job."""
+        with self._connection() as connection:
+            statement = connection.createStatement()
+            statement.setMaxRows(1)
+            result = statement.executeQuery(sql)
+            return result.getString(1) if result.next() else None
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database answers itself. Meant for aggregates."""
@@ -104,36 +162,77 @@ class Database:
             return value
         return F.when(F.abs(value) >= LARGEST_DOUBLE, value * math.inf).otherwise(value)
 
-    def create_if_absent(self, table: str, schema: StructType) -> None:
-        writer = small_frame(self.spark, [], schema).write
-        if "source_key" in schema.names:
-            writer = writer.option("createTableColumnTypes", _KEY_TYPE)
-        writer.jdbc(self.url, table, "ignore", dict(self.properties))
-
-    def provide_columns(self, table: str, schema: StructType) -> StructType:
-        """Create the table, or add the columns that it lacks, and return its schema."""
-        self.create_if_absent(table, schema)
-        present = {name.lower() for name in self._reader().load(dbtable=table).columns}
-        sql = self.spark._jvm.org.apache.spark.sql
-        dialect = sql.jdbc.JdbcDialects.get(self.url)
-        for added in (field for field in schema if field.name not in present):
-            kind = self.spark._jsparkSession.parseDataType(added.dataType.json())
-            stored = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, dialect)
-            definition = f"{self.quoted(added.name)[0]} {stored.databaseTypeDefinition()}"
-            self.execute(f"ALTER TABLE {table} ADD {definition}")
+    def sql_type(self, kind: T.DataType) -> str:
+        """The database's name for a type, as Spark would create it."""
+        utilities = java_class(self.spark, _JDBC_UTILITIES)
+        known = self.spark._jsparkSession.parseDataType(kind.json())
+        return utilities.getJdbcType(known, self._dialect).databaseTypeDefinition()
+
+    def has_type(self, kind: T.DataType) -> bool:
+        """Whether a column can hold the type. Spark would quietly shorten an overlong decimal."""
+        if isinstance(kind, T.DecimalType):
+            return f"({kind.precision},{kind.scale})" in self.sql_type(kind).replace(" ", "")
+        return isinstance(kind, T.AtomicType)
+
+    def definitions(self, fields: Iterable[T.StructField]) -> dict[str, str]:
+        """The database's type for each column."""
+        kinds = {field.name: field.dataType for field in fields}
+        named = {kind: self.sql_type(kind) for kind in set(kinds.values())}
+        return {name: KEY_TEXT if name == "source_key" else named[kinds[name]] for name in kinds}
+
+    def has_table(self, table: str) -> bool:
+        with self._connection() as connection:
+            owner, name = _catalog_name(connection, table)
+            # The name is taken as a pattern, in which an underscore stands for any character.
+            found = connection.getMetaData().getTables(connection.getCatalog(), owner, name, None)
+            return name in _texts(found, "TABLE_NAME")
+
+    def schema_of(self, table: str) -> T.StructType:
         return self._reader().load(dbtable=table).schema
 
+    def create_if_absent(self, table: str, definitions: Mapping[str, str]) -> None:
+        if not self.has_table(table):
+            columns = map(" ".join, zip(self.quoted(*definitions), definitions.values()))
+            self.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
+
+    def add_column(self, table: str, added: T.StructField) -> None:
+        kind = self.definitions([added])[added.name]
+        self.execute(f"ALTER TABLE {table} ADD {self.quoted(added.name)[0]} {kind}")
+
+    def widen(self, table: str, name: str, kind: T.DataType) -> bool:
+        """Give a column a type that holds all its values, and tell whether the database let it.
+
+        Where a type cannot be altered in place, the values are copied to a new column that takes
+        the old one's name. That is tried only if all its steps can be undone together, and it is
+        refused if a view or a constraint depends on the column.
+        """
+        wide, (old, new) = self.sql_type(kind), self.quoted(name, internal("widened"))
+        in_place = self._dialect.getUpdateColumnTypeQuery(table, name, wide)
+        if self._is_accepted(in_place):
+            return True
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            if not catalog.supportsDataDefinitionAndDataManipulationTransactions():
+                return False
+            version = catalog.getDatabaseMajorVersion()
+        by_copying = (
+            f"ALTER TABLE {table} ADD {new} {wide}",
+            f"UPDATE {table} SET {new} = {old}",
+            f"ALTER TABLE {table} DROP COLUMN {old} RESTRICT",
+            f"RENAME COLUMN {table}.{new} TO {old}"
+            if self.url.startswith("jdbc:derby")
+            else self._dialect.getRenameColumnQuery(table, internal("widened"), name, version),
+        )
+        return self._is_accepted(*by_copying)
+
     def make_unique(self, table: str, columns: Sequence[str]) -> None:
         """Have the database refuse a second row with the same values in these columns."""
-        owner, _, name = table.rpartition(".")
-        index = f"{name}_once"
+        index = f"{table.rpartition('.')[2]}_once"
         with self._connection() as connection:
-            catalog = connection.getMetaData()
-            stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            indexes = catalog.getIndexInfo(None, stored(owner) or None, stored(name), True, True)
-            while indexes.next():
-                if (indexes.getString("INDEX_NAME") or "").lower() == index.lower():
-                    return
+            owner, name = _catalog_name(connection, table)
+            indexes = connection.getMetaData().getIndexInfo(None, owner, name, True, True)
+            if index.lower() in map(str.lower, _texts(indexes, "INDEX_NAME")):
+                return
         self.execute(f"CREATE UNIQUE INDEX {index} ON {table} ({', '.join(self.quoted(*columns))})")
 
     def insert(self, table: str, rows: DataFrame) -> None:
@@ -144,17 +243,30 @@ class Database:
         writer = rows.write.options(numPartitions=self.connections, batchsize=10_000)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
-    def rejection(self, error: Py4JJavaError) -> str | None:
-        """The database's message if the error means that it refused a row, else None."""
-        sql_exception = self.spark._jvm.java.lang.Class.forName("java.sql.SQLException")
+    def _complaint(self, error: Py4JJavaError, classes: tuple[str, ...]) -> str | None:
+        """The database's message, if the error was caused by one of these SQLSTATE classes."""
+        sql_exception = java_class(self.spark, "java.lang.Class").forName("java.sql.SQLException")
         cause = error.java_exception
         while cause is not None:
-            state = cause.getSQLState() if sql_exception.isInstance(cause) else None
-            if state and state.startswith(_REJECTION_CLASSES):
+            if sql_exception.isInstance(cause) and (cause.getSQLState() or "").startswith(classes):
                 return cause.getMessage()
             cause = cause.getCause()
         return None
 
+    def rejection(self, error: Py4JJavaError) -> str | None:
+        """The database's message if the error means that it refused a row, else None."""
+        return self._complaint(error, _REJECTION_CLASSES)
+
+    def _is_accepted(self, *statements: str) -> bool:
+        """Whether the database carries statements out. An outage is no answer, and is raised."""
+        try:
+            self.execute(*statements)
+        except Py4JJavaError as error:
+            if self._complaint(error, ("",)) is None or self._complaint(error, _OUTAGE_CLASSES):
+                raise
+            return False
+        return True
+
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc").options(**_READ_OPTIONS)
         return reader.options(url=self.url, **self.properties)

@@ -1,15 +1,18 @@
-"""The dead-letter table: one append-only Parquet row for every file or stage that failed."""
+"""The dead-letter table: one append-only Parquet row for every file or stage that failed.
+
+Inside it lies a second table, of the single values that did not convert to their column's type.
+"""
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.dates import timestamp_literal, utc_now
 from meterlake.runtime import small_frame
-from meterlake.schemas import DEAD_LETTERS, STRING, schema_of
+from meterlake.schemas import DEAD_LETTERS, REJECTED_VALUES, STRING, schema_of
 from meterlake.sources.files import (
     Folder,
     append_table,
@@ -21,7 +24,7 @@ from meterlake.sources.files import (
 # A letter's stage is named after what was being read: the source, a layer, or the run as a whole.
 INGEST, BRONZE, SILVER, WORKFLOW = "ingest", "bronze", "silver", "workflow"
 
-_FAILURES = schema_of({"source_key": STRING, "error_message": STRING})
+FAILURES = schema_of({"source_key": STRING, "error_message": STRING})
 
 
 @dataclass(frozen=True)
@@ -34,20 +37,23 @@ class DeadLetterTable:
     ) -> None:
         """Append a letter for each key and its error."""
         if errors:
-            failures = small_frame(self.spark, errors.items(), _FAILURES).coalesce(1)
+            failures = small_frame(self.spark, errors.items(), FAILURES).coalesce(1)
             self.record_all(stage, failures, sending)
 
-    def record_all(self, stage: str, failures: DataFrame, sending: str | None = None) -> None:
+    def record_all(
+        self, stage: str, failures: DataFrame, sending: str | Column | None = None
+    ) -> None:
         """Append a letter for each row of ``source_key`` and ``error_message``.
 
         Calls that name the same ``sending`` store one letter per key between them.
         """
-        message_id = F.md5(F.concat_ws("/", F.lit(sending or uuid.uuid4().hex), "source_key"))
+        name = F.lit(uuid.uuid4().hex if sending is None else sending)
+        message_id = F.md5(F.concat_ws("/", name, "source_key"))
         failed_at = timestamp_literal(utc_now())
         letters = failures.withColumns(
             {"message_id": message_id, "stage": F.lit(stage), "failed_at": failed_at}
         )
-        (self.add_new if sending else self._append)(letters)
+        (self._append if sending is None else self.add_new)(letters)
 
     def add_new(self, letters: DataFrame) -> None:
         """Append the letters whose ``message_id`` the table doesn't hold yet."""
@@ -56,6 +62,15 @@ class DeadLetterTable:
     def read(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.path, DEAD_LETTERS)
 
+    def record_values(self, rejected: DataFrame) -> None:
+        """Append the rejected values that are not on record yet, so that a rerun doubles none."""
+        names = REJECTED_VALUES.names
+        append_table(rejected.join(self.read_values(), names, "left_anti"), self._values_path)
+
+    def read_values(self) -> DataFrame:
+        """Every value that ever failed to convert, with its file, position, raw text and reason."""
+        return read_parquet_or_empty(self.spark, self._values_path, REJECTED_VALUES)
+
     def read_stream(self) -> DataFrame:
         Folder(self.spark, self.path).create()
         return stream_reader(self.spark, DEAD_LETTERS).parquet(literal_path(self.path))
@@ -65,5 +80,9 @@ class DeadLetterTable:
         writer = self.read().write.mode("overwrite").option("ignoreNullFields", False)
         writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
 
+    @property
+    def _values_path(self) -> str:
+        return f"{self.path}/_rejected/values"
+
     def _append(self, letters: DataFrame) -> None:
         append_table(letters.select(*DEAD_LETTERS.names), self.path)

@@ -4,7 +4,6 @@ import re
 import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +12,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.dates import timestamp_from_micros
 from meterlake.functions.values import column
-from meterlake.runtime import scratch_folder, small_frame
-from meterlake.schemas import STRING, schema_of
+from meterlake.runtime import java_class, scratch_folder, small_frame
 
 SUCCESS_MARKER = "_SUCCESS"
 FOREVER = "36500d"
@@ -25,12 +23,17 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def input_count(scan: DataFrame) -> int:
+    """How many files Spark has found for a scan, empty ones included."""
+    return len(scan._jdf.inputFiles())
+
+
 class Folder:
     """A location in storage. Keys are paths relative to it, with forward slashes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = java_class(spark, "org.apache.hadoop.fs.Path")
         given = self._path_type(path)
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._fs.makeQualified(given).toString()
@@ -77,20 +80,40 @@ class Folder:
         finally:
             stream.close()
 
+    def read_range(self, key: str, start: int, length: int) -> bytes:
+        stream = self._fs.open(self._located(key))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def matching(self, pattern: str) -> list[str]:
         """The keys that match a glob, hidden ones included."""
         found = self._fs.globStatus(self._path_type(f"{literal_path(self.path)}/{pattern}")) or []
         return [status.getPath().toString()[len(self.path) + 1 :] for status in found]
 
-    def file_keys(self, below: str = "") -> list[str]:
-        """The visible files at any depth, empty ones included, from Spark's parallel listing."""
-        prefix = unquote(urlsplit(self._uri()).path)
-        paths = (unquote(urlsplit(uri).path) for uri in self._binary_files(below).inputFiles())
-        return sorted(path[len(prefix) :].lstrip("/") for path in paths)
+    def input_keys(self, scan: DataFrame) -> DataFrame:
+        """The ``key`` of each file of a scan in this folder, even of those that give no row.
+
+        The names come from the index that Spark keeps for every scan, and never leave the JVM.
+        """
+        sequences = java_class(self.spark, "scala.collection.immutable.ArraySeq")
+        uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+        strings = java_class(self.spark, "org.apache.spark.sql.Encoders").STRING()
+        names = DataFrame(self.spark._jsparkSession.createDataset(uris, strings).toDF(), self.spark)
+        return names.select(self._key_of("value").alias("key"))
 
     def scanned_key(self) -> Column:
         """For a scan of files in this folder, the key of the file that a row comes from."""
-        escaped = F.substr("_metadata.file_path", F.lit(len(self._uri().rstrip("/")) + 2))
+        return self._key_of("_metadata.file_path")
+
+    def _key_of(self, uri: str) -> Column:
+        root = self._located("").toUri().toString().rstrip("/")
+        # A URI without a host is spelled with one slash or with three.
+        short = root.replace(":///", ":/", 1)
+        extra = F.when(F.col(uri).startswith(short.partition(":")[0] + ":///"), 2).otherwise(0)
+        escaped = F.substr(uri, extra + len(short) + 2)
         decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         return F.when(escaped.contains("%"), decoded).otherwise(escaped)
 
@@ -100,25 +123,20 @@ class Folder:
         Contents are only read if ``file_bytes`` is used. Spark's own source leaves out empty
         files; they are put back from the listing, without a time.
         """
-        filled = self._binary_files().select(
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        scan = reader.load(literal_path(self.path))
+        filled = scan.select(
             self.scanned_key().alias("key"),
             F.col("length").alias("size_bytes"),
             timestamp_from_micros(F.unix_micros("modificationTime")).alias("modified_at"),
             F.col("content").alias("file_bytes"),
         )
-        listed = small_frame(self.spark, zip(self.file_keys()), schema_of({"key": STRING}))
+        listed = self.input_keys(scan)
         empty = listed.join(filled, "key", "left_anti").withColumns(
             {"size_bytes": F.lit(0).cast("long"), "file_bytes": F.lit(b"")}
         )
         return filled.unionByName(empty, allowMissingColumns=True)
 
-    def _uri(self) -> str:
-        return self._located("").toUri().toString()
-
-    def _binary_files(self, below: str = "") -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(literal_path(self.path_of(below)))
-
 
 def write_table(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the Parquet table at the path with the frame and return it as read back."""

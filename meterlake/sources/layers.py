@@ -8,49 +8,91 @@ under ``_unfinished/`` is filled while such folders are being replaced, and stay
 stops; every reader refuses what it covers.
 """
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from meterlake.functions import lake_keys
+from meterlake.functions import column_names, lake_keys
 from meterlake.runtime import observed, small_frame
-from meterlake.schemas import BIGINT, DOUBLE, STRING, TRIPS
+from meterlake.schemas import TRIPS
 from meterlake.sources.files import SUCCESS_MARKER, Folder, literal_path, overwrite_partitions
 
 MONTHLY, FLEET, REPAIRED, FEED = "monthly", "fleet", "repaired", "feed"
 
+# The column that names a row's or a file's month folder, in the form ``2024.01``.
+PERIOD = column_names.internal("period")
+
 MONTH_PARTITIONS = ("year", "month")
 ORIGIN_PARTITIONS = (*MONTH_PARTITIONS, "origin")
 _FILE_PARTITION, _BATCH_PARTITION = "file", "batch"
 _FOLDER_COLUMNS = (*ORIGIN_PARTITIONS, _FILE_PARTITION, _BATCH_PARTITION)
 _UNKNOWN, _ALL = "unknown", "all"
-_UNFINISHED, _LAST_FILE = "_unfinished", "_last_file"
+_UNFINISHED = "_unfinished"
 
 
-def common_type(kinds: Collection[T.DataType]) -> T.DataType:
-    """One type for a column that files store in several: the wider number, or else text."""
-    if len(kinds) == 1:
-        return next(iter(kinds))
-    if all(isinstance(kind, T.IntegralType) for kind in kinds):
-        return BIGINT
-    return DOUBLE if all(isinstance(kind, T.NumericType) for kind in kinds) else STRING
+class Period(NamedTuple):
+    """One month folder, all those of a year, or all of a layer."""
 
+    year: str = _ALL
+    month: str = _ALL
 
-def with_month_partitions(trips: DataFrame) -> DataFrame:
-    """Add the folder columns. A data column of the same name is kept as ``source_<name>``."""
-    taken = [name for name in trips.columns if name.lower() in _FOLDER_COLUMNS]
-    year = F.nullif(F.regexp_extract("source_key", r"\Ayear=([0-9]{4})/", 1), F.lit(""))
-    return trips.withColumnsRenamed({name: f"source_{name}" for name in taken}).withColumns(
-        {
-            "year": F.coalesce(year, F.lit(_UNKNOWN)),
-            "month": F.coalesce(lake_keys.folder_month("source_key"), F.lit(_UNKNOWN)),
-        }
+    @classmethod
+    def of_year(cls, year: int | None) -> "Period":
+        return cls(str(year or _ALL))
+
+    @classmethod
+    def of_folder(cls, key: str) -> "Period":
+        return cls(*(part.partition("=")[2] for part in key.split("/")[:2]))
+
+    @classmethod
+    def parse(cls, name: str) -> "Period":
+        """The period that a name ends with, be it a value of ``PERIOD`` or a marker's key."""
+        return cls(*name.split(".")[-2:])
+
+    def __str__(self) -> str:
+        return ".".join(self)
+
+    def overlaps(self, *others: "Period") -> bool:
+        """Whether it has a month in common with any of the others."""
+        return any(all(a == b or _ALL in (a, b) for a, b in zip(self, other)) for other in others)
+
+    def folders(self, layer: Folder, origin: str) -> list[str]:
+        """The folders that the origin has in this period."""
+        year, month = ("*" if part == _ALL else part for part in self)
+        return [f"{key}/" for key in layer.matching(f"year={year}/month={month}/origin={origin}")]
+
+
+def period_of(key: Column) -> Column:
+    """The ``PERIOD`` of a key. A year or month that is not spelled the usual way is ``unknown``."""
+    year = F.substring(key, len("year=") + 1, 4)
+    month = F.substring(key, len("year=YYYY/month=") + 1, 2)
+    return (
+        F.when(lake_keys.has_month_folder(key), F.concat(year, F.lit("."), month))
+        .when(key.rlike(r"\Ayear=[0-9]{4}/"), F.concat(year, F.lit(f".{_UNKNOWN}")))
+        .otherwise(f"{_UNKNOWN}.{_UNKNOWN}")
     )
 
 
+def in_periods(periods: Collection[Period]) -> Column:
+    return F.col(PERIOD).isin([str(period) for period in periods])
+
+
+def with_month_partitions(trips: DataFrame) -> DataFrame:
+    """Add the folder columns, from the rows' ``PERIOD`` or else from their ``source_key``.
+
+    A data column of the same name is stored as a typed sibling, which reading turns back.
+    """
+    if PERIOD not in trips.columns:
+        trips = trips.withColumn(PERIOD, period_of(F.col("source_key")))
+    taken = (field for field in trips.schema if field.name.lower() in _FOLDER_COLUMNS)
+    moved = {field.name: column_names.sibling(field.name, field.dataType) for field in taken}
+    parts = {"year": F.substring_index(PERIOD, ".", 1), "month": F.substring_index(PERIOD, ".", -1)}
+    return trips.withColumnsRenamed(moved).withColumns(parts).drop(PERIOD)
+
+
 def _overwrite_folders(rows: DataFrame, root: str, partitions: tuple[str, ...]) -> set[str]:
     """Replace the partitions that have rows, and return their folders.
 
@@ -98,51 +140,45 @@ def with_origin_partitions(trips: DataFrame, origin: str) -> DataFrame:
     return with_month_partitions(trips).withColumn("origin", F.lit(origin))
 
 
-def _replace_folders(trips: DataFrame, layer: Folder, origin: str, folders: Iterable[str]) -> None:
-    """Spark only replaces folders that get new rows; the others are overwritten with no rows."""
-    rows = with_origin_partitions(trips, origin)
-    written = _overwrite_folders(rows, layer.path, ORIGIN_PARTITIONS)
-    nothing = small_frame(layer.spark, [], TRIPS)
-    for emptied in sorted(set(folders) - written):
-        nothing.write.mode("overwrite").parquet(layer.path_of(emptied))
-
-
-def replace_months(
-    trips: DataFrame, root: str, month_folders: Collection[str], origin: str = MONTHLY
-) -> None:
-    """Make the trips all that the origin has in these month folders, leaving others alone."""
-    layer = Folder(trips.sparkSession, root)
-    months = [[part.partition("=")[2] for part in key.split("/")[:2]] for key in month_folders]
-    with marked_unfinished(layer, [marker(origin, *month) for month in months]):
-        _replace_folders(trips, layer, origin, [f"{key}origin={origin}/" for key in month_folders])
+def replace_periods(
+    trips: DataFrame, root: str, periods: Collection[Period], origin: str = MONTHLY
+) -> set[str]:
+    """Make the trips all that the origin has in these periods; return the folders that got rows.
 
-
-def replace_year(trips: DataFrame, root: str, year: int | None, origin: str = MONTHLY) -> None:
-    """Make the trips, which come from that year's files, all that the origin has in the year.
-
-    Without a year, all years are replaced. This also finishes any stopped write that it covers.
+    Spark only replaces folders that get new rows; the others are overwritten with no rows. This
+    also finishes any stopped write that the periods cover.
     """
     layer = Folder(trips.sparkSession, root)
-    existing = [f"{key}/" for key in layer.matching(f"year={year or '*'}/month=*/origin={origin}")]
-    covered = layer.matching(marker(origin, year or "*", "*"))
-    with marked_unfinished(layer, {marker(origin, year or _ALL), *covered}):
-        _replace_folders(trips, layer, origin, existing)
-
-
-def replace_batch(trips: DataFrame, root: str, origin: str, batch: str) -> None:
-    """Add a stream's batch in folders of its own, which a replay of the batch overwrites."""
+    whole = {period for period in periods if period.month == _ALL}
+    years = {Period(period.year) for period in periods}
+    held = (key for year in years for key in year.folders(layer, origin))
+    existing = {key for key in held if Period.of_folder(key).overlaps(*periods)}
+    markers = {marker(origin, *period) for period in periods}
+    for period in whole:
+        markers.update(layer.matching(marker(origin, period.year.replace(_ALL, "*"), "*")))
+    with marked_unfinished(layer, markers):
+        rows = with_origin_partitions(trips, origin)
+        written = _overwrite_folders(rows, layer.path, ORIGIN_PARTITIONS)
+        for emptied in sorted(existing - written):
+            nothing = small_frame(layer.spark, [], TRIPS)
+            nothing.write.mode("overwrite").parquet(layer.path_of(emptied))
+    return written
+
+
+def replace_year(trips: DataFrame, root: str, year: int | None, origin: str = MONTHLY) -> set[str]:
+    """:func:`replace_periods` for a year, or without one for all years."""
+    return replace_periods(trips, root, [Period.of_year(year)], origin)
+
+
+def replace_batch(trips: DataFrame, root: str, origin: str, batch: str) -> set[str]:
+    """Add a batch in folders of its own, which a replay of the batch overwrites; return them."""
     rows = with_origin_partitions(trips, origin).withColumn(_BATCH_PARTITION, F.lit(batch))
-    overwrite_partitions(rows, root, (*ORIGIN_PARTITIONS, _BATCH_PARTITION))
-
-
-def note_last_file(layer: Folder, year: int, key: str | None) -> None:
-    """Remember the last file that went into a year, since it may have left no row there."""
-    layer.mark(f"{_LAST_FILE}/{year}", (key or "").encode())
+    return _overwrite_folders(rows, root, (*ORIGIN_PARTITIONS, _BATCH_PARTITION))
 
 
-def last_files(layer: Folder, year: int | None) -> list[str]:
-    keys = map(layer.read_mark, layer.matching(f"{_LAST_FILE}/{year or '*'}"))
-    return [key for key in keys if key]
+def is_landed_part(key: Column) -> Column:
+    """Whether a file lies directly in the folder of a landed file."""
+    return key.rlike(rf"/{_FILE_PARTITION}=[^/]*/[^/]*\z")
 
 
 def landed_folder(landing_key: str) -> str:

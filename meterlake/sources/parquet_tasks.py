@@ -1,7 +1,7 @@
 """The Arrow code that runs inside Spark tasks to look into individual Parquet files.
 
 Spark's reader can neither say which file is broken nor read a file held in a column. This module
-imports nothing from the library and travels with the tasks, so executors need no installation.
+travels with the tasks, so executors need no installation of the library.
 """
 
 import sys
@@ -13,6 +13,10 @@ import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
+
+from meterlake.functions import column_names
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -21,13 +25,15 @@ Batches = Iterator[pa.RecordBatch]
 _READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-_LANDED_FOLDER, _SUCCESS, _SUFFIX = "file=", "_SUCCESS", ".parquet"
+_VERDICT = [("row_count", pa.int64()), ("layout", pa.binary()), ("error", pa.string())]
+FOOTER = pa.schema([("key", pa.string()), *_VERDICT])
+PROBED = pa.schema([("key", pa.string()), ("folder", pa.string()), ("size", pa.int64()), *_VERDICT])
+
+# Whether a row has a value in every column of its own file.
+IS_COMPLETE = column_names.internal("is_complete")
 
-LISTING = pa.schema([("key", pa.string()), ("folder", pa.string()), ("size", pa.int64())])
-FOOTER = pa.schema(
-    [("key", pa.string()), ("folder", pa.string()), ("error", pa.string()), ("layout", pa.binary())]
-)
 _STORED_COLUMN = pa.struct([("column_name", pa.string()), ("stored_type", pa.string())])
+_SIBLING = pa.struct([("name", pa.string()), ("json_type", pa.string())])
 CONTENTS = pa.schema(
     [
         ("source_key", pa.string()),
@@ -35,6 +41,7 @@ CONTENTS = pa.schema(
         ("row_count", pa.int64()),
         ("complete_rows", pa.int64()),
         ("columns", pa.list_(_STORED_COLUMN)),
+        ("siblings", pa.list_(_SIBLING)),
     ]
 )
 
@@ -62,66 +69,66 @@ def _plain(kind: pa.DataType) -> pa.DataType:
     return pa.string() if kind in (pa.large_string(), pa.string_view()) else kind
 
 
-def _is_visible(key: str) -> bool:
-    """Spark's rule: a name is hidden if it starts with a dot, or an underscore and has no =."""
-    return not any(n[:1] == "." or (n[:1] == "_" and "=" not in n) for n in key.split("/"))
+def spark_type(kind: pa.DataType) -> T.DataType | None:
+    """The Spark type that holds a stored column's values, or None if there is none.
 
+    Times are wall-clock times, and a duration is its number of units.
+    """
+    kind = _plain(kind)
+    if pa.types.is_timestamp(kind):
+        return T.TimestampNTZType()
+    if pa.types.is_unsigned_integer(kind) or pa.types.is_duration(kind):
+        return T.DecimalType(20) if kind == pa.uint64() else T.LongType()
+    if pa.types.is_time(kind) or (pa.types.is_decimal(kind) and kind.precision > 38):
+        return None
+    try:
+        known = from_arrow_type(kind, prefer_timestamp_ntz=True)
+    except TypeError:
+        return None
+    return T.ArrayType(known).toNullable().elementType
 
-def list_files(root: str, batches: Batches) -> Batches:
-    """The Parquet files below each ``key`` under the root, but for those of a stopped landing.
 
-    A file's ``folder`` is given if that has no subfolders, so that it can be scanned as a whole.
-    """
-    file_system, base = arrow_file_system(root)
-    for below in (key for batch in batches for key in batch["key"].to_pylist()):
-        selector = pyarrow.fs.FileSelector(f"{base}/{below}".rstrip("/"), recursive=True)
-        found = {
-            entry.path[len(base) + 1 :]: entry for entry in file_system.get_file_info(selector)
-        }
-        visible = {key: key.rpartition("/")[0] for key in found if _is_visible(key)}
-        parents = {folder for key, folder in visible.items() if not found[key].is_file}
-        rows = [
-            {"key": key, "folder": None if folder in parents else folder, "size": found[key].size}
-            for key, folder in visible.items()
-            if found[key].is_file and key.endswith(_SUFFIX)
-            if f"/{_LANDED_FOLDER}" not in folder or f"{folder}/{_SUCCESS}" in found
-        ]
-        yield pa.RecordBatch.from_pylist(rows, LISTING)
-
-
-def _footer(source: pa.NativeFile, decode: bool) -> dict[str, object]:
+def _footer(source: pa.NativeFile) -> dict[str, object]:
     try:
         file = _open(source)
         fields = sorted(file.schema_arrow, key=lambda field: field.name)
-        if decode and (rows := sum(map(len, file.iter_batches()))) != file.metadata.num_rows:
-            return {"error": f"Only {rows} of {file.metadata.num_rows} rows can be read."}
     except _READ_ERRORS as error:
         return {"error": str(error)}
     layout = pa.schema([(field.name, _plain(field.type)) for field in fields])
-    return {"layout": layout.serialize().to_pybytes()}
+    return {"layout": layout.serialize().to_pybytes(), "row_count": file.metadata.num_rows}
 
 
-def read_footers(root: str, decode: bool, batches: Batches) -> Batches:
-    """For each key under the root its serialised schema, or what is wrong with it.
+def footer_of_tail(tail: bytes) -> dict[str, object]:
+    """A file's serialised ``layout`` and ``row_count``, or an ``error``, from its last bytes."""
+    return _footer(pa.BufferReader(tail))
 
-    With ``decode`` all rows are read too. A file is blamed only if it fails again after storage has
-    delivered all its bytes. If storage cannot, the task fails.
-    """
-    file_system, base = arrow_file_system(root)
+
+def parse_tails(batches: Batches) -> Batches:
     for batch in batches:
-        footers = []
-        for file in batch.select(["key", "folder"]).to_pylist():
-            with file_system.open_input_file(f"{base}/{file['key']}".rstrip("/")) as source:
-                footer = _footer(source, decode)
-                if "error" in footer:
-                    source.seek(0)
-                    while source.read(2**23):
-                        pass
-                    footer = _footer(source, decode)
-            footers.append(file | footer)
+        footers = [{"key": f["key"]} | footer_of_tail(f["tail"]) for f in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(footers, FOOTER)
 
 
+def peek_footers(root: str, batches: Batches) -> Batches:
+    """Add the footer of each listed file that Arrow finds under the root with its listed size.
+
+    Once Arrow fails to reach the storage, the task stops asking it.
+    """
+    try:
+        file_system, base = arrow_file_system(root)
+    except _READ_ERRORS:
+        file_system = None
+    for batch in batches:
+        files = batch.to_pylist()
+        try:
+            for file in files if file_system else ():
+                with file_system.open_input_file(f"{base}/{file['key']}".rstrip("/")) as source:
+                    file |= _footer(source) if source.size() == file["size"] else {}
+        except _READ_ERRORS:
+            file_system = None
+        yield pa.RecordBatch.from_pylist(files, PROBED)
+
+
 def _decoded(
     batch: pa.RecordBatch, wanted: Callable[[set[str]], bool] = lambda names: True
 ) -> Iterator[tuple[str, pa.Table | None, str | None]]:
@@ -148,6 +155,21 @@ def _stored_type(kind: pa.DataType) -> str:
     return str(kind) if kind in (pa.int32(), pa.int64(), pa.float64(), pa.string()) else "other"
 
 
+def _siblings(schema: pa.Schema) -> list[tuple[str, T.DataType]]:
+    """For each column the typed name and the type that keep its values; text if no type does."""
+    kinds = [T.StringType() if kind is None else kind for kind in map(spark_type, schema.types)]
+    names = column_names.admitted([name.lower() for name in schema.names])
+    return [(column_names.sibling(name, kind), kind) for name, kind in zip(names, kinds)]
+
+
+def sibling_names(schema: pa.Schema) -> list[str]:
+    return [name for name, _ in _siblings(schema)]
+
+
+def lower_case_names(schema: pa.Schema) -> list[str]:
+    return [name.lower() for name in schema.names]
+
+
 def describe_contents(batches: Batches) -> Batches:
     """One row per file. The whole file is decoded, since a sound footer doesn't vouch for it."""
     for batch in batches:
@@ -158,6 +180,7 @@ def describe_contents(batches: Batches) -> Batches:
                 row["row_count"] = table.num_rows
                 row["complete_rows"] = _complete_rows(table).true_count
                 row["columns"] = [(field.name, _stored_type(field.type)) for field in table.schema]
+                row["siblings"] = [(name, kind.json()) for name, kind in _siblings(table.schema)]
             described.append(row)
         yield pa.RecordBatch.from_pylist(described, CONTENTS)
 
@@ -167,7 +190,7 @@ def _converted(values: pa.Array, target: pa.DataType) -> pa.Array:
     source = values.type
     if source == target:
         return values
-    if pa.types.is_timestamp(source) and pa.types.is_timestamp(target):
+    if pa.types.is_nested(target) or all(map(pa.types.is_timestamp, (source, target))):
         return values.cast(target, safe=False)
     if _is_number(source) and _is_number(target):
         converted = values.cast(target, safe=False)
@@ -203,22 +226,25 @@ def _complete_rows(table: pa.Table) -> pa.Array:
 
 
 def _bound_rows(key: str, table: pa.Table, columns: dict[str, pa.DataType]) -> pa.RecordBatch:
-    count = table.num_rows
-    stored = {name.lower(): values for name, values in zip(table.column_names, table.columns)}
+    count, stored = table.num_rows, dict(zip(table.column_names, table.columns))
     rows = {"source_key": pa.repeat(key, count), "row_pos": pa.array(range(count), pa.int64())}
     for name, kind in columns.items():
         values = stored[name].combine_chunks() if name in stored else pa.nulls(count, kind)
         rows[name] = _converted(values, kind)
-    return pa.record_batch(rows | {"is_complete": _complete_rows(table)})
+    return pa.record_batch(rows | {IS_COMPLETE: _complete_rows(table)})
 
 
 def unpack_rows(
-    columns: dict[str, pa.DataType], having: set[str], lacking: set[str], batches: Batches
+    columns: dict[str, pa.DataType],
+    names_of: Callable[[pa.Schema], list[str]],
+    having: set[str],
+    lacking: set[str],
+    batches: Batches,
 ) -> Batches:
-    """The rows of each readable file, with ``columns`` bound by lower-case name.
+    """The rows of each readable file, with ``columns`` bound to the ``names_of`` its schema.
 
     Only files that have all columns of ``having`` and, if any is given, not all of ``lacking`` are
-    read. Every row is followed by ``is_complete``, judged on all the columns of its own file.
+    read. Every row is followed by ``IS_COMPLETE``.
     """
 
     def wanted(names: set[str]) -> bool:
@@ -227,4 +253,4 @@ def unpack_rows(
     for batch in batches:
         for key, table, _ in _decoded(batch, wanted):
             if table is not None and table.num_rows:
-                yield _bound_rows(key, table, columns)
+                yield _bound_rows(key, table.rename_columns(names_of(table.schema)), columns)

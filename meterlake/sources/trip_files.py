@@ -3,146 +3,78 @@
 Reading a folder under one schema goes wrong in two ways: one broken file fails the whole job, and
 a column that a file lacks reads as null, so that cleansing silently drops all its rows. So the
 footers are checked first, in parallel, and the sound files are scanned in groups of equal layout.
-
-Listing and checking happen in tasks. Only the layouts, the folders that hold them and the failures
-are collected; single files are named only in a folder that mixes layouts or has a bad file.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from meterlake.functions import lake_keys
+from meterlake.functions import column_names, lake_keys
 from meterlake.functions.dates import timestamp_from_micros
-from meterlake.functions.values import any_of, column, exact_cast, is_missing
+from meterlake.functions.values import column, constant
+from meterlake.operators import conforming
 from meterlake.operators.cleansing import complete_trips
-from meterlake.runtime import small_frame
-from meterlake.schemas import (
-    BIGINT,
-    CORE_COLUMNS,
-    LINEAGE,
-    STRING,
-    TIMESTAMP,
-    TRIP_COLUMNS,
-    TRIPS,
-    schema_of,
-)
-from meterlake.sources import layers, parquet_tasks
-from meterlake.sources.files import Folder, literal_path
+from meterlake.runtime import checkpoint
+from meterlake.schemas import BIGINT, CORE_COLUMNS, LINEAGE, TIMESTAMP, TRIP_COLUMNS
+from meterlake.sources import layers, parquet_tasks, probing
+from meterlake.sources.files import Folder
+from meterlake.sources.listing import FileSet, file_sets, named_files, year_listing
 
 _NANOSECONDS = {"unit": "nanoseconds"}
 
 
 def _stored_field(field: pa.Field) -> T.StructField:
     """How to read a stored column. Times stay unshifted, whether or not they name a zone."""
-    name, kind = field.name, field.type
-    if pa.types.is_timestamp(kind) and kind.unit == "ns":
-        return T.StructField(name, BIGINT, metadata=_NANOSECONDS)
-    if pa.types.is_timestamp(kind):
-        return T.StructField(name, TIMESTAMP)
-    if pa.types.is_unsigned_integer(kind):
-        return T.StructField(name, T.DecimalType(20) if kind == pa.uint64() else BIGINT)
-    return T.StructField(name, from_arrow_type(kind, prefer_timestamp_ntz=True))
+    if pa.types.is_timestamp(field.type) and field.type.unit == "ns":
+        return T.StructField(field.name, BIGINT, metadata=_NANOSECONDS)
+    if (kind := parquet_tasks.spark_type(field.type)) is None:
+        raise ValueError(f"The column {field.name} has the unsupported type {field.type}.")
+    return T.StructField(field.name, kind)
 
 
-def _stored_schema(layout: bytes) -> T.StructType:
+def _stored_schema(layout: bytes, required: Iterable[str] | None) -> T.StructType:
+    """The schema to read a layout with. A ``ValueError`` tells why it cannot be read as trips."""
     stored = pa.ipc.read_schema(pa.py_buffer(layout))
-    if len({name.lower() for name in stored.names}) < len(stored.names):
+    fields = {field.name.lower(): _stored_field(field) for field in stored}
+    if len(fields) < len(stored.names):
         raise ValueError("Some column names differ only in letter case.")
-    return T.StructType([_stored_field(field) for field in stored])
-
-
-def _can_become(field: T.StructField, wanted: T.DataType) -> bool:
-    stored = TIMESTAMP if field.metadata == _NANOSECONDS else field.dataType
-    alike = T.TimestampNTZType | T.DateType if wanted == TIMESTAMP else T.NumericType
-    return wanted == STRING or isinstance(stored, alike | T.StringType | T.NullType)
 
+    def is_unfit(name: str) -> bool:
+        kind = TIMESTAMP if fields[name].metadata == _NANOSECONDS else fields[name].dataType
+        return not conforming.can_convert(kind, TRIP_COLUMNS[name])
 
-def _fault_in(schema: T.StructType, required: Iterable[str]) -> str | None:
-    """Why files with this schema cannot be read as trips, if there is a reason."""
-    fields = {field.name.lower(): field for field in schema}
-    absent = [name for name in required if name not in fields]
-    if absent:
-        return f"Missing columns: {', '.join(absent)}"
-    known = (name for name in TRIP_COLUMNS if name in fields)
-    unfit = [name for name in known if not _can_become(fields[name], TRIP_COLUMNS[name])]
-    return f"Columns of the wrong type: {', '.join(unfit)}" if unfit else None
+    if required is not None:
+        if absent := [name for name in required if name not in fields]:
+            raise ValueError(f"Missing columns: {', '.join(absent)}")
+        if unfit := [name for name in TRIP_COLUMNS if name in fields and is_unfit(name)]:
+            raise ValueError(f"Columns of the wrong type: {', '.join(unfit)}")
+    return T.StructType(list(fields.values()))
 
 
 def _stored_value(field: T.StructField) -> Column:
     value = column(field.name)
     if field.metadata != _NANOSECONDS:
         return value
-    micros = F.call_function("div", value - F.pmod(value, 1000), F.lit(1000))
-    return timestamp_from_micros(micros).alias(field.name)
-
-
-def _may_lose(stored: T.DataType, wanted: T.DataType) -> bool:
-    widened = isinstance(stored, T.IntegralType) and wanted == BIGINT
-    return stored != wanted and wanted != STRING and not widened
-
-
-def _standardised(frames: list[DataFrame]) -> list[tuple[DataFrame, DataFrame | None]]:
-    """Lower-case names, standard types for the trip columns, and one type for each further one.
-
-    Gives per frame the converted rows and, if its types allow any, the rows that don't convert.
-    """
-    stored = defaultdict(set)
-    for frame in frames:
-        for field in frame.schema:
-            stored[field.name.lower()].add(field.dataType)
-    kinds = {name: layers.common_type(found) for name, found in stored.items()} | TRIP_COLUMNS
-
-    def converted(field: T.StructField) -> Column:
-        name = field.name.lower()
-        return exact_cast(column(field.name), field.dataType, kinds[name]).alias(name)
-
-    results = []
-    for frame in frames:
-        fields, unfit = list(frame.schema), None
-        if risky := [f for f in fields if _may_lose(f.dataType, kinds[f.name.lower()])]:
-            lost = any_of(converted(f).isNull() & ~is_missing(frame, f.name) for f in risky)
-            frame, unfit = frame.where(~lost), frame.where(lost).select("source_key")
-        results.append((frame.select(*map(converted, fields)), unfit))
-    return results
-
-
-def list_files(folder: Folder, below: Sequence[str]) -> DataFrame:
-    """The ``key``, ``folder`` and ``size`` of the Parquet files below some keys, from tasks."""
-    starts = small_frame(folder.spark, zip(below), schema_of({"key": STRING}))
-    listing = partial(parquet_tasks.list_files, folder.path)
-    return starts.mapInArrow(listing, from_arrow_schema(parquet_tasks.LISTING))
-
-
-def year_listing(layer: Folder, year: int | None) -> DataFrame:
-    """The files to read for a year, or for all years. The layer may also be a single file."""
-    if layer.is_file():
-        return small_frame(layer.spark, [("", None, 0)], from_arrow_schema(parquet_tasks.LISTING))
-    below = layers.year_folders(layer, year)
-    files = list_files(layer, below)
-    if below == [""]:
-        return files
-    # A file beside the month folders must not come in with a scan of its whole folder.
-    whole = F.when(F.col("folder").contains("month="), F.col("folder"))
-    in_month = files.where(F.col("key").contains("month=")).withColumn("folder", whole)
-    return in_month.repartition(layer.spark.sparkContext.defaultParallelism)
+    return timestamp_from_micros(F.call_function("div", value - F.pmod(value, 1000), F.lit(1000)))
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The keys of files, and of whole folders of files, that store the same columns."""
+    """Files that store the same columns."""
 
     schema: T.StructType
-    keys: Sequence[str]
+    files: FileSet
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.files.scan(self.files.folder.spark.read.format("parquet").schema(self.schema))
 
 
 @dataclass(frozen=True)
@@ -150,7 +82,7 @@ class TripFiles:
     """The readable files of a listing, and the error of each of the others."""
 
     folder: Folder
-    listing: DataFrame
+    footers: DataFrame
     layouts: Sequence[Layout]
     failures: Mapping[str, str]
     required: Iterable[str] | None = None
@@ -166,13 +98,13 @@ class TripFiles:
     ) -> "TripFiles":
         """The files that a layer holds for a year, or without one for all years."""
         folder = Folder(spark, root)
-        return cls.of_listing(folder, year_listing(folder, year), required, year)
+        listing = named_files(folder, [""]) if folder.is_file() else year_listing(folder, year)
+        return cls.of_listing(folder, listing, required, year)
 
     @classmethod
     def of_keys(cls, folder: Folder, keys: Sequence[str]) -> "TripFiles":
-        """These files, whatever columns they have."""
-        schema = schema_of({"key": STRING, "folder": STRING})
-        return cls.of_listing(folder, small_frame(folder.spark, ((k, None) for k in keys), schema))
+        """These few files, whatever columns they have."""
+        return cls.of_listing(folder, named_files(folder, keys))
 
     @classmethod
     def of_listing(
@@ -181,71 +113,55 @@ class TripFiles:
         listing: DataFrame,
         required: Iterable[str] | None = None,
         year: int | None = None,
-        decode: bool = False,
     ) -> "TripFiles":
-        """Check the footers of each ``key``, whose ``folder`` is null unless all of it is listed.
+        """Check the footer of each listed file.
 
         With ``required`` columns, a file also fails if it lacks one or stores a trip column as
-        something else. With ``decode``, all rows are read as well.
+        something that no conversion could make sense of.
         """
-        read_footers = partial(parquet_tasks.read_footers, folder.path, decode)
-        footers = listing.mapInArrow(read_footers, from_arrow_schema(parquet_tasks.FOOTER))
-        layout, error = F.col("layout"), F.col("error")
-        beside, kind = Window.partitionBy("folder"), F.xxhash64(layout)
-        uniform = (F.min(kind).over(beside) == F.max(kind).over(beside)) & error.isNull()
-        scanned = F.coalesce(F.when(uniform, F.col("folder")), F.col("key")).alias("scanned")
-        groups = footers.select(layout, error, scanned).groupBy(layout, error)
-
-        layouts, failures, unusable = [], {}, {}
-        for stored, problem, keys in groups.agg(F.collect_set("scanned")).collect():
-            if problem is not None:
-                failures |= dict.fromkeys(keys, f"Not a readable Parquet file: {problem}")
-                continue
-            try:
-                schema = _stored_schema(bytes(stored))
-                fault = required is not None and _fault_in(schema, required)
-            except (TypeError, ValueError) as refusal:
-                fault = str(refusal)
-            if fault:
-                unusable |= dict.fromkeys(keys, fault)
-            else:
-                layouts.append(Layout(schema, sorted(keys)))
-        if unusable:
-            named = listing.where(F.col("key").isin(*unusable) | F.col("folder").isin(*unusable))
-            for key, parent in named.select("key", "folder").collect():
-                failures[key] = unusable.get(key) or unusable[parent]
-        return cls(folder, listing, layouts, failures, required, year)
-
-    def as_stored(self) -> list[DataFrame]:
+        footers = checkpoint(probing.peek(folder, listing))
+        sets = file_sets(folder, footers, "layout")
+        if None in sets:
+            known = footers.where(F.col("layout").isNotNull())
+            footers = checkpoint(known.unionByName(probing.read_footers(sets[None])))
+            sets = file_sets(folder, footers, "layout")
+        return cls(folder, footers, *_judged(sets, required), required, year)
+
+    def as_stored(self, with_period: bool = False) -> list[DataFrame]:
         """One frame per layout: the columns as the files spell them, after the lineage.
 
         Files that the lake wrote carry their lineage. Others get their key and row index.
+        ``with_period`` adds ``layers.PERIOD``: the month folder that the file lies in or, in a flat
+        archive, the one that the row's ``source_key`` names.
         """
-        frames = []
+        frames, key = [], self.folder.scanned_key()
         for layout in self.layouts:
-            rows = self._scan(layout)
-            values = [_stored_value(f) for f in layout.schema if f.name.lower() not in LINEAGE]
+            rows, fields = layout.rows, list(layout.schema)
             if LINEAGE.keys() <= set(layout.schema.names):
-                rows = rows.select(*LINEAGE, *values)
+                fields = [field for field in fields if field.name not in LINEAGE]
+                leading, names = list(map(F.col, LINEAGE)), [field.name for field in fields]
                 if self.year is not None:
                     rows = rows.where(lake_keys.in_scope(self.year))
             else:
-                key = self.folder.scanned_key().alias("source_key")
-                rows = rows.select(key, F.col("_metadata.row_index").alias("row_pos"), *values)
-            frames.append(rows)
+                leading = [key.alias("source_key"), F.col("_metadata.row_index").alias("row_pos")]
+                names = column_names.admitted(layout.schema.names)
+            if with_period:
+                in_folders = layout.files.keys[0].startswith("year=")
+                period = layers.period_of(key if in_folders else leading[0])
+                leading.append(period.alias(layers.PERIOD))
+            values = (_stored_value(field).alias(name) for field, name in zip(fields, names))
+            frames.append(rows.select(*leading, *values))
         return frames
 
-    def read(self, complete_only: bool = False) -> DataFrame:
-        """The rows as one frame: the standard trip columns, then any others that files have.
+    def read(self, complete_only: bool = False, with_period: bool = False) -> DataFrame:
+        """All rows and values as one frame, in the columns that ``conforming.unite`` gives.
 
-        ``complete_only`` judges each row by the columns of its own file. A row with a value that
-        its column's type cannot hold is left out, and :meth:`process` reports its file.
+        ``complete_only`` judges each row by the columns of its own file.
         """
-        stored = map(complete_trips, self.as_stored()) if complete_only else self.as_stored()
-        united = small_frame(self.folder.spark, [], TRIPS)
-        for rows, _ in _standardised(list(stored)):
-            united = united.unionByName(rows, allowMissingColumns=True)
-        return united
+        stored = self.as_stored(with_period)
+        kept = list(map(complete_trips, stored)) if complete_only else stored
+        trips = conforming.unite(self.folder.spark, kept)
+        return trips.withColumn(layers.PERIOD, F.lit("")) if with_period and not kept else trips
 
     def process(self, work: Callable[["TripFiles"], None]) -> Mapping[str, str]:
         """Run repeatable work on the files, and return those that failed with their errors.
@@ -255,25 +171,37 @@ class TripFiles:
         """
         try:
             work(self)
-            return {**self.failures, **self._unconvertible()}
+            return self.failures
         except (PySparkException, Py4JJavaError) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
-        sound = self.of_listing(self.folder, self.listing, self.required, self.year, decode=True)
+        sound = self._without_damaged()
         work(sound)
-        return {**sound.failures, **sound._unconvertible()}
-
-    def _unconvertible(self) -> dict[str, str]:
-        """The files of which :meth:`read` leaves rows out. Standard layouts need no scan."""
-        checked = _standardised(self.as_stored()) if self.required is not None else []
-        unfit = [rows for _, rows in checked if rows is not None]
-        if not unfit:
-            return {}
-        counts = reduce(DataFrame.union, unfit).groupBy("source_key").count().collect()
-        return {key: f"{count} rows have a value of the wrong type." for key, count in counts}
-
-    def _scan(self, layout: Layout) -> DataFrame:
-        reader = self.folder.spark.read.schema(layout.schema).option("recursiveFileLookup", True)
-        if layout.keys != [""] or not self.folder.is_file():
-            reader = reader.option("pathGlobFilter", f"*{lake_keys.PARQUET_SUFFIX}")
-        return reader.parquet(*(literal_path(self.folder.path_of(key)) for key in layout.keys))
+        return sound.failures
+
+    def _without_damaged(self) -> "TripFiles":
+        damaged = {}
+        for layout in self.layouts:
+            damaged |= probing.damaged_files(layout.files, layout.schema)
+        error = F.try_element_at(constant(damaged, "map<string,string>"), "key")
+        layout = F.when(error.isNull(), F.col("layout"))
+        footers = self.footers.withColumns({"error": F.coalesce(error, "error"), "layout": layout})
+        judged = _judged(file_sets(self.folder, footers, "layout"), self.required)
+        return TripFiles(self.folder, footers, *judged, self.required, self.year)
+
+
+def _judged(
+    sets: Mapping[bytes | None, FileSet], required: Iterable[str] | None
+) -> tuple[list[Layout], dict[str, str]]:
+    """The layouts that can be read as trips, and the error of every other file."""
+    layouts, failures = [], {}
+    for stored, files in sorted(sets.items(), key=lambda item: item[1].keys):
+        error = F.concat(F.lit("Not a readable Parquet file: "), "error")
+        if stored is not None:
+            try:
+                layouts.append(Layout(_stored_schema(stored, required), files))
+                continue
+            except ValueError as fault:
+                error = F.lit(str(fault))
+        failures |= dict(files.files.select("key", error).collect())
+    return layouts, failures

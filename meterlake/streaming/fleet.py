@@ -8,7 +8,7 @@ from meterlake.functions import lake_keys
 from meterlake.plans import fleet
 from meterlake.schemas import STRING, schema_of
 from meterlake.sources import layers
-from meterlake.sources.dead_letter_table import BRONZE, DeadLetterTable
+from meterlake.sources.dead_letter_table import DeadLetterTable
 from meterlake.sources.files import overwrite_partitions, read_parquet_or_empty
 from meterlake.streaming import base
 
@@ -34,10 +34,7 @@ def triage_arrivals(
     def triage(batch: DataFrame, batch_id: int) -> None:
         wanted, label = batch.persist().where(in_scope), f"{name}-{batch_id}"
         try:
-            judged = fleet.judge_files(wanted)
-            trips = fleet.cleansed_rows(wanted, judged)
-            layers.replace_batch(trips, silver_root, layers.FLEET, label)
-            dead_letters.record_all(BRONZE, judged.where(F.col("status") != fleet.CLEANSED), name)
+            judged = fleet.store_cleansed(wanted, silver_root, year, dead_letters, label)
             ignored = batch.where(~in_scope).select("source_key", F.lit(fleet.IGNORED))
             report = judged.select(*_REPORT.names).union(ignored)
             overwrite_partitions(report.withColumn("batch", F.lit(label)), report_path, ("batch",))

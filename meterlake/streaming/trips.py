@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from meterlake.functions import lake_keys
 from meterlake.operators import facts
 from meterlake.operators.cleansing import complete_trips
-from meterlake.schemas import CORE_COLUMNS, MONTHLY_FACT, TRIPS, schema_of
-from meterlake.sources import layers
-from meterlake.sources.dead_letter_table import BRONZE, DeadLetterTable
+from meterlake.plans.silver import update_silver
+from meterlake.schemas import MONTHLY_FACT, TRIPS, schema_of
+from meterlake.sources.dead_letter_table import DeadLetterTable
 from meterlake.sources.files import FOREVER, Folder, literal_path, stream_reader
-from meterlake.sources.trip_files import TripFiles, list_files
+from meterlake.sources.layers import Period, period_of
 from meterlake.streaming import base
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -47,26 +47,23 @@ def cleanse_arrivals(
 ) -> StreamingQuery:
     """Add the complete rows of a year's new bronze files to silver, each exactly once.
 
-    The stream carries only the files' names. Each batch of them is checked and read as the batch
-    job does it, every file by its own schema, and a bad file gets one dead letter. A replayed
-    batch overwrites its first attempt. The rows are of the same origin as the batch job's, so start
-    the stream on a year that this hasn't filled; a later batch run replaces what the stream wrote.
+    The stream carries only the files' names. Each batch of them has its months brought up to date
+    by ``plans.silver.update_silver``, from the record of cleansed files that the batch job keeps
+    too. A file that silver already holds is skipped, and one that has changed since replaces its
+    rows. So the stream, batch runs and compactions may take turns in any order, though not overlap,
+    and neither a replayed batch nor a lost checkpoint doubles a row.
+
+    A file that is overwritten or withdrawn after the stream has seen it is noticed with the next
+    arrival in its month, or by the next batch run.
     """
-    bronze, name, key = Folder(spark, bronze_root), base.stream_name(checkpoint_path), F.col("key")
-    wanted = lake_keys.in_scope(year, "key") | ~key.startswith("year=")
-
-    def cleanse(arrived: DataFrame, batch_id: int) -> None:
-        def write(files: TripFiles) -> None:
-            trips = files.read(complete_only=True).where(lake_keys.in_scope(year))
-            layers.replace_batch(trips, silver_root, layers.MONTHLY, f"{name}-{batch_id}")
-
-        # Spark's source gives no row for a file without bytes, so those are found by a listing.
-        folder = Folder(arrived.sparkSession, bronze_root)
-        empty = list_files(folder, layers.year_folders(folder, year)).where(F.col("size") == 0)
-        keys = arrived.union(empty.select(key)).where(wanted)
-        listing = keys.withColumn("folder", F.lit(None).cast("string"))
-        failures = TripFiles.of_listing(folder, listing, CORE_COLUMNS, year).process(write)
-        dead_letters.record(BRONZE, failures, sending=name)
+    bronze, key = Folder(spark, bronze_root), F.col("key")
+    in_folders = key.startswith("year=")
+    period = F.when(in_folders, period_of(key)).otherwise(str(Period.of_year(year)))
+
+    def cleanse(arrived: DataFrame, _batch_id: int) -> None:
+        wanted = arrived.where(lake_keys.in_scope(year, "key") | ~in_folders)
+        months = [Period.parse(name) for (name,) in wanted.select(period).distinct().collect()]
+        update_silver(spark, bronze_root, silver_root, year, dead_letters, months)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(
         recursiveFileLookup=True,

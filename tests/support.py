@@ -2,9 +2,11 @@
 
 import datetime as dt
 import io
+import itertools
 import math
 import os
 import random
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -108,6 +110,39 @@ def leave_killed_write(folder, table):
     put(folder, "_temporary/0/task_202401010000_0001_m_000000/part-killed.parquet", table)
 
 
+@contextmanager
+def stopping(owner, name, after=0):
+    """Expect the block to stop where it calls the function, once ``after`` calls are through."""
+    real, calls = getattr(owner, name), itertools.count()
+
+    def stop(*arguments, **options):
+        if next(calls) < after:
+            return real(*arguments, **options)
+        raise OSError("stopped for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the"):
+        patch.setattr(owner, name, stop)
+        yield
+
+
+@contextmanager
+def unreadable(*paths):
+    """Blank the files for a while, keeping size and time, so that any read of them shows."""
+
+    def overwrite(path, content):
+        before = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        overwrite(path, bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        overwrite(path, content)
+
+
 def mutations(seed, texts, pieces, count):
     """Copies of the texts with a few characters replaced, added or removed at random."""
     chance = random.Random(seed)

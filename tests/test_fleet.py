@@ -7,7 +7,6 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from meterlake.operators.repair import derive_absent_amounts
 from meterlake.plans import fleet
@@ -151,7 +150,7 @@ def test_triage_of_a_folder_keeps_further_columns_and_sends_dead_letters(spark,
     assert rows(lake.dead_letters.read(), "source_key") == [(f"{FOLDER}{n}.parquet",) for n in bad]
     trips = TripFiles.of_year(spark, lake.silver, 2024).read()
     assert rows(trips.where("note IS NOT NULL"), "row_pos", "note") == [(0, "late")]
-    assert rows(trips.where("tags IS NOT NULL"), "tags") == [("[1]",), ("[2, 3]",)]
+    assert rows(trips.where("tags IS NOT NULL"), "tags") == [([1],), ([2, 3],)]
 
 
 def test_cleansing_files_from_storage_gives_the_same_silver_as_triage(spark, data_dir, lake):
@@ -163,13 +162,8 @@ def test_cleansing_files_from_storage_gives_the_same_silver_as_triage(spark, dat
     files = read_table(spark, data_dir, "bronze_files")
     report = fleet.triage_files(files, triaged, 2024, lake.dead_letters)
     refused = report.where(report.status.isin(fleet.UNREADABLE, fleet.MISSING_COLUMNS))
-    unfit = [key for key, error in failures.items() if "wrong type" in error]
-    assert set(unfit) <= {f"{FOLDER}ids.parquet", f"{FOLDER}tolls.parquet"}
-    assert sorted(failures.keys() - unfit) == values(refused, "source_key")
-    cleansed, expected = (
-        layers.read_silver(spark, root).where(~F.col("source_key").isin(unfit))
-        for root in (lake.silver, triaged)
-    )
+    assert sorted(failures) == values(refused, "source_key")
+    cleansed, expected = (layers.read_silver(spark, root) for root in (lake.silver, triaged))
     assert_rows(cleansed, rows(expected))
 
 

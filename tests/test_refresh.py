@@ -43,7 +43,7 @@ def test_a_failed_stage_stops_the_run_and_the_next_call_resumes_there(
 
     warehouse = Warehouse.scratch(spark)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(job, "build_gold", fail)
+        patch.setattr(job, "update_gold", fail)
         refresh(lake, source, 2024, [1, 2], warehouse)
     assert not spark.catalog.databaseExists(warehouse.database)
     assert rows(lake.dead_letters.read(), "stage", "error_message") == [
