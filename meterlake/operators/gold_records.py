@@ -3,6 +3,9 @@
 A shipment is a frame of ``batch_id``, ``file_name`` and ``file_bytes``. Spark's CSV reader binds
 all files to one header by position and has no verdict per file, so the files are taken apart with
 string functions instead: each by its own header, all in one pass and without a shuffle.
+
+A large file may come as several rows, each a piece that repeats the header and tells the number of
+``records_before`` it (see ``sources.split_csv``). It gives the same records and the same verdict.
 """
 
 from collections.abc import Sequence
@@ -49,8 +52,11 @@ def _split_files(files: DataFrame, tables: Sequence[GoldTable], ignore_case: boo
     text, lines = F.col("file_bytes").cast("string"), F.col("lines")
     is_readable = F.col("is_utf8") & F.col("target_table").isin([table.name for table in tables])
     record_lines = F.array_remove(F.slice(lines, 2, F.size(lines)), "")
+    numbered_lines = F.posexplode_outer(record_lines).alias("index", "line")
     texts = F.transform("places", lambda place: F.nullif(F.get("cells", place), F.lit("")))
     of_file = (*FILE, "target_table", "is_utf8", "header", "places")
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0).cast("long"))
     opened = (
         files.withColumn("target_table", target_table("file_name", ignore_case))
         .withColumn("is_utf8", F.is_valid_utf8(text))
@@ -59,10 +65,10 @@ def _split_files(files: DataFrame, tables: Sequence[GoldTable], ignore_case: boo
     )
     return (
         _with_places(opened, tables)
-        .select(*of_file, F.posexplode_outer(record_lines).alias("index", "line"))
+        .select(*of_file, "records_before", numbered_lines)
         .select(
             *of_file,
-            (F.col("index") + 1).cast("long").alias("record_no"),
+            (F.col("records_before") + F.col("index") + 1).alias("record_no"),
             csv_cells(F.col("line")).alias("cells"),
         )
         .withColumn("texts", texts)
@@ -104,8 +110,12 @@ def file_verdicts(records: DataFrame) -> DataFrame:
     )
     loaded_records = F.when(F.col("status") == LOADED, F.col("records")).otherwise(0)
     return (
-        records.groupBy(*FILE, "target_table", "is_utf8")
-        .agg(F.count("record_no").alias("records"), F.bool_or("is_malformed").alias("is_malformed"))
+        records.groupBy(*FILE, "target_table")
+        .agg(
+            F.count("record_no").alias("records"),
+            F.bool_or("is_malformed").alias("is_malformed"),
+            F.bool_and("is_utf8").alias("is_utf8"),
+        )
         .withColumn("status", status)
         .select(*FILE, "target_table", "status", loaded_records.alias("row_count"), "is_utf8")
     )

@@ -14,6 +14,7 @@ from meterlake.sources.warehouse import Warehouse
 
 _FACTS = (MONTHLY_FACT, ZONE_FACT)
 _FACT_MEASURES = ("total_trips", "total_revenue")
+_CONTROL_COLUMNS = ("total_trips", "location_id", "day_of_week")
 
 
 def _figures(rows: DataFrame, table: GoldTable, side: str) -> DataFrame:
@@ -53,3 +54,23 @@ def audit_warehouse(silver: DataFrame, warehouse: Warehouse, tolerance: float =
     return in_silver.join(in_warehouse, ["warehouse_table", "measure"]).withColumn(
         "agrees", (wanted == stored) | (is_finite("in_silver") & is_close)
     )
+
+
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per table its rows, its distinct rows and the sum of one integer column; 0 for nothing.
+
+    Taken before and after a load, they show a lost or doubled shipment without a look at silver.
+    """
+
+    def totals(table: GoldTable) -> DataFrame:
+        control = next(name for name in _CONTROL_COLUMNS if name in table.columns)
+        alike = warehouse.read(table).groupBy(*table.columns).count()
+        weighted = F.col(control).cast("decimal(19)") * F.col("count")
+        return alike.agg(
+            F.lit(table.name).alias("warehouse_table"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            F.coalesce(F.sum(weighted).cast("double"), F.lit(0.0)).alias("control_sum"),
+        )
+
+    return reduce(DataFrame.union, map(totals, GOLD_TABLES))

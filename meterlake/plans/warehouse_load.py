@@ -7,13 +7,15 @@ writes. A bad file loads nothing and doesn't stop the others.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.values import any_of
 from meterlake.operators import gold_records, shipments
-from meterlake.runtime import checkpoint
+from meterlake.operators.joins import join_lookup
+from meterlake.runtime import checkpoint, run_together
 from meterlake.schemas import GOLD_TABLES, GoldTable
 from meterlake.sources import gold_exports
 from meterlake.sources.files import Folder, staging_folder, write_table
@@ -65,6 +67,35 @@ def append_shipment(files: DataFrame, warehouse: Warehouse) -> DataFrame:
         return shipment.report()
 
 
+def append_shipments_once(
+    files: DataFrame, warehouse: Warehouse, stop_after: int | None = None
+) -> DataFrame:
+    """Start or resume a load, so that all four tables hold each ``batch_id`` exactly once.
+
+    Finished shipments are not even parsed. The others are appended, less any rows that a stopped
+    run left, and noted as finished last of all; their files are reported on. Records that repeat,
+    within a shipment or across them, all stay. ``stop_after`` ends the run on purpose once that
+    many tables are written, with nothing noted.
+    """
+    warehouse.create_missing_tables()
+    finished = reduce(lambda a, b: a.intersect(b), map(warehouse.finished_shipments, GOLD_TABLES))
+    pending = checkpoint(files.select("batch_id").subtract(finished))
+    first, last = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first is None:
+        return gold_records.file_verdicts(gold_records.read_records(files.limit(0))).drop("is_utf8")
+
+    with staged(join_lookup(files, pending, ["batch_id"], "left_semi")) as shipment:
+
+        def append(table: GoldTable) -> None:
+            warehouse.insert_missing(table, shipment.valid_records(table), range(first, last + 1))
+
+        run_together(warehouse.spark, append, GOLD_TABLES[:stop_after])
+        if stop_after is None:
+            note = partial(warehouse.note_finished, shipments=pending)
+            run_together(warehouse.spark, note, GOLD_TABLES)
+        return shipment.report()
+
+
 def rebuild_warehouse(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Create or replace the four tables, fill them from the valid files, and report on each."""
     with staged(files) as shipment:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators import gold_records, shipments
-from meterlake.plans import warehouse_load
+from meterlake.operators.joins import join_lookup
+from meterlake.operators.ordering import with_running_total
+from meterlake.plans import audit, warehouse_load
 from meterlake.runtime import checkpoint, scratch_folder
 from meterlake.schemas import GOLD_TABLES, MONTHLY_FACT, ZONE_FACT
 from meterlake.sources.gold_exports import side_by_side
@@ -36,6 +38,25 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_load.read_upserted(spark, root, ZONE_FACT)
 
 
+def warehouse_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append half of the shipments, then all with a stop after two tables, then all twice more.
+
+    Returns each table's control totals after every run that finished.
+    """
+    files, warehouse = read_table(spark, data_dir, "gold_files"), Warehouse.scratch(spark)
+    ranked = with_running_total(files.select("batch_id").distinct(), F.lit(1), ["batch_id"])
+    lower_half = checkpoint(ranked.where("2 * running_total <= group_total").select("batch_id"))
+
+    def run(number: int, offered: DataFrame) -> DataFrame:
+        warehouse_load.append_shipments_once(offered, warehouse)
+        totals = audit.control_totals(warehouse)
+        return checkpoint(totals.select(F.lit(number).cast("long").alias("run_no"), "*"))
+
+    first = run(1, join_lookup(files, lower_half, ["batch_id"], "left_semi"))
+    warehouse_load.append_shipments_once(files, warehouse, stop_after=2)
+    return first.union(run(3, files)).union(run(4, files))
+
+
 def warehouse_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that appending all shipments stores more than once."""
     files = read_table(spark, data_dir, "gold_files")

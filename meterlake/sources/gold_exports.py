@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.schemas import GOLD_TABLES, GoldTable, schema_of
+from meterlake.sources import split_csv
 from meterlake.sources.files import SUCCESS_MARKER, Folder, literal_path
 
-# The loader reads each part file whole, so parts are kept to some tens of megabytes.
+# The loader reads a file whole up to this size, and the lake's own parts are usually smaller.
+WHOLE_FILE_BYTES = 32 * 2**20
 _RECORDS_PER_FILE = 500_000
 
 
@@ -43,10 +45,24 @@ def read_export(spark: SparkSession, gold_root: str, table: GoldTable) -> DataFr
     return rows.toDF(*table.columns)
 
 
-def read_shipment(spark: SparkSession, gold_root: str, batch_id: int = 0) -> DataFrame:
-    """Every file under a gold folder, whoever wrote it, as one batch for the warehouse loader."""
-    files = Folder(spark, gold_root).read_files().withColumnRenamed("key", "file_name")
-    return files.select(F.lit(batch_id).cast("long").alias("batch_id"), "file_name", "file_bytes")
+def read_shipment(
+    spark: SparkSession, gold_root: str, batch_id: int = 0, whole_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Every file under a gold folder, whoever wrote it, as one batch for the warehouse loader.
+
+    A file of more than ``whole_bytes`` is read by several tasks and comes in pieces.
+    """
+    gold, is_whole = Folder(spark, gold_root), F.col("size_bytes") <= whole_bytes
+    listed = gold.read_files()
+    files = listed.where(is_whole).select("key", "file_bytes", F.lit(0).alias("records_before"))
+    if large := [file.key for file in listed.where(~is_whole).select("key").collect()]:
+        files = files.unionByName(split_csv.read_pieces(gold, large))
+    return files.select(
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        F.col("key").alias("file_name"),
+        "file_bytes",
+        F.col("records_before").cast("long"),
+    )
 
 
 def side_by_side(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -5,10 +5,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.runtime import run_together, scratch_folder, settings_unless_set, small_frame
-from meterlake.schemas import GOLD_TABLES, GoldTable, schema_of
-from meterlake.sources.files import Folder, own_attempt
+from meterlake.schemas import BIGINT, GOLD_TABLES, STRING, GoldTable, schema_of
+from meterlake.sources.files import Folder, append_table, own_attempt, read_parquet_or_empty
+
+# Where a shipped record came from. Data files may store this beside the table's own columns.
+_ORIGIN = schema_of({"batch_id": BIGINT, "file_name": STRING, "record_no": BIGINT})
+_SHIPMENTS, _SHIPMENT_COLUMNS = "_shipments/finished", schema_of({"batch_id": BIGINT})
 
 
 @dataclass(frozen=True)
@@ -65,5 +70,34 @@ class Warehouse:
         with settings_unless_set(self.spark, own_attempt()):
             run_together(self.spark, insert, list(tables))
 
+    def _path(self, table: GoldTable) -> str:
+        return Folder(self.spark, self.location).path_of(table.name)
+
+    def insert_missing(self, table: GoldTable, records: DataFrame, batches: range) -> None:
+        """Append the records, all of these ``batches``, that the table doesn't hold yet.
+
+        Each row's origin is stored in the data files, though the catalog doesn't show it. The table
+        is thus its own proof of what a stopped write left, be it all, nothing or some of its files.
+        Parquet's statistics skip the files of earlier batches.
+        """
+        held = read_parquet_or_empty(self.spark, self._path(table), _ORIGIN)
+        held = held.where(F.col("batch_id").between(batches[0], batches[-1]))
+        if not held.isEmpty():
+            records = records.join(held, _ORIGIN.names, "left_anti")
+        spelled = (F.col(header.lower()).alias(header) for header in table.headers)
+        append_table(records.select(*spelled, *_ORIGIN.names), self._path(table))
+        self.spark.catalog.refreshTable(self._name(table))
+
+    def finished_shipments(self, table: GoldTable) -> DataFrame:
+        """The ``batch_id`` of the shipments that the table is known to hold in full.
+
+        The list lies inside the table's folder, so whatever replaces the rows takes it with them.
+        """
+        path = f"{self._path(table)}/{_SHIPMENTS}"
+        return read_parquet_or_empty(self.spark, path, _SHIPMENT_COLUMNS)
+
+    def note_finished(self, table: GoldTable, shipments: DataFrame) -> None:
+        append_table(shipments.select("batch_id"), f"{self._path(table)}/{_SHIPMENTS}")
+
     def read(self, table: GoldTable) -> DataFrame:
         return self.spark.table(self._name(table)).toDF(*table.columns)
