@@ -3,9 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Mapping, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.plans import (
     compaction,
@@ -47,10 +49,13 @@ _OPTIONS = {
     "--scope": {"choices": gold.SCOPES, "default": "all", "help": "which files gold covers"},
     "--max-rows": {"type": int, "default": compaction.MAX_FILE_ROWS, "help": "per file"},
     "--files": {"required": True, "help": "folder of the files to take in"},
+    "--delivery": {"help": "add the files under this name, instead of replacing the year"},
     "--repair": {"action": "store_true", "help": "also salvage the files that lack columns"},
     "--warehouse": {"help": "folder for the warehouse tables' data"},
     "--database": {"default": "trips", "help": "name of the warehouse in the catalog"},
     "--rebuild": {"action": "store_true", "help": "replace the tables instead of appending"},
+    "--shipment": {"type": int, "help": "append under this id, once however often it is run"},
+    "--load": {"help": "append only the files that no export of this name has sent"},
     "--url": {"required": True, "help": "JDBC URL"},
     "--properties": {"type": _properties, "default": {}, "help": "file of name=value lines"},
     "--no-infinity": {"action": "store_true", "help": "the database cannot store infinities"},
@@ -74,6 +79,24 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"ran: {', '.join(ran)}")
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring silver and gold up to date with bronze, reading only the months that changed."""
+    lake = Lake(spark, args.lake)
+    places = (lake.bronze, lake.silver, lake.gold, lake.dead_letters)
+    cleansed, built = refresh.refresh_changes(spark, *places)
+    print(f"cleansed: {', '.join(map(str, sorted(cleansed.replaced | cleansed.extended)))}")
+    print(f"summarised: {', '.join(map(str, sorted(built.scanned)))}")
+    _show_failures({**cleansed.failures, **built.failures})
+
+
+def _rejects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the values that did not convert, by column and reason, with an example of each."""
+    example = F.min(F.struct("source_key", "row_pos", "raw_value")).alias("example")
+    causes = Lake(spark, args.lake).dead_letters.read_values().groupBy("column_name", "reason")
+    counted = causes.agg(F.count("*").alias("values"), example)
+    counted.orderBy(F.desc("values")).show(100, truncate=False)
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the months that bronze lacks."""
     lake = Lake(spark, args.lake)
@@ -94,7 +117,7 @@ def _cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
 def _triage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a year's fleet trips in silver from a folder of small, uneven files."""
     lake, files = Lake(spark, args.lake), packed_files.read_folder(spark, args.files)
-    report = fleet.triage_files(files, lake.silver, args.year, lake.dead_letters)
+    report = fleet.triage_files(files, lake.silver, args.year, lake.dead_letters, args.delivery)
     report.groupBy("status").count().show()
     if args.repair:
         repairs = fleet.repair_files(files, lake.silver, args.year, lake.dead_letters)
@@ -119,8 +142,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of gold CSV files into the warehouse."""
     if not args.warehouse:
         raise SystemExit("load needs --warehouse")
-    load = warehouse_load.rebuild_warehouse if args.rebuild else warehouse_load.append_shipment
-    files = gold_exports.read_shipment(spark, args.files)
+    if args.shipment is None:
+        load = warehouse_load.rebuild_warehouse if args.rebuild else warehouse_load.append_shipment
+    elif args.rebuild:
+        raise SystemExit("--shipment appends, so it cannot go with --rebuild")
+    else:
+        load = warehouse_load.append_shipments_once
+    files = gold_exports.read_shipment(spark, args.files, args.shipment or 0)
     report = load(files, Warehouse(spark, args.database, args.warehouse))
     report.groupBy("target_table", "status").sum("row_count").show(truncate=False)
 
@@ -129,7 +157,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a year's silver trips to a database."""
     lake = Lake(spark, args.lake)
     database = Database(spark, args.url, args.properties, has_infinity=not args.no_infinity)
-    export = database_export.export_year_once if args.once else database_export.append_year
+    append = partial(database_export.append_year, load=args.load)
+    export = database_export.export_year_once if args.once else append
     _show_failures(export(lake.silver, args.year, database, lake.dead_letters))
 
 
@@ -144,13 +173,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "refresh": (_refresh, "--lake --year --source --months --scope --warehouse --database"),
+    "update": (_update, "--lake"),
     "ingest": (_ingest, "--lake --year --source --months"),
     "cleanse": (_cleanse, "--lake --year"),
-    "triage": (_triage, "--lake --year --files --repair"),
+    "triage": (_triage, "--lake --year --files --delivery --repair"),
     "compact": (_compact, "--lake --max-rows"),
     "gold": (_gold, "--lake --year --scope"),
-    "load": (_load, "--files --warehouse --database --rebuild"),
-    "export": (_export, "--lake --year --url --properties --no-infinity --once"),
+    "load": (_load, "--files --warehouse --database --rebuild --shipment"),
+    "export": (_export, "--lake --year --url --properties --no-infinity --once --load"),
+    "rejects": (_rejects, "--lake"),
     "query": (_query, "name data_dir --output"),
 }
 
