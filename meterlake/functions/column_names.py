@@ -22,7 +22,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TYPE_SUFFIX = r"__as_[a-z0-9]+(?:_[a-z0-9]+)*"
 _RESERVED = rf"(?s)source_key|row_pos|.*(?:{_TYPE_SUFFIX}|__lake|__data)"
-_ESCAPE = "__data"
 
 
 def internal(name: str) -> str:
@@ -30,6 +29,11 @@ def internal(name: str) -> str:
     return f"{name}__lake"
 
 
+def escaped(name: str) -> str:
+    """The name for a delivered column whose own is taken."""
+    return f"{name}__data"
+
+
 def sibling(name: str, kind: T.DataType) -> str:
     """The name for a family's values of one type."""
     spelled = kind.simpleString()
@@ -50,9 +54,9 @@ def admitted(names: Sequence[str]) -> list[str]:
     """
     given, taken = [], set()
     for name in reversed(names):
-        name += _ESCAPE if re.fullmatch(_RESERVED, name.lower()) else ""
+        name = escaped(name) if re.fullmatch(_RESERVED, name.lower()) else name
         while name.lower() in taken:
-            name += _ESCAPE
+            name = escaped(name)
         taken.add(name.lower())
         given.append(name)
     return given[::-1]

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.column_names import escaped, internal
 from meterlake.functions.values import all_of
 from meterlake.operators.quality import HALF_A_CENT
 from meterlake.schemas import CHARGE_COLUMNS
@@ -20,6 +21,8 @@ from meterlake.schemas import CHARGE_COLUMNS
 FLAT_FEES = {"congestion_surcharge": 2.5, "airport_fee": 1.75}
 TARIFFS = FLAT_FEES | {"mta_tax": 0.5, "improvement_surcharge": 1.0}
 
+_REST, _ABSENT, _FEES = map(internal, ("rest", "absent", "fees"))
+
 
 def _added(amounts: list[Column]) -> Column:
     return reduce(operator.add, amounts)
@@ -35,12 +38,12 @@ def derive_absent_amounts(trips: DataFrame) -> DataFrame:
 
     ``fix`` is null, and the row unchanged, if none of them applies.
     """
-    total = F.col("total_amount")
+    trips, total = trips.withColumnRenamed("fix", escaped("fix")), F.col("total_amount")
     known = _added([F.coalesce(name, F.lit(0.0)) for name in CHARGE_COLUMNS])
     absent = _added([F.col(name).isNull().cast("int") for name in CHARGE_COLUMNS])
-    measured = trips.withColumns({"_rest": F.round(total - known, 2), "_absent": absent})
+    measured = trips.withColumns({_REST: F.round(total - known, 2), _ABSENT: absent})
 
-    rest, absent = F.col("_rest"), F.col("_absent")
+    rest, absent = F.col(_REST), F.col(_ABSENT)
     only_fees_absent = (absent == len(FLAT_FEES)) & all_of(F.col(fee).isNull() for fee in FLAT_FEES)
     fees = F.coalesce(
         *(
@@ -58,17 +61,17 @@ def derive_absent_amounts(trips: DataFrame) -> DataFrame:
     fix = (
         F.when(total.isNull() & (absent == 0), "total_from_charges")
         .when(plausible, "charge_from_total")
-        .when(F.col("_fees").isNotNull(), "fees_from_tariff")
+        .when(F.col(_FEES).isNotNull(), "fees_from_tariff")
     )
 
     def filled(name: str) -> Column:
-        by_tariff = [F.col("_fees")[name]] if name in FLAT_FEES else []
+        by_tariff = [F.col(_FEES)[name]] if name in FLAT_FEES else []
         return F.coalesce(name, F.when(plausible, rest), *by_tariff)
 
     amounts = {name: filled(name) for name in CHARGE_COLUMNS}
     amounts["total_amount"] = F.coalesce(total, F.when(absent == 0, F.round(known, 2)))
     return (
-        measured.withColumn("_fees", fees)
+        measured.withColumn(_FEES, fees)
         .withColumns({"fix": fix, **amounts})
-        .drop("_rest", "_absent", "_fees")
+        .drop(_REST, _ABSENT, _FEES)
     )

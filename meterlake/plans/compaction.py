@@ -85,8 +85,7 @@ def compact_silver(spark: SparkSession, silver_root: str, max_rows: int = MAX_FI
 
     Rows keep their folder, lineage and values; a column that files store in conflicting types is
     spread over typed siblings. Months that are compact already stay untouched. After a stop, run it
-    again. No other job may write to silver meanwhile, and the triage stream's last batch must be
-    committed, since its replay would no longer find its own folders.
+    again. No other job may write to silver meanwhile.
     """
     layer, stopped = Folder(spark, silver_root), defaultdict(list)
     for key in layers.open_markers(layer):

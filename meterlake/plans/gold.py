@@ -22,7 +22,7 @@ from meterlake.schemas import (
     schema_of,
 )
 from meterlake.sources.cleansed_files import CleansedFiles
-from meterlake.sources.dead_letter_table import SILVER, DeadLetterTable
+from meterlake.sources.dead_letter_table import BRONZE, SILVER, DeadLetterTable
 from meterlake.sources.files import Folder, write_table
 from meterlake.sources.gold_exports import write_export
 from meterlake.sources.layers import PERIOD, Period
@@ -110,6 +110,24 @@ def build_gold(
     return failures
 
 
+def export_last_file(
+    spark: SparkSession, bronze_root: str, gold_root: str, year: int, dead_letters: DeadLetterTable
+) -> str | None:
+    """Export what ``scope="last_file"`` would, straight from bronze; return that file's key.
+
+    Only the one file is cleansed, so this is the quick way to look at the newest delivery.
+    """
+    keys = []
+
+    def export(files: TripFiles) -> None:
+        keys.append(facts.last_file_key(files.read()))
+        is_last = F.col("source_key") == F.lit(keys[-1])
+        export_gold(files.read(complete_only=True).where(is_last), gold_root)
+
+    dead_letters.record(BRONZE, TripFiles.of_year(spark, bronze_root, year).process(export))
+    return keys[-1]
+
+
 def _digest(fingerprinted: Mapping[str, str]) -> str:
     return hashlib.sha256(repr(sorted(fingerprinted.items())).encode()).hexdigest()
 

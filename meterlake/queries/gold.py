@@ -8,12 +8,9 @@ from meterlake.operators import dimensions, facts
 from meterlake.operators.cleansing import complete_trips
 from meterlake.plans import gold, incremental
 from meterlake.plans.refresh import Lake
-from meterlake.plans.silver import cleanse_year
 from meterlake.queries.periods import YEAR
 from meterlake.runtime import scratch_folder
 from meterlake.schemas import ZONE_FACT
-from meterlake.sources.cleansed_files import CleansedFiles
-from meterlake.sources.files import Folder
 from meterlake.sources.gold_exports import read_export
 from meterlake.sources.tables import read_table, table_path
 
@@ -54,9 +51,8 @@ def gold_last_file(spark: SparkSession, data_dir: str) -> DataFrame:
     This is what gold would hold if every file's results overwrote those of the file before.
     """
     lake = Lake(spark, scratch_folder(spark, "lake"))
-    cleanse_year(spark, table_path(data_dir, "trips"), lake.silver, YEAR, lake.dead_letters)
-    gold.build_gold(spark, lake.silver, lake.gold, YEAR, lake.dead_letters, scope="last_file")
-    key = CleansedFiles(Folder(spark, lake.silver)).last_file(YEAR)
+    bronze = table_path(data_dir, "trips")
+    key = gold.export_last_file(spark, bronze, lake.gold, YEAR, lake.dead_letters)
     zones = read_export(spark, lake.gold, ZONE_FACT)
     return zones.select(F.lit(key).cast("string").alias("source_key"), "*")
 

@@ -176,6 +176,11 @@ def replace_batch(trips: DataFrame, root: str, origin: str, batch: str) -> set[s
     return _overwrite_folders(rows, root, (*ORIGIN_PARTITIONS, _BATCH_PARTITION))
 
 
+def in_batch(key: Column, batch: str) -> Column:
+    """Whether a silver file lies in the folders of a batch."""
+    return key.contains(f"/{_BATCH_PARTITION}={batch}/")
+
+
 def is_landed_part(key: Column) -> Column:
     """Whether a file lies directly in the folder of a landed file."""
     return key.rlike(rf"/{_FILE_PARTITION}=[^/]*/[^/]*\z")

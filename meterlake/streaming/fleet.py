@@ -26,8 +26,9 @@ def triage_arrivals(
 ) -> StreamingQuery:
     """Do what ``plans.fleet.triage_files`` does for a stream of ``source_key`` and ``file_bytes``.
 
-    A key is taken once, however often it is delivered. Each batch writes folders of its own and
-    names its dead letters, so a batch that is replayed after a stop doubles nothing.
+    A key is taken once, however often it is delivered, and adds no row if the batch job has loaded
+    it. Each batch writes folders of its own and names its dead letters, so a batch that is replayed
+    after a stop doubles nothing, even if silver was compacted in between.
     """
     name, in_scope = base.stream_name(checkpoint_path), lake_keys.in_scope(year)
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake.plans import compaction
+from meterlake.plans.fleet import triage_files
 from meterlake.plans.silver import cleanse_year
 from meterlake.queries import lake as queries
 from meterlake.schemas import BRONZE_FILES, CORE_COLUMNS
@@ -104,6 +105,21 @@ def test_streamed_triage_doubles_nothing_on_redelivery_or_replay(spark, lake):
     ]
 
 
+def test_streamed_triage_skips_what_the_batch_job_or_a_compaction_holds(spark, lake):
+    inbox, report, progress = (f"{lake.root}/{name}" for name in ("inbox", "report", "progress"))
+    given = packed((f"year=2024/month=01/{n}.parquet", parquet_bytes(TWO)) for n in range(3))
+    triage_files(frame(spark, given[:2], BRONZE_FILES), lake.silver, 2024, lake.dead_letters)
+    put(inbox, "all.parquet", arrow_table(given, BRONZE_FILES))
+    for replayed in (False, True):
+        if replayed:
+            assert compaction.compact_silver(spark, lake.silver) == 1
+            forget_last_commit(progress)
+        files = stream_reader(spark, BRONZE_FILES).parquet(inbox)
+        places = (lake.silver, report, 2024, progress, lake.dead_letters)
+        fleet.triage_arrivals(files, *places).awaitTermination()
+        assert layers.read_silver(spark, lake.silver).count() == 6
+
+
 def test_a_stopped_compaction_is_finished_without_changing_a_row(spark, lake, monkeypatch):
     for n in range(7):
         batch = frame(spark, [trip(f"year=2024/month={1 + n // 6:02d}/{n}.parquet", n)]).coalesce(1)
