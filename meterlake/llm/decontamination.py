@@ -1,12 +1,17 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
-Items and documents are reduced to templates, in which such values are typed placeholders. Windows
-of the templates are joined by hash. Matches that line up are then checked slot by slot: a true
-variant replaces one value by one other value throughout, while a text that merely has the same
+Every text is read in two ways. The *verbatim* reading is its tokens without regard to case. In the
+*template* reading each number, name or unit, even one of several words, is a typed placeholder.
+Windows of both are joined by hash. Template matches that line up are then checked slot by slot: a
+true variant replaces one value by one other value throughout, while a text that merely has the same
 phrasing doesn't.
+
+A document's window meets a bounded number of items. Items that read alike are indexed once, windows
+of little but placeholders are left to the verbatim reading, and a prompt that many items share is
+no evidence for any of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,126 +27,204 @@ _UNIT_WORDS = """mm cm m km inch inches ft foot feet yards? miles?
     (?:milli|centi|kilo)?met(?:er|re)s? mg g kg (?:milli|kilo)?grams? tons? oz ounces? lbs? pounds?
     ml l lit(?:er|re)s? gallons? cups? s seconds? min minutes? h hours? days? weeks? months? years?
     mph kph degrees? percent cents? dollars? euros?""".split()
-_NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve fifteen
-    twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million""".split()
+_NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
+    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
+    eighty ninety hundred thousand million billion trillion dozen""".split()
 # Words that have a capital because they open a sentence, and are no names.
-_OPENERS = """An The If In On At It He She We They You This That There Then Each How What When Where
-    Which Who Why Is Are Do Does Find""".split()
-
-_TOKEN = rf"[\p{{L}}\p{{M}}]++|\p{{N}}++(?:[.,:]\p{{N}}++)*+|[{_UNIT_SIGNS}]"
-_NUMBER = rf" (?:\p{{N}}[^ ]*+|(?i:{'|'.join(_NUMBER_WORDS)})(?= ))"
-_UNIT = rf" (?:[{_UNIT_SIGNS}]|(?<=<number> )(?i:{'|'.join(_UNIT_WORDS)})(?= ))"
-_NAME = rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(_OPENERS)}) )[^ ]++"
+_OPENERS = """An The If In On At It He She We They You This That There Then Each Every After Before
+    Later Now How What When Where Which Who Why Is Are Do Does Did Find""".split()
+# Scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿"
+    r"\x{20000}-\x{323AF}"
+)
+
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_NUMBER_WORD = rf"(?i:{'|'.join(_NUMBER_WORDS)})(?!{_LETTER})"
+_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(_OPENERS)})(?!{_LETTER})){_LETTER}++"
+_NUMBER_PHRASE = (
+    rf"(?:\p{{N}}++(?:[.,:]\p{{N}}++)*+|{_NUMBER_WORD})"
+    rf"(?:(?:(?<=(?i:hundred|thousand)) (?i:and))?[ -]{_NUMBER_WORD})*+"
+)
+_PHRASE = (
+    rf"(?=[\p{{L}}\p{{M}}\p{{N}}])(?:{_NUMBER_PHRASE}|{_NAME_WORD}(?:[ -]{_NAME_WORD})*+"
+    rf"|{_LETTER}++|.)|[{_UNIT_SIGNS}]"
+)
+# These apply in turn to phrases that each have a tab before and after them.
+_SLOTS = {
+    "<number>": rf"\t(?:\p{{N}}|{_NUMBER_WORD})[^\t]*+",
+    "<unit>": rf"\t(?:[{_UNIT_SIGNS}]|(?<=<number>\t)(?i:{'|'.join(_UNIT_WORDS)})(?=\t))",
+    "<name>": rf"\t{_NAME_WORD}[^\t]*+",
+}
+# In place of a width, this stands for all of a text that is no longer than a window.
+_WHOLE_TEXT = 0
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a document holds an item.
 
-    Windows have ``window`` tokens, or all of a shorter item's. One that was reworded counts only
-    with ``min_literals`` tokens that are no placeholders. An item is found once matching windows
-    cover ``min_tokens`` of its tokens or ``min_share`` of them. ``max_conflict_share`` of a
-    match's slots may disagree, since an item can use one value for two things by chance.
+    Windows have ``window`` tokens, or all of a shorter item's. An item whose tokens take fewer than
+    ``min_bytes`` in UTF-8, which any text might hold by chance, must be all of the document. A
+    template window needs ``min_literals`` tokens that are no placeholders. An item is found once
+    matching windows of one reading cover ``min_tokens`` of its tokens or ``min_share`` of them.
+    ``max_conflict_share`` of a match's slots may disagree, since an item can use one value for two
+    things by chance.
+
+    A window that over ``max_sharing`` different items have is part of a prompt. It neither counts
+    nor is asked for, unless the item has no other.
     """
 
     window: int = 8
+    min_bytes: int = 12
     min_literals: int = 4
     min_tokens: int = 13
     min_share: float = 0.75
     max_conflict_share: float = 0.2
+    max_sharing: int = 20
 
 
-def tokens_of(text: Column) -> Column:
-    """Words, numbers and unit signs. Punctuation and layout are dropped."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
+def phrases_of(text: Column) -> Column:
+    """Whole numbers and names, other words, and unit signs. Punctuation and layout are dropped.
 
-def template_of(tokens: Column) -> Column:
-    """The tokens in lower case, with ``<number>``, ``<unit>`` and ``<name>`` in place of values."""
-    line = F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
-    for pattern, placeholder in ((_NUMBER, " <number>"), (_UNIT, " <unit>"), (_NAME, " <name>")):
-        line = F.regexp_replace(line, pattern, placeholder)
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    In a script without spaces, each character is a word.
+    """
+    return F.regexp_extract_all(text, F.lit(_PHRASE), 0)
 
 
-def _hashes(template: Column) -> Column:
-    return F.transform(template, lambda token: F.xxhash64(token))
+def tokens_of(phrases: Column) -> Column:
+    """The verbatim reading. Upper case folds more spellings together than lower case does."""
+    line = F.replace(F.array_join(phrases, " "), F.lit("-"), F.lit(" "))
+    return F.array_remove(F.split(F.upper(line), " "), "")
 
 
-def _window_hash(widths: Sequence[int]) -> Column:
-    """The hash of ``width`` tokens from ``start`` on, where ``width`` is one of these."""
+def template_of(phrases: Column) -> Column:
+    """The phrases in lower case, with ``<number>``, ``<unit>`` and ``<name>`` for values."""
+    line = F.concat(F.lit("\t"), F.array_join(phrases, "\t"), F.lit("\t"))
+    for placeholder, pattern in _SLOTS.items():
+        line = F.regexp_replace(line, pattern, f"\t{placeholder}")
+    return F.array_remove(F.split(F.lower(line), "\t"), "")
 
-    def hashed(width: int) -> Column:
-        return F.xxhash64(*(F.get("hashes", F.col("start") + step) for step in range(width)))
 
-    *others, last = widths
-    return F.coalesce(*(F.when(F.col("width") == n, hashed(n)) for n in others), hashed(last))
+def _hashes(tokens: Column) -> Column:
+    return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
-def _starts(width: Column) -> Column:
-    last = F.size("hashes") - width
-    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+def _with_windows(texts: DataFrame, widths: Collection[int], matching: Matching) -> DataFrame:
+    """A row per ``start`` of a ``window`` over ``hashes``, whose ``width`` is one of these."""
+    width, size = F.col("width"), F.size("hashes")
 
+    def hashed(count: int) -> Column:
+        tokens = [F.get("hashes", F.col("start") + step) for step in range(count)]
+        return F.xxhash64("reworded", "width", *(tokens if count != _WHOLE_TEXT else ["hashes"]))
 
-def _item_key() -> Column:
-    """An item's id with a hash of its text, which tells apart items whose ids are null or equal."""
-    item_id = F.col("item_id").cast("long").alias("item_id")
-    return F.struct(item_id, F.xxhash64(text_or_empty()).alias("content"))
+    last = F.when(width != _WHOLE_TEXT, size - width).when(size.between(1, matching.window), 0)
+    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    window = F.coalesce(*(F.when(width == count, hashed(count)) for count in sorted(widths)[::-1]))
+    return texts.withColumn("start", starts).withColumn("window", window)
 
 
-def index_benchmark(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per template window of each item, with the values that its slots stand for.
+def _readings(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """One row for all items that read alike in one way, named after the ``item`` with the least id.
 
-    Items are also indexed in lower case, to find copies that lost or gained capitals.
+    Templates are alike only if they also repeat their values in the same slots. A slot's ``old``
+    value is therefore given as the first place that has it.
     """
-    text = text_or_empty()
-    spellings = benchmark.select(
-        _item_key().alias("item"), F.explode(F.array(text, F.lower(text))).alias("spelling")
-    ).distinct()
-    items = (
-        spellings.select(
+    item_id, text = F.col("item_id").cast("long"), text_or_empty()
+    key = F.struct(item_id.alias("item_id"), F.xxhash64(text).alias("content"))
+    tokens = F.when(F.col("reworded"), template_of(F.col("phrases")))
+
+    def slot(kind: Column, at: Column) -> Column:
+        first = F.array_position("values", F.get("values", at))
+        return F.when(kind.isin(*_SLOTS), F.struct(kind.alias("kind"), first.alias("old")))
+
+    size, weight = F.size("tokens"), F.octet_length(F.array_join("tokens", ""))
+    is_tiny = ~F.col("reworded") & (weight < matching.min_bytes) & (size <= matching.window)
+    width = F.when(is_tiny, _WHOLE_TEXT).otherwise(F.least(size, F.lit(matching.window)))
+    return (
+        benchmark.select(key.alias("item"), phrases_of(text).alias("phrases"))
+        .withColumn("values", F.transform("phrases", lambda phrase: F.lower(phrase)))
+        .withColumn("reworded", F.explode(F.lit([False, True])))
+        .withColumn("tokens", tokens.otherwise(tokens_of(F.col("phrases"))))
+        .groupBy("reworded", "tokens", F.transform("tokens", slot).alias("slots"))
+        .agg(F.min("item").alias("item"))
+        .select(
             "item",
-            F.xxhash64("spelling").alias("variant"),
-            tokens_of(F.col("spelling")).alias("raw"),
+            "reworded",
+            "slots",
+            _hashes(F.col("tokens")).alias("hashes"),
+            width.alias("width"),
         )
-        .withColumn("template", template_of(F.col("raw")))
-        .withColumns({"hashes": _hashes(F.col("template")), "item_tokens": F.size("raw")})
-        .withColumn("width", F.least("item_tokens", F.lit(matching.window)))
     )
-    width, widths = F.col("width"), range(matching.min_literals, matching.window + 1)
-    kinds, values = (F.slice(name, F.col("start") + 1, width) for name in ("template", "raw"))
-    windows = items.withColumn("start", _starts(width)).select(
-        _window_hash(widths).alias("window"),
-        "item",
-        "variant",
-        "item_tokens",
-        "width",
-        F.col("start").alias("item_start"),
-        F.transform(kinds, lambda it: F.when(it.startswith("<"), it)).alias("kinds"),
-        F.transform(values, lambda it: F.lower(it)).alias("expected"),
+
+
+def index_benchmark(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """One row per telling window of each reading, with the ``places`` and ``slots`` that it covers.
+
+    ``item_tokens`` leaves out the tokens that only a shared prompt's windows cover.
+    """
+    start, slots = F.col("start"), F.col("slots")
+    covered = F.coalesce(F.nullif("width", F.lit(_WHOLE_TEXT)), F.size("hashes"))
+    windows = _with_windows(_readings(benchmark, matching), range(matching.window + 1), matching)
+    windows = windows.select(
+        *("window", "item", "reworded", "width"),
+        F.size("hashes").alias("length"),
+        F.sequence(start, start + covered - 1).alias("places"),
+        F.slice(slots, start + 1, covered).alias("slots"),
+    )
+    literals = F.size(slots) - F.size(F.array_compact(slots))
+    is_telling = ~F.col("reworded") | (literals >= matching.min_literals)
+    windows = stored(windows.where(is_telling), "item-windows")
+
+    sharing = windows.groupBy("window").agg(F.count_distinct("item").alias("items"))
+    prompts = stored(sharing.where(F.col("items") > matching.max_sharing), "prompts")
+    entry = F.struct("window", "width", "places", "slots")
+    per_item = (
+        join_lookup(windows, prompts, ["window"], "left", "items")
+        .groupBy("item", "reworded", "length")
+        .agg(
+            F.collect_list(entry).alias("all"),
+            F.collect_list(F.when(F.col("items").isNull(), entry)).alias("own"),
+        )
+        .withColumn("own", F.when(F.size("own") > 0, F.col("own")).otherwise(F.col("all")))
     )
-    return windows.where(width >= matching.min_literals)
+    in_all, in_own = (F.size(F.array_distinct(F.flatten(f"{n}.places"))) for n in ("all", "own"))
+    counted = per_item.withColumn("item_tokens", F.col("length") - in_all + in_own)
+    return counted.select("item", "reworded", "item_tokens", F.inline("own"))
+
+
+def unindexed_items(benchmark: DataFrame) -> DataFrame:
+    """The items that can never be found, because they have no word, number or unit sign."""
+    return benchmark.where(F.size(phrases_of(text_or_empty())) == 0)
 
 
-def _window_matches(docs: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
-    """The documents' windows that some item has too, from one pass over the texts.
+def _known_windows(docs: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """The documents' windows that some item is likely to have too, from one pass over the texts.
 
-    A document's windows are many times its size. So where the index is too large to broadcast, a
-    Bloom filter first rules out nearly all that cannot match, and only the rest is shuffled.
+    A document's windows are many times its size, so they are sieved where they arise: by the items'
+    distinct windows or, if those are too many to broadcast, by a Bloom filter. Only a template's
+    window needs its ``start`` and the phrases ``found`` in it; a verbatim one counts once.
     """
-    tokenised = docs.select(row_key().alias("row_key"), tokens_of(text_or_empty()).alias("raw"))
-    templates = tokenised.withColumn("hashes", _hashes(template_of(F.col("raw"))))
-    sized = templates.withColumn("width", F.explode(F.lit(widths)))
-    windows = sized.withColumn("start", _starts(F.col("width"))).select(
+    reworded = F.col("reworded")
+    kinds = index.select("reworded", "width").distinct().collect() or [(False, matching.window)]
+    each_kind = (F.struct(F.lit(a).alias("reworded"), F.lit(b).alias("width")) for a, b in kinds)
+    readings = (
+        docs.select(row_key().alias("row_key"), phrases_of(text_or_empty()).alias("phrases"))
+        .withColumn("verbatim", _hashes(tokens_of(F.col("phrases"))))
+        .withColumn("template", _hashes(template_of(F.col("phrases"))))
+        .select("*", F.inline(F.array(*each_kind)))
+        .withColumn("hashes", F.when(reworded, F.col("template")).otherwise(F.col("verbatim")))
+    )
+    windows = _with_windows(readings, {width for _, width in kinds}, matching).select(
         "row_key",
-        "start",
-        _window_hash(widths).alias("window"),
-        F.slice("raw", F.col("start") + 1, F.col("width")).alias("found"),
+        "window",
+        F.when(reworded, F.col("start")).alias("start"),
+        F.when(reworded, F.slice("phrases", F.col("start") + 1, F.col("width"))).alias("found"),
     )
-    if fits_broadcast(index):
-        return windows.join(F.broadcast(index), "window")
-    likely = stored(probably_among(windows, index, "window"), "windows")
-    return join_lookup(likely, index, ["window"])
+    known = index.select("window")
+    if fits_broadcast(known):
+        return windows.join(F.broadcast(known), "window", "left_semi").distinct()
+    return probably_among(windows, known, "window").distinct()
 
 
 def _consistent(slots: Column, matching: Matching) -> Column:
@@ -152,73 +235,49 @@ def _consistent(slots: Column, matching: Matching) -> Column:
         return F.size(F.array_distinct(picked))
 
     names = F.filter(slots, lambda slot: slot["kind"] == "<name>")
-    split = distinct(slots, "kind", "old", "new") - distinct(slots, "kind", "old")
+    split = distinct(slots, "old", "new") - distinct(slots, "old")
     merged = distinct(names, "old", "new") - distinct(names, "new")
     return split + merged <= matching.max_conflict_share * distinct(slots, "place")
 
 
 def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
-    """Per shift between a document and an item, the item's ``places`` that count as found.
+    """Per shift between a document and an item, the item's ``places`` if their slots agree.
 
     A group here has at most one entry per token of the item, however long the document is.
     """
 
-    def slot(kind: Column, at: Column) -> Column:
-        fields = {
-            "place": (F.col("item_start") + at).cast("string"),
-            "kind": kind,
-            "old": F.get("expected", at),
-            "new": F.lower(F.get("found", at)),
-        }
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    slots = F.filter(F.transform("kinds", slot), lambda it: it["kind"].isNotNull())
-    windows = matches.withColumn("slots", slots).withColumns(
-        {
-            "verbatim": F.forall("slots", lambda it: it["old"] == it["new"]),
-            "telling": F.col("width") - F.size("slots") >= matching.min_literals,
-            "places": F.sequence("item_start", F.col("item_start") + F.col("width") - 1),
-            "shift": F.col("start") - F.col("item_start"),
-        }
-    )
+    def filled(slot: Column, at: Column) -> Column:
+        place, new = F.get("places", at).alias("place"), F.lower(F.get("found", at)).alias("new")
+        parts = (slot[name].alias(name) for name in ("kind", "old"))
+        return F.when(slot.isNotNull(), F.struct(place, *parts, new))
 
-    def gathered(values: str, condition: Column) -> Column:
-        return F.flatten(F.collect_set(F.when(condition, F.col(values))))
-
-    aligned = windows.groupBy("row_key", "item", "item_tokens", "variant", "shift").agg(
-        gathered("places", F.col("verbatim")).alias("verbatim"),
-        gathered("places", F.col("verbatim") | F.col("telling")).alias("similar"),
-        gathered("slots", F.lit(True)).alias("slots"),
+    shift = (F.col("start") - F.get("places", 0)).alias("shift")
+    windows = matches.withColumn("slots", F.array_compact(F.transform("slots", filled)))
+    aligned = windows.groupBy("row_key", "item", "reworded", "item_tokens", shift).agg(
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("places"),
+        F.flatten(F.collect_set("slots")).alias("slots"),
     )
-    places = F.when(_consistent(F.col("slots"), matching), F.col("similar"))
-    return aligned.withColumn("places", F.array_distinct(F.coalesce(places, "verbatim")))
+    return aligned.where(_consistent(F.col("slots"), matching))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per distinct document and item in it, with the item's ``matched_tokens``.
 
-    ``reworded`` tells that the item was found only because its values may differ.
+    ``reworded`` tells that the item was found only because its values may differ. Of items that
+    read alike, only the one with the smallest id is named.
     """
     index = stored(index_benchmark(benchmark, matching), "benchmark")
-    widths = [row.width for row in index.select("width").distinct().collect()]
-    matches = _window_matches(docs, index, sorted(widths) or [matching.window])
-    tokens = _alignments(matches, matching).select(
-        "row_key", "item", "item_tokens", "verbatim", F.explode("places").alias("place")
-    )
-    verbatim = F.when(F.array_contains("verbatim", F.col("place")), F.col("place"))
-    covered = tokens.groupBy("row_key", "item", "item_tokens").agg(
-        F.size(F.collect_set("place")).alias("matched_tokens"),
-        F.size(F.collect_set(verbatim)).alias("verbatim_tokens"),
+    windows = stored(_known_windows(docs, index, matching), "windows")
+    covered = (
+        _alignments(join_lookup(windows, index, ["window"]), matching)
+        .withColumn("place", F.explode("places"))
+        .groupBy("row_key", "item", "reworded", "item_tokens")
+        .agg(F.size(F.collect_set("place")).alias("matched_tokens"))
     )
     enough = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("item_tokens"))
-    return covered.where(F.col("matched_tokens") >= enough).select(
-        "row_key.doc_id",
-        "item.item_id",
-        "item_tokens",
-        "matched_tokens",
-        (F.col("verbatim_tokens") < enough).alias("reworded"),
-        "row_key",
-    )
+    plainest = F.min(F.struct("reworded", "item_tokens", "matched_tokens")).alias("plainest")
+    found = covered.where(F.col("matched_tokens") >= enough).groupBy("row_key", "item")
+    return found.agg(plainest).select("row_key.doc_id", "item.item_id", "plainest.*", "row_key")
 
 
 def flag_documents(
@@ -226,12 +285,15 @@ def flag_documents(
 ) -> DataFrame:
     """One row per input row: is it ``contaminated``, by how many items, and by which one most.
 
-    A null text, in a document or an item, matches nothing. Nor does an item of fewer than
-    ``min_literals`` tokens, which any text might hold. Repeated items count once and repeated
-    documents each get a row. Of items with equally many matched tokens, the smallest id is named.
-    Without items nothing is flagged, and no documents give no rows.
+    The item named is a verbatim one if there is any, then the one with most matched tokens, then
+    the one with the smallest id.
+
+    A null text, in a document or an item, matches nothing; :func:`unindexed_items` lists such
+    items. Very long texts are searched whole. Repeated items count once and repeated documents each
+    get a row. Without items nothing is flagged, and no documents give no rows. Other columns are
+    not read, whatever their names.
     """
-    best = F.min(F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "reworded"))
+    best = F.min(F.struct("reworded", -F.col("matched_tokens"), "item_id", "matched_tokens"))
     leaks = find_leaks(docs, benchmark, matching).groupBy("row_key")
     leaks = stored(leaks.agg(F.count("*").alias("n_items"), best.alias("best")), "leaks")
     flagged = join_lookup(docs.select(row_key().alias("row_key")), leaks, ["row_key"], "left")

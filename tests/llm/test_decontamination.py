@@ -1,10 +1,11 @@
+import random
 from collections import Counter
 
 import pyarrow as pa
 
 from meterlake.llm import decontamination, queries
 from tests.llm.corpora import documents, odd_rows, prose, table
-from tests.support import records, rows, values
+from tests.support import assert_rows, records, rows, values
 
 # A word problem made up for the test.
 TEMPLATE = (
@@ -48,7 +49,7 @@ def test_short_tied_and_odd_items(spark, no_broadcast):
     items = [
         (3, ITEM), (2, ITEM), (2, ITEM), (4, SHORT_ITEM), (5, None), (6, ""), (None, "the old")
     ]
-    texts = [ITEM, SHORT_ITEM.capitalize().lower() + "?", "which river runs past the old"]
+    texts = [ITEM, SHORT_ITEM.capitalize() + "?", "which river runs past the old"]
     assert flags(spark, texts, items) == [(2, False), (4, False), (None, False)]
 
 
@@ -57,8 +58,110 @@ def test_items_of_several_lengths_take_one_pass_over_the_documents(spark):
     texts = [text for _, text in items]
     assert flags(spark, texts, items) == [(1, False), (2, False), (3, False)]
     docs = documents(spark, list(enumerate(texts)))
+    index = decontamination.index_benchmark(benchmark(spark, items))
+    windows = decontamination._known_windows(docs, index, decontamination.Matching())
+    assert "Union" not in windows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_capitals_values_of_several_words_and_short_or_unspaced_items_are_found(spark):
+    def variant(first, second, distance, count):
+        return TEMPLATE.format(
+            first, distance, "km", count, second, first, distance, "km", first, second, count
+        )
+
+    question = "which of the rivers in the north of the country is the longest"
+    unspaced = "一个农场里有三十五只鸡和兔子请问它们一共有多少只脚呢"
+    bridge, short = "name the longest bridge in the world", "Define photosynthesis"
+    items = [(1, ITEM), (2, question), (3, bridge), (4, unspaced), (5, short), (6, "Why?")]
+    found = {
+        variant("Cy", "Di", "sixteen", "thirteen"): (1, True),
+        variant("Cy", "Di", "twenty-five", "one hundred and two"): (1, True),
+        variant("Bob Smith", "Mary-Ann", 4, 15): (1, True),
+        question.title(): (2, False),
+        f"Quiz: {bridge.capitalize()}.": (3, False),
+        f"问题{unspaced}答案": (4, False),
+        f"please {short.lower()} for me": (5, False),
+        "WHY": (6, False),
+        "why not": (None, False),
+    }
+    docs = documents(spark, list(enumerate(found)))
+    flagged = decontamination.flag_documents(docs, benchmark(spark, [*items, (7, "?!")]))
+    assert [row[1:] for row in rows(flagged, "doc_id", "item_id", "reworded")] == [*found.values()]
+    unindexed = decontamination.unindexed_items(benchmark(spark, [*items, (7, "?!"), (8, None)]))
+    assert values(unindexed, "item_id") == [7, 8]
+
+
+def test_numeric_tables_and_shared_prompts_do_not_multiply_the_join(spark):
+    prompt = "read the question below with care and then give only the letter of the right answer"
+    items = [(n, f"{prompt} {prose(n, 14)}") for n in range(100)]
+    items += [(100 + n, " ".join(map(str, range(n, 9000, 701)))) for n in range(100)]
+    numbers = " ".join(map(str, range(2000)))
+    docs = documents(spark, list(enumerate([prompt, numbers, prose(42, 14), *[prompt] * 50])))
+    index = decontamination.index_benchmark(benchmark(spark, items))
+    windows = decontamination._known_windows(docs, index, decontamination.Matching())
+    assert windows.join(index, "window").count() == 2 * 7
     leaks = decontamination.find_leaks(docs, benchmark(spark, items))
-    assert "Union" not in leaks._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(leaks, "doc_id", "item_id") == [(2, 42)]
+
+
+FILLERS = {
+    "name": ["Ada", "Ben", "Zoë", "Mary Ann", "Jean-Luc Roy"],
+    "number": ["3", "4.5", "nine", "forty-two", "2 million"],
+}
+
+
+def covered_by_sliding(item, text, reworded):
+    """Try every shift of two lists of kind and value, and gather the item's matched places."""
+
+    def reading(parts):
+        if reworded:
+            return [kind or value for kind, value in parts]
+        return " ".join(value for _, value in parts).replace("-", " ").lower().split()
+
+    wanted, given, covered = reading(item), reading(text), set()
+    for shift in range(-len(wanted), len(given)):
+        places = set()
+        for at in range(max(0, -shift), len(wanted) - 7):
+            is_telling = not reworded or sum(kind is None for kind, _ in item[at : at + 8]) >= 4
+            if is_telling and wanted[at : at + 8] == given[at + shift : at + shift + 8]:
+                places.update(range(at, at + 8))
+        slots = [(*item[at], text[at + shift][1]) for at in places if reworded and item[at][0]]
+        names = {slot for slot in slots if slot[0] == "name"}
+        conflicts = len(set(slots)) - len({slot[:2] for slot in slots})
+        if conflicts + len(names) - len({slot[2] for slot in names}) <= 0.2 * len(slots):
+            covered |= places
+    return len(covered) if len(covered) >= min(13, 0.75 * len(wanted)) else 0
+
+
+def test_random_variants_are_judged_as_by_sliding_each_item_along_each_text(spark):
+    draw, items, texts = random.Random(11), [], []
+    for number in range(12):
+        items.append([])
+        for word in prose(number, draw.randint(9, 22)).split():
+            kind = draw.choice([None, None, *FILLERS])
+            items[-1] += [(None, word), *([(kind, draw.choice(FILLERS[kind][:3]))] if kind else [])]
+    for item in items * 15:
+        swaps = {kind: dict(zip(some, draw.sample(some, 5))) for kind, some in FILLERS.items()}
+        noise, is_swapped, text = draw.choice([0, 0, 0.05, 0.5]), draw.random() < 0.7, []
+        for kind, value in item[draw.choice([0, 0, 3, 8]) :]:
+            if draw.random() < (noise if kind else noise / 10):
+                value = draw.choice(FILLERS.get(kind, ["other"]))
+            text.append((kind, swaps[kind][value] if kind and is_swapped else value))
+        texts.append(text)
+
+    expected = []
+    for doc_id, text in enumerate(texts):
+        verbatim, varied = (covered_by_sliding(items[doc_id % 12], text, r) for r in (False, True))
+        if verbatim or varied:
+            expected.append((doc_id, doc_id % 12, not verbatim, verbatim or varied))
+    assert 30 < sum(row[2] for row in expected) < len(expected) < len(texts) - 20
+
+    def written(lists):
+        return [(n, " ".join(value for _, value in parts)) for n, parts in enumerate(lists)]
+
+    docs = documents(spark, written(texts))
+    leaks = decontamination.find_leaks(docs, benchmark(spark, written(items)))
+    assert_rows(leaks.select("doc_id", "item_id", "reworded", "matched_tokens"), expected)
 
 
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_dir):
