@@ -3,11 +3,15 @@
 A word's vector is the sum of the hashed embeddings of the word and of its stems. Filters of several
 widths slide over a text, each keeps its strongest response, and a logistic layer weighs those. So
 one offending phrase counts the same in a long text as in a short one.
+
+The embeddings are a hashed table of fixed size that starts at zero, and every bucket of it trains.
+Only the rows that end up other than zero are kept, which makes the model small enough to travel.
 """
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +24,33 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _STEMS = (4, 5)
 _WORDS_AT_ONCE = 4096
 _TEXTS_AT_ONCE = 512
+# A word's steps stay small until its gradients add up to about this much.
+_WORD_DAMPING = 0.5
 
 
 @dataclass(frozen=True)
 class Network:
     """The network's shape and how it is trained.
 
-    Of the hash buckets, only ``common_buckets`` frequent ones and those with ``min_evidence`` for
-    the label, as a log-likelihood ratio, get an embedding. The rest stay zero: with max pooling,
-    any rare word could otherwise learn one training text by heart and fire on a stranger.
+    Training pools softly, at a temperature that falls from ``first_temperature`` to
+    ``last_temperature``. At first every word of a text thus learns, and in the end only its peak,
+    as in scoring. ``shrinkage`` pulls each embedding towards zero on every pass over the texts, and
+    that of a bucket in few more than ``prior_texts`` texts is scaled down. Without both, any rare
+    word could learn one training text by heart and fire on a stranger.
     """
 
-    hash_bits: int = 30
-    dimensions: int = 8
+    hash_bits: int = 24
+    dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 6
-    common_buckets: int = 200
-    min_evidence: float = 7.0
+    filters_per_width: int = 3
     batch_size: int = 32
     steps: int = 300
-    learning_rate: float = 0.01
-    word_dropout: float = 0.1
+    learning_rate: float = 0.05
+    word_rate: float = 0.4
+    shrinkage: float = 0.03
+    prior_texts: float = 2.0
+    first_temperature: float = 1.0
+    last_temperature: float = 0.004
     seed: int = 0
 
 
@@ -65,7 +75,7 @@ def bucket_texts(texts: list[str], hash_bits: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class Classifier:
-    """Row 0 of ``embeddings`` is zero and serves all buckets that are not listed, and padding."""
+    """Row 0 of ``embeddings`` is zero and serves the buckets that are not listed."""
 
     hash_bits: int
     buckets: np.ndarray
@@ -77,113 +87,122 @@ class Classifier:
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.buckets, buckets)
-        return np.where(
-            np.append(self.buckets, -1)[place] == buckets, place + 1, 0
-        ).astype(np.int32)
+        return np.where(np.append(self.buckets, -1)[place] == buckets, place + 1, 0)
 
     def padded(self, values: np.ndarray) -> np.ndarray:
         margin = np.zeros((len(self.filters), values.shape[1]), values.dtype)
         return np.concatenate([margin, values, margin])
 
-    def pool(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response to the padded word vectors, and where it starts."""
-        reach, each = len(self.filters), np.arange(len(self.output))
-        best, places = np.full(len(each), -np.inf, np.float32), np.zeros(len(each), np.int64)
-        for first in range(0, len(vectors) - reach + 1, _WORDS_AT_ONCE):
-            part = vectors[first : first + _WORDS_AT_ONCE + reach - 1].T
-            count = part.shape[1] - reach + 1
-            responses = sum(self.filters[at] @ part[:, at : at + count] for at in range(reach))
-            peaks = responses.argmax(axis=1)
-            places = np.where(responses[each, peaks] > best, peaks + first, places)
-            best = np.maximum(best, responses[each, peaks])
-        return np.maximum(best + self.filter_bias, 0), places
+    def responses(self, vectors: np.ndarray) -> np.ndarray:
+        """Each filter's response to each run of the word vectors, before its bias."""
+        count = len(vectors) - len(self.filters) + 1
+        return sum(step @ vectors[at : at + count].T for at, step in enumerate(self.filters))
+
+    def pool(self, vectors: np.ndarray) -> np.ndarray:
+        """Each filter's strongest response to the padded word vectors."""
+        overlap = len(self.filters) - 1
+        starts, span = range(0, len(vectors) - overlap, _WORDS_AT_ONCE), _WORDS_AT_ONCE + overlap
+        peaks = [self.responses(vectors[at : at + span]).max(axis=1) for at in starts]
+        return np.maximum(np.max(peaks, axis=0) + self.filter_bias, 0)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words, buckets = _word_buckets(texts, self.hash_bits)
         vectors = self.embeddings[self.rows_of(buckets)].sum(axis=1)
-        pooled = np.array([self.pool(self.padded(text))[0] for text in words.per_text(vectors)])
+        pooled = np.array([self.pool(self.padded(text)) for text in words.per_text(vectors)])
         return sigmoid((pooled * self.output).sum(axis=1, dtype=float) + self.output_bias[0])
 
 
-def _evidence(hits: np.ndarray, totals: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of so many positive texts against the share ``expected``."""
-    share = np.clip(hits / totals, 1e-9, 1 - 1e-9)
-    ratio = share * np.log(share / expected) + (1 - share) * np.log((1 - share) / (1 - expected))
-    return np.where(share > expected, totals * ratio, 0)
-
-
-def _initial(texts: list[np.ndarray], labels: np.ndarray, network: Network) -> Classifier:
-    """Random weights, but for one dimension that starts as each bucket's lean to the label."""
-    random, present = np.random.default_rng(network.seed), [np.unique(text) for text in texts]
-    sizes = np.array([len(buckets) for buckets in present], np.int64)
-    seen = np.concatenate([np.zeros(0, np.uint32), *present])
-    buckets, totals = np.unique(seen, return_counts=True)
-    positive, counts = np.unique(seen[np.repeat(labels > 0, sizes)], return_counts=True)
-    hits = np.zeros(len(buckets))
-    hits[np.searchsorted(buckets, positive)] = counts
-    expected = (hits.sum() + 1) / (totals.sum() + 2)
-
-    evidence = _evidence(hits, totals, expected)
-    telling = evidence >= network.min_evidence
-    lean = np.where(telling, ((hits - expected * totals) / ((1 - expected) * (totals + 2))) ** 2, 0)
-    kept = telling.copy()
-    common = np.argsort(-totals, kind="stable")[: network.common_buckets]
-    kept[common[totals[common] >= max(5, len(texts) // 50)]] = True
-
-    embeddings = random.normal(0, 0.02, (kept.sum() + 1, network.dimensions))
-    embeddings[0], embeddings[1:, 0] = 0, lean[kept]
+class Gradients(NamedTuple):
+    """Those of ``embeddings`` belong to the listed ``rows``; all other rows have none."""
+
+    rows: np.ndarray
+    embeddings: np.ndarray
+    filters: np.ndarray
+    filter_bias: np.ndarray
+    output: np.ndarray
+    output_bias: np.ndarray
+
+
+def _initial(texts: list[np.ndarray], network: Network) -> Classifier:
+    """Random filters over a table of zeros. Buckets that no text has need no row to stay zero."""
+    random = np.random.default_rng(network.seed)
+    buckets = np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.unique, texts)]))
     widths = np.repeat(network.widths, network.filters_per_width)
-    filters = random.normal(0, 0.3, (widths.max(), len(widths), network.dimensions))
-    filters[:, :, 0] = 0.5
-    filters *= (np.arange(widths.max())[:, None] < widths)[:, :, None]
-    weights = (
-        embeddings, filters, np.zeros(len(widths)), np.full(len(widths), 0.2), np.full(1, -2)
-    )
-    return Classifier(
-        network.hash_bits, buckets[kept].astype(np.int64), *(w.astype(np.float32) for w in weights)
-    )
+    filters = np.abs(random.normal(0, 0.5, (widths.max(), len(widths), network.dimensions)))
+    filters *= ((np.arange(widths.max())[:, None] < widths) / widths)[:, :, None]
+    embeddings = np.zeros((len(buckets) + 1, network.dimensions))
+    head = (np.full(len(widths), 0.1), np.full(len(widths), 0.3), np.full(1, -2.5))
+    weights = (table.astype(np.float32) for table in (embeddings, filters, *head))
+    return Classifier(network.hash_bits, buckets, *weights)
 
 
-def _gradients(model: Classifier, texts: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
-    """The mean gradient of the logistic loss. Only the words under a filter's peak take part."""
-    pooled, windows, steps = [], [], np.arange(len(model.filters))
-    for rows in texts:
-        vectors = sum(model.embeddings.take(part, axis=0) for part in rows.T)
-        responses, places = model.pool(vectors)
-        pooled.append(responses)
-        windows.append(rows[places[:, None] + steps])
-    pooled, windows = np.array(pooled), np.array(windows)
-    errors = (sigmoid(pooled @ model.output + model.output_bias) - labels) / len(texts)
-    responses = errors[:, None] * model.output * (pooled > 0)
-    words = np.einsum("bf,wfd->bfwd", responses, model.filters)
-    embeddings = np.zeros_like(model.embeddings)
-    np.add.at(embeddings, windows, words[:, :, :, None, :].astype(np.float32))
-    embeddings[0] = 0
-    filters = np.einsum("bf,bfwd->wfd", responses, model.embeddings[windows].sum(axis=3))
-    return [embeddings, filters, responses.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
+def gradients(
+    model: Classifier, texts: list[np.ndarray], labels: np.ndarray, temperature: float
+) -> Gradients:
+    """The gradient of the summed logistic loss over padded texts of embedding rows.
+
+    A filter's responses ``r`` are pooled as ``temperature * log(mean(exp(r / temperature)))``.
+    """
+    reach, sizes = len(model.filters), np.array([len(text) for text in texts])
+    words = np.concatenate([*texts, texts[0][: reach - 1]])
+    starts, count = np.cumsum(sizes) - sizes, sizes.sum()
+    vectors = sum(model.embeddings.take(part, axis=0) for part in words.T)
+    responses = model.responses(vectors)
+    peaks = np.maximum.reduceat(responses, starts, axis=1)
+    weights = np.exp(np.maximum((responses - peaks.repeat(sizes, axis=1)) / temperature, -40))
+    totals = np.add.reduceat(weights, starts, axis=1)
+    pooled = np.maximum((peaks + temperature * np.log(totals / sizes)).T + model.filter_bias, 0)
+
+    errors = sigmoid(pooled @ model.output + model.output_bias) - labels
+    of_pooled = errors[:, None] * model.output * (pooled > 0)
+    of_responses = weights * (of_pooled.T / totals).astype(weights.dtype).repeat(sizes, axis=1)
+    of_vectors = np.zeros(vectors.shape[::-1], vectors.dtype)
+    for at, step in enumerate(model.filters):
+        of_vectors[:, at : at + count] += step.T @ of_responses
+    used = pa.array(words.T.ravel()).dictionary_encode()
+    places = used.indices.to_numpy()
+    of_rows = [np.bincount(places, np.tile(part, words.shape[1])) for part in of_vectors]
+    return Gradients(
+        rows=used.dictionary.to_numpy(),
+        embeddings=np.stack(of_rows, axis=1),
+        filters=np.stack([of_responses @ vectors[at : at + count] for at in range(reach)]),
+        filter_bias=of_pooled.sum(axis=0),
+        output=errors @ pooled,
+        output_bias=errors.sum(keepdims=True),
+    )
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, network: Network = Network()) -> Classifier:
-    """Fit to the output of :func:`bucket_texts` with Adam, its moments shared per weight table.
+    """Fit to the output of :func:`bucket_texts` with AdaGrad (Duchi et al., 2011).
 
-    A moment per weight would move a word that was seen once as far as one seen in every batch.
+    The embeddings take its dual-averaging form: a row is its summed gradient less the shrinkage so
+    far, so a word that keeps bringing no evidence returns to exactly zero.
     """
-    model, random = _initial(texts, labels, network), np.random.default_rng(network.seed)
-    rows = [model.padded(model.rows_of(text)) for text in texts]
-    weights = [model.embeddings, model.filters, model.filter_bias, model.output, model.output_bias]
-    means, squares = [np.zeros_like(table) for table in weights], np.zeros(len(weights))
-    within_width = model.filters != 0
-    for step in range(1, network.steps + 1 if texts else 0):
+    model, random = _initial(texts, network), np.random.default_rng(network.seed)
+    rows = [model.padded(model.rows_of(text).astype(np.int32)) for text in texts]
+    weights = [model.filters, model.filter_bias, model.output, model.output_bias]
+    squares, within_width = [np.zeros_like(table) for table in weights], model.filters != 0
+    pulls, word_squares = np.zeros_like(model.embeddings), np.zeros((len(model.embeddings), 1))
+    holders = np.bincount(np.concatenate([[0], *map(np.unique, rows)]))[:, None]
+    trust = (holders / (holders + network.prior_texts)) ** 2
+    cooling = np.geomspace(network.first_temperature, network.last_temperature, network.steps)
+    for step, temperature in enumerate(cooling.tolist() if texts else [], 1):
         batch = random.integers(len(texts), size=network.batch_size)
-        dropped = [
-            rows[i] * (random.random((len(rows[i]), 1)) >= network.word_dropout) for i in batch
-        ]
-        gradients = _gradients(model, dropped, labels[batch])
-        gradients[1] *= within_width
-        rate = network.learning_rate * min(1, 2 * (1 - step / network.steps) + 0.05)
-        for at, (table, gradient) in enumerate(zip(weights, gradients)):
-            means[at] += 0.1 * (gradient - means[at])
-            squares[at] += 0.01 * (np.abs(gradient).max() ** 2 - squares[at])
-            scale = np.sqrt(squares[at] / (1 - 0.99**step)) + 1e-4
-            table -= rate * means[at] / (1 - 0.9**step) / scale
-    return model
+        found = gradients(model, [rows[at] for at in batch], labels[batch], temperature)
+        slopes = (found.filters * within_width, found.filter_bias, found.output, found.output_bias)
+        for table, slope, square in zip(weights, slopes, squares):
+            square += slope**2
+            table -= network.learning_rate * slope / (np.sqrt(square) + 1e-3)
+
+        seen, passes = found.rows, step * network.batch_size / len(texts)
+        pulls[seen] -= found.embeddings
+        word_squares[seen] += np.mean(found.embeddings**2, axis=1, keepdims=True)
+        strength = np.sqrt(np.mean(pulls[seen] ** 2, axis=1, keepdims=True)) + 1e-12
+        kept = np.maximum(1 - network.shrinkage * passes / strength, 0)
+        rate = network.word_rate / (_WORD_DAMPING + np.sqrt(word_squares[seen]))
+        model.embeddings[seen] = rate * trust[seen] * kept * pulls[seen]
+        model.embeddings[0] = 0
+
+    filled = np.flatnonzero(model.embeddings.any(axis=1))
+    embeddings = model.embeddings[[0, *filled]]
+    return replace(model, buckets=model.buckets[filled - 1], embeddings=embeddings)

@@ -130,7 +130,8 @@ def score_documents(
     """One row per input row with its ``score``, its language's ``threshold`` and ``flagged``.
 
     The score depends on the text alone, and a null text scores as an empty one. A null language
-    has the default threshold. Repeated rows each get a row. No input gives no rows.
+    has the default threshold. A very long text is scored whole, a few thousand words at a time.
+    Repeated rows each get a row. No input gives no rows. Other columns are not read.
     """
     score = partial(_score, fit_classifier(docs, labels, training))
     rows = docs.select(

@@ -30,6 +30,63 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert accuracy(texts, labels, widths=(1,)) < 0.7
 
 
+def test_all_that_the_network_knows_comes_from_its_training_steps():
+    labels = [n % 4 == 0 for n in range(800)]
+    texts = [f"{prose(n, 20)} {'turnip' * label} {prose(-n, 20)}" for n, label in enumerate(labels)]
+    assert accuracy(texts, labels, steps=0) == 0.75
+    assert accuracy(texts, labels) > 0.99
+
+
+def random_model(texts):
+    bucketed, draw = list(text_cnn.bucket_texts(texts, 24)), np.random.default_rng(1)
+    buckets = np.unique(np.concatenate(bucketed)).astype(np.int64)
+    shapes = [(len(buckets) + 1, 2), (3, 4, 2), 4, 4, 1]
+    model = text_cnn.Classifier(24, buckets, *(draw.normal(0.1, 0.3, shape) for shape in shapes))
+    model.embeddings[0] = 0
+    return model, [model.padded(model.rows_of(text)) for text in bucketed]
+
+
+def plain_score(model, padded_rows, pooled):
+    vectors = [model.embeddings[word].sum(axis=0) for word in padded_rows] + [np.zeros(2)] * 2
+    logit = model.output_bias[0]
+    for at, weight in enumerate(model.output):
+        responses = [
+            sum(model.filters[step, at] @ vectors[start + step] for step in range(3))
+            for start in range(len(padded_rows))
+        ]
+        logit += weight * max(pooled(np.array(responses)) + model.filter_bias[at], 0)
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_equal_a_plain_forward_pass(monkeypatch):
+    texts = ["", "one", prose(1, 40)]
+    model, padded = random_model(texts)
+    monkeypatch.setattr(text_cnn, "_WORDS_AT_ONCE", 7)
+    expected = [plain_score(model, text, max) for text in padded]
+    assert model.scores(pa.array(texts)) == pytest.approx(expected)
+
+
+def test_gradients_equal_finite_differences_for_every_weight_and_bucket():
+    model, padded = random_model(["", "a turnip a day", prose(1, 5)])
+    labels = np.array([0.0, 1.0, 0.0])
+
+    def loss():
+        scores = [plain_score(model, t, lambda r: np.log(np.exp(2 * r).mean()) / 2) for t in padded]
+        return -np.log(np.abs(1 - labels - scores)).sum()
+
+    found = text_cnn.gradients(model, padded, labels, temperature=0.5)
+    found = found._replace(embeddings=found.embeddings[np.argsort(found.rows)])
+    assert found.embeddings.shape == model.embeddings.shape and found.embeddings.all()
+    for name in found._fields[1:]:
+        table, slopes = getattr(model, name), getattr(found, name)
+        for place in np.ndindex(table.shape):
+            if name != "embeddings" or place[0] > 0:
+                before = loss()
+                table[place] += 1e-7
+                assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], abs=1e-4)
+                table[place] -= 1e-7
+
+
 def test_the_query_finds_held_out_toxic_documents(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
