@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.boosting import BoostedTrees, fit_trees
 from meterlake.llm.corpus import hash_sample, text_or_empty
-from meterlake.llm.pii_examples import Example, planted_examples
-from meterlake.llm.pii_spans import ANCHOR, KINDS, Span, candidate_spans, features, strict_spans
+from meterlake.llm.pii_examples import Example, planted_examples, written_examples
+from meterlake.llm.pii_spans import ANY_CLUE, KINDS, Span, candidate_spans, features, strict_spans
 from meterlake.llm.word_arrays import Batches, small_batches
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "strict": pa.bool_()}
 )
 _SPANS = "doc_id long, spans array<struct<kind: string, start: long, end: long, strict: boolean>>"
-_SNIPPET_CHARS = 160
 _HELD_OUT_EVERY = 4
 _SCORED_AT_ONCE = 4096
 # A miss costs more than a needless redaction, so thresholds maximise this F-score.
 _RECALL_WEIGHT = 2
+# Of equally good thresholds, the nearest to one half is taken.
+_THRESHOLDS = np.array(sorted(np.arange(1, 100) / 100, key=lambda cut: abs(cut - 0.5)))
 
 
 @dataclass(frozen=True)
@@ -60,37 +61,54 @@ class Detector:
         return sorted(found, key=lambda it: (KINDS.index(it[0].kind), it[0].start, it[0].end))
 
 
-def _best_threshold(chances: np.ndarray, labels: np.ndarray) -> float:
-    """Of the thresholds with the best F-score, the nearest to one half."""
-    grid = np.array(sorted(np.arange(1, 100) / 100, key=lambda cut: abs(cut - 0.5)))
-    chosen = chances >= grid[:, None]
-    scores = (chosen & labels).sum(1) / (chosen.sum(1) + _RECALL_WEIGHT**2 * labels.sum() + 1e-9)
-    return float(grid[scores.argmax()])
+def _f_scores(chances: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The F-score at each of the possible thresholds."""
+    chosen = chances >= _THRESHOLDS[:, None]
+    return (chosen & labels).sum(1) / (chosen.sum(1) + _RECALL_WEIGHT**2 * labels.sum() + 1e-9)
 
 
-def fit_detector(examples: Iterable[Example], max_examples: int = 8000) -> Detector:
-    """Learn from at most so many texts with their true spans, a quarter of them held out."""
-    rows, facts = [], []
-    for number, (text, truth) in enumerate(islice(examples, max_examples)):
-        for span in candidate_spans(text):
-            rows.append(features(text, span))
-            facts.append((span in truth, span.kind, number % _HELD_OUT_EVERY == 1))
-    if not any(not held_out for _, _, held_out in facts):
-        raise ValueError("The examples hold no candidate to learn from.")
-    table, (labels, kinds, held_out) = np.array(rows, float), map(np.array, zip(*facts))
-    trees = fit_trees(table[~held_out], labels[~held_out])
-    chances = trees.probabilities(table)
-    tested = {kind: held_out & (kinds == kind) for kind in KINDS}
-    return Detector(
-        trees, {k: _best_threshold(chances[at], labels[at]) for k, at in tested.items()}
-    )
+def _candidates(examples: Iterable[Example]) -> list[np.ndarray]:
+    """The features, labels and kinds of the examples' candidates; nothing if there are none."""
+    found = [
+        (features(text, span), span in truth, span.kind)
+        for text, truth in examples
+        for span in candidate_spans(text)
+    ]
+    return [np.array(part) for part in zip(*found)]
+
 
+def fit_detector(
+    examples: Iterable[Example], max_examples: int = 8000, others: Iterable[Example] = ()
+) -> Detector:
+    """Learn from at most so many texts with their true spans, a quarter of them held out.
 
-def fit_on_corpus(docs: DataFrame, snippets: int = 1000, examples: int = 8000) -> Detector:
-    """Learn from made-up values set into the openings of a bounded sample of the documents."""
-    openings = docs.select("doc_id", F.left(text_or_empty(), F.lit(_SNIPPET_CHARS)).alias("text"))
-    sample = hash_sample(openings, F.struct("doc_id", "text"), snippets)
-    return fit_detector(planted_examples([row.text for row in sample], examples), examples)
+    The thresholds are set on that quarter and, with the same weight, on ``others``. Give examples
+    from another source there, since held-out ones flatter a detector that has learnt their forms.
+    """
+    given = list(islice(examples, max_examples))
+    held_out = given[1::_HELD_OUT_EVERY]
+    del given[1::_HELD_OUT_EVERY]
+    if not (fitted := _candidates(given)):
+        raise ValueError("The examples hold no candidate to learn from.")
+    trees, merits = fit_trees(*fitted[:2]), {kind: np.zeros(len(_THRESHOLDS)) for kind in KINDS}
+    for table, labels, kinds in filter(None, map(_candidates, (held_out, others))):
+        chances = trees.probabilities(table)
+        for kind, merit in merits.items():
+            merit += _f_scores(chances[kinds == kind], labels[kinds == kind])
+    return Detector(trees, {k: float(_THRESHOLDS[merit.argmax()]) for k, merit in merits.items()})
+
+
+def fit_on_corpus(
+    docs: DataFrame, snippets: int = 1000, snippet_chars: int = 160, examples: int = 8000
+) -> Detector:
+    """Learn from made-up values set into a bounded sample of snippets from all over the texts."""
+    text = text_or_empty()
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length(text) - snippet_chars + 1, F.lit(1)))
+    snippet = F.substring(text, (start + 1).cast("int"), snippet_chars)
+    cut = docs.select("doc_id", snippet.alias("text"))
+    sample = hash_sample(cut, F.struct("doc_id", "text"), snippets)
+    planted = planted_examples([row.text for row in sample], examples)
+    return fit_detector(planted, examples, written_examples())
 
 
 def redact(text: str, spans: Iterable[Span]) -> str:
@@ -106,7 +124,8 @@ def redact(text: str, spans: Iterable[Span]) -> str:
 def _scan(detector: Detector, with_text: bool, batches: Batches) -> Batches:
     for batch in small_batches(batches, "text"):
         spans, texts = [[] for _ in range(batch.num_rows)], with_text and batch["text"].to_pylist()
-        for row in pc.indices_nonzero(pc.match_substring_regex(batch["text"], ANCHOR)).to_pylist():
+        has_clue = pc.match_substring_regex(batch["text"], ANY_CLUE)
+        for row in pc.indices_nonzero(has_clue).to_pylist():
             text = batch["text"][row].as_buffer().to_pybytes().decode(errors="replace")
             found = detector.find(text)
             spans[row] = [(*span, strict) for span, strict in found]
@@ -119,8 +138,9 @@ def _scan(detector: Detector, with_text: bool, batches: Batches) -> Batches:
 def find_personal_data(docs: DataFrame, detector: Detector, with_text: bool = False) -> DataFrame:
     """One row per input row with its ``spans``, and with the ``redacted`` text if asked for.
 
-    Whole texts are searched, and nothing is shuffled. A null text is empty and has no spans.
-    Repeated rows each get a row. No input gives no rows.
+    Whole texts are searched, in time linear in their length, and nothing is shuffled. A null text
+    is empty and has no spans. Repeated rows each get a row. No input gives no rows. Other columns
+    are not read, whatever their names.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     schema = _SPANS + (", redacted string" if with_text else "")

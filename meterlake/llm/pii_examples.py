@@ -1,7 +1,8 @@
 """Labelled examples for the personal-data detector, where nobody has annotated any.
 
 Random values of each kind, and harmless look-alikes, are set into snippets of the corpus itself.
-All values are made up.
+Some sentences written by hand, which follow none of those forms, help to set the thresholds. All
+values are made up.
 """
 
 import random
@@ -23,6 +24,9 @@ _ALPHABETS = {
     "!": string.ascii_uppercase,
     "%": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
+    "?": string.ascii_letters,
+    "<": "bcdfghlmnprstv",
+    ">": "aeiou",
 }
 
 # Per kind, or None for a look-alike: its forms, and the phrases that may lead up to it.
@@ -58,7 +62,7 @@ _FORMS = [
     ("iban", ("!!00" + "9" * 18, "!!00 9999 9999 9999 9999 99", "!!00!!!!" + "9" * 14), _PLAIN),
     (
         "secret",
-        ("%" * 32, "%" * 40, "%" * 64, "9" + "*" * 23, "*" * 39 + "9"),
+        ("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40, "?" * 18, "?" * 32, "!~" * 11),
         ('token = "', "api_key: ", "password=", "secret '", "Bearer ", 'key="'),
     ),
     ("secret", ("sk-9" + "*" * 31, "ghp_9" + "*" * 35, "AKIA9" + "!" * 15), (*_PLAIN, "key ")),
@@ -74,7 +78,7 @@ _FORMS = [
         ("2019-08-19", "19.08.2019", "19/08/1999", "2019-08-19 19:29:59", "19:29:59", "1999-2019")
         + ("20190819", "9 999 999", "99.999.999", "9999999", "99999999", "169" + "9" * 7)
         + ("9.9999999", "1999 2009 2019", "9 8 19 9 29 99 9", "899.899.899.899", "9999999.99")
-        + ("9" * 24,),
+        + ("9" * 24, "89 19 89 89 89", "19 89 89 89 19 89", "199 899 19 89", "8 8 19 89 899 8999"),
         (*_PLAIN, "total ", "about ", "$", "since "),
     ),
     (
@@ -84,7 +88,52 @@ _FORMS = [
         + ("~~~~~~~~~~~~~~~~99",),
         (*_PLAIN, "install ", "see "),
     ),
+    (
+        None,
+        ("<><!><<><!><><<!><<", "!><<><99!><<><><!9!><<>", "><<9!>!><>99!<<><><", "-" * 20)
+        + ("<><<><><<><><<><><", "!><<><><<>><<><<><", "<><<><_<><<_<><><", "!!!!_!!!!!_!!!!!!")
+        + ("~>~999!~>~~!>~~>~", "!~~>9!!>~~>~!~>~~!9", "~~~!>!~>~~99!>~~", "!~~9!>~!~>~99!>~~>~"),
+        (*_PLAIN, "class ", "call ", "the "),
+    ),
+    (
+        None,
+        ("com/<><</99/<><<><><-9", "org/<><<><</<><<><>/<><9", "net/v9/<><<><</9999/<><<"),
+        ("https://www.example.", "see example.", "http://docs.example."),
+    ),
 ]
+# Each value to find is marked as {kind|value}.
+_SENTENCES = """
+Questions go to {email|press.office@riverside-museum.example.org} on weekdays.
+She gave it as {email|marta(at)example(dot)net} to keep the robots away.
+Pin the package as lodash@4.17.21 before you deploy.
+The router answered from {ip|192.0.2.44} within a second.
+Traffic came from {ip|2001:db8:85a3::8a2e:370:7334} all night.
+Upgrade the firmware to version 10.4.2.118 first.
+The meeting runs 09:30:00 to 11:45:00 in the small hall.
+He typed his Visa {card|4539 1488 0343 6468} into the wrong box.
+The parcel has tracking no. 9400111202555842 and left today.
+The second edition has ISBN 978-0-306-40615-7 on its back.
+Ring the front desk on {phone|(415) 555-0132} after nine.
+My mobile is {phone|07700 900461}, but I rarely pick up.
+Téléphone : {phone|01 99 00 12 34} du lundi au vendredi.
+The winning numbers were 14 22 37 41 48 this week.
+Temperatures of 18 21 25 24 19 17 were logged that day.
+The bridge cost 12 400 000 crowns to build.
+The war lasted 1618-1648 and ruined the land.
+His social security number, {ssn|078-05-1120}, was printed on the sample.
+Part 482-19-7730 fits both older pumps.
+Wire the deposit to {iban|GB82 WEST 1234 5698 7654 32} by Friday.
+Set the password to {secret|vKqTzRwmXbLpHdNcYsGe} and restart.
+Authorization: Bearer {secret|Zm9yIHRoZSB0ZXN0IG9ubHkx7Qp2}
+The export reads API_KEY={secret|4fT9xLq27ZbWm0PcR8yNh3Ka} from the shell.
+Subclass AbstractSingletonProxyFactoryBean only if you must.
+The helper parseIso8601DateTimeString returns a pair.
+It is filed at https://example.org/archive/2018/annual-report_v3 for now.
+Die Donaudampfschifffahrtsgesellschaft fährt wieder.
+Set MAX_CONNECTIONS_PER_HOST in the settings.
+The fix landed in revision 3c9a51e07bd24f6a8e1d5b7c0f2a4968d1e3b5a7 last May.
+"""
+_MARKED = re.compile(r"\{(\w+)\|(.*?)\}")
 _CLOSINGS = (" ", " ", " ", ". ", ", ", "\n", '" ', "!! ", "### ")
 _RANDOM_PART = re.compile("[" + re.escape("".join(_ALPHABETS)) + "]")
 
@@ -112,3 +161,10 @@ def planted_examples(snippets: Sequence[str], count: int, seed: int = 0) -> Iter
         value = _value(kind, draw.choice(forms), draw)
         text = before + value + draw.choice(_CLOSINGS) + " ".join(context[cut:])
         yield text, [Span(kind, len(before), len(before) + len(value))] if kind else []
+
+
+def written_examples(sentences: str = _SENTENCES) -> Iterator[Example]:
+    """One example per line, with at most one value, which is marked as ``{kind|value}``."""
+    for line in sentences.strip().splitlines():
+        spans = [Span(it[1], it.start(), it.start() + len(it[2])) for it in _MARKED.finditer(line)]
+        yield _MARKED.sub(r"\2", line), spans

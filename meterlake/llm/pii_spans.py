@@ -38,10 +38,13 @@ _GENERATORS = {
 }
 _GENERATORS = {kind: re.compile(pattern) for kind, pattern in _GENERATORS.items()}
 
-# Every candidate holds one of these, so the generators run only around them.
-ANCHOR = r"[0-9@]|[\[(]at[\])]"
-_ANCHORED_WORD = re.compile(rf"(?:{ANCHOR})\S*")
-_REACH = 80
+# What every match of a generator contains. A text without it need not be searched by that one.
+_CLUES = dict.fromkeys(KINDS, "[0-9]") | {
+    "email": r"@|[\[(]at[\])]",
+    "ip": "[0-9]|:[A-Fa-f]{0,4}:",
+    "secret": "[A-Za-z0-9_+/-]{16}",
+}
+ANY_CLUE = "|".join(dict.fromkeys(_CLUES.values()))
 
 # Words before a span that speak for personal data of some kind, or for a harmless number.
 _CUES = [
@@ -108,24 +111,14 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
-def _regions(text: str) -> list[list[int]]:
-    regions = []
-    for anchor in _ANCHORED_WORD.finditer(text):
-        start, end = max(anchor.start() - _REACH, 0), anchor.end() + _REACH
-        if regions and start <= regions[-1][1]:
-            regions[-1][1] = end
-        else:
-            regions.append([start, end])
-    return regions
-
-
 def candidate_spans(text: str) -> list[Span]:
+    """Every match of every generator in the whole text."""
+    found = {clue for clue in set(_CLUES.values()) if re.search(clue, text)}
     return [
         Span(kind, *hit.span())
-        for start, end in _regions(text)
         for kind, generator in _GENERATORS.items()
-        for hit in generator.finditer(text, start, end)
-        if _ANCHORED_WORD.search(hit[0])
+        if _CLUES[kind] in found
+        for hit in generator.finditer(text)
     ]
 
 
@@ -142,6 +135,8 @@ def _format_features(value: str) -> list[float]:
         sum(sign in string.hexdigits for sign in value) / len(value),
         -sum(share * math.log2(share) for share in shares),
         len(re.findall(r"[0-9][A-Za-z]|[a-z][A-Z]", value)) / len(value),
+        sum(sign in "aeiou" for sign in value) / len(value),
+        sum(map(len, re.findall("[a-z]{3,}", value))) / len(value),
         len(groups),
         lengths[0],
         lengths[-1],

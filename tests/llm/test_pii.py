@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterlake.llm import pii, queries
+from meterlake.llm import pii, pii_spans, queries
 from meterlake.llm.boosting import fit_trees
-from meterlake.llm.pii_examples import planted_examples
+from meterlake.llm.pii_examples import planted_examples, written_examples
 from meterlake.llm.pii_spans import strict_spans
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import records, rows
@@ -46,7 +46,7 @@ def by_plain_search(text):
 
 @pytest.fixture(scope="module")
 def detector():
-    return pii.fit_detector(planted_examples(SNIPPETS, 8000))
+    return pii.fit_detector(planted_examples(SNIPPETS, 8000), others=written_examples())
 
 
 @settings(max_examples=1500, deadline=None)
@@ -57,6 +57,49 @@ def test_the_strict_rules_equal_a_plain_search(pieces):
     assert strict_spans("".join(pieces)) == by_plain_search("".join(pieces))
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from("fe|:|@|.| |[at]|(dot)|QwErTyUi|_|555|DE|é".split("|"))))
+def test_skipping_texts_without_a_clue_loses_no_span(pieces):
+    text, generators = "".join(pieces), pii_spans._GENERATORS.items()
+    unskipped = [(kind, *hit.span()) for kind, it in generators for hit in it.finditer(text)]
+    assert pii_spans.candidate_spans(text) == unskipped
+    assert re.search(pii_spans.ANY_CLUE, text) or not unskipped + strict_spans(text)
+
+
+# Sentences that the detector is neither fitted nor calibrated on.
+UNSEEN = """
+Send the signed form to {email|j.okafor@example.edu} before noon.
+Reach me at {email|tom [at] example [dot] com} any time.
+The attacker's address was {ip|198[.]51[.]100[.]7} according to the log.
+It listens on {ip|fe80::1ff:fe23:4567:890a} by default.
+Charge the card {card|5425-2334-3010-9904} for the rest.
+For bookings call {phone|020 7946 0958} or drop in.
+Her number is {phone|312-555-0198} now.
+Enter SSN {ssn|457-55-5462} on line four.
+Our account is {iban|NL91ABNA0417164300} at the local bank.
+The client secret is {secret|pXw8LmQ2vRt6YbN4cKz9HdFs} until March.
+db_password: {secret|HjkTrewQazXswEdcVfrT}
+Lap times were 61 59 63 58 60 seconds.
+The census counted 8 804 190 people in 2020.
+See section 4.2.1.3 for the proof.
+Invoice #2023-0045-1187 is still open.
+Call getElementsByClassName on the root node.
+The schema lives in src/main/resources/db2/migrations today.
+Internationalization takes longer than planned.
+The file's md5 is 5d41402abc4b2a76b9719d911017c592 as listed.
+It was printed on 14.07.1989 in Lyon.
+"""
+
+
+def test_separately_written_sentences_are_judged_well(detector):
+    found, wanted = set(), set()
+    for text, truth in written_examples(UNSEEN):
+        found |= {(text, span[1:]) for span, strict in detector.find(text) if truth or not strict}
+        wanted |= {(text, span[1:]) for span in truth}
+    assert len(found & wanted) >= 0.9 * len(wanted), wanted - found
+    assert len(found & wanted) >= 0.9 * len(found), found - wanted
+
+
 def test_boosted_trees_learn_an_interaction():
     table = np.random.default_rng(0).random((3000, 4))
     labels = (table[:, 0] > 0.5) ^ (table[:, 1] > 0.3)
@@ -89,6 +132,9 @@ def test_held_out_examples_are_found_precisely(detector):
             'set token = "[SECRET]" now',
         ),
         ("paid with 4111 1111 1111 1112 twice", "paid with [CARD] twice"),
+        ("password=QwErTyUiOpAsDfGhJkLzXcVb", "password=[SECRET]"),
+        ("scores 12 45 78 23 56", None),
+        ("use utf8ToBase64EncoderV2Factory here", None),
         ("your order 5555444433332221 has left", None),
         ("see commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b first", None),
         ("on 2021-03-04 about 1 250 000 people came", None),
