@@ -1,6 +1,7 @@
 """Formatting conversations as training windows that fit a token budget.
 
-Prefix sums of the turns' tokens cut a conversation between turns. Every window but the first opens
+Prefix sums of the turns' tokens cut a conversation into windows, each filled greedily and ended
+before a user turn where that keeps a question with its answer. Every window but the first opens
 with the system turn and a little history. Those are context only: the loss mask covers each
 assistant text once, in the window where it is new.
 
@@ -37,8 +38,8 @@ _DIGESTS = ("turns_sha256", "loss_sha256")
 class Budget:
     """The most tokens of a window, and how many of them may be repeated history.
 
-    A section holds the tokens of ``section_windows`` windows. That bounds a task's memory, and has
-    no effect on the windows themselves.
+    A section holds the tokens of ``section_windows`` windows. That bounds a task's memory. A window
+    also ends where a section does, so a long conversation gets one shorter window per section.
     """
 
     tokens: int = 1024
@@ -56,43 +57,6 @@ class Budget:
         return self.section_windows * self.tokens
 
 
-@dataclass(frozen=True)
-class _Frames:
-    """Where windows may lie in a conversation whose system turn has ``system`` tokens.
-
-    After the system turn, frames as long as the room that it leaves slide along the conversation,
-    overlapping by the history.
-    """
-
-    budget: Budget
-    system: Column
-
-    @property
-    def room(self) -> Column:
-        return F.greatest(self.budget.tokens - self.system, F.lit(1))
-
-    @property
-    def stride(self) -> Column:
-        return F.greatest(self.room - self.budget.history_tokens, F.ceil(self.room / 2))
-
-    def part(self, start: Column, end: Column) -> Column:
-        """Equal for the turns that are new in one window; half of it is their frame.
-
-        A turn is new in the first frame that reaches its end, or gets a part of its own if it
-        began before that frame.
-        """
-        frame = F.greatest(F.ceil((end - self.system - self.room) / self.stride), F.lit(0))
-        straddles = (frame > 0) & (start - self.system < frame * self.stride)
-        return F.when(start <= self.system, 1).otherwise(2 * frame + 1 - straddles.cast("long"))
-
-    def section(self, part: Column) -> Column:
-        return F.floor(F.floor(part / 2) * self.stride / self.budget.section_tokens)
-
-    def last_section(self, start: Column) -> Column:
-        """No window of a later section reaches back as far as this token."""
-        return F.floor((start - self.system + self.stride) / self.budget.section_tokens)
-
-
 def _escaped(value: Column, escapes: tuple) -> Column:
     for plain, escape in escapes:
         value = F.replace(value, F.lit(plain), F.lit(escape))
@@ -129,18 +93,12 @@ def _cut_into_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Give each turn its ``start`` token, once per ``section`` whose windows may show it."""
     counted = turns.withColumns({"order": _turn_order(), "tokens": _turn_tokens()})
     summed = with_running_total(counted, F.col("tokens"), ["order"], ["conversation"])
-    start, end = F.col("running_total") - F.col("tokens"), F.col("running_total")
+    start = F.col("running_total") - F.col("tokens")
     is_system = (F.col("role") == "system") & (start == 0)
-    systems = summed.where(is_system).select(
-        "conversation", F.col("tokens").alias("system"), F.col("group_total").alias("total")
-    )
-    placed = join_lookup(summed, stored(systems, "systems"), ["conversation"], "left", "total")
-
-    frames = _Frames(budget, F.coalesce("system", F.lit(0)))
-    own = frames.section(frames.part(start, end))
-    last = frames.last_section(F.when(is_system, F.col("total")).otherwise(start))
-    section = F.explode(F.sequence(own, F.greatest(own, last)))
-    return placed.select(*turns.columns, start.alias("start"), "tokens", section.alias("section"))
+    shown_until = F.when(is_system, F.col("group_total")).otherwise(start + budget.history_tokens)
+    ends = (F.floor(at / budget.section_tokens) for at in (start, shown_until + budget.tokens))
+    section = F.explode(F.sequence(*ends))
+    return summed.select(*turns.columns, start.alias("start"), "tokens", section.alias("section"))
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -180,17 +138,61 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     return counted.groupBy("conv_id", "section").agg(in_section)
 
 
+def _section_start(section: Column, room: Column, budget: Budget) -> Column:
+    """The token at which a section's new turns begin: a question just before its share, if any.
+
+    Both neighbours hold the turns of that stretch, so they agree without hearing of each other.
+    """
+    due = section * budget.section_tokens
+
+    def is_near_question(turn: Column) -> Column:
+        earliest = F.greatest(due - room, F.col("system") + 1)
+        return (turn["role"] == "user") & turn["start"].between(earliest, due - 1)
+
+    return F.coalesce(F.array_max(F.filter("turns", is_near_question)["start"]), due)
+
+
+def _begins(new: Column, room: Column, budget: Budget) -> Column:
+    """Of the indexes of a section's new turns, those at which a window begins.
+
+    The first window is filled to the brim. Later ones leave room for the history, unless a single
+    exchange needs it. An exchange that would overflow moves to the next window if it fits there.
+    """
+    system, stride = F.col("system"), F.greatest(room - budget.history_tokens, F.ceil(room / 2))
+
+    def start_of(at: Column) -> Column:
+        return F.get("turns", at)["start"]
+
+    def after(state: Column, at: Column) -> Column:
+        turn, begins = F.get("turns", at), state["begins"]
+        opened = F.greatest(start_of(F.element_at(begins, -1)), system)
+        question = F.when(turn["role"] == "user", at).otherwise(state["question"])
+        asked, used = start_of(question), turn["end"] - opened
+        is_full = used > F.when(opened == system, room).otherwise(stride)
+        can_move = (asked > opened) & ((question == at) | (turn["end"] - asked <= room))
+        must_move = (used > room) & (turn["start"] > opened)
+        cut = F.when(is_full & can_move, question).when(must_move, at)
+        longer = F.when(cut.isNull(), begins).otherwise(F.array_append(begins, cut))
+        return F.struct(longer.alias("begins"), question.alias("question"))
+
+    opening = F.struct(F.slice(new, 1, 1).alias("begins"), F.lit(-1).alias("question"))
+    return F.aggregate(new, opening, after)["begins"]
+
+
 def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
     """Per window its ``new`` turns, and as ``context`` the system turn and the history.
 
     The history is the whole turns just before the window that fit what is left of its budget.
     """
     turns, opener, system = F.col("turns"), F.get("turns", 0), F.col("system")
-    frames, reach = _Frames(budget, system), budget.history_tokens // _TEMPLATE_TOKENS
+    room, section = F.greatest(budget.tokens - system, F.lit(1)), F.col("section")
+    reach = budget.history_tokens // _TEMPLATE_TOKENS
     is_system = (opener["role"] == "system") & (opener["start"] == 0)
 
-    def opens_window(at: Column) -> Column:
-        return ~F.get("parts", at).eqNullSafe(F.get("parts", at - 1))
+    def turns_before(token: Column) -> Column:
+        """Inside a one-item array, the token is worked out once and not for every turn."""
+        lists = F.transform(F.array(token), lambda at: F.filter(turns, lambda it: it["start"] < at))
+        return F.size(F.get(lists, 0))
 
     def window(begin: Column, stop: Column) -> Column:
         first, last = F.get(turns, begin)["start"], F.get(turns, stop - 1)["end"]
@@ -203,18 +205,20 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
         repeats_system = ((system > 0) & (first > 0)).cast("int")
         return F.struct(
             first.alias("first_token"),
-            frames.section(F.get("parts", begin)).alias("home"),
             F.concat(F.slice(turns, 1, repeats_system), history).alias("context"),
             F.slice(turns, begin + 1, stop - begin).alias("new"),
         )
 
-    stops = F.array_append(F.slice("begins", 2, F.size("begins")), F.size(turns))
+    low, high = (turns_before(_section_start(section + n, room, budget)) for n in (0, 1))
+    new = F.when(F.col("low") < F.col("high"), F.sequence("low", F.col("high") - 1))
+    stops = F.array_append(F.slice("begins", 2, F.size("begins")), F.col("high"))
     return (
         sections.withColumn("system", F.when(is_system, opener["end"]).otherwise(0))
-        .withColumn("parts", F.transform(turns, lambda it: frames.part(it["start"], it["end"])))
-        .withColumn("begins", F.filter(F.sequence(F.lit(0), F.size(turns) - 1), opens_window))
+        .withColumn("low", F.when(section.isNull(), 0).otherwise(low))
+        .withColumn("high", F.when(section.isNull(), F.size(turns)).otherwise(high))
+        .withColumn("new", new)
+        .withColumn("begins", _begins(F.col("new"), room, budget))
         .select("conv_id", "section", F.inline(F.zip_with("begins", stops, window)))
-        .where(F.col("section").isNull() | (F.col("home") == F.col("section")))
     )
 
 
@@ -248,7 +252,7 @@ def format_windows(
 
     A null text or role is empty, and null ids form one conversation. Turns without a number come
     last, and turns with the same number are ordered by a hash. A repeated row is a repeated turn.
-    No input gives no rows.
+    No input gives no rows. Other columns are not read, whatever their names.
     """
     plain = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),

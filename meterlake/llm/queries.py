@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.values import constant
 from meterlake.llm import (
+    chat,
     clustering,
     common_lines,
     decontamination,
@@ -21,6 +22,8 @@ from meterlake.llm import (
 )
 from meterlake.llm.corpus import read_corpus_table
 from meterlake.runtime import scratch_folder
+from meterlake.sources.files import literal_path
+from meterlake.sources.tables import table_path
 
 SHARDS = 16
 SOURCE_WEIGHTS = mixing.cycled_weights((5, 2, 1))
@@ -92,6 +95,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_window_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's turns and loss mask, as read back from its training windows."""
+    turns = spark.read.parquet(literal_path(table_path(data_dir, "conversations")))
+    return chat.audit_windows(chat.format_windows(turns))
+
+
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, and how they fall to its title and to each line of its body."""
     return tokens.count_tokens(_documents(spark, data_dir))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from bisect import bisect
 from collections import defaultdict
 from itertools import accumulate, groupby
 
@@ -41,14 +42,28 @@ def windows_by_walking(turns, budget):
     room = max(budget.tokens - system, 1)
     stride = max(room - budget.history_tokens, (room + 1) // 2)
 
-    def place(at):
-        frame = 0
-        while starts[at] > system and system + frame * stride + room < ends[at]:
-            frame += 1
-        return frame, frame > 0 and starts[at] < system + frame * stride
-
-    for _, group in groupby(range(len(turns)), place):
-        new = list(group)
+    is_long = sum(len(role + text) + 5 for role, text in turns) > budget.section_tokens
+    questions = [start for start, (role, _) in zip(starts, turns) if role == "user"]
+    borders = [
+        max((at for at in questions if max(due - room, system + 1) <= at < due), default=due)
+        for due in range(0, ends[-1] + budget.tokens, budget.section_tokens)
+    ]
+    groups = []
+    for _, section in groupby(range(len(turns)), lambda at: bisect(borders * is_long, starts[at])):
+        groups.append([])
+        for at in section:
+            new = groups[-1]
+            new.append(at)
+            opened = max(starts[new[0]], system)
+            asked = max((n for n in new if turns[n][0] == "user"), default=new[0])
+            if ends[at] - opened <= (room if opened == system else stride):
+                continue
+            if starts[asked] > opened and (asked == at or ends[at] - starts[asked] <= room):
+                groups[-1:] = new[: new.index(asked)], new[new.index(asked) :]
+            elif ends[at] - opened > room and starts[at] > opened:
+                groups[-1:] = new[:-1], [at]
+
+    for new in groups:
         first, last = starts[new[0]], ends[new[-1]]
         left = min(budget.tokens - system - (last - first), budget.history_tokens)
         history = [at for at in range(new[0]) if starts[at] >= max(first - left, system)]
@@ -58,7 +73,7 @@ def windows_by_walking(turns, budget):
 
 
 @pytest.mark.parametrize("section_windows", [1, 4, 1000])
-def test_sections_have_no_effect_on_the_windows(spark, many_partitions, section_windows):
+def test_windows_equal_a_walk_through_the_turns(spark, many_partitions, section_windows):
     draw, budget = random.Random(7), chat.Budget(60, 25, section_windows)
     given, expected = [], []
     for conv_id, system in [(None, 3), (1, None), (2, 30), (3, 70), (4, 0), (5, None)]:
@@ -103,14 +118,21 @@ def test_a_later_window_repeats_the_system_turn_and_history_without_loss(spark):
     given = [(1, n, role, text) for n, (role, text) in enumerate(zip(roles, "sqaQA"))]
     windows = formatted(spark, given, chat.Budget(40, 10), F.lit(5)).orderBy("first_token")
     first, second = records(windows.withColumn("loss", chat.loss_texts()))
-    assert (first["loss"], first["context_turns"], first["n_tokens"]) == (["a"], 0, 40)
-    assert (second["loss"], second["context_turns"], second["n_tokens"]) == (["A"], 2, 30)
+    assert (first["loss"], first["context_turns"], first["n_tokens"]) == (["a"], 0, 30)
+    assert (second["loss"], second["context_turns"], second["n_tokens"]) == (["A"], 2, 40)
     assert second["text"] == (
-        "<|im_start|>system\ns<|im_end|>\n<|im_start|>user\nQ<|im_end|>\n"
-        "<|im_start|>assistant\nA<|im_end|>\n"
+        "<|im_start|>system\ns<|im_end|>\n<|im_start|>assistant\na<|im_end|>\n"
+        "<|im_start|>user\nQ<|im_end|>\n<|im_start|>assistant\nA<|im_end|>\n"
     )
 
 
+@pytest.mark.parametrize("section_windows", [3, 256])
+def test_no_answer_loses_its_question_when_both_fit(spark, section_windows):
+    given = [(1, n, ("user", "assistant")[n % 2], "x") for n in range(40)]
+    windows = formatted(spark, given, chat.Budget(section_windows=section_windows), F.lit(400))
+    assert rows(windows.select(chat.new_turns()["role"])) == [(["user", "assistant"],)] * 20
+
+
 def test_windows_fit_the_budget_and_hold_every_turn_once(spark, many_partitions, no_broadcast):
     draw, given = random.Random(4), []
     for conv_id, length in enumerate([600, *range(1, 25)]):
