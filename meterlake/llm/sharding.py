@@ -1,29 +1,34 @@
 """Packing documents into shards of a fixed capacity, keeping equal texts together.
 
 Spark sums the groups and ranks them by size. The packing needs only the histogram of those sizes
-and answers with ranges of ranks, which are joined back. Sizes are rounded up to 14 significant
-bits for it, so the histogram has at most 420,000 rows however large the corpus is.
+and answers with ranges of ranks, which are joined back. By default sizes are rounded up to 14
+significant bits for it, so the histogram has at most 420,000 rows however large the corpus is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.values import column
 from meterlake.llm.bin_packing import Packing, best_fit_decreasing, pack_into
 from meterlake.llm.corpus import keyed, row_key, stored, text_or_empty
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.ordering import with_row_number
 from meterlake.runtime import checkpoint, small_frame
 from meterlake.schemas import BIGINT, schema_of
+from meterlake.sources.files import literal_path
+
+SIZE_BITS = 14
 
-_SIZE_BITS = 14
 _RANKS_PER_CELL = 64
 # The most repeats of one row that a single task numbers.
 _REPEATS_PER_TASK = 256
 _RUNS = schema_of({"first": BIGINT, "last": BIGINT, "shard": BIGINT})
 
 
-def _rounded_up(size: Column) -> Column:
-    dropped_bits = F.greatest(F.length(F.bin(size)) - _SIZE_BITS, F.lit(0))
+def _rounded_up(size: Column, bits: int | None) -> Column:
+    if bits is None:
+        return size
+    dropped_bits = F.greatest(F.length(F.bin(size)) - bits, F.lit(0))
     step = F.pow(2, dropped_bits).cast("long")
     return size + F.pmod(-size, step)
 
@@ -46,17 +51,27 @@ def _assign(groups: DataFrame, packing: Packing) -> DataFrame:
 
 
 def plan_shards(
-    docs: DataFrame, *, capacity: int | None = None, shards: int | None = None
+    docs: DataFrame,
+    *,
+    capacity: int | None = None,
+    shards: int | None = None,
+    size_bits: int | None = SIZE_BITS,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per input row with its ``size``, its ``shard`` and its ``slot`` there, from 0.
 
     With a ``capacity`` in bytes, few shards of that capacity are filled. With a number of
     ``shards`` instead, the least capacity that they suffice for is found, which makes them about
-    equal. A size is the text's UTF-8 bytes plus one for the separator.
+    equal. A size is the text's UTF-8 bytes plus one for the separator. With ``size_bits=None``
+    groups are packed by their exact sizes; a corpus of n bytes has fewer than √(2n) different ones.
+
+    Within a shard the rows are shuffled by the ``seed``, each repeat of a row by itself, so that a
+    trainer doesn't meet a document's epochs side by side.
 
     Equal texts are never parted, so a group larger than the capacity is a shard by itself, and
-    shards stay empty if there are too few groups. A null text is an empty one. Repeated rows get
-    neighbouring slots. Groups of equal size are ordered by hash. No input gives no rows.
+    shards stay empty if there are too few groups. A very long text is such a group. A null text is
+    an empty one. Groups of equal size are ordered by hash. No input gives no rows. Other columns
+    are not read, whatever their names.
     """
     limits = [limit for limit in (capacity, shards) if limit is not None]
     if len(limits) != 1 or limits[0] < 1:
@@ -70,7 +85,7 @@ def plan_shards(
         F.monotonically_increasing_id().alias("serial"),
     )
     rows = stored(sized, "sizes").withColumn("group", F.col("row_key.content"))
-    totals = _rounded_up(F.sum("size")).alias("packed_size"), F.count("*").alias("rows")
+    totals = _rounded_up(F.sum("size"), size_bits).alias("packed_size"), F.count("*").alias("rows")
     groups = stored(rows.groupBy("group").agg(*totals), "groups")
 
     counts = dict(groups.groupBy("packed_size").count().collect())
@@ -78,49 +93,58 @@ def plan_shards(
 
     lookup = stored(_assign(groups, packing), "shards")
     placed = join_lookup(rows, lookup, ["group"], frequency="rows")
-    placed = placed.select("*", "row_key.doc_id").drop("rows")
-    return with_row_number(placed, "number", ["group", "doc_id", "serial"], ["shard"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("number") - 1).alias("slot"), "row_key"
+    repeats = with_row_number(placed.drop("rows", "group"), "repeat", ["serial"], ["row_key"])
+    drawn = repeats.drop("serial").withColumn("draw", F.xxhash64(F.lit(seed), "row_key", "repeat"))
+    slot = (F.col("number") - 1).alias("slot")
+    return with_row_number(drawn, "number", ["draw", "row_key", "repeat"], ["shard"]).select(
+        "row_key.doc_id", "size", "text_crc32", "shard", slot, "row_key", "repeat"
     )
 
 
-def _place_few(packed: DataFrame, places: DataFrame) -> DataFrame:
-    """Number each row's repeats and add its place. The join reuses the window's shuffle."""
+def _place_few(packed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Number each row's repeats and give each its place. The join reuses the window's shuffle."""
+    bounded = plan.where(F.col("repeat") <= _REPEATS_PER_TASK).repartition("row_key")
+    slots = F.sort_array(F.collect_list("slot")).alias("slots")
+    places = bounded.groupBy("row_key", "shard").agg(slots)
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return packed.withColumn("repeat", repeat).join(places.hint("merge"), "row_key")
+    placed = packed.withColumn("repeat", repeat).join(places.hint("merge"), "row_key")
+    return placed.select("document", "shard", F.get("slots", F.col("repeat") - 1).alias("slot"))
 
 
-def _place_many(packed: DataFrame, places: DataFrame) -> DataFrame:
+def _place_many(packed: DataFrame, plan: DataFrame) -> DataFrame:
     """The same for rows that repeat so often that many tasks must share the numbering."""
-    placed = join_lookup(packed, places, ["row_key"], frequency="rows")
-    distinct = checkpoint(placed.withColumn("serial", F.monotonically_increasing_id()))
-    return with_row_number(distinct, "repeat", ["serial"], ["row_key"]).drop("serial")
+    distinct = checkpoint(packed.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_row_number(distinct, "repeat", ["serial"], ["row_key"])
+    return numbered.join(plan, ["row_key", "repeat"]).select("document", "shard", "slot")
 
 
-def shard_documents(
-    docs: DataFrame, *, capacity: int | None = None, shards: int | None = None
-) -> DataFrame:
+def shard_documents(docs: DataFrame, **options: int | None) -> DataFrame:
     """Every row with all its columns, and the ``shard`` and ``slot`` of :func:`plan_shards`.
 
-    Input columns with those two names are replaced. The texts are shuffled once.
+    It takes the same options. Input columns with those two names are replaced. The texts are
+    shuffled once.
     """
-    plan = plan_shards(docs, capacity=capacity, shards=shards)
-    places = plan.groupBy("row_key", "shard").agg(
-        F.min("slot").alias("first_slot"), F.count("*").alias("rows")
-    )
-    places = stored(places, "places")
+    plan = stored(plan_shards(docs, **options).select("row_key", "repeat", "shard", "slot"), "plan")
     # With keys of two types, if only in what may be null, the join would shuffle the texts again.
-    packed = keyed(docs.drop("shard", "slot"), row_key().cast(places.schema["row_key"].dataType))
-    if (crowded := places.where(F.col("rows") > _REPEATS_PER_TASK)).isEmpty():
-        placed = _place_few(packed, places)
+    packed = keyed(docs.drop("shard", "slot"), row_key().cast(plan.schema["row_key"].dataType))
+    beyond = plan.where(F.col("repeat") > _REPEATS_PER_TASK)
+    if beyond.isEmpty():
+        placed = _place_few(packed, plan)
     else:
-        others = join_lookup(packed, crowded, ["row_key"], "left_anti", "rows")
-        placed = _place_few(others, places).unionByName(_place_many(packed, crowded))
-    slot = F.col("first_slot") + F.col("repeat") - 1
-    return placed.select("document.*", "shard", slot.alias("slot"))
+        crowded = stored(beyond.groupBy("row_key").count(), "crowded")
+        few, many = (
+            join_lookup(packed, crowded, ["row_key"], how, "count") for how in ("anti", "semi")
+        )
+        placed = _place_few(few, plan).unionByName(_place_many(many, plan))
+    return placed.select("document.*", "shard", "slot")
+
 
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write a new folder ``shard=N`` per shard, and read them back.
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder ``shard=N`` per shard, whose files in name order are in slot order."""
+    A shard's files, in order of name, hold its rows in order of slot.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
+    written = sharded.sparkSession.read.schema(sharded.schema).parquet(literal_path(path))
+    return written.select(*map(column, sharded.columns))

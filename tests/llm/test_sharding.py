@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -97,3 +98,19 @@ def test_a_row_that_floods_the_table_is_numbered_by_many_tasks(spark, many_parti
 def test_the_texts_are_shuffled_once_however_many_there_are(spark, no_broadcast):
     sharded = sharding.shard_documents(documents(spark, odd_rows()), shards=3)
     assert shuffles_of(sharded, "document") == 1
+
+
+def test_exact_sizes_are_packed_through_spark_as_one_by_one(spark):
+    sizes = [50_002, 50_001, *random.Random(2).sample(range(16_500, 49_000), 30)]
+    docs = documents(spark, [(size, "x" * (size - 1)) for size in sizes])
+    plan = dict(rows(sharding.plan_shards(docs, capacity=100_003, size_bits=None), "size", "shard"))
+    assert plan[50_002] == plan[50_001]
+    assert [plan[size] for size in sorted(sizes)[::-1]] == bins_one_by_one(sizes, 100_003)
+
+
+def test_a_documents_epochs_are_spread_through_its_shard(spark):
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(200)] * 2)
+    sharded = sharding.shard_documents(docs.selectExpr("*", "'x' shard", "'y' slot"), shards=2)
+    found = records(sharded.groupBy("doc_id", "shard").agg(F.collect_set("slot").alias("slots")))
+    gaps = sorted(abs(row["slots"][0] - row["slots"][1]) for row in found)
+    assert len(gaps) == 200 and gaps[10] > 1 and gaps[100] > 30
