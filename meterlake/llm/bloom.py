@@ -25,14 +25,23 @@ def _bits(hashed: Column) -> Column:
     return bits
 
 
-def probably_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key``, a 64-bit hash, is one of ``known``, and a few others.
-
-    The rows are not shuffled. A null key is among none.
-    """
+def _sieved(rows: DataFrame, known: DataFrame, key: str, how: str) -> DataFrame:
     keys = known.select(F.col(key).alias("hashed"))
     words = keys.groupBy(_word(keys["hashed"]).alias("word"))
     words = words.agg(F.bit_or(_bits(keys["hashed"])).alias("bits"))
     bits = _bits(rows[key])
     is_set = (_word(rows[key]) == words["word"]) & (words["bits"].bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
+
+
+def probably_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key``, a 64-bit hash, is one of ``known``, and a few others.
+
+    The rows are not shuffled. A null key is among none.
+    """
+    return _sieved(rows, known, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that :func:`probably_among` leaves out."""
+    return _sieved(rows, known, key, "left_anti")

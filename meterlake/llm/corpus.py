@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import join_lookup
+from meterlake.llm.bloom import probably_among, surely_not_among
+from meterlake.operators.joins import fits_broadcast, join_lookup
 from meterlake.runtime import scratch_folder
 from meterlake.sources.files import Folder, literal_path, write_table
 from meterlake.sources.tables import table_path
@@ -53,10 +54,24 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), key.alias("row_key"))
 
 
+def keyed_except(rows: DataFrame, unwanted: DataFrame, frequency: str | None = None) -> DataFrame:
+    """The :func:`keyed` rows whose ``row_key`` is not in a stored table.
+
+    If that is too large to broadcast, a Bloom filter of it still lets most wanted rows pass where
+    they lie, and only the others are shuffled.
+    """
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), "row_key", "left_anti")
+    rows, known = (frame.withColumn("hash", F.xxhash64("row_key")) for frame in (rows, unwanted))
+    suspects = probably_among(rows, known, "hash")
+    cleared = join_lookup(suspects, unwanted, ["row_key"], "left_anti", frequency)
+    return surely_not_among(rows, known, "hash").unionByName(cleared).drop("hash")
+
+
 def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is no ``row_key`` of ``unwanted``, with all their columns."""
     unwanted = stored(unwanted.select("row_key").distinct(), "unwanted")
-    return join_lookup(keyed(docs, key), unwanted, ["row_key"], "left_anti").select("document.*")
+    return keyed_except(keyed(docs, key), unwanted).select("document.*")
 
 
 def hash_sample(rows: DataFrame, key: Column, limit: int) -> list[Row]:

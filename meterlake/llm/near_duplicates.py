@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import minhash
 from meterlake.llm.components import connected_stars
-from meterlake.llm.corpus import keyed, row_key, stored, text_or_empty
+from meterlake.llm.corpus import keyed, keyed_except, row_key, stored, text_or_empty
 from meterlake.llm.minhash import MINIMUM_BYTES, MinHash
 from meterlake.operators.joins import join_lookup
 
@@ -126,6 +126,10 @@ def _able_to_link(crowd: DataFrame, texts: DataFrame, settings: MinHash) -> Data
     Pools get crowded by a passage that many different texts quote. But a link needs the
     threshold's share of a text's shingles to occur in the other text, and so in another component.
     Counting such shingles takes linear time, and spares comparing the crowd with itself.
+
+    The union of two texts also holds the unshared shingles of both. So of two that link, the one
+    with fewer of those would reach the threshold even if they were doubled; it ``is_central``.
+    Pages that are four fifths boilerplate are not, and need never be compared with each other.
     """
     listed = texts.join(crowd.select("node", "component").distinct(), "node")
     schema = "node long, component long, fingerprint binary, shingles array<long>"
@@ -141,18 +145,36 @@ def _able_to_link(crowd: DataFrame, texts: DataFrame, settings: MinHash) -> Data
     common = stored(common.where("crossing"), "shingles")
     shared = join_lookup(uses.drop("shingles"), common, ["shingle"], frequency="uses")
     counts = shared.groupBy("node", "fingerprint", "size").count()
-    able = counts.where(100 * F.col("count") >= settings.min_percent * F.col("size"))
-    return stored(able.select("node"), "able")
+    shared_percent, size = 100 * F.col("count"), F.col("size")
+    is_central = shared_percent >= settings.min_percent * (2 * size - F.col("count"))
+    able = counts.where(shared_percent >= settings.min_percent * size).groupBy("node")
+    return stored(able.agg(F.bool_or(is_central).alias("is_central")), "able")
+
+
+def _thinned(crowd: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+    """The crowd's nodes that can link. Those that need not meet each other are marked ``is_major``.
+
+    That holds for a pool's largest component, and also for its nodes that are not central. Each
+    pool takes whichever of the two leaves fewer others.
+    """
+    able = join_lookup(crowd, _able_to_link(crowd, texts, settings), ["node"])
+    is_major, is_central = F.col("is_major"), F.col("is_central")
+    choices = able.groupBy("pool").agg(
+        (F.count_if(is_central) < F.count_if(~is_major)).alias("by_centre"),
+        F.count("*").alias("members"),
+    )
+    chosen = join_lookup(able, stored(choices, "choices"), ["pool"], frequency="members")
+    marked = F.when(F.col("by_centre"), ~is_central).otherwise(is_major)
+    return chosen.withColumn("is_major", marked)
 
 
 def _remaining_tiles(pools: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
-    """Let every block of a pool meet every other, unless both are of its largest component."""
+    """Let every block of a pool meet every other, unless both are marked ``is_major``."""
     minor, major, is_major = F.col("minor_blocks"), F.col("major_blocks"), F.col("is_major")
     counted, crowded = _with_block_counts(pools, settings), minor > _CROWDED_BLOCKS
     if not counted.where(crowded).isEmpty():
-        able = _able_to_link(counted.where(crowded), texts, settings)
-        thinned = join_lookup(counted.where(crowded), able, ["node"], "left_semi")
-        left = counted.where(~crowded).unionByName(thinned).select(*pools.columns)
+        thinned = _thinned(counted.where(crowded), texts, settings).select(*pools.columns)
+        left = counted.where(~crowded).select(*pools.columns).union(thinned)
         counted = _with_block_counts(stored(left, "pools"), settings).where(minor > 0)
 
     is_small, draw = (minor == 1) & (major <= 1), F.xxhash64("node")
@@ -192,7 +214,8 @@ def find_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
 
     A text that is null or has no words is linked with nothing. A row without an id cannot be linked
     to: it is kept, and its component is null. Repeated rows each get the same answer. Different
-    texts under one id are one node, which is linked if any of them is. No input gives no rows.
+    texts under one id are one node, which is linked if any of them is. A very long text is shingled
+    whole. No input gives no rows. Other columns are not read, whatever their names.
     """
     rows = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
     sketches = stored(_sketched(rows, ["row_key"], settings), "sketches")
@@ -233,7 +256,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     verdicts = find_groups(docs, settings).groupBy("row_key", "kept").count()
     special = stored(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "special")
     rows = keyed(docs, row_key())
-    kept = join_lookup(rows, special, ["row_key"], "left_anti", "count")
+    kept = keyed_except(rows, special, "count")
     if not (repeated := special.where("kept")).isEmpty():
         again = join_lookup(rows, repeated, ["row_key"], "left_semi", "count")
         kept = kept.unionByName(again.dropDuplicates(["row_key"]))

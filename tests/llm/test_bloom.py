@@ -1,6 +1,9 @@
 from pyspark.sql import functions as F
 
 from meterlake.llm.bloom import probably_among
+from meterlake.llm.corpus import row_key, without_rows
+from tests.llm.corpora import documents, odd_rows
+from tests.support import values
 
 
 def hashed(spark, count):
@@ -18,3 +21,13 @@ def test_nothing_is_among_no_keys_and_null_is_among_none(spark):
     null = hashed(spark, 1).withColumn("key", F.lit(None).cast("long"))
     assert probably_among(hashed(spark, 9), hashed(spark, 0), "key").isEmpty()
     assert probably_among(null, null, "key").isEmpty()
+
+
+def test_rejects_too_many_to_broadcast_leave_the_other_texts_unshuffled(spark, no_broadcast):
+    docs = documents(spark, [*((n, str(n)) for n in range(500)), *odd_rows()])
+    unwanted = docs.where("doc_id % 10 = 4").select(row_key().alias("row_key"))
+    kept = without_rows(docs, row_key(), unwanted)
+    assert kept.columns == docs.columns
+    assert values(kept, "doc_id") == values(docs.where("NOT (doc_id % 10 <=> 4)"), "doc_id")
+    passing = kept._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[0]
+    assert "LeftAnti" in passing and "Exchange hashpartitioning(row_key" not in passing

@@ -76,6 +76,23 @@ def test_crowded_buckets_lose_no_link(spark, no_broadcast):
     assert_exact(spark, texts, MinHash(block_rows=16))
 
 
+def test_twice_the_templated_pages_take_about_twice_the_tile_rows(spark, monkeypatch):
+    link, placed = near_duplicates._link, []
+
+    def counted(tiles, *arguments):
+        placed.append(tiles.count())
+        return link(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link", counted)
+    for count in (1000, 2000):
+        texts = [f"{prose('template', 164)} {prose(n, 40)}" for n in range(count)]
+        texts += [edited(text, 2, n) for n, text in enumerate(texts[:5])]
+        docs = documents(spark, list(enumerate(texts)))
+        copies = near_duplicates.find_groups(docs, MinHash(block_rows=8)).where("NOT kept")
+        assert rows(copies, "doc_id", "component_id") == [(count + n, n) for n in range(5)]
+    assert sum(placed[2:]) < 2.4 * sum(placed[:2]), placed
+
+
 def test_odd_rows_have_defined_results(spark):
     docs = documents(spark, [*odd_rows(), (9100, prose("twice").upper()), (9101, None)])
     found = Counter(rows(near_duplicates.find_groups(docs), *RESULT))
