@@ -3,6 +3,9 @@
 Low-quality documents go first, then near copies, then documents that hold benchmark items. What is
 left is mixed to the sources' weights and packed into shards. Each stage's result is written as
 Parquet below ``spark.checkpoint.dir`` and read by the next, so a lost executor costs no stage.
+
+Every stage reads very long texts whole and gives no rows for no rows. It keeps all further columns,
+whatever their names, except that the last replaces any ``shard`` or ``slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,30 +13,51 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.llm import decontamination, mixing, near_duplicates, quality, sharding
 from meterlake.llm.corpus import read_corpus_table, stored
 from meterlake.llm.queries import SHARDS, SOURCE_WEIGHTS
+from meterlake.runtime import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short or repetitive, and those of blocked sources."""
+    """Drop documents that are null, short or repetitive, and those of blocked sources.
+
+    A null source is never blocked, and repeated rows stay or go together. Texts of any length are
+    judged whole, all columns are kept, and no rows give no rows.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies, once even if it repeats."""
+    """Keep the document with the smallest id of each group of copies, once even if it repeats.
+
+    Rows without words or without an id are no copies. Texts of any length are compared whole, all
+    columns are kept, and no rows give no rows.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the ``benchmark`` table. A null text holds none."""
+    """Drop documents that hold an item of the ``benchmark`` table. A null text holds none.
+
+    Repeated rows stay or go together. Texts of any length are searched whole, all columns are kept,
+    and no rows give no rows.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document up to two times, as its source's weight asks. Null is a source too."""
+    """Give each document up to two times, as its source's weight asks. Null is a source too.
+
+    A null text has no words, and repeated rows are drawn together. Texts of any length are taken
+    whole, all columns are kept, and no rows give no rows.
+    """
     return mixing.mix_documents(docs, SOURCE_WEIGHTS)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The copies of a text share a shard."""
+    """Add each row's ``shard`` and ``slot``. The copies of a text are spread through one shard.
+
+    A null text is an empty one, and no text is ever cut. All columns are kept but for those of
+    these two names, and no rows give no rows.
+    """
     return sharding.shard_documents(docs, shards=SHARDS)
 
 
@@ -46,9 +70,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a data folder. No documents give no rows."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a data folder. No documents give no rows.
+
+    The result is read back from one folder per shard, below a new ``output`` or the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return sharding.write_shards(docs, output or scratch_folder(spark, "shards"))
