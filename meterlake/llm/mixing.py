@@ -115,10 +115,11 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
 
     All documents of a source are taken once per whole epoch. For the fraction left they queue in a
     seeded order, and are taken once more until the target is met, which it then is to within half
-    a document. The draw doesn't depend on the partitioning.
+    a document, its repeated rows counting as one. The draw doesn't depend on the partitioning.
 
     A null text has no words. Null is a source of its own. Repeated rows all count, and are drawn
-    together. A source without words has a target of 0. No input gives no rows.
+    together. A source without words has a target of 0. A very long text is counted and taken whole.
+    No input gives no rows. Other columns are not read, whatever their names.
     """
     drawn = _draw_copies(docs, weights, mix)
     return drawn.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(

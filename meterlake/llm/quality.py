@@ -147,7 +147,8 @@ def judge_documents(
     column with the domain; :func:`domain` makes one from an address.
 
     A null text counts as empty, and is too short. A null host is in no host's figures and is never
-    blocked. Repeated rows each count and each get a row. No input gives no rows.
+    blocked. Repeated rows each count and each get a row. A very long text is measured whole. No
+    input gives no rows. Other columns are not read, whatever their names.
     """
     measured = stored(measure_documents(docs, host, rules), "quality")
     joined = join_lookup(measured, host_verdicts(measured, rules), ["host"], "left", "documents")

@@ -161,10 +161,13 @@ def count_tokens(
     the counts always add up. Nothing is shuffled.
 
     A null text is empty. Sections without bounds are left out, and the others are clipped to the
-    text and to the end of the one before. Repeated rows each get a row. No input gives no rows.
+    text and to the end of the one before. Repeated rows each get a row. A very long text is encoded
+    whole. No input gives no rows. Other columns are not read, whatever their names.
     """
     if rule not in RULES:
         raise ValueError(f"The rule must be one of {RULES}.")
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a vocabulary, or set TOKENIZER_DIR to find {DEFAULT_VOCABULARY}.")
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.stat().st_size > _MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to be a vocabulary.")

@@ -45,7 +45,8 @@ def write_archive(pages: DataFrame, path: str, settings: Archiving = Archiving()
     Of pages with equal payloads, the one with the smallest id is a response and the others revisit
     it. Null html is an empty payload, and a null or empty address becomes ``about:blank``. Line
     breaks and the like in addresses are percent-encoded. A page without an id is always a response.
-    Repeated rows each get the same record. No pages give an archive without files.
+    Repeated rows each get the same record. A very long page is one record. No pages give an archive
+    without files. Other columns are not read, whatever their names.
     """
     folder = Folder(pages.sparkSession, path)
     if folder.exists(f"{_MANIFEST}/{SUCCESS_MARKER}"):

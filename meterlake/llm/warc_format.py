@@ -30,7 +30,6 @@ _ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 _END_OF_RECORD = b"\r\n\r\n"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;=~"
 _NO_ADDRESS = "about:blank"
-_SAMPLE_BYTES = 2**15
 _LEAST_SAMPLES = 16
 _BATCH_BYTES = 2**23
 
@@ -54,13 +53,15 @@ class Archiving:
 
     Payloads of fewer than ``min_revisit_bytes`` are stored again instead of referred to. A file is
     closed once it has ``file_bytes``, and its dictionary is learnt from its first
-    ``training_bytes`` of records. Pages carry no time, so all records get ``date``.
+    ``training_bytes`` of records, all of each, in samples of at most ``sample_bytes``. Pages carry
+    no time, so all records get ``date``.
     """
 
     min_revisit_bytes: int = 0
     file_bytes: int = 2**30
     dictionary_bytes: int = 2**16
     training_bytes: int = 2**22
+    sample_bytes: int = 2**15
     level: int = 3
     date: str = "1970-01-01T00:00:00Z"
 
@@ -110,7 +111,8 @@ def serialise(page: dict, date: str) -> bytes:
 
 def _train(records: list[bytes], settings: Archiving) -> zstandard.ZstdCompressionDict:
     """Learn a dictionary. The trainer refuses very few samples, so those are repeated."""
-    samples = [record[:_SAMPLE_BYTES] for record in records]
+    step = settings.sample_bytes
+    samples = [record[at : at + step] for record in records for at in range(0, len(record), step)]
     size = min(settings.dictionary_bytes, max(sum(map(len, samples)) // 16, 1024))
     samples *= -(-_LEAST_SAMPLES // len(samples))
     return zstandard.train_dictionary(size, samples, k=256, d=8, steps=1, level=settings.level)

@@ -36,3 +36,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
 def test_no_documents_give_no_shards(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, data_dir)) == []
+
+
+def test_the_result_lies_in_one_folder_per_shard(spark, data_dir, monkeypatch):
+    docs = documents(spark, [(n, prose(n)) for n in range(40)])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    assert corpus_pipeline.run(spark, data_dir, f"{data_dir}/shards").count() == 40
+    slots = pq.read_table(f"{data_dir}/shards/shard=0")["slot"].to_pylist()
+    assert slots == list(range(len(slots)))
