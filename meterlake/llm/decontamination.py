@@ -40,15 +40,20 @@ _UNSPACED = (
 )
 
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
-_NUMBER_WORD = rf"(?i:{'|'.join(_NUMBER_WORDS)})(?!{_LETTER})"
+# Three letters rule out nearly every other word, far faster than trying each number in turn.
+_NUMBER_START = "".join(
+    f"[{''.join(sorted({word[at] for word in _NUMBER_WORDS}))}]" for at in range(3)
+)
+_NUMBER_WORD = rf"(?i:(?={_NUMBER_START})(?:{'|'.join(_NUMBER_WORDS)}))(?!{_LETTER})"
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(_OPENERS)})(?!{_LETTER})){_LETTER}++"
 _NUMBER_PHRASE = (
     rf"(?:\p{{N}}++(?:[.,:]\p{{N}}++)*+|{_NUMBER_WORD})"
     rf"(?:(?:(?<=(?i:hundred|thousand)) (?i:and))?[ -]{_NUMBER_WORD})*+"
 )
+# The commonest case, a word in lower case, comes first.
 _PHRASE = (
-    rf"(?=[\p{{L}}\p{{M}}\p{{N}}])(?:{_NUMBER_PHRASE}|{_NAME_WORD}(?:[ -]{_NAME_WORD})*+"
-    rf"|{_LETTER}++|.)|[{_UNIT_SIGNS}]"
+    rf"(?! )(?:(?!{_NUMBER_WORD})[a-z]++{_LETTER}*+|{_NUMBER_PHRASE}"
+    rf"|{_NAME_WORD}(?:[ -]{_NAME_WORD})*+|{_LETTER}++|[\p{{L}}\p{{M}}{_UNIT_SIGNS}])"
 )
 # These apply in turn to phrases that each have a tab before and after them.
 _SLOTS = {
