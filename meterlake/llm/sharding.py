@@ -50,6 +50,14 @@ def _assign(groups: DataFrame, packing: Packing) -> DataFrame:
     )
 
 
+def _each_repeat(rows: DataFrame) -> DataFrame:
+    """A row for each ``repeat`` from 1 to ``repeats``. Many tasks share a row that has many."""
+    firsts = F.explode(F.sequence(F.lit(1), "repeats", F.lit(_REPEATS_PER_TASK)))
+    runs = rows.withColumn("first", firsts).repartition("row_key", "first")
+    last = F.least(F.col("first") + _REPEATS_PER_TASK - 1, "repeats")
+    return runs.withColumn("repeat", F.explode(F.sequence("first", last))).drop("first", "repeats")
+
+
 def plan_shards(
     docs: DataFrame,
     *,
@@ -81,11 +89,11 @@ def plan_shards(
         row_key().alias("row_key"),
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-        # Tells repeated rows apart, so that they can be spread. Storing it makes it stable.
-        F.monotonically_increasing_id().alias("serial"),
     )
-    rows = stored(sized, "sizes").withColumn("group", F.col("row_key.content"))
-    totals = _rounded_up(F.sum("size"), size_bits).alias("packed_size"), F.count("*").alias("rows")
+    distinct = sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats"))
+    rows = stored(distinct, "sizes").withColumn("group", F.col("row_key.content"))
+    packed_size = _rounded_up(F.sum(F.col("size") * F.col("repeats")), size_bits)
+    totals = packed_size.alias("packed_size"), F.count("*").alias("rows")
     groups = stored(rows.groupBy("group").agg(*totals), "groups")
 
     counts = dict(groups.groupBy("packed_size").count().collect())
@@ -93,8 +101,8 @@ def plan_shards(
 
     lookup = stored(_assign(groups, packing), "shards")
     placed = join_lookup(rows, lookup, ["group"], frequency="rows")
-    repeats = with_row_number(placed.drop("rows", "group"), "repeat", ["serial"], ["row_key"])
-    drawn = repeats.drop("serial").withColumn("draw", F.xxhash64(F.lit(seed), "row_key", "repeat"))
+    repeats = _each_repeat(placed.drop("rows", "group"))
+    drawn = repeats.withColumn("draw", F.xxhash64(F.lit(seed), "row_key", "repeat"))
     slot = (F.col("number") - 1).alias("slot")
     return with_row_number(drawn, "number", ["draw", "row_key", "repeat"], ["shard"]).select(
         "row_key.doc_id", "size", "text_crc32", "shard", slot, "row_key", "repeat"
