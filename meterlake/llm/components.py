@@ -4,16 +4,19 @@ The method is from Kiveris et al., "Connected Components in MapReduce and Beyond
 needs only every node's smallest neighbour, so no task ever gathers the neighbours of a hub.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import join_lookup
 from meterlake.runtime import checkpoint
 
+EDGES_PER_TASK = 2_000_000
+
 
-def _cut(frame: DataFrame) -> DataFrame:
-    """Checkpoint a step. Edges are so narrow that more than two tasks per core only add delay."""
-    return checkpoint(frame.coalesce(2 * frame.sparkSession.sparkContext.defaultParallelism))
+def _cut(frame: DataFrame, tasks: int) -> DataFrame:
+    return checkpoint(frame.coalesce(tasks))
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -36,22 +39,29 @@ def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     return tied.select(F.col("smallest").alias("low"), "high")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of those."""
     lookup = edges.groupBy("high").agg(F.min("low").alias("smallest"), F.count("*").alias("degree"))
-    tied = join_lookup(edges, _cut(lookup), ["high"], frequency="degree")
+    tied = join_lookup(edges, _cut(lookup, tasks), ["high"], frequency="degree")
     other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return tied.select(F.col("smallest").alias("low"), other.alias("high"))
 
 
-def connected_stars(edges: DataFrame) -> DataFrame:
+def connected_stars(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Turn edges with ``low < high`` into one star per component, around its smallest node.
 
     Every other node is the ``high`` of exactly one row, whose ``low`` names its component.
+
+    No step adds edges, so their first count sizes all steps: a task for every ``edges_per_task``,
+    at least two per core, and at most the session's shuffle partitions.
     """
+    edges = checkpoint(edges.select("low", "high").distinct())
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2 * cores, math.ceil(edges.coalesce(cores).count() / edges_per_task))
+    edges = edges.coalesce(tasks)
     while True:
-        edges = _cut(edges.select("low", "high").distinct())
-        neighbourhoods = _cut(_neighbourhoods(edges))
+        neighbourhoods = _cut(_neighbourhoods(edges), tasks)
         if neighbourhoods.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges
-        edges = _small_star(_cut(_large_star(edges, neighbourhoods)))
+        tied = _cut(_large_star(edges, neighbourhoods), tasks)
+        edges = _cut(_small_star(tied, tasks).distinct(), tasks)
