@@ -4,8 +4,9 @@ Where files store one column in types that no single type holds, its values are
 *siblings*, one per type: ``meter_ref``, ``meter_ref__as_double``, ``meter_ref__as_string``.
 Together they are the *family* ``meter_ref``, and a row has a value in at most one of them.
 
-Names that end in ``__lake`` are the library's own. A delivered column whose name would pass for one
-of those, for a sibling or for the lineage gets ``__data`` appended.
+A time that is stored in nanoseconds keeps its last three digits in ``<name>__nanos``. Names that
+end in ``__lake`` are the library's own. A delivered column whose name would pass for one of those,
+for a sibling or for the lineage gets ``__data`` appended.
 
 This module imports nothing from the library and travels with the tasks that use it.
 """
@@ -21,7 +22,8 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TYPE_SUFFIX = r"__as_[a-z0-9]+(?:_[a-z0-9]+)*"
-_RESERVED = rf"(?s)source_key|row_pos|.*(?:{_TYPE_SUFFIX}|__lake|__data)"
+_NANOS_SUFFIX = "__nanos"
+_RESERVED = rf"(?s)source_key|row_pos|.*(?:{_TYPE_SUFFIX}|{_NANOS_SUFFIX}|__lake|__data)"
 
 
 def internal(name: str) -> str:
@@ -34,6 +36,15 @@ def escaped(name: str) -> str:
     return f"{name}__data"
 
 
+def nanos_of(name: str) -> str:
+    """The name for what a time has beyond whole microseconds."""
+    return name + _NANOS_SUFFIX
+
+
+def is_nanos(name: str) -> bool:
+    return name.endswith(_NANOS_SUFFIX)
+
+
 def sibling(name: str, kind: T.DataType) -> str:
     """The name for a family's values of one type."""
     spelled = kind.simpleString()

@@ -5,14 +5,14 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.column_names import family
+from meterlake.functions.column_names import family, is_nanos
 from meterlake.functions.values import all_of, all_present, any_of, is_missing
 from meterlake.schemas import LINEAGE, REQUIRED_COLUMNS
 
 
 def data_columns(trips: DataFrame) -> list[str]:
-    """Every column but the lineage, whether or not a later job uses it."""
-    return [name for name in trips.columns if name not in LINEAGE]
+    """Every column that was delivered, whether or not a later job uses it."""
+    return [name for name in trips.columns if name not in LINEAGE and not is_nanos(name)]
 
 
 def is_complete(trips: DataFrame) -> Column:

@@ -14,13 +14,14 @@ import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type
 
 from meterlake.functions import column_names
+from meterlake.sources import stored_types
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
+Columns = dict[str, pa.Array]
 
 _READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -69,25 +70,6 @@ def _plain(kind: pa.DataType) -> pa.DataType:
     return pa.string() if kind in (pa.large_string(), pa.string_view()) else kind
 
 
-def spark_type(kind: pa.DataType) -> T.DataType | None:
-    """The Spark type that holds a stored column's values, or None if there is none.
-
-    Times are wall-clock times, and a duration is its number of units.
-    """
-    kind = _plain(kind)
-    if pa.types.is_timestamp(kind):
-        return T.TimestampNTZType()
-    if pa.types.is_unsigned_integer(kind) or pa.types.is_duration(kind):
-        return T.DecimalType(20) if kind == pa.uint64() else T.LongType()
-    if pa.types.is_time(kind) or (pa.types.is_decimal(kind) and kind.precision > 38):
-        return None
-    try:
-        known = from_arrow_type(kind, prefer_timestamp_ntz=True)
-    except TypeError:
-        return None
-    return T.ArrayType(known).toNullable().elementType
-
-
 def _footer(source: pa.NativeFile) -> dict[str, object]:
     try:
         file = _open(source)
@@ -155,19 +137,26 @@ def _stored_type(kind: pa.DataType) -> str:
     return str(kind) if kind in (pa.int32(), pa.int64(), pa.float64(), pa.string()) else "other"
 
 
-def _siblings(schema: pa.Schema) -> list[tuple[str, T.DataType]]:
-    """For each column the typed name and the type that keep its values; text if no type does."""
-    kinds = [T.StringType() if kind is None else kind for kind in map(spark_type, schema.types)]
-    names = column_names.admitted([name.lower() for name in schema.names])
-    return [(column_names.sibling(name, kind), kind) for name, kind in zip(names, kinds)]
+def _siblings(table: pa.Table) -> Iterator[tuple[str, T.DataType, pa.Array]]:
+    """The typed name, type and values of each column that the lake keeps of a file."""
+    names = column_names.admitted([name.lower() for name in table.column_names])
+    for name, chunks in zip(names, table.columns):
+        stored = chunks.combine_chunks()
+        kept = {name: stored_types.kept_values(stored)}
+        if stored_types.has_nanos(stored.type):
+            kept[column_names.nanos_of(name)] = stored_types.nanos(stored)
+        for family, values in kept.items():
+            kind = stored_types.kept_type(values.type)
+            yield column_names.sibling(family, kind), kind, values
 
 
-def sibling_names(schema: pa.Schema) -> list[str]:
-    return [name for name, _ in _siblings(schema)]
+def by_sibling_name(table: pa.Table) -> Columns:
+    return {name: values for name, _, values in _siblings(table)}
 
 
-def lower_case_names(schema: pa.Schema) -> list[str]:
-    return [name.lower() for name in schema.names]
+def by_lower_case_name(table: pa.Table) -> Columns:
+    named = zip(table.column_names, table.columns)
+    return {name.lower(): chunks.combine_chunks() for name, chunks in named}
 
 
 def describe_contents(batches: Batches) -> Batches:
@@ -180,7 +169,7 @@ def describe_contents(batches: Batches) -> Batches:
                 row["row_count"] = table.num_rows
                 row["complete_rows"] = _complete_rows(table).true_count
                 row["columns"] = [(field.name, _stored_type(field.type)) for field in table.schema]
-                row["siblings"] = [(name, kind.json()) for name, kind in _siblings(table.schema)]
+                row["siblings"] = [(name, kind.json()) for name, kind, _ in _siblings(table)]
             described.append(row)
         yield pa.RecordBatch.from_pylist(described, CONTENTS)
 
@@ -225,23 +214,24 @@ def _complete_rows(table: pa.Table) -> pa.Array:
     return pc.invert(missing)
 
 
-def _bound_rows(key: str, table: pa.Table, columns: dict[str, pa.DataType]) -> pa.RecordBatch:
-    count, stored = table.num_rows, dict(zip(table.column_names, table.columns))
+def _bound_rows(
+    key: str, table: pa.Table, stored: Columns, columns: dict[str, pa.DataType]
+) -> pa.RecordBatch:
+    count = table.num_rows
     rows = {"source_key": pa.repeat(key, count), "row_pos": pa.array(range(count), pa.int64())}
     for name, kind in columns.items():
-        values = stored[name].combine_chunks() if name in stored else pa.nulls(count, kind)
-        rows[name] = _converted(values, kind)
+        rows[name] = _converted(stored[name], kind) if name in stored else pa.nulls(count, kind)
     return pa.record_batch(rows | {IS_COMPLETE: _complete_rows(table)})
 
 
 def unpack_rows(
     columns: dict[str, pa.DataType],
-    names_of: Callable[[pa.Schema], list[str]],
+    columns_of: Callable[[pa.Table], Columns],
     having: set[str],
     lacking: set[str],
     batches: Batches,
 ) -> Batches:
-    """The rows of each readable file, with ``columns`` bound to the ``names_of`` its schema.
+    """The rows of each readable file, with ``columns`` bound by name to the ``columns_of`` it.
 
     Only files that have all columns of ``having`` and, if any is given, not all of ``lacking`` are
     read. Every row is followed by ``IS_COMPLETE``.
@@ -253,4 +243,4 @@ def unpack_rows(
     for batch in batches:
         for key, table, _ in _decoded(batch, wanted):
             if table is not None and table.num_rows:
-                yield _bound_rows(key, table.rename_columns(names_of(table.schema)), columns)
+                yield _bound_rows(key, table, columns_of(table), columns)

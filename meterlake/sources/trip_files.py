@@ -8,6 +8,7 @@ footers are checked first, in parallel, and the sound files are scanned in group
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -22,53 +23,59 @@ from meterlake.functions.values import column, constant
 from meterlake.operators import conforming
 from meterlake.operators.cleansing import complete_trips
 from meterlake.runtime import checkpoint
-from meterlake.schemas import BIGINT, CORE_COLUMNS, LINEAGE, TIMESTAMP, TRIP_COLUMNS
-from meterlake.sources import layers, parquet_tasks, probing
+from meterlake.schemas import CORE_COLUMNS, LINEAGE, TRIP_COLUMNS
+from meterlake.sources import layers, probing, stored_types
 from meterlake.sources.files import Folder
 from meterlake.sources.listing import FileSet, file_sets, named_files, year_listing
 
-_NANOSECONDS = {"unit": "nanoseconds"}
 
+def _scanned_field(field: pa.Field) -> T.StructField:
+    try:
+        return T.StructField(field.name, stored_types.scanned_type(field.type))
+    except TypeError as error:
+        message = f"The column {field.name} has the unsupported type {field.type}."
+        raise ValueError(message) from error
 
-def _stored_field(field: pa.Field) -> T.StructField:
-    """How to read a stored column. Times stay unshifted, whether or not they name a zone."""
-    if pa.types.is_timestamp(field.type) and field.type.unit == "ns":
-        return T.StructField(field.name, BIGINT, metadata=_NANOSECONDS)
-    if (kind := parquet_tasks.spark_type(field.type)) is None:
-        raise ValueError(f"The column {field.name} has the unsupported type {field.type}.")
-    return T.StructField(field.name, kind)
 
-
-def _stored_schema(layout: bytes, required: Iterable[str] | None) -> T.StructType:
+def _scanned_schema(stored: pa.Schema, required: Iterable[str] | None) -> T.StructType:
     """The schema to read a layout with. A ``ValueError`` tells why it cannot be read as trips."""
-    stored = pa.ipc.read_schema(pa.py_buffer(layout))
-    fields = {field.name.lower(): _stored_field(field) for field in stored}
-    if len(fields) < len(stored.names):
+    schema = T.StructType(list(map(_scanned_field, stored)))
+    kinds = {field.name.lower(): stored_types.kept_type(field.type) for field in stored}
+    if len(kinds) < len(stored.names):
         raise ValueError("Some column names differ only in letter case.")
 
     def is_unfit(name: str) -> bool:
-        kind = TIMESTAMP if fields[name].metadata == _NANOSECONDS else fields[name].dataType
-        return not conforming.can_convert(kind, TRIP_COLUMNS[name])
+        return not conforming.can_convert(kinds[name], TRIP_COLUMNS[name])
 
     if required is not None:
-        if absent := [name for name in required if name not in fields]:
+        if absent := [name for name in required if name not in kinds]:
             raise ValueError(f"Missing columns: {', '.join(absent)}")
-        if unfit := [name for name in TRIP_COLUMNS if name in fields and is_unfit(name)]:
+        if unfit := [name for name in TRIP_COLUMNS if name in kinds and is_unfit(name)]:
             raise ValueError(f"Columns of the wrong type: {', '.join(unfit)}")
-    return T.StructType(list(fields.values()))
+    return schema
+
+
+def _kept_columns(field: pa.Field, name: str) -> list[Column]:
+    """A scanned column as the lake keeps it. Only types that Spark lacks pass through Python."""
+    kind, value = field.type, column(field.name)
+    if stored_types.has_nanos(kind):
+        rest = F.pmod(value, 1000)
+        time = timestamp_from_micros(F.call_function("div", value - rest, F.lit(1000)))
+        return [time.alias(name), F.nullifzero(rest).alias(column_names.nanos_of(name))]
 
+    def interpreted(scanned: pa.Array) -> pa.Array:
+        return stored_types.interpreted(kind, scanned)
 
-def _stored_value(field: T.StructField) -> Column:
-    value = column(field.name)
-    if field.metadata != _NANOSECONDS:
-        return value
-    return timestamp_from_micros(F.call_function("div", value - F.pmod(value, 1000), F.lit(1000)))
+    if (kept := stored_types.kept_type(kind)) != stored_types.scanned_type(kind):
+        value = F.arrow_udf(interpreted, kept)(value)
+    return [value.alias(name)]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files that store the same columns."""
+    """Files with the same ``stored`` columns, and the ``schema`` that Spark scans them with."""
 
+    stored: pa.Schema
     schema: T.StructType
     files: FileSet
 
@@ -136,7 +143,7 @@ class TripFiles:
         """
         frames, key = [], self.folder.scanned_key()
         for layout in self.layouts:
-            rows, fields = layout.rows, list(layout.schema)
+            rows, fields = layout.rows, list(layout.stored)
             if LINEAGE.keys() <= set(layout.schema.names):
                 fields = [field for field in fields if field.name not in LINEAGE]
                 leading, names = list(map(F.col, LINEAGE)), [field.name for field in fields]
@@ -149,7 +156,7 @@ class TripFiles:
                 in_folders = layout.files.keys[0].startswith("year=")
                 period = layers.period_of(key if in_folders else leading[0])
                 leading.append(period.alias(layers.PERIOD))
-            values = (_stored_value(field).alias(name) for field, name in zip(fields, names))
+            values = chain.from_iterable(map(_kept_columns, fields, names))
             frames.append(rows.select(*leading, *values))
         return frames
 
@@ -199,7 +206,8 @@ def _judged(
         error = F.concat(F.lit("Not a readable Parquet file: "), "error")
         if stored is not None:
             try:
-                layouts.append(Layout(_stored_schema(stored, required), files))
+                columns = pa.ipc.read_schema(pa.py_buffer(stored))
+                layouts.append(Layout(columns, _scanned_schema(columns, required), files))
                 continue
             except ValueError as fault:
                 error = F.lit(str(fault))
