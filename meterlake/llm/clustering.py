@@ -8,7 +8,7 @@ Embeddings are rows with a ``vec_id`` and an ``embedding``.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.values import constant
@@ -60,6 +60,14 @@ class Centroids:
     grid: Grid
     points: np.ndarray
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Centroids":
+        return cls(*vector_grid.read_model(spark, path, axes=2))
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the centroids at a new path, so that later vectors can join the same clusters."""
+        vector_grid.write_model(spark, path, self.grid, self.points)
+
     def assign(self, embeddings: DataFrame) -> DataFrame:
         """The ``vec_id``, ``cluster`` and squared ``distance`` of further vectors."""
         return _assigned(self.grid.place(embeddings), self.points)

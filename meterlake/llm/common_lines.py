@@ -34,7 +34,7 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def line_occurrences(docs: DataFrame, min_chars: int = 1) -> DataFrame:
-    """The ``row_key``, ``position`` and ``line_hash`` of every line whose key is long enough.
+    """The ``row_key``, ``position``, ``key`` and ``line_hash`` of the lines with long enough keys.
 
     A line's key is the line without ASCII white space at its ends, and with A to Z in lower case.
     Its hash has 128 bits, since among a trillion lines 64 would confuse some.
@@ -45,7 +45,7 @@ def line_occurrences(docs: DataFrame, min_chars: int = 1) -> DataFrame:
     stripped = F.btrim("line", F.lit(string.whitespace))
     keys = lines.where(F.length(stripped) >= min_chars).withColumn("key", _lower_ascii(stripped))
     halves = (F.xxhash64(F.lit(half), "key").alias(half) for half in ("high", "low"))
-    return keys.select("row_key", "position", F.struct(*halves).alias("line_hash"))
+    return keys.select("row_key", "position", "key", F.struct(*halves).alias("line_hash"))
 
 
 def common_hashes(occurrences: DataFrame, min_documents: int) -> DataFrame:
@@ -60,10 +60,26 @@ def common_hashes(occurrences: DataFrame, min_documents: int) -> DataFrame:
     return common.select(F.struct("high", "low").alias("line_hash"), "documents")
 
 
-def _reassembled(docs: DataFrame, commonness: Commonness) -> DataFrame:
+def list_common_lines(docs: DataFrame, commonness: Commonness = Commonness()) -> DataFrame:
+    """What :func:`dedup_lines` removes: ``line_hash``, ``key``, ``documents`` and ``occurrences``.
+
+    Look through it before settling on a threshold, or store it to strip later documents by. Only
+    the keys of common lines are shuffled, each once per task. Odd rows count as they do there.
+    """
+    lines = line_occurrences(docs.select("doc_id", "text"), commonness.min_chars)
+    common = stored(common_hashes(lines, commonness.min_documents), "common-lines")
+    hits = join_lookup(lines, common, ["line_hash"], frequency="documents")
+    return hits.groupBy("line_hash", "key", "documents").agg(F.count("*").alias("occurrences"))
+
+
+def _reassembled(docs: DataFrame, commonness: Commonness, known: DataFrame | None) -> DataFrame:
     """Each row as ``document``, with its ``n_lines``, ``n_dropped`` and remaining ``text``."""
-    occurrences = stored(line_occurrences(docs, commonness.min_chars), "lines")
-    common = stored(common_hashes(occurrences, commonness.min_documents), "common-lines")
+    occurrences = stored(line_occurrences(docs, commonness.min_chars).drop("key"), "lines")
+    common = common_hashes(occurrences, commonness.min_documents)
+    if known is not None:
+        both = common.union(known.select(*common.columns))
+        common = both.groupBy("line_hash").agg(F.max("documents").alias("documents"))
+    common = stored(common, "common-lines")
     hits = join_lookup(occurrences, common, ["line_hash"], "left_semi", frequency="documents")
     # A group has at most one position for each line of one document.
     losses = stored(hits.groupBy("row_key").agg(F.collect_set("position").alias("lost")), "losses")
@@ -94,12 +110,18 @@ def dedup_lines(docs: DataFrame, commonness: Commonness = Commonness()) -> DataF
     null id is an id like any other. A line found in exactly ``min_documents`` goes. No documents
     give no rows. Other columns are not read, whatever their names.
     """
-    reassembled = _reassembled(docs.select("doc_id", "text"), commonness)
+    reassembled = _reassembled(docs.select("doc_id", "text"), commonness, None)
     return reassembled.select("document.doc_id", "n_lines", "n_dropped", "text")
 
 
-def strip_common_lines(docs: DataFrame, commonness: Commonness = Commonness()) -> DataFrame:
-    """The rows with all their columns and the texts of :func:`dedup_lines`; null stays null."""
+def strip_common_lines(
+    docs: DataFrame, commonness: Commonness = Commonness(), known: DataFrame | None = None
+) -> DataFrame:
+    """The rows with all their columns and the texts of :func:`dedup_lines`; null stays null.
+
+    The lines ``known`` from :func:`list_common_lines` of an earlier corpus go as well, so that a
+    small delivery loses the boilerplate that it is too small to show by itself.
+    """
     text = F.when(F.col("document.text").isNotNull(), F.col("text"))
     stripped = F.col("document").withField("text", text).alias("document")
-    return _reassembled(docs, commonness).select(stripped).select("document.*")
+    return _reassembled(docs, commonness, known).select(stripped).select("document.*")

@@ -8,7 +8,7 @@ that part's codebook. The codebooks are fitted on all vectors by k-means, and se
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.values import constant
@@ -47,6 +47,14 @@ class Codebooks:
     grid: Grid
     entries: np.ndarray
 
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Codebooks":
+        return cls(*vector_grid.read_model(spark, path, axes=3))
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks at a new path, so that a later job can decode or add codes."""
+        vector_grid.write_model(spark, path, self.grid, self.entries)
+
     @property
     def sha256(self) -> str:
         """A digest to store beside the codes, which mean nothing under other codebooks."""

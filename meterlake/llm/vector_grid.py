@@ -12,17 +12,23 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.llm.corpus import stored
+from meterlake.runtime import small_frame
+from meterlake.schemas import BIGINT, schema_of
+from meterlake.sources.files import literal_path
 
 Batches = Iterator[pa.RecordBatch]
 
 # Built from centres, a search gives each point's nearest centre and its squared distance to it.
 Search = Callable[[np.ndarray], Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]
 
+_INTEGERS = T.ArrayType(BIGINT)
+_MODEL = schema_of({"dimensions": BIGINT, "scale": BIGINT, "shape": _INTEGERS, "cells": _INTEGERS})
+
 
 def is_sound(vector: Column) -> Column:
     """Whether there is a vector and all its components are finite numbers."""
@@ -69,6 +75,20 @@ class Grid:
         return matrix.reshape(len(firsts), self.dimensions)
 
 
+def write_model(spark: SparkSession, path: str, grid: Grid, centres: np.ndarray) -> None:
+    """Store centres and their grid. The path must be new, since results rely on what is there."""
+    row = (grid.dimensions, grid.scale, centres.shape, centres.ravel())
+    small_frame(spark, [row], _MODEL).write.parquet(path)
+
+
+def read_model(spark: SparkSession, path: str, axes: int) -> tuple[Grid, np.ndarray]:
+    """What :func:`write_model` stored, provided that its centres have so many ``axes``."""
+    (model,) = spark.read.schema(_MODEL).parquet(literal_path(path)).take(2)
+    if len(model.shape or ()) != axes:
+        raise ValueError(f"{path} holds another kind of model.")
+    return Grid(model.dimensions, model.scale), np.array(model.cells, np.int64).reshape(model.shape)
+
+
 def cut(points: np.ndarray, parts: int) -> np.ndarray:
     """Points as equal consecutive parts, indexed by part, point and position in the part."""
     count, dimensions = points.shape
