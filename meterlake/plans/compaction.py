@@ -18,6 +18,7 @@ from meterlake.sources.files import Folder, literal_path, overwrite_partitions
 from meterlake.sources.layers import PERIOD, Period
 from meterlake.sources.listing import list_files
 from meterlake.sources.trip_files import TripFiles
+from meterlake.sources.turns import Turn
 
 MAX_FILE_ROWS = 1_000_000
 
@@ -85,20 +86,27 @@ def compact_silver(spark: SparkSession, silver_root: str, max_rows: int = MAX_FI
 
     Rows keep their folder, lineage and values; a column that files store in conflicting types is
     spread over typed siblings. Months that are compact already stay untouched. After a stop, run it
-    again. No other job may write to silver meanwhile.
+    again. No other job may write to silver meanwhile; if one cleanses monthly files all the same,
+    ``turns.Overtaken`` is raised.
     """
     layer, stopped = Folder(spark, silver_root), defaultdict(list)
+    turn = Turn(layer)
+
+    def write_back(origin: str, months: list[Period]) -> None:
+        with turn.writing(months if origin == layers.MONTHLY else ()):
+            _write_back(layer, origin, months, max_rows)
+
     for key in layers.open_markers(layer):
         if layer.read_mark(key) == _NOTE:
             origin, year, month = key.partition("/")[2].split(".")
             stopped[origin].append(Period(year, month))
     for origin, months in stopped.items():
-        _write_back(layer, origin, months, max_rows)
+        write_back(origin, months)
 
     crowded = _crowded_folders(layer, max_rows)
     for origin, months in crowded.items():
         _copy_aside(layer, origin, months)
-        _write_back(layer, origin, months, max_rows)
+        write_back(origin, months)
     return sum(map(len, [*stopped.values(), *crowded.values()]))
 
 

@@ -22,6 +22,7 @@ from meterlake.sources.files import Folder, literal_path, write_table
 from meterlake.sources.layers import MONTHLY, PERIOD, Period
 from meterlake.sources.listing import year_listing
 from meterlake.sources.trip_files import TripFiles
+from meterlake.sources.turns import Turn
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,7 @@ class _Cleansing:
     def __init__(self, bronze: Folder, silver: Folder, year: int | None, letters: DeadLetterTable):
         self._bronze, self._silver, self._year, self._letters = bronze, silver, year, letters
         self._scope, self._record = Period.of_year(year), CleansedFiles(silver)
+        self._turn = Turn(silver)
         self._listing = checkpoint(year_listing(bronze, year))
         self._known = self._record.periods(self._scope)
         self._differences = self._record.compare(self._listing, self._known)
@@ -60,19 +62,20 @@ class _Cleansing:
         self._held = set(map(Period.of_folder, self._scope.folders(silver, MONTHLY)))
         self._last_files: list[tuple[Period, str]] = []
 
-    def plan(self, arrivals: Collection[Period] | None) -> SilverUpdate:
+    def plan(self, arrivals: Collection[Period] | None, follow_changes: bool) -> SilverUpdate:
         """Adding files is enough only where the record vouches for all that silver holds."""
         found = self._differences
         stopped = layers.open_markers(self._silver, MONTHLY, self._year or "*")
-        stale = {
+        outdated = {
             *map(Period.parse, stopped),
-            *(self._listed - self._known.keys()),
             *(period for period in self._held if not period.overlaps(*self._known)),
             *(period for period in found if found[period].changed_or_gone),
         }
+        stale = outdated | (self._listed - self._known.keys())
         grown = {period for period in found if found[period].added}
         if arrivals is not None:
             due = [*arrivals, *(period for period in found if found[period].unannounced)]
+            due += outdated if follow_changes else ()
             stale, grown = ({p for p in some if p.overlaps(*due)} for some in (stale, grown))
         elif not self._known:
             stale = {self._scope}
@@ -83,9 +86,19 @@ class _Cleansing:
 
     def apply(self, update: SilverUpdate, repeat_letters: bool) -> None:
         """Carry the update out, and fill in its failures."""
-        root, periods = self._silver.path, update.replaced | update.extended
+        periods = update.replaced | update.extended
         touched = {period for period in self._listed if period.overlaps(*periods)}
-        self._record.forget(periods)
+        emptied = {p for p in self._held if p.overlaps(*periods) and not p.overlaps(*touched)}
+        with self._turn.writing(touched | emptied):
+            self._record.forget(periods)
+            self._write(update, touched)
+            self._send_letters(update.failures, repeat_letters)
+            self._record.store_files(self._listing.where(layers.in_periods(touched)))
+            done = {p: Cleansed(self._differences[p].files, self._last_file(p)) for p in touched}
+            self._record.vouch(dict.fromkeys(emptied, Cleansed()) | done)
+
+    def _write(self, update: SilverUpdate, touched: set[Period]) -> None:
+        root = self._silver.path
         if update.extended:
             batch = uuid.uuid4().hex[:12]
             self._last_files += [(p, self._known[p].last_file) for p in update.extended]
@@ -100,12 +113,6 @@ class _Cleansing:
                 lambda trips: layers.replace_periods(trips, root, update.replaced),
                 update,
             )
-        self._send_letters(update.failures, repeat_letters)
-        self._record.store_files(self._listing.where(layers.in_periods(touched)))
-
-        emptied = (p for p in self._held if p.overlaps(*periods) and not p.overlaps(*touched))
-        done = {p: Cleansed(self._differences[p].files, self._last_file(p)) for p in touched}
-        self._record.vouch(dict.fromkeys(emptied, Cleansed()) | done)
 
     def _added_files(self, periods: Collection[Period]) -> DataFrame:
         recorded = self._record.files({period: self._known[period] for period in periods})
@@ -179,6 +186,7 @@ def update_silver(
     year: int | None,
     dead_letters: DeadLetterTable,
     arrivals: Collection[Period] | None = None,
+    follow_changes: bool = False,
 ) -> SilverUpdate:
     """Bring a year of silver, or all years, to what :func:`cleanse_year` would leave.
 
@@ -188,10 +196,13 @@ def update_silver(
     for each version of it.
 
     ``arrivals`` are the periods in which a stream has seen files. Others are then left as they are,
-    unless they have a new file that no stream would report.
+    unless they have a new file that no stream would report or, with ``follow_changes``, what silver
+    holds of them is out of date.
+
+    A run that overlaps with another on the same year raises ``turns.Overtaken``.
     """
     job = _Cleansing(Folder(spark, bronze_root), Folder(spark, silver_root), year, dead_letters)
-    update = job.plan(arrivals)
+    update = job.plan(arrivals, follow_changes)
     if update.replaced or update.extended:
         job.apply(update, repeat_letters=False)
     return update
@@ -226,8 +237,10 @@ def replace_silver_months(corrected: DataFrame, silver_root: str) -> None:
     folders = files.select(lake_keys.month_folder("source_key")).dropna().distinct()
     months = [Period.of_folder(folder) for (folder,) in folders.collect()]
     in_month = corrected.where(lake_keys.has_month_folder("source_key"))
-    CleansedFiles(Folder(corrected.sparkSession, silver_root)).forget(months)
-    layers.replace_periods(complete_trips(in_month), silver_root, months)
+    silver = Folder(corrected.sparkSession, silver_root)
+    with Turn(silver).writing(months):
+        CleansedFiles(silver).forget(months)
+        layers.replace_periods(complete_trips(in_month), silver_root, months)
 
 
 def month_editions(trips: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ class Difference:
 
 
 class CleansedFiles:
-    """One job at a time may write to a year."""
+    """One job at a time may write to a year, which ``turns.Turn`` watches over."""
 
     def __init__(self, silver: Folder):
         self._silver = silver

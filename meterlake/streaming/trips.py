@@ -44,17 +44,19 @@ def cleanse_arrivals(
     checkpoint_path: str,
     dead_letters: DeadLetterTable,
     interval: str | None = None,
+    follow_changes: bool = False,
 ) -> StreamingQuery:
     """Add the complete rows of a year's new bronze files to silver, each exactly once.
 
     The stream carries only the files' names. Each batch of them has its months brought up to date
     by ``plans.silver.update_silver``, from the record of cleansed files that the batch job keeps
     too. A file that silver already holds is skipped, and one that has changed since replaces its
-    rows. So the stream, batch runs and compactions may take turns in any order, though not overlap,
-    and neither a replayed batch nor a lost checkpoint doubles a row.
+    rows. So the stream, batch runs and compactions may take turns in any order, and neither a
+    replayed batch nor a lost checkpoint doubles a row. An overlap raises ``turns.Overtaken``.
 
     A file that is overwritten or withdrawn after the stream has seen it is noticed with the next
-    arrival in its month, or by the next batch run.
+    arrival in its month, or by the next batch run. With ``follow_changes``, every trigger looks for
+    such files, even if nothing has arrived. That setting needs a checkpoint of its own.
     """
     bronze, key = Folder(spark, bronze_root), F.col("key")
     in_folders = key.startswith("year=")
@@ -63,7 +65,7 @@ def cleanse_arrivals(
     def cleanse(arrived: DataFrame, _batch_id: int) -> None:
         wanted = arrived.where(lake_keys.in_scope(year, "key") | ~in_folders)
         months = [Period.parse(name) for (name,) in wanted.select(period).distinct().collect()]
-        update_silver(spark, bronze_root, silver_root, year, dead_letters, months)
+        update_silver(spark, bronze_root, silver_root, year, dead_letters, months, follow_changes)
 
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES).options(
         recursiveFileLookup=True,
@@ -72,6 +74,10 @@ def cleanse_arrivals(
         maxFileAge=FOREVER,
     )
     names = reader.load(literal_path(bronze.path)).select(bronze.scanned_key().alias("key"))
+    if follow_changes:
+        # Spark skips a trigger without input, so each one gets a row that names no file.
+        pulse = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        names = names.union(pulse.select(F.lit(None).cast("string")))
     return base.start(spark, names.writeStream.foreachBatch(cleanse), checkpoint_path, interval)
 
 

@@ -1,10 +1,11 @@
 """Keeping silver and gold current, in batch and as a stream, while bronze files come and go."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from meterlake.plans import gold
+from meterlake.plans import compaction, gold
 from meterlake.plans.compaction import compact_silver
 from meterlake.plans.refresh import refresh_changes
 from meterlake.plans.silver import cleanse_year, replace_silver_months, update_silver
@@ -15,6 +16,7 @@ from meterlake.sources.files import Folder
 from meterlake.sources.gold_exports import read_export
 from meterlake.sources.layers import Period
 from meterlake.sources.stored_tables import StoredTables
+from meterlake.sources.turns import Overtaken, Turn
 from meterlake.streaming.trips import cleanse_arrivals
 from tests import awkward_tables
 from tests.support import (
@@ -56,10 +58,10 @@ class Bronze:
         lake = self.lake
         return job(lake.spark, lake.bronze, lake.silver, 2024, lake.dead_letters)
 
-    def stream(self, progress="progress"):
+    def stream(self, progress="progress", **options):
         lake = self.lake
         places = (lake.bronze, lake.silver, 2024, f"{lake.root}/{progress}", lake.dead_letters)
-        cleanse_arrivals(lake.spark, *places).awaitTermination()
+        cleanse_arrivals(lake.spark, *places, **options).awaitTermination()
 
     def refresh(self):
         lake = self.lake
@@ -126,6 +128,68 @@ def test_the_stream_survives_a_compaction_and_a_batch_run(spark, lake, bronze):
     bronze.assert_mirrored()
 
 
+def test_a_following_stream_sees_changes_without_any_arrival(lake, bronze):
+    unchanged, _, withdrawn = (bronze.put(month, "a", [1, 2]) for month in (JAN, FEB, MAR))
+    bronze.stream(follow_changes=True)
+    bronze.put(FEB, "a", [3])
+    bronze.withdraw(withdrawn)
+    with unreadable(Path(lake.bronze, unchanged)):
+        bronze.stream(follow_changes=True)
+    bronze.assert_mirrored()
+
+    before = snapshot(lake.silver)
+    bronze.stream(follow_changes=True)
+    assert snapshot(lake.silver) == before
+
+
+def interrupt(monkeypatch, owner, name, other_job):
+    """Have another job run just before the next call of the function."""
+    real = getattr(owner, name)
+
+    def delayed(*arguments):
+        monkeypatch.setattr(owner, name, real)
+        other_job()
+        return real(*arguments)
+
+    monkeypatch.setattr(owner, name, delayed)
+
+
+def test_overlapping_runs_never_show_a_file_twice(spark, lake, bronze, monkeypatch):
+    bronze.put(JAN, "a", [1])
+    bronze.put(FEB, "a", [3])
+    bronze.batch()
+    bronze.put(JAN, "b", [2])
+    interrupt(monkeypatch, layers, "replace_batch", bronze.batch)
+    with pytest.raises(Overtaken):
+        bronze.batch()
+    with pytest.raises(RuntimeError, match="didn't finish"):
+        layers.read_silver(spark, lake.silver)
+    assert bronze.batch().replaced == {JAN}
+    bronze.assert_mirrored()
+
+
+def test_compaction_does_not_write_an_old_copy_over_new_rows(spark, lake, monkeypatch):
+    for n in range(3):
+        layers.replace_batch(frame(spark, [trip(row_pos=n)]), lake.silver, layers.MONTHLY, str(n))
+    corrected = frame(spark, [trip(row_pos=n, pulocationid=7) for n in range(3)])
+    correct = partial(replace_silver_months, corrected, lake.silver)
+    interrupt(monkeypatch, compaction, "_require_whole_copy", correct)
+    with pytest.raises(Overtaken):
+        compact_silver(spark, lake.silver)
+    assert values(layers.read_silver(spark, lake.silver), "pulocationid") == [7] * 3
+
+
+def test_only_jobs_on_the_same_year_overtake_each_other(spark, lake):
+    silver = Folder(spark, lake.silver)
+    with Turn(silver).writing([JAN]):
+        planned_meanwhile = Turn(silver)
+        with Turn(silver).writing([Period("2023", "01")]):
+            pass
+    with pytest.raises(Overtaken), planned_meanwhile.writing([FEB]):
+        pytest.fail("The plan is out of date.")
+    assert not layers.open_markers(silver)
+
+
 def test_rows_that_were_written_but_not_recorded_are_not_doubled(spark, lake, bronze):
     for name in "ab":
         bronze.put(JAN, name, [1, 2])
