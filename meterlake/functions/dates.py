@@ -68,6 +68,12 @@ def timestamp_from_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, timestamp_literal(dt.datetime(1970, 1, 1)))
 
 
+def nanos_in_text(moment: Column) -> Column:
+    """The seventh to ninth decimals of a written time, which a cast drops; null if all are zero."""
+    digits = F.regexp_extract(moment, r"\.[0-9]{6}([0-9]{1,3})", 1)
+    return F.nullifzero(F.rpad(digits, 3, "0").cast("long"))
+
+
 @dataclass(frozen=True)
 class Span:
     """A range of calendar days that includes both ends."""

@@ -93,6 +93,8 @@ def exact_cast(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Convert to the target type; a value that the type cannot hold exactly becomes null."""
     if source == target:
         return value
+    if isinstance(source, T.StringType) and isinstance(target, T.IntegralType):
+        value = F.regexp_replace(value, r"(?<=[0-9])\.0*\s*\z", "")
     converted = value.try_cast(target)
     if not isinstance(source, T.NumericType) or not isinstance(target, T.NumericType):
         return converted

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.functions.column_names import family, sibling
+from meterlake.functions.column_names import family, nanos_of, sibling
+from meterlake.functions.dates import nanos_in_text
 from meterlake.functions.values import any_of, column, exact_cast, is_floating, nan_to_null
 from meterlake.runtime import small_frame
 from meterlake.schemas import (
@@ -97,6 +98,8 @@ def _conformed(frame: DataFrame, homes: Homes) -> DataFrame:
         wanted, nothing = TRIP_COLUMNS[name], F.lit(None)
         exact = exact_cast(value, stored, wanted) if can_convert(stored, wanted) else nothing
         feeds[name].append(exact)
+        if (stored, wanted) == (STRING, TIMESTAMP):
+            feeds[nanos_of(name)].append(F.when(exact.isNotNull(), nanos_in_text(value)))
         if not _always_converts(stored, wanted):
             wide = common_type(stored, stored)
             present = nan_to_null(value.cast(wide)) if wide == DOUBLE else value.cast(wide)

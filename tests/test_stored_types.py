@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from meterlake.operators import conforming
 from meterlake.plans.compaction import compact_silver
 from meterlake.plans.fleet import triage_files
 from meterlake.plans.silver import cleanse_year
@@ -100,6 +101,38 @@ def test_a_type_that_cannot_be_scanned_is_named_as_the_files_fault(spark, lake):
     assert "ledger has the unsupported type" in failures[JANUARY]
 
 
+def test_text_keeps_its_nanoseconds_and_whole_numbers_may_have_decimals(spark):
+    times = [f"{EIGHT}.0000007", f"{EIGHT}.000000000", "n/a.1234567"]
+    counts = ["2.0", "2.5", "1.0.0"]
+    table = with_column(with_column(THREE, PICKUP, times), "passenger_count", counts)
+    trips = conforming.unite(spark, [spark.createDataFrame(table)])
+    columns = ("passenger_count", "passenger_count__as_string", PICKUP, f"{PICKUP}__nanos")
+    assert set(rows(trips, *columns)) == {
+        (2, None, EIGHT, 700),
+        (None, "2.5", EIGHT, None),
+        (None, "1.0.0", None, None),
+    }
+
+
+@pytest.mark.parametrize(
+    "kind, items",
+    [
+        (pa.list_(pa.int16(), 2), [[1, 2], None]),
+        (pa.dictionary(pa.int8(), pa.string()), ["a", None, "a"]),
+        (pa.list_(pa.dictionary(pa.int32(), pa.string())), [["a"], None]),
+        (pa.struct([pa.field("a", pa.large_string(), nullable=False)]), [{"a": "x"}]),
+        (pa.string_view(), ["a", None]),
+        (pa.large_binary(), [b"\xff", None]),
+        (pa.binary(2), [b"ab", None]),
+        (pa.null(), [None]),
+    ],
+    ids=str,
+)
+def test_arrows_choice_of_encoding_changes_no_value(kind, items):
+    assert stored_types.kept_values(pa.array(items, kind)).to_pylist() == items
+    assert stored_types.scanned_type(kind) == stored_types.kept_type(kind)
+
+
 @given(st.lists(st.integers(-(2**63) + 1000, 2**63 - 1)))
 def test_microseconds_and_their_rest_add_up_to_the_stored_time(ticks):
     times = pa.array(ticks, pa.timestamp("ns"))
