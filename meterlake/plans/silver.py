@@ -146,12 +146,20 @@ class _Cleansing:
         self._letters.record_all(BRONZE, failed.join(versions, "source_key"), sending=version)
 
 
+def _distinct_keys(keys: DataFrame) -> DataFrame:
+    """Each file's key once, computed before the least or greatest of them is looked for.
+
+    Spark would drop a plain ``distinct`` there as needless, and then sort a row for every trip.
+    """
+    return checkpoint(keys.distinct())
+
+
 def _last_files(files: TripFiles) -> list[tuple[Period, str]]:
     """Each period's greatest ``source_key`` before cleansing."""
     keys = [rows.select(PERIOD, "source_key") for rows in files.as_stored(with_period=True)]
     if not keys:
         return []
-    distinct = reduce(lambda some, more: some.union(more), keys).distinct()
+    distinct = _distinct_keys(reduce(lambda some, more: some.union(more), keys))
     greatest = distinct.groupBy(PERIOD).agg(F.max("source_key")).collect()
     return [(Period.parse(name), key) for name, key in greatest]
 

@@ -1,7 +1,9 @@
 """Sessions, the shared scratch folder and other plumbing around Spark actions."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,12 +24,14 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task usually feeds one or two month folders, which needs no sort before the write.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting that was applied for a while, how many blocks still rely on it.
+_holders: Counter[tuple[int, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,15 +45,28 @@ def build_session(
 
 @contextmanager
 def settings_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for a while, leaving alone those that the caller has made."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply session settings for a while, leaving alone those that the caller has made.
+
+    Where threads overlap, a setting stays until the last of them is done with it.
+    """
+    session, held = spark._jsparkSession.hashCode(), []
     try:
+        with _holders_lock:
+            for name, value in settings.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                elif not _holders[session, name]:
+                    continue
+                _holders[session, name] += 1
+                held.append(name)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[session, name] -= 1
+                if not _holders[session, name]:
+                    del _holders[session, name]
+                    spark.conf.unset(name)
 
 
 def java_class(spark: SparkSession, name: str):

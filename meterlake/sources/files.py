@@ -12,11 +12,15 @@ from pyspark.sql.types import StructType
 
 from meterlake.functions.dates import timestamp_from_micros
 from meterlake.functions.values import column
-from meterlake.runtime import java_class, scratch_folder, small_frame
+from meterlake.runtime import java_class, scratch_folder, settings_unless_set, small_frame
 
 SUCCESS_MARKER = "_SUCCESS"
 FOREVER = "36500d"
 
+# Left to itself, a task sorts all its rows by folder before it writes the first. With a file open
+# in each folder they pass straight through; only a task that feeds more folders sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def literal_path(path: str) -> str:
     """The path with glob characters escaped, since Spark's readers take every path as a pattern."""
@@ -140,7 +144,8 @@ class Folder:
 
 def write_table(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the Parquet table at the path with the frame and return it as read back."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    with settings_unless_set(frame.sparkSession, _OPEN_FILES):
+        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     reader = frame.sparkSession.read.schema(frame.schema)
     return reader.parquet(literal_path(path)).select(*map(column, frame.columns))
 
@@ -155,7 +160,8 @@ def own_attempt() -> dict[str, str]:
 
 
 def append_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    rows.write.mode("append").options(**own_attempt()).partitionBy(*partition_by).parquet(path)
+    with settings_unless_set(rows.sparkSession, _OPEN_FILES):
+        rows.write.mode("append").options(**own_attempt()).partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_partitions(
@@ -163,7 +169,8 @@ def overwrite_partitions(
 ) -> None:
     """Replace just the partitions that the rows fall in, and only once all tasks are done."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**options).partitionBy(*partition_by).parquet(root)
+    with settings_unless_set(rows.sparkSession, _OPEN_FILES):
+        writer.options(**options).partitionBy(*partition_by).parquet(root)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
