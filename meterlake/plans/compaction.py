@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions import column_names, lake_keys
-from meterlake.runtime import small_frame
+from meterlake.runtime import settings_unless_set, small_frame
 from meterlake.schemas import CORE_COLUMNS, LINEAGE, TRIPS, schema_of
 from meterlake.sources import layers
 from meterlake.sources.files import Folder, literal_path, overwrite_partitions
@@ -26,6 +26,13 @@ _COPY, _NOTE = "_compacting", "compacting"
 _FOLDER = r"\Ayear=([^/]*)/month=([^/]*)/origin=([^/]*)/"
 _FILES, _SHARE = map(column_names.internal, ("files", "share"))
 
+# Spark counts 4 MiB for opening a file, which gives a task only some thirty of the tiniest. Nor is
+# it worth telling Spark's driver which hosts hold each of them.
+_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.ignoreDataLocality": "true",
+}
+
 
 def _crowded_folders(layer: Folder, max_rows: int) -> dict[str, list[Period]]:
     """Per origin, the months with an overlong file or over twice as many files as they need."""
@@ -42,8 +49,8 @@ def _crowded_folders(layer: Folder, max_rows: int) -> dict[str, list[Period]]:
 
 def _require_whole_copy(layer: Folder, folders: list[str], copy: str) -> None:
     """Count each source's rows in a plain scan of the folders, whatever their files are called."""
-    reader = layer.spark.read.schema(schema_of(LINEAGE)).option("recursiveFileLookup", True)
-    originals = reader.parquet(*(literal_path(layer.path_of(key)) for key in folders))
+    reader = layer.spark.read.format("parquet").schema(schema_of(LINEAGE))
+    originals = layer.load(reader, folders)
     source = F.coalesce("source_key", layer.scanned_key()).alias("source_key")
     copied = reader.parquet(literal_path(copy)).select("source_key", F.lit(-1))
     signed = originals.select(source, F.lit(1).alias("sign")).union(copied)
@@ -103,10 +110,11 @@ def compact_silver(spark: SparkSession, silver_root: str, max_rows: int = MAX_FI
     for origin, months in stopped.items():
         write_back(origin, months)
 
-    crowded = _crowded_folders(layer, max_rows)
-    for origin, months in crowded.items():
-        _copy_aside(layer, origin, months)
-        write_back(origin, months)
+    with settings_unless_set(spark, _SMALL_FILES):
+        crowded = _crowded_folders(layer, max_rows)
+        for origin, months in crowded.items():
+            _copy_aside(layer, origin, months)
+            write_back(origin, months)
     return sum(map(len, [*stopped.values(), *crowded.values()]))
 
 

@@ -2,10 +2,10 @@
 
 import re
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from meterlake.runtime import java_class, scratch_folder, settings_unless_set, s
 
 SUCCESS_MARKER = "_SUCCESS"
 FOREVER = "36500d"
+DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
 
 # Left to itself, a task sorts all its rows by folder before it writes the first. With a file open
 # in each folder they pass straight through; only a task that feeds more folders sorts the rest.
@@ -97,6 +98,17 @@ class Folder:
         found = self._fs.globStatus(self._path_type(f"{literal_path(self.path)}/{pattern}")) or []
         return [status.getPath().toString()[len(self.path) + 1 :] for status in found]
 
+    def load(self, reader: DataFrameReader, keys: Iterable[str]) -> DataFrame:
+        """A scan of the files at or below some keys, which are listed by one task per core.
+
+        Left to itself, Spark would look at each of many folders in a task of its own, and every
+        task's report to Spark's driver is several times as large as a file's entry.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        paths = [literal_path(self.path_of(key)) for key in keys]
+        with settings_unless_set(self.spark, {f"{DISCOVERY}.parallelism": str(cores)}):
+            return reader.option("recursiveFileLookup", True).load(paths)
+
     def input_keys(self, scan: DataFrame) -> DataFrame:
         """The ``key`` of each file of a scan in this folder, even of those that give no row.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import column_names, lake_keys
 from meterlake.runtime import observed, small_frame
 from meterlake.schemas import TRIPS
-from meterlake.sources.files import SUCCESS_MARKER, Folder, literal_path, overwrite_partitions
+from meterlake.sources.files import SUCCESS_MARKER, Folder, overwrite_partitions
 
 MONTHLY, FLEET, REPAIRED, FEED = "monthly", "fleet", "repaired", "feed"
 
@@ -181,6 +181,11 @@ def in_batch(key: Column, batch: str) -> Column:
     return key.contains(f"/{_BATCH_PARTITION}={batch}/")
 
 
+def above_batch(folder: Column) -> Column:
+    """For a batch's folder that of its origin, and any other folder as it is."""
+    return F.regexp_replace(folder, rf"(/origin=[^/]*)/{_BATCH_PARTITION}=[^/]*\z", "$1")
+
+
 def is_landed_part(key: Column) -> Column:
     """Whether a file lies directly in the folder of a landed file."""
     return key.rlike(rf"/{_FILE_PARTITION}=[^/]*/[^/]*\z")
@@ -237,8 +242,8 @@ def scan_silver(spark: SparkSession, root: str, origin: str = "*") -> DataFrame:
     layer = Folder(spark, root)
     require_finished(layer, origin)
     below = "year=*" if origin == "*" else f"year=*/month=*/origin={origin}"
-    if paths := [literal_path(layer.path_of(key)) for key in layer.matching(below)]:
-        rows = spark.read.schema(TRIPS).option("recursiveFileLookup", True).parquet(*paths)
+    if keys := layer.matching(below):
+        rows = layer.load(spark.read.format("parquet").schema(TRIPS), keys)
         rows = rows.withColumn("silver_file", layer.scanned_key())
     else:
         rows = small_frame(spark, [], TRIPS).withColumn("silver_file", F.lit(""))

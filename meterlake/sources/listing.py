@@ -8,30 +8,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.lake_keys import PARQUET_SUFFIX
 from meterlake.runtime import settings_unless_set, small_frame
 from meterlake.schemas import BIGINT, STRING, schema_of
 from meterlake.sources import layers
-from meterlake.sources.files import SUCCESS_MARKER, Folder, input_count, literal_path
+from meterlake.sources.files import DISCOVERY, SUCCESS_MARKER, Folder, input_count
 from meterlake.sources.layers import PERIOD, Period
 
 # A file's folder is null unless the listing has all the files of that folder.
 LISTING = schema_of({"key": STRING, "folder": STRING, "size": BIGINT, "modified": BIGINT})
 
-_DISCOVERY = "spark.sql.sources.parallelPartitionDiscovery"
-
 
 def _load(folder: Folder, reader: DataFrameReader, keys: Sequence[str]) -> DataFrame:
-    """Left to itself, Spark would look at each of many paths in a task of its own."""
-    reader = reader.option("recursiveFileLookup", True)
     if list(keys) != [""] or not folder.is_file():
         reader = reader.option("pathGlobFilter", f"*{PARQUET_SUFFIX}")
-    cores = folder.spark.sparkContext.defaultParallelism
-    with settings_unless_set(folder.spark, {f"{_DISCOVERY}.parallelism": str(cores)}):
-        return reader.load([literal_path(folder.path_of(key)) for key in keys])
+    return folder.load(reader, keys)
 
 
 def named_files(folder: Folder, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +39,7 @@ def list_files(folder: Folder, below: Sequence[str]) -> DataFrame:
     Several keys are listed in tasks, and so are the subfolders of a single one.
     """
     spark, key = folder.spark, F.col("key")
-    with settings_unless_set(spark, {f"{_DISCOVERY}.threshold": "1"}):
+    with settings_unless_set(spark, {f"{DISCOVERY}.threshold": "1"}):
         scan = _load(folder, spark.read.format("binaryFile"), below)
     names, parent = folder.input_keys(scan), F.regexp_extract(key, "(?s)(.*)/", 1)
     # There is one such folder per landed month.
@@ -120,11 +114,20 @@ def file_sets(folder: Folder, listing: DataFrame, by: str) -> dict[object, FileS
     """A listing split by the few values of one column. Pass one that is cheap to read again.
 
     A folder is named as a whole by the set that has most of its files, and the rest one by one.
+    The folders of batches are named by the one above them, if all its files are in one set.
     """
+
+    def files_with_same(*columns: str) -> Column:
+        return F.count("*").over(Window.partitionBy(*columns))
+
     place = F.coalesce("folder", "key")
-    beside, alike = (F.count("*").over(Window.partitionBy(*c)) for c in (["place"], ["place", by]))
-    named = F.when(2 * alike > beside, F.col("place")).otherwise(F.col("key"))
-    placed = listing.select(by, "key", place.alias("place")).withColumn("named", named)
+    named = (
+        F.when(files_with_same("above", by) == files_with_same("above"), F.col("above"))
+        .when(2 * files_with_same("place", by) > files_with_same("place"), F.col("place"))
+        .otherwise(F.col("key"))
+    )
+    places = {"place": place, "above": layers.above_batch(place)}
+    placed = listing.withColumns(places).select(by, named.alias("named"))
     return {
         value: FileSet(folder, listing.where(F.col(by).eqNullSafe(value)), count, sorted(keys))
         for value, count, keys in (
