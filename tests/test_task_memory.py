@@ -1,17 +1,19 @@
 """The lake's jobs pass trips from scan to write, so a task's memory doesn't grow with its rows."""
 
+import json
 from contextlib import contextmanager
 
 import pytest
 
 from meterlake.functions.lake_keys import landing_key
-from meterlake.plans import refresh
+from meterlake.plans import refresh, silver
 from meterlake.runtime import settings_unless_set
-from meterlake.schemas import MONTHLY_FACT
+from meterlake.schemas import CORE_SPELLINGS, MONTHLY_FACT, PICKUP, TRIP_FEED
+from meterlake.sources import layers
 from meterlake.sources.gold_exports import read_export
-from meterlake.sources.tables import read_table
+from meterlake.sources.tables import read_table, table_path
 from tests.event_log import event_log
-from tests.support import data_folder, trip, values
+from tests.support import at, data_folder, frame, trip, values
 
 MONTHS = range(1, 13)
 TRIPS_OF_YEAR = [trip(landing_key(2024, month), n) for n in range(20) for month in MONTHS]
@@ -35,6 +37,11 @@ def holding_no_trips(spark, tmp_path):
     return expect
 
 
+def cleanse(lake, archive):
+    bronze = table_path(archive, "trips")
+    silver.cleanse_year(lake.spark, bronze, lake.silver, 2024, lake.dead_letters)
+
+
 def total_trips(lake):
     return values(read_export(lake.spark, lake.gold, MONTHLY_FACT), "total_trips")
 
@@ -53,3 +60,21 @@ def test_the_monthly_job_holds_no_trips(spark, lake, archive, holding_no_trips):
     with holding_no_trips():
         refresh.refresh(lake, read_table(spark, archive, "trips"), 2024, MONTHS)
     assert total_trips(lake) == [240]
+
+
+def test_loading_the_feed_beside_monthly_files_holds_no_trips(
+    spark, lake, archive, holding_no_trips
+):
+    fields = {name: trip()[name.lower()] for name in CORE_SPELLINGS}
+    times = [f"2024-{month:02d}-15 08:00:00" for month in MONTHS] * 20
+    # Messages made up for the test.
+    payloads = (json.dumps(fields | {PICKUP: time}) for time in times)
+    sent = [
+        {"message_id": n, "arrived_at": at("2025-01-01 00:00:00"), "payload": payload}
+        for n, payload in enumerate(payloads)
+    ]
+    with holding_no_trips():
+        silver.load_feed(frame(spark, sent, TRIP_FEED), lake.silver, f"{lake.root}/quarantine")
+        cleanse(lake, archive)
+    counts = layers.scan_silver(spark, lake.silver).groupBy("origin").count()
+    assert dict(counts.collect()) == {layers.FEED: 240, layers.MONTHLY: 240}
