@@ -10,6 +10,8 @@ from meterlake.plans import refresh, silver
 from meterlake.runtime import settings_unless_set
 from meterlake.schemas import CORE_SPELLINGS, MONTHLY_FACT, PICKUP, TRIP_FEED
 from meterlake.sources import layers
+from meterlake.sources.cleansed_files import CleansedFiles
+from meterlake.sources.files import Folder
 from meterlake.sources.gold_exports import read_export
 from meterlake.sources.tables import read_table, table_path
 from tests.event_log import event_log
@@ -78,3 +80,12 @@ def test_loading_the_feed_beside_monthly_files_holds_no_trips(
         cleanse(lake, archive)
     counts = layers.scan_silver(spark, lake.silver).groupBy("origin").count()
     assert dict(counts.collect()) == {layers.FEED: 240, layers.MONTHLY: 240}
+
+
+def test_cleansing_holds_no_trips_and_still_knows_the_last_file(
+    spark, lake, archive, holding_no_trips
+):
+    with holding_no_trips():
+        cleanse(lake, archive)
+    assert layers.read_silver(spark, lake.silver).count() == 240
+    assert CleansedFiles(Folder(spark, lake.silver)).last_file(2024) == landing_key(2024, 12)
