@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from meterlake.functions.lake_keys import landing_key
-from meterlake.plans import refresh, silver
+from meterlake.plans import gold, refresh, silver
 from meterlake.runtime import settings_unless_set
 from meterlake.schemas import CORE_SPELLINGS, MONTHLY_FACT, PICKUP, TRIP_FEED
 from meterlake.sources import layers
@@ -89,3 +89,10 @@ def test_cleansing_holds_no_trips_and_still_knows_the_last_file(
         cleanse(lake, archive)
     assert layers.read_silver(spark, lake.silver).count() == 240
     assert CleansedFiles(Folder(spark, lake.silver)).last_file(2024) == landing_key(2024, 12)
+
+
+def test_cleansing_and_building_gold_hold_no_trips(spark, lake, archive, holding_no_trips):
+    with holding_no_trips():
+        cleanse(lake, archive)
+        gold.build_gold(spark, lake.silver, lake.gold, 2024, lake.dead_letters)
+    assert total_trips(lake) == [240]
