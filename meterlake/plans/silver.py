@@ -258,8 +258,7 @@ def month_editions(trips: DataFrame) -> DataFrame:
     """
     key = F.col("source_key")
     return (
-        trips.select(key)
-        .distinct()
+        _distinct_keys(trips.select(key))
         .where(lake_keys.has_month_folder(key) & key.endswith(lake_keys.PARQUET_SUFFIX))
         .groupBy(lake_keys.month_folder(key).alias("month_folder"))
         .agg(F.min(key).alias("original"), F.max(key).alias("latest"))

@@ -96,3 +96,12 @@ def test_cleansing_and_building_gold_hold_no_trips(spark, lake, archive, holding
         cleanse(lake, archive)
         gold.build_gold(spark, lake.silver, lake.gold, 2024, lake.dead_letters)
     assert total_trips(lake) == [240]
+
+
+def test_finding_and_replacing_months_holds_no_trips(spark, lake, archive, holding_no_trips):
+    trips = read_table(spark, archive, "trips")
+    with holding_no_trips():
+        latest = values(silver.month_editions(trips), "latest")
+        silver.replace_silver_months(trips, lake.silver)
+    assert latest == [landing_key(2024, month) for month in MONTHS]
+    assert layers.read_silver(spark, lake.silver).count() == 240
