@@ -8,14 +8,14 @@ import pytest
 from meterlake.functions.lake_keys import landing_key
 from meterlake.plans import gold, refresh, silver
 from meterlake.runtime import settings_unless_set
-from meterlake.schemas import CORE_SPELLINGS, MONTHLY_FACT, PICKUP, TRIP_FEED
+from meterlake.schemas import CORE_SPELLINGS, MONTHLY_FACT, PICKUP, TRIP_FEED, TRIPS
 from meterlake.sources import layers
 from meterlake.sources.cleansed_files import CleansedFiles
 from meterlake.sources.files import Folder
 from meterlake.sources.gold_exports import read_export
 from meterlake.sources.tables import read_table, table_path
 from tests.event_log import event_log
-from tests.support import at, data_folder, frame, trip, values
+from tests.support import arrow_table, at, data_folder, frame, put, trip, values
 
 MONTHS = range(1, 13)
 TRIPS_OF_YEAR = [trip(landing_key(2024, month), n) for n in range(20) for month in MONTHS]
@@ -105,3 +105,10 @@ def test_finding_and_replacing_months_holds_no_trips(spark, lake, archive, holdi
         silver.replace_silver_months(trips, lake.silver)
     assert latest == [landing_key(2024, month) for month in MONTHS]
     assert layers.read_silver(spark, lake.silver).count() == 240
+
+
+def test_following_changes_holds_no_trips(spark, lake, holding_no_trips):
+    put(lake.bronze, "archive.parquet", arrow_table(TRIPS_OF_YEAR, TRIPS))
+    with holding_no_trips():
+        refresh.refresh_changes(spark, lake.bronze, lake.silver, lake.gold, lake.dead_letters)
+    assert total_trips(lake) == [240]
