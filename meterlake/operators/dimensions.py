@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
@@ -30,28 +30,39 @@ def time_dimension(trips: DataFrame) -> DataFrame:
     return numbered.select(*TIME_DIMENSION.columns, "export_order")
 
 
-def _position_summary(trips: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _position_summary(
+    trips: DataFrame, by: Sequence[str], *key_sets: Sequence[str]
+) -> list[DataFrame]:
     """What numbering needs to know about the trips, from one scan and without shuffling them.
 
-    The first frame is a bitmap of each file's positions, with 64 ``bits`` to a ``word``. The
-    second holds the first usable position of each route in each file.
+    The first frame is a bitmap of each file's positions, with 64 ``bits`` to a ``word``. One more
+    follows for each set of keys: each value's first usable position in each file, or else null.
     """
     file = list(dict.fromkeys([*by, "source_key"]))
+    keys = [name for names in key_sets for name in names]
     positions = trips.select(
         *file,
-        *ROUTE,
+        *keys,
         F.shiftright("row_pos", 6).alias("word"),
         F.expr("shiftleft(1L, int(row_pos & 63))").alias("bit"),
         F.when(is_usable(trips), F.col("row_pos")).alias("usable_pos"),
     )
-    groupings = [[*file, "word"], [*file, *ROUTE]]
+    groupings = [[*file, *names] for names in (["word"], *key_sets)]
+    # A key may itself be null, so nulls don't tell which set a row belongs to.
+    set_numbers = (F.when(F.grouping(names[0]) == 0, n) for n, names in enumerate(key_sets))
     summary = checkpoint(
-        positions.groupingSets(groupings, *file, "word", *ROUTE).agg(
-            F.bit_or("bit").alias("bits"), F.min("usable_pos").alias("row_pos")
+        positions.groupingSets(groupings, *file, "word", *keys).agg(
+            F.coalesce(*set_numbers).alias("key_set"),
+            F.bit_or("bit").alias("bits"),
+            F.min("usable_pos").alias("row_pos"),
         )
     )
     words = summary.where("word IS NOT NULL").select(*file, "word", "bits")
-    return words, summary.where("word IS NULL AND row_pos IS NOT NULL").drop("word", "bits")
+    firsts = (
+        summary.where(F.col("key_set") == n).select(*file, *names, "row_pos")
+        for n, names in enumerate(key_sets)
+    )
+    return [words, *firsts]
 
 
 def _numbered_routes(words: DataFrame, routes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -65,7 +76,7 @@ def _numbered_routes(words: DataFrame, routes: DataFrame, by: Sequence[str]) ->
 
     later_in_word = F.expr("bit_count(shiftrightunsigned(bits, int(first_pos & 63))) - 1")
     return (
-        first_appearances(routes, [*by, *ROUTE])
+        first_appearances(routes.where("row_pos IS NOT NULL"), [*by, *ROUTE], once_per_file=True)
         .withColumn("word", F.shiftright("first_pos", 6))
         .join(counted.withColumnRenamed("source_key", "first_key"), place)
         .withColumn("location_id", F.col("running_total") - later_in_word)
@@ -80,14 +91,22 @@ def route_dimension(trips: DataFrame, per_file: bool = False) -> DataFrame:
     unique but have gaps. With ``per_file`` each file has its own routes and its own numbers.
     """
     by = ["source_key"] if per_file else []
-    return _numbered_routes(*_position_summary(trips, by), by)
+    return _numbered_routes(*_position_summary(trips, by, ROUTE), by)
+
 
+def routes_within(
+    trips: DataFrame, by: Sequence[str], block: Column
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each block's own route dimension, and the number of ``trips`` that its ids count through.
 
-def routes_within(trips: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Each group's own route dimension, and the number of ``trips`` that its ids count through."""
-    words, routes = _position_summary(trips, by)
-    sizes = words.groupBy(*by).agg(F.sum(F.bit_count("bits")).alias("trips"))
-    return _numbered_routes(words, routes, by), sizes
+    ``block`` divides the files of each group by their ``source_key``. The same scan yields a third
+    frame, with the first usable position of each pickup ``date`` in each file.
+    """
+    dated = trips.withColumns({"date": dates.date(PICKUP), "usable": is_usable(trips)})
+    words, routes, days = _position_summary(dated, by, ROUTE, ["date", "usable"])
+    words, routes = words.withColumn("block", block), routes.withColumn("block", block)
+    sizes = words.groupBy(*by, "block").agg(F.sum(F.bit_count("bits")).alias("trips"))
+    return _numbered_routes(words, routes, [*by, "block"]), sizes, days.where("usable")
 
 
 def added_routes(dimension: DataFrame, trips: DataFrame) -> DataFrame:

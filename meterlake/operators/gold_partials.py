@@ -16,7 +16,6 @@ from meterlake.functions import dates
 from meterlake.functions.lake_keys import MONTH_FOLDER_FORMAT
 from meterlake.functions.values import constant
 from meterlake.operators import dimensions, facts
-from meterlake.operators.cleansing import usable_trips
 from meterlake.operators.dimensions import FIRST_APPEARANCE
 from meterlake.operators.ordering import first_appearances
 from meterlake.schemas import PICKUP, ROUTE, TRIPS, ZONE, GoldTable
@@ -28,12 +27,12 @@ _BLOCK_CHARS = len(MONTH_FOLDER_FORMAT % (0, 0))
 
 def summarise(trips: DataFrame, by: str) -> dict[str, DataFrame]:
     """The four summaries of each value of ``by``. They grow with zones and days, not with trips."""
-    block = F.substring("source_key", 1, _BLOCK_CHARS).alias("block")
-    trips = trips.select(by, block, *TRIPS.names)
-    routes, blocks = dimensions.routes_within(trips, [by, "block"])
+    block = F.substring("source_key", 1, _BLOCK_CHARS)
+    trips = trips.select(by, *TRIPS.names)
+    routes, blocks, days = dimensions.routes_within(trips, [by], block)
     return {
         TOTALS: facts.totals(trips, [by, dates.year(PICKUP), dates.month(PICKUP), ZONE]),
-        DATES: first_appearances(usable_trips(trips), [by, dates.date(PICKUP)]),
+        DATES: first_appearances(days, [by, "date"], once_per_file=True),
         ROUTES: routes,
         BLOCKS: blocks,
     }

@@ -73,14 +73,20 @@ def with_row_number(
     return counted.withColumnRenamed("running_total", name).drop("group_total")
 
 
-def first_appearances(trips: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def first_appearances(
+    trips: DataFrame, keys: Sequence[Column | str], once_per_file: bool = False
+) -> DataFrame:
     """Each distinct value of the keys, null included, with the lineage of its first trip.
 
     Files are ordered by key and trips by position. Finding the first position per file first
     keeps the pass over all trips a hash aggregation; a minimum over text would sort them.
+    ``once_per_file`` saves that step and its shuffle for rows that are already reduced so far.
     """
-    in_file = trips.groupBy(*keys, F.col("source_key").alias("first_key"))
-    per_file = in_file.agg(F.min("row_pos").alias("first_pos"))
+    file = F.col("source_key").alias("first_key")
+    if once_per_file:
+        per_file = trips.select(*keys, file, F.col("row_pos").alias("first_pos"))
+    else:
+        per_file = trips.groupBy(*keys, file).agg(F.min("row_pos").alias("first_pos"))
     names = per_file.columns[: len(keys)]
     first = F.min(F.struct("first_key", "first_pos")).alias("first")
     return per_file.groupBy(*names).agg(first).select(*names, "first.*")

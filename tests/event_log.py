@@ -1,6 +1,7 @@
 """What the tasks of a block of work did, as told by Spark's event log."""
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -28,6 +29,14 @@ class EventLog(list):
     def tasks(self) -> list[dict]:
         return [event["Task Metrics"] for event in self if "Task Metrics" in event]
 
+    def scans_of(self, rows: int) -> int:
+        """How many stages read at least so many rows from files."""
+        read = Counter()
+        for event in self:
+            if "Task Metrics" in event:
+                read[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+        return sum(count >= rows for count in read.values())
+
     def sorts_of_trips(self) -> list[str]:
         plans = (event["sparkPlanInfo"] for event in self if "sparkPlanInfo" in event)
         sorts = (node for plan in plans for node in _nodes(plan) if node["nodeName"] == "Sort")
