Group only the trips that may have a copy in repeated_trips

Symptom: Storing the trips without repeats held every trip, in all its columns, in two hash tables and two sorts, which spill once a partition outgrows its task's memory.
Evidence: On 4 million trips the three stages held 151, 210 and 109 MB a task and shuffled all trips twice, although only 39,871 trips have a copy.
Fix: A scan of five columns counts the trips by a hash; those whose hash occurs once stream through a shuffled hash join to the output, and only the rest are grouped by all columns. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 512 s, shuffle 5.44 -> 3.19 GB, spill 2.38 -> 0.00 GB, read 1.21 -> 1.63 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 885 -> 302 MB; at 6 GB of input CPU 3945 -> 2160 s, shuffle 32.85 -> 19.14 GB, spill 14.28 -> 0.00 GB, read 7.37 -> 9.78 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 1007 -> 503 MB; with hot keys, at 1 GB of input CPU 890 -> 537 s, shuffle 5.42 -> 3.13 GB, spill 2.37 -> 0.00 GB, read 1.21 -> 1.62 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 885 -> 302 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.values import all_present, column, is_finite, nan_to_null
+from meterlake.functions.values import all_present, column, is_finite, is_floating, nan_to_null
 from meterlake.operators.cleansing import data_columns
 from meterlake.operators.joins import join_lookup
 from meterlake.operators.ordering import with_row_number, with_running_total
@@ -33,6 +33,31 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(trips: DataFrame) -> DataFrame:
+    """What ``distinct_trips`` gives, while tasks hold only the trips that may have a copy.
+
+    A first scan of a few columns counts the trips by a hash of them. A trip whose hash occurs once
+    has no copy, and streams past the join unsorted. The others are compared in all their columns,
+    so equal hashes merge nothing by themselves. The trips must be the same in both scans.
+    """
+    hashed = F.xxhash64(PICKUP, DROPOFF, *ROUTE, "total_amount")
+    counted = trips.groupBy(hashed.alias("_hash")).count()
+    shared = checkpoint(counted.where(F.col("count") > 1).select("_hash"))
+    # A merge join would sort the trips. Here a task holds just its part of the shared hashes, and
+    # since those are checkpointed, Spark can split the partition of a trip with very many copies.
+    alone, alike = (
+        trips.join(shared.hint("shuffle_hash"), hashed == shared["_hash"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    grouped = distinct_trips(alike)
+
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    floats = (field for field in trips.schema if is_floating(field.dataType))
+    zeros = {field.name: column(field.name) + F.lit(0).cast(field.dataType) for field in floats}
+    counts = dict.fromkeys(["copies", "files"], F.lit(1).cast("long"))
+    return grouped.union(alone.withColumns(zeros | counts).select(*map(column, grouped.columns)))
+
+
 def repeat_report(distinct: DataFrame) -> DataFrame:
     """The trips of ``distinct_trips`` that came more than once, and the revenue they overstate."""
     surplus = F.coalesce(nan_to_null("total_amount") * (F.col("copies") - 1), F.lit(0.0))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from meterlake.functions import lake_keys
 from meterlake.operators import conforming, feed
 from meterlake.operators.cleansing import complete_trips, incomplete_trips
-from meterlake.operators.suspect_trips import distinct_trips
+from meterlake.operators.suspect_trips import without_repeats
 from meterlake.runtime import checkpoint, run_together, small_frame
 from meterlake.schemas import CORE_COLUMNS, LINEAGE, PICKUP, TRIP_FEED, TRIPS, schema_of
 from meterlake.sources import layers
@@ -272,4 +272,4 @@ def quarantine_incomplete(trips: DataFrame, quarantine_path: str) -> DataFrame:
 
 def store_distinct_trips(trips: DataFrame, path: str) -> DataFrame:
     """Store the trips without their repeats, each with its number of copies; read them back."""
-    return write_table(distinct_trips(trips), path)
+    return write_table(without_repeats(trips), path)

@@ -37,6 +37,23 @@ class EventLog(list):
                 read[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
         return sum(count >= rows for count in read.values())
 
+    def steps(self) -> list[dict]:
+        """The nodes of all plans, as first made and as adapted while they ran."""
+        plans = (event["sparkPlanInfo"] for event in self if "sparkPlanInfo" in event)
+        return [node for plan in plans for node in _nodes(plan)]
+
+    def most_groups_by(self, column: str) -> int:
+        """The most rows that came out of any aggregation which names the column."""
+        counters = {
+            metric["accumulatorId"]
+            for node in self.steps()
+            if node["nodeName"].endswith("Aggregate") and column in node["simpleString"]
+            for metric in node["metrics"]
+            if metric["name"] == "number of output rows"
+        }
+        stages = (event["Stage Info"]["Accumulables"] for event in self if "Stage Info" in event)
+        return max(int(c["Value"]) for stage in stages for c in stage if c["ID"] in counters)
+
     def sorts_of_trips(self) -> list[str]:
         plans = (event["sparkPlanInfo"] for event in self if "sparkPlanInfo" in event)
         sorts = (node for plan in plans for node in _nodes(plan) if node["nodeName"] == "Sort")
