@@ -156,7 +156,7 @@ def _distinct_keys(keys: DataFrame) -> DataFrame:
 
 def _last_files(files: TripFiles) -> list[tuple[Period, str]]:
     """Each period's greatest ``source_key`` before cleansing."""
-    keys = [rows.select(PERIOD, "source_key") for rows in files.as_stored(with_period=True)]
+    keys = files.source_keys()
     if not keys:
         return []
     distinct = _distinct_keys(reduce(lambda some, more: some.union(more), keys))

@@ -6,14 +6,14 @@ footers are checked first, in parallel, and the sound files are scanned in group
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from meterlake.functions.dates import timestamp_from_micros
 from meterlake.functions.values import column, constant
 from meterlake.operators import conforming
 from meterlake.operators.cleansing import complete_trips
-from meterlake.runtime import checkpoint
+from meterlake.runtime import checkpoint, observed
 from meterlake.schemas import CORE_COLUMNS, LINEAGE, TRIP_COLUMNS
 from meterlake.sources import layers, probing, stored_types
 from meterlake.sources.files import Folder
@@ -83,6 +83,14 @@ class Layout:
     def rows(self) -> DataFrame:
         return self.files.scan(self.files.folder.spark.read.format("parquet").schema(self.schema))
 
+    @property
+    def has_lineage(self) -> bool:
+        return LINEAGE.keys() <= set(self.schema.names)
+
+    def period(self, key: Column, source_key: Column) -> Column:
+        in_folders = self.files.keys[0].startswith("year=")
+        return layers.period_of(key if in_folders else source_key).alias(layers.PERIOD)
+
 
 @dataclass(frozen=True)
 class TripFiles:
@@ -94,6 +102,7 @@ class TripFiles:
     failures: Mapping[str, str]
     required: Iterable[str] | None = None
     year: int | None = None
+    mixes_sources: bool = True
 
     @classmethod
     def of_year(
@@ -126,13 +135,13 @@ class TripFiles:
         With ``required`` columns, a file also fails if it lacks one or stores a trip column as
         something that no conversion could make sense of.
         """
-        footers = checkpoint(probing.peek(folder, listing))
+        footers, mixed = _checkpointed(probing.peek(folder, listing))
         sets = file_sets(folder, footers, "layout")
         if None in sets:
             known = footers.where(F.col("layout").isNotNull())
-            footers = checkpoint(known.unionByName(probing.read_footers(sets[None])))
+            footers, mixed = _checkpointed(known.unionByName(probing.read_footers(sets[None])))
             sets = file_sets(folder, footers, "layout")
-        return cls(folder, footers, *_judged(sets, required), required, year)
+        return cls(folder, footers, *_judged(sets, required), required, year, mixed)
 
     def as_stored(self, with_period: bool = False) -> list[DataFrame]:
         """One frame per layout: the columns as the files spell them, after the lineage.
@@ -144,7 +153,7 @@ class TripFiles:
         frames, key = [], self.folder.scanned_key()
         for layout in self.layouts:
             rows, fields = layout.rows, list(layout.stored)
-            if LINEAGE.keys() <= set(layout.schema.names):
+            if layout.has_lineage:
                 fields = [field for field in fields if field.name not in LINEAGE]
                 leading, names = list(map(F.col, LINEAGE)), [field.name for field in fields]
                 if self.year is not None:
@@ -153,13 +162,30 @@ class TripFiles:
                 leading = [key.alias("source_key"), F.col("_metadata.row_index").alias("row_pos")]
                 names = column_names.admitted(layout.schema.names)
             if with_period:
-                in_folders = layout.files.keys[0].startswith("year=")
-                period = layers.period_of(key if in_folders else leading[0])
-                leading.append(period.alias(layers.PERIOD))
+                leading.append(layout.period(key, leading[0]))
             values = chain.from_iterable(map(_kept_columns, fields, names))
             frames.append(rows.select(*leading, *values))
         return frames
 
+    def source_keys(self) -> list[DataFrame]:
+        """Each ``layers.PERIOD`` and ``source_key`` that ``as_stored`` gives, at least once.
+
+        A published or landed file holds one source, which its key or footer names. The trips are
+        only read if some file may hold several, as in an archive.
+        """
+        if self.mixes_sources:
+            stored = self.as_stored(with_period=True)
+            return [rows.select(layers.PERIOD, "source_key") for rows in stored]
+        frames, key, source_key = [], F.col("key"), F.col("source_key")
+        for layout in self.layouts:
+            footers = layout.files.files.where(F.col("row_count") > 0)
+            if not layout.has_lineage:
+                footers = footers.withColumn("source_key", key)
+            elif self.year is not None:
+                footers = footers.where(lake_keys.in_scope(self.year))
+            frames.append(footers.select(layout.period(key, source_key), source_key))
+        return frames
+
     def read(self, complete_only: bool = False, with_period: bool = False) -> DataFrame:
         """All rows and values as one frame, in the columns that ``conforming.unite`` gives.
 
@@ -193,8 +219,15 @@ class TripFiles:
         error = F.try_element_at(constant(damaged, "map<string,string>"), "key")
         layout = F.when(error.isNull(), F.col("layout"))
         footers = self.footers.withColumns({"error": F.coalesce(error, "error"), "layout": layout})
-        judged = _judged(file_sets(self.folder, footers, "layout"), self.required)
-        return TripFiles(self.folder, footers, *judged, self.required, self.year)
+        layouts, failures = _judged(file_sets(self.folder, footers, "layout"), self.required)
+        return replace(self, footers=footers, layouts=layouts, failures=failures)
+
+
+def _checkpointed(footers: DataFrame) -> tuple[DataFrame, bool]:
+    """The footers, fetched once, and whether any of their files may hold several sources."""
+    seen = Observation()
+    stored = checkpoint(footers.observe(seen, F.bool_or("mixes_sources").alias("mixed")))
+    return stored, bool(observed(seen).get("mixed"))
 
 
 def _judged(

@@ -1,16 +1,36 @@
 """How often the lake's jobs read their trips. All trips are made up for the tests."""
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from meterlake.functions import dates
 from meterlake.operators import gold_partials
 from meterlake.operators.cleansing import usable_trips
 from meterlake.operators.ordering import first_appearances
-from meterlake.plans import gold
+from meterlake.plans import gold, ingest, silver
 from meterlake.schemas import PICKUP, ROUTE, TIME_DIMENSION, TRIPS
+from meterlake.sources.cleansed_files import CleansedFiles
+from meterlake.sources.files import Folder
 from meterlake.sources.gold_exports import read_export
+from meterlake.sources.layers import PERIOD
+from meterlake.sources.parquet_tasks import footer_of_tail
+from meterlake.sources.trip_files import TripFiles
 from tests.event_log import event_log
-from tests.support import FEBRUARY, JANUARY, NAN, arrow_table, at, frame, put, rows, trip
+from tests.support import (
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    NAN,
+    arrow_table,
+    at,
+    frame,
+    parquet_bytes,
+    published,
+    put,
+    rows,
+    trip,
+)
 
 TRIPS_OF_MONTH = [trip(JANUARY, n) for n in range(500)]
 
@@ -42,3 +62,52 @@ def test_summaries_keep_null_dates_apart_from_null_routes(spark):
         ("year=2024/month=02/", 1, 10, 20),
     ]
     assert not any(map(rows, gold_partials.summarise(trips.limit(0), "part").values()))
+
+
+def test_cleansing_reads_landed_trips_once_and_knows_the_last_file(spark, lake, tmp_path):
+    given = frame(spark, [*TRIPS_OF_MONTH, trip(FEBRUARY, extra=None)])
+    ingest.ingest_months(spark, given, lake.bronze, 2024, [1, 2], lake.dead_letters)
+    with event_log(spark, tmp_path / "events") as log:
+        silver.update_silver(spark, lake.bronze, lake.silver, 2024, lake.dead_letters)
+    assert log.scans_of(len(TRIPS_OF_MONTH)) == 1
+    assert CleansedFiles(Folder(spark, lake.silver)).last_file(2024) == FEBRUARY
+
+
+@pytest.mark.parametrize(
+    "keys, options, named",
+    [
+        (["é", "é"], {"row_group_size": 1}, "é"),
+        (["a", "b"], {"row_group_size": 1}, None),
+        (["a", "b"], {}, None),
+        (["a", None], {}, None),
+        ([None], {}, None),
+        (["a"], {"write_statistics": False}, None),
+        ([1], {}, None),
+        (pa.array([b"\xff"]).view(pa.string()), {}, None),
+    ],
+)
+def test_a_footer_names_a_source_only_if_all_rows_have_it(keys, options, named):
+    footer = footer_of_tail(parquet_bytes(pa.table({"source_key": keys}), **options))
+    assert footer.get("source_key") == named and "error" not in footer
+    assert footer.get("mixes_sources", False) == (named is None)
+
+
+@pytest.mark.parametrize("keys", [[MARCH, MARCH], [JANUARY, None, MARCH]], ids=["single", "mixed"])
+def test_source_keys_are_those_of_the_rows(spark, lake, keys):
+    files = {
+        "landed": arrow_table(map(trip, keys), TRIPS),
+        "of_another_year": arrow_table([trip("year=2025/month=01/a.parquet")], TRIPS),
+        "landed_empty": arrow_table([], TRIPS),
+        "plain": published([trip()]),
+        "plain_empty": published([]),
+        "without_fares": published([trip()]).drop_columns("fare_amount"),
+    }
+    for name, table in files.items():
+        put(lake.bronze, f"year=2024/month=02/{name}.parquet", table)
+    found = TripFiles.of_year(spark, lake.bronze, 2024)
+    named, scanned = (
+        {pair for some in frames for pair in rows(some, PERIOD, "source_key")}
+        for frames in (found.source_keys(), found.as_stored(with_period=True))
+    )
+    assert found.mixes_sources == (None in keys)
+    assert named == scanned and ("2024.02", MARCH) in named
